@@ -1,0 +1,52 @@
+"""Robust, approximate and resampled statistics."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faultledger.operators import adjustments, estimates, sampling
+from faultledger.plans.inputs import Inputs, output_lake
+
+
+def duration_sigma_clipping(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Mean fault duration per cause, after repeatedly trimming implausible values."""
+    return adjustments.sigma_clipped_durations(Inputs(spark, data_dir).outages(categorised=True), deviations)
+
+
+def cause_adjusted_restoration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast companies restore supply, allowing for their different mixes of causes."""
+    return adjustments.cause_adjusted_restoration(Inputs(spark, data_dir).outages(categorised=True))
+
+
+def unknown_cause_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real causes likely to lie behind each company's unknown faults."""
+    return adjustments.reallocate_unknown_causes(Inputs(spark, data_dir).outages(categorised=True))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated duration quartiles and 99th percentile per company."""
+    return estimates.approx_duration_quantiles(Inputs(spark, data_dir).outages())
+
+
+def approx_distinct_outages(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store monthly sketches, and estimate from them the distinct outages and feeders per month and in all."""
+    stored = output_lake(spark, lake_root).gold("monthly_sketches")
+    stored.write(estimates.monthly_sketches(Inputs(spark, data_dir).records()))
+    monthly = estimates.distinct_estimates(stored.read(), F.col("month"))
+    return monthly.unionByName(estimates.distinct_estimates(stored.read(), F.lit("all")))
+
+
+def approx_frequent_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dominant cause spellings, found in bounded memory."""
+    return estimates.frequent_causes(Inputs(spark, data_dir).records())
+
+
+def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of outages from every company and cause, for checking by hand."""
+    return sampling.audit_sample(Inputs(spark, data_dir).outages(categorised=True), size, seed)
+
+
+def saidi_confidence_intervals(
+    spark: SparkSession, data_dir: str, replicates: int = 200, seed: int = 0
+) -> DataFrame:
+    """A resampling interval around each company's SAIDI."""
+    return sampling.saidi_confidence_intervals(Inputs(spark, data_dir).outages(), replicates, seed)
