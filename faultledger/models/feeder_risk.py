@@ -13,7 +13,7 @@ from faultledger.functions.periods import Period, floor_divide, month_number
 from faultledger.functions.rounding import round_half_even
 from faultledger.models.backtest import Backtest
 from faultledger.operators.cleaning import faults
-from faultledger.operators.windows import with_running_sums
+from faultledger.operators.running import with_running_sums
 from faultledger.sources.schemas import FEEDER
 from faultledger.sources.scratch import materialise
 

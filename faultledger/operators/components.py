@@ -1,15 +1,20 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node follows the member of its neighbourhood with the least hash, and nodes with the same
-leader merge. A step removes a constant share of the nodes on average, so even one long chain takes only
-logarithmically many, and the graph never grows. Every step is a stored table, which survives lost executors.
+In each step every node follows the first member of its neighbourhood in some order, and nodes with the same
+leader merge. A step in a fresh random order removes a constant share of the nodes on average, so even one long
+chain takes only logarithmically many, and the graph never grows. Every step is a stored table, so a lost
+executor repeats only the step at hand.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultledger.operators.skew import hot_threshold, look_up
 from faultledger.sources.scratch import materialise
 
+# Keeping an order for a few steps lets a hub take the first place among its neighbours and then absorb them all.
+STEPS_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: one row per ``node`` with its ``component``.
@@ -18,16 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     edges = materialise(_simplified(edges))
-    while not edges.isEmpty():
-        leaders = materialise(_choose_leaders(edges, seed=len(steps)))
-        edges = materialise(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
-        steps.append(leaders)
-
-    if not steps:
-        return edges.toDF("node", "component")
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        labels = _follow(leaders, "leader", labels)
+    while edge_count := edges.count():
+        leaders = materialise(_choose_leaders(edges, order=len(steps) // STEPS_PER_ORDER))
+        hubs = _hubs(leaders, edge_count)
+        for end in ("a", "b"):
+            edges = _follow(edges, end, leaders, hubs)
+        edges = materialise(_simplified(edges))
+        steps.append((leaders.select("node", "leader"), hubs))
+
+    labels = edges.limit(0).toDF("node", "leader")
+    for leaders, hubs in reversed(steps):
+        labels = _follow(leaders, "leader", materialise(labels) if hubs else labels, hubs)
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -37,18 +43,27 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    """Each node's leader and degree. Order 0 is that of the nodes' own numbers; later ones are random."""
+    draw_a, draw_b = (F.xxhash64(F.lit(order), end) if order else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(draw_a < draw_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
         F.least(draw_a, draw_b).alias("draw"),
     )
-    return offers.groupBy("node").agg(F.min_by("candidate", "draw").alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("candidate", "draw").alias("leader"), F.count("*").alias("degree"))
+
+
+def _hubs(leaders: DataFrame, edge_count: int) -> list[int]:
+    """The nodes with too many edges for one task; at most four for each shuffle partition."""
+    threshold = hot_threshold(leaders.sparkSession, edge_count)
+    if edge_count < threshold:
+        return []
+    return [row.node for row in leaders.where(F.col("degree") >= threshold).collect()]
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hubs: list[int]) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved_to"))
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_moved_to", column))
+    moved = look_up(rows, moves, column, hubs).withColumn(column, F.coalesce("_moved_to", column))
     return moved.select(rows.columns)

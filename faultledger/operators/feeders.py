@@ -6,22 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
-from faultledger.functions.periods import (
-    DAY,
-    HOUR,
-    MINUTE,
-    elapsed,
-    floor_divide,
-    micros,
-    month_label,
-    month_number,
-    time_slot,
-)
+from faultledger.functions.periods import DAY, HOUR, MINUTE, elapsed, micros, month_label, month_number, time_slot
 from faultledger.operators.cleaning import faults, is_labelled, known
-from faultledger.operators.intervals import assign_spells, join_latest_before
+from faultledger.operators.intervals import spacing, with_latest_mark, with_spell
 from faultledger.operators.quantiles import quantile
-from faultledger.operators.windows import with_running_sums
-from faultledger.sources.schemas import FEEDER
+from faultledger.operators.running import with_running_sums
+from faultledger.sources.schemas import FEEDER, TIME_COLUMNS
+from faultledger.sources.scratch import materialise
 
 QUICK_REPEAT = timedelta(hours=24)
 BAD_PATCH = timedelta(days=30)
@@ -54,76 +45,49 @@ def feeder_repeat_faults(outages: DataFrame) -> DataFrame:
     Faults that start together are one failure. A feeder's gaps add up to no more than the time span of the
     data, so however many there are, few are different, and their counts fit one window.
     """
-    gap, feeder = F.col("gap"), Window.partitionBy(*FEEDER)
+    gap, timeline = F.col("gap"), Window.partitionBy(*FEEDER).orderBy("gap")
+    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    failures = faults(outages, *FEEDER).select(*FEEDER, F.col("start_datetime").alias("at")).distinct()
     return (
-        _failure_spacing(outages)
+        spacing(materialise(failures), FEEDER, BAD_PATCH)
         .groupBy(*FEEDER, gap)
-        .agg(F.count(gap).alias("rows"), F.max("in_patch").alias("in_patch"))
-        .withColumn("running_rows", F.sum("rows").over(feeder.orderBy(gap)))
-        .withColumn("overall_rows", F.sum("rows").over(feeder))
+        .agg(F.count(gap).alias("rows"), F.max("within_reach").alias("within_reach"))
+        .withColumns(
+            {"running_rows": F.sum("rows").over(timeline), "overall_rows": F.sum("rows").over(whole_timeline)}
+        )
         .groupBy(*FEEDER)
         .agg(
             (F.sum("rows") + 1).alias("failures"),
             (quantile(0.5, "gap") / micros(HOUR)).alias("median_gap_hours"),
             total(F.when(gap <= micros(QUICK_REPEAT), F.col("rows"))).alias("repeats_within_24h"),
-            F.max("in_patch").alias("max_in_30_days"),
+            F.max("within_reach").alias("max_in_30_days"),
         )
     )
 
 
-def _failure_spacing(outages: DataFrame) -> DataFrame:
-    """Every ``gap`` between a feeder's failures, in microseconds, and its failures ``in_patch`` from each.
-
-    The timeline is cut into slots of thirty days. A failure is also shown to the slot before its own, so each
-    slot can look thirty days ahead; gaps that cross slots come from the slots' first and last failures.
-    """
-    at, width = F.col("at"), micros(BAD_PATCH)
-    own_slot = floor_divide(at, width)
-    failures = faults(outages, *FEEDER).select(*FEEDER, F.unix_micros("start_datetime").alias("at")).distinct()
-
-    in_slot = Window.partitionBy(*FEEDER, "slot").orderBy(at)
-    following = F.lead(at).over(in_slot)
-    # A difference of two growing frames takes linear time, where one sliding frame takes quadratic time.
-    until_patch_end = F.count("*").over(in_slot.rangeBetween(Window.unboundedPreceding, width - 1))
-    within_slots = (
-        failures.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-        .withColumn("gap", F.when(following < (F.col("slot") + 1) * width, following - at))
-        .withColumn("in_patch", until_patch_end - F.row_number().over(in_slot) + 1)
-        .where(F.col("slot") == own_slot)
-        .select(*FEEDER, "gap", "in_patch")
-    )
-
-    next_first = F.lead("first").over(Window.partitionBy(*FEEDER).orderBy("first"))
-    between_slots = (
-        failures.groupBy(*FEEDER, own_slot)
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
-        .select(*FEEDER, (next_first - F.col("last")).alias("gap"))
-    )
-    return within_slots.unionByName(between_slots, allowMissingColumns=True)
-
-
 def feeder_downtime(outages: DataFrame) -> DataFrame:
     """Each feeder's continuous spells without supply, so that overlapping outages are not counted twice."""
+    on_feeder = materialise(known(outages, *FEEDER).select(*FEEDER, *TIME_COLUMNS))
     return (
-        assign_spells(known(outages, *FEEDER), FEEDER, join_touching=True)
-        .groupBy(*FEEDER, "spell_start")
-        .agg(F.max("end_datetime").alias("spell_end"), F.sum("outages").alias("outages"))
+        with_spell(on_feeder, FEEDER, "start_datetime", join_touching=True)
+        .groupBy(*FEEDER, F.col("spell").alias("spell_start"))
+        .agg(F.max("end_datetime").alias("spell_end"), F.count("*").alias("outages"))
         .withColumn("spell_minutes", elapsed("spell_start", "spell_end", MINUTE))
     )
 
 
 def faults_after_planned_work(outages: DataFrame, within: timedelta = timedelta(hours=168)) -> DataFrame:
     """Faults that began at most ``within`` after planned work ended on the same feeder."""
-    work_ends = (
-        known(outages.where(is_labelled("planned")), *FEEDER)
-        .select(*FEEDER, F.col("end_datetime").alias("work_end"))
-        .distinct()
+    is_work = is_labelled("planned")
+    events = known(outages.where(is_work | F.col("is_unplanned")), *FEEDER).select(
+        *FEEDER,
+        "interruption_identifier",
+        F.when(is_work, F.col("end_datetime")).otherwise(F.col("start_datetime")).alias("at"),
+        is_work.alias("is_mark"),
     )
-    columns = [*FEEDER, "interruption_identifier", "start_datetime"]
-    feeder_faults = faults(outages, *FEEDER).select(columns)
     return (
-        join_latest_before(feeder_faults, work_ends, FEEDER, "start_datetime", "work_end", within)
-        .select(*columns, "work_end")
+        with_latest_mark(materialise(events), FEEDER, within)
+        .withColumnsRenamed({"at": "start_datetime", "mark": "work_end"})
         .withColumn("hours_since_work", elapsed("work_end", "start_datetime", HOUR))
     )
 

@@ -76,17 +76,31 @@ def company_performance(outages: DataFrame) -> DataFrame:
     return with_benchmarks(companies).orderBy("saidi_rank", "edb")
 
 
-def cause_breakdown(outages: DataFrame) -> DataFrame:
-    """Every company's causes of faults over all dates, ranked and shared out by number of events."""
-    company = Window.partitionBy("edb")
+def cause_totals(outages: DataFrame) -> DataFrame:
+    """Events, mean duration and unrounded ``saidi_value`` per company, cause and kind of outage."""
     return (
-        faults(outages, "edb")
-        .groupBy("edb", "cause_normalised")
+        known(outages, "edb")
+        .groupBy("edb", "cause_normalised", "is_unplanned")
         .agg(
             event_count().alias("event_count"),
-            rounded_total("saidi_value").alias("total_saidi"),
+            total("saidi_value").alias("saidi_value"),
             mean_duration().alias("avg_duration_minutes"),
         )
+    )
+
+
+def cause_breakdown(outages: DataFrame) -> DataFrame:
+    """Every company's causes of faults over all dates, ranked and shared out by number of events."""
+    return ranked_causes(cause_totals(outages))
+
+
+def ranked_causes(totals: DataFrame) -> DataFrame:
+    """The cause breakdown from ``cause_totals``."""
+    company = Window.partitionBy("edb")
+    saidi = round_half_even(F.col("saidi_value")).alias("total_saidi")
+    return (
+        faults(totals)
+        .select("edb", "cause_normalised", "event_count", saidi, "avg_duration_minutes")
         .withColumn("cause_rank", F.rank().over(company.orderBy(F.desc("event_count"))).cast("long"))
         .withColumn("total_unplanned", F.sum("event_count").over(company))
         .withColumn("cause_share", rounded_ratio(F.col("event_count"), F.col("total_unplanned")))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from faultledger.functions.measures import total
 from faultledger.operators.cleaning import known
 from faultledger.operators.components import connected_components
-from faultledger.operators.intervals import assign_spells
-from faultledger.sources.schemas import FEEDER
+from faultledger.operators.intervals import with_spell
+from faultledger.operators.skew import with_group_value
+from faultledger.sources.schemas import FEEDER, OUTAGE_KEY, TIME_COLUMNS
 from faultledger.sources.scratch import materialise
 
 # Identifiers that stand for "not assigned yet" and so link nothing.
@@ -19,30 +20,19 @@ PLACEHOLDER_IDENTIFIERS = ("TBA",)
 def link_incidents(outages: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_IDENTIFIERS) -> DataFrame:
     """One row per incident: the outages of a company that are linked, directly or through others.
 
-    Outages are linked by a shared identifier or by overlapping in time on a feeder. No pairs are formed:
-    each identifier and each spell of overlapping outages is represented by its first outage, and an outage
-    that belongs to one of each is a single edge between the two.
+    Outages are linked by a shared identifier or by overlapping in time on a feeder. Most have no link at all,
+    and become incidents without being aggregated.
     """
-    identifier = F.col("interruption_identifier")
     # The numbering differs from run to run, so it is stored before anything refers to it.
     numbered = materialise(
-        known(outages, "edb").select(
-            *FEEDER,
-            "start_datetime",
-            "end_datetime",
-            "saidi_value",
-            F.when(~identifier.isin(list(placeholders)), identifier).alias("identifier"),
-            F.monotonically_increasing_id().alias("outage"),
-        )
+        known(outages, "edb")
+        .select(*FEEDER, "interruption_identifier", *TIME_COLUMNS, "saidi_value")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    grouped = _with_first_outage(_with_spell_start(numbered), [*FEEDER, "spell_start"], "by_overlap")
-    grouped = materialise(_with_first_outage(grouped, ["edb", "identifier"], "by_identifier", numbered))
-
-    components = connected_components(grouped.select("by_overlap", "by_identifier").toDF("a", "b"))
-    return (
-        grouped.withColumn("node", F.coalesce("by_overlap", "by_identifier", "outage"))
-        .join(components, "node", "left")
-        .groupBy("edb", F.coalesce("component", "node").alias("incident"))
+    incidents = materialise(connected_components(_links(numbered, placeholders)))
+    linked = (
+        numbered.join(incidents, "node")
+        .groupBy("edb", "component")
         .agg(
             F.min("start_datetime").alias("first_start"),
             F.max("end_datetime").alias("last_end"),
@@ -50,32 +40,23 @@ def link_incidents(outages: DataFrame, placeholders: Sequence[str] = PLACEHOLDER
             F.count_distinct("feeder_id").alias("feeders"),
             total("saidi_value").alias("total_saidi"),
         )
-        .drop("incident")
+        .drop("component")
     )
-
-
-def _with_spell_start(outages: DataFrame) -> DataFrame:
-    """Add the start of each outage's spell of overlapping outages; most outages open their own."""
-    instant = [*FEEDER, "start_datetime"]
-    continuing = (
-        assign_spells(known(outages, *FEEDER), FEEDER, join_touching=False)
-        .where(F.col("spell_start") < F.col("start_datetime"))
-        .select(*instant, "spell_start")
+    alone = numbered.join(incidents, "node", "left_anti").select(
+        "edb",
+        F.col("start_datetime").alias("first_start"),
+        F.col("end_datetime").alias("last_end"),
+        F.lit(1).alias("outages"),
+        F.col("feeder_id").isNotNull().cast("long").alias("feeders"),
+        F.coalesce("saidi_value", F.lit(0.0)).alias("total_saidi"),
     )
-    joined = outages.join(materialise(continuing), instant, "left")
-    return joined.withColumn("spell_start", F.coalesce("spell_start", "start_datetime"))
+    return linked.unionByName(alone)
 
 
-def _with_first_outage(
-    outages: DataFrame, keys: list[str], name: str, members: DataFrame | None = None
-) -> DataFrame:
-    """Add the first outage of the row's group as ``name``; null for an outage that is alone in it."""
-    firsts = (
-        known(members or outages, *keys)
-        .groupBy(keys)
-        .agg(F.min("outage").alias(name), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
-    )
-    # Spark can split the hot keys of a join with a stored table, but not of one with an aggregate.
-    return outages.join(materialise(firsts), keys, "left")
+def _links(numbered: DataFrame, placeholders: Sequence[str]) -> DataFrame:
+    """Edges from each outage to the first of its spell and the first with its identifier: never all pairs."""
+    on_feeder = known(numbered, *FEEDER).select(*FEEDER, *TIME_COLUMNS, "node")
+    by_overlap = with_spell(on_feeder, FEEDER, "node", join_touching=False).select("node", "spell")
+    identified = known(numbered, *OUTAGE_KEY).where(~F.col("interruption_identifier").isin(list(placeholders)))
+    by_identifier = with_group_value(identified, OUTAGE_KEY, "first", F.min("node")).select("node", "first")
+    return by_overlap.union(by_identifier).toDF("a", "b")

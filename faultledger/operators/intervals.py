@@ -1,7 +1,8 @@
-"""Operations along a timeline that Spark has no operator for: merging overlaps, and looking back in time.
+"""Operations along a key's timeline that Spark has no operator for.
 
-Both cut a key's timeline into calendar slots and first reduce it to one row per instant, so a task sees at
-most the distinct instants of one slot however many rows the key has.
+An ordinary key is one window. A hot key is first reduced to one row per instant and cut into calendar slots,
+so a task sees at most the distinct instants of a slot or two however many rows the key has. Keys must not be
+null, and the rows should come from a stored table, as ``route_by_key_size`` reads them more than once.
 """
 
 from collections.abc import Sequence
@@ -9,76 +10,129 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from faultledger.functions.periods import DAY, micros, time_slot
+from faultledger.operators.skew import route_by_key_size
 from faultledger.sources.scratch import materialise
 
 
-def assign_spells(outages: DataFrame, keys: Sequence[str], *, join_touching: bool) -> DataFrame:
-    """Group each key's overlapping outages into continuous spells. Keys must not be null.
+def with_spell(outages: DataFrame, keys: Sequence[str], named_by: str, *, join_touching: bool) -> DataFrame:
+    """Group each key's overlapping outages into continuous spells.
 
-    Returns one row per key and ``start_datetime``, with the number of ``outages`` starting then, their latest
-    ``end_datetime`` and the ``spell_start`` of the spell they belong to. With ``join_touching``, an outage
-    that starts exactly when another ends continues its spell.
+    Adds ``spell``: the least ``named_by`` among the outages that open the row's spell. With ``join_touching``,
+    an outage that starts exactly when another ends continues its spell.
     """
     start, end = F.col("start_datetime"), F.col("end_datetime")
-    key_day = [*keys, "day"]
-
-    def continues(instant: Column, open_until: str) -> Column:
-        overlaps = instant <= F.col(open_until) if join_touching else instant < F.col(open_until)
-        return F.coalesce(overlaps, F.lit(False))
-
-    starts = materialise(
-        outages.groupBy(*keys, start).agg(F.max(end).alias("end_datetime"), F.count("*").alias("outages"))
-    )
-
-    # First find the spells of each day as if no other day existed.
-    in_day = Window.partitionBy(key_day).orderBy(start)
-    opened = F.col("opened")
-    daily = (
-        starts.withColumn("day", time_slot(start, DAY))
-        .withColumn("reach", F.max(end).over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("opened", F.max(F.when(~continues(start, "reach"), start)).over(in_day))
-    )
-
-    # Then, from one row per day, find the days into which a spell of an earlier day runs on.
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        daily.groupBy(key_day)
-        .agg(F.min(start).alias("first"), F.max(opened).alias("opened"), F.max(end).alias("end_datetime"))
-        .withColumn("open_until", F.max(end).over(earlier_days))
-        .withColumn("open_since", F.max(F.when(~continues(opened, "open_until"), opened)).over(earlier_days))
-        .where(continues(F.col("first"), "open_until"))
-        .select(*key_day, "open_since", "open_until")
-    )
-
-    spell_start = F.when(continues(opened, "open_until"), F.col("open_since")).otherwise(opened)
-    labelled = daily.join(carried, key_day, "left").withColumn("spell_start", spell_start)
-    return labelled.select(*keys, start, end, "outages", "spell_start")
-
-
-def join_latest_before(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], at: str, mark: str, within: timedelta
-) -> DataFrame:
-    """An as-of join: give each row the latest ``mark`` of its key at or before its own instant ``at``.
-
-    Rows with no mark in the preceding ``within`` are left out; no row is ever repeated. Slots are ``within``
-    wide, so it is enough to show a mark to its own slot and the next.
+
+    def continues(instant: Column, open_until: Column) -> Column:
+        return F.coalesce(instant <= open_until if join_touching else instant < open_until, F.lit(False))
+
+    def latest_opening(instant: Column, label: Column, timeline: WindowSpec) -> Column:
+        open_until = F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        opening = F.when(~continues(instant, open_until), label)
+        return F.last(opening, ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy(start, named_by)
+        return rows.withColumn("spell", latest_opening(start, F.col(named_by), timeline))
+
+    def day_by_day(rows: DataFrame) -> DataFrame:
+        key_day, opened = [*keys, "day"], F.col("opened")
+        in_day, days = Window.partitionBy(key_day).orderBy(start), Window.partitionBy(*keys).orderBy("day")
+        # First find the spells of each day as if no other day existed.
+        daily = materialise(
+            rows.groupBy(*keys, start)
+            .agg(F.max(end).alias("end_datetime"), F.min(named_by).alias("spell"))
+            .withColumn("day", time_slot(start, DAY))
+            .withColumn("opened", latest_opening(start, F.struct(start.alias("at"), "spell"), in_day))
+        )
+        # Then, from each day's last spell alone, find which spell runs on into a day, and until when.
+        carried = (
+            daily.groupBy(key_day)
+            .agg(F.max(opened).alias("opened"), F.max(end).alias("end_datetime"))
+            .withColumn("last_spell", latest_opening(opened["at"], opened["spell"], days))
+            .select(
+                *key_day,
+                F.lag("last_spell").over(days).alias("carried_spell"),
+                F.max(end).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("open_until"),
+            )
+        )
+        is_absorbed = continues(opened["at"], F.col("open_until"))
+        spell = F.when(is_absorbed, F.col("carried_spell")).otherwise(opened["spell"])
+        spells = daily.join(carried, key_day).select(*keys, start, spell.alias("spell"))
+        return rows.join(spells, [*keys, "start_datetime"])
+
+    return route_by_key_size(outages, keys, in_one_window, day_by_day)
+
+
+def with_latest_mark(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """An as-of join within one table of events, each with an instant ``at`` and a flag ``is_mark``.
+
+    Returns the other events, with the instant of their key's latest mark at or before them as ``mark``. An
+    event with no mark in the preceding ``within`` is left out, and none is ever repeated.
     """
     if within <= timedelta(0):
         raise ValueError("the look-back must be positive")
-    mark_slot = time_slot(mark, within)
-    offered = marks.select(
-        *keys, F.col(mark).alias(at), F.explode(F.array(mark_slot, mark_slot + 1)).alias("slot"), mark
-    )
-    asked = rows.select(*keys, at).distinct()
-    asked = asked.withColumns({"slot": time_slot(at, within), "is_asked": F.lit(True)})
-    answers = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, "slot", at)
-        .agg(F.max(mark).alias(mark), F.max("is_asked").alias("is_asked"))
-        .withColumn(mark, F.max(mark).over(Window.partitionBy(*keys, "slot").orderBy(at)))
-        .where(F.col("is_asked") & (F.unix_micros(at) - F.unix_micros(mark) <= micros(within)))
-        .select(*keys, at, mark)
-    )
-    return rows.join(answers, [*keys, at])
+    at, is_mark = F.col("at"), F.col("is_mark")
+
+    def with_recent_mark(rows: DataFrame, *group: str) -> DataFrame:
+        mark = F.max(F.when(is_mark, at)).over(Window.partitionBy(*group).orderBy(at))
+        return rows.withColumn("mark", mark).where(F.unix_micros(at) - F.unix_micros("mark") <= micros(within))
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return with_recent_mark(rows, *keys).where(~is_mark)
+
+    def slot_by_slot(rows: DataFrame) -> DataFrame:
+        # Slots are as wide as the look-back, so it is enough to show a mark to its own slot and the next.
+        own_slot = time_slot(at, within)
+        instants = (
+            rows.groupBy(*keys, at)
+            .agg(F.bool_or(is_mark).alias("is_mark"))
+            .withColumn("slot", F.explode(F.sequence(own_slot, own_slot + is_mark.cast("int"))))
+        )
+        answers = with_recent_mark(instants, *keys, "slot").where(F.col("slot") == own_slot)
+        return rows.where(~is_mark).join(answers.select(*keys, at, "mark"), [*keys, "at"])
+
+    return route_by_key_size(events, keys, in_one_window, slot_by_slot).drop("is_mark")
+
+
+def spacing(instants: DataFrame, keys: Sequence[str], ahead: timedelta) -> DataFrame:
+    """How closely each key's distinct instants ``at`` follow one another.
+
+    One row per instant with its keys, the ``gap`` to the next in microseconds, null for the last, and the
+    number of instants ``within_reach``: from this one up to, not including, ``ahead`` later.
+    """
+    at = F.unix_micros("at")
+
+    def measured(rows: DataFrame, *group: str) -> DataFrame:
+        timeline = Window.partitionBy(*group).orderBy(at)
+        # A difference of two growing frames takes linear time, where one sliding frame takes quadratic time.
+        until_out_of_reach = F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, micros(ahead) - 1))
+        return rows.withColumns(
+            {
+                "gap": F.lead(at).over(timeline) - at,
+                "within_reach": until_out_of_reach - F.row_number().over(timeline) + 1,
+            }
+        )
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return measured(rows, *keys).select(*keys, "gap", "within_reach")
+
+    def slot_by_slot(rows: DataFrame) -> DataFrame:
+        # An instant is also shown to the slot before its own, so each slot can see far enough ahead.
+        own_slot = time_slot("at", ahead)
+        shown = rows.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+        beyond = (
+            rows.groupBy(*keys, own_slot.alias("slot"))
+            .agg(F.min(at).alias("first"))
+            .withColumn("next_first", F.lead("first").over(Window.partitionBy(*keys).orderBy("slot")))
+        )
+        return (
+            measured(shown, *keys, "slot")
+            .where(F.col("slot") == own_slot)
+            .join(beyond, [*keys, "slot"])
+            .select(*keys, F.coalesce("gap", F.col("next_first") - at).alias("gap"), "within_reach")
+        )
+
+    return route_by_key_size(instants, keys, in_one_window, slot_by_slot)

@@ -4,17 +4,19 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
-from faultledger.functions.periods import SECOND, floor_divide, micros, month_number, reporting_year
+from faultledger.functions.periods import DAY, SECOND, floor_divide, micros, month_number, reporting_year
 from faultledger.functions.rounding import rounded_ratio
 from faultledger.functions.rows import named
 from faultledger.operators.cleaning import count_copies, faults, has_valid_duration, is_labelled, known
 from faultledger.operators.dashboard import UNKNOWN_SHARE_LIMIT
+from faultledger.operators.skew import route_by_key_size
 from faultledger.operators.vocabulary import UNKNOWN, with_listed_category
 from faultledger.sources.schemas import FEEDER, OUTAGE_KEY
+from faultledger.sources.scratch import materialise
 
 
 def filing_rules() -> dict[str, Column]:
@@ -70,19 +72,26 @@ def identifier_conflicts(records: DataFrame) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(column) != F.max(column)), name)
 
-    differing = (name_if_varying(name) for name in records.columns if name not in OUTAGE_KEY)
-    return (
-        known(records, *OUTAGE_KEY)
-        .distinct()
-        .groupBy(*OUTAGE_KEY)
-        .agg(
-            F.count("*").alias("distinct_rows"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-            F.min("start_datetime").alias("first_start"),
-            F.max("end_datetime").alias("last_end"),
+    def compared(rows: DataFrame) -> DataFrame:
+        differing = (name_if_varying(name) for name in rows.columns if name not in OUTAGE_KEY)
+        return (
+            rows.distinct()
+            .groupBy(*OUTAGE_KEY)
+            .agg(
+                F.count("*").alias("distinct_rows"),
+                F.concat_ws(",", *differing).alias("differing_columns"),
+                F.min("start_datetime").alias("first_start"),
+                F.max("end_datetime").alias("last_end"),
+            )
+            .where(F.col("distinct_rows") > 1)
         )
-        .where(F.col("distinct_rows") > 1)
-    )
+
+    def compared_if_reused(rows: DataFrame) -> DataFrame:
+        # One shuffle by identifier serves every step, and the many identifiers used once drop out first.
+        counted = rows.withColumn("_uses", F.count("*").over(Window.partitionBy(*OUTAGE_KEY)))
+        return compared(counted.where(F.col("_uses") > 1).drop("_uses"))
+
+    return route_by_key_size(known(records, *OUTAGE_KEY), OUTAGE_KEY, ordinary=compared_if_reused, hot=compared)
 
 
 def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(seconds=120)) -> DataFrame:
@@ -100,17 +109,7 @@ def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(
     def gap(axis: str) -> Column:
         return F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}"))
 
-    points = (
-        known(outages, *FEEDER, "interruption_identifier")
-        .select(
-            *FEEDER,
-            F.col("interruption_identifier").alias("identifier"),
-            F.unix_micros("start_datetime").alias("start"),
-            F.unix_micros("end_datetime").alias("end"),
-        )
-        .distinct()
-    )
-    at_home = visiting = points
+    at_home = visiting = materialise(_with_close_starts(outages, reach))
     for axis in ("start", "end"):
         in_reach = F.sequence(cell(axis, -reach), cell(axis, reach))
         at_home = at_home.withColumn(f"{axis}_cell", cell(axis))
@@ -125,6 +124,31 @@ def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(
     )
 
 
+def _with_close_starts(outages: DataFrame, reach: int) -> DataFrame:
+    """The identified outages that may have a neighbour starting within ``reach`` microseconds on their feeder.
+
+    Each day is searched on its own, so midnight has to count as a neighbour.
+    """
+    start, day = F.col("start"), F.col("day")
+    in_day = Window.partitionBy(*FEEDER, day).orderBy(start)
+    before = F.coalesce(F.lag(start).over(in_day), day * micros(DAY))
+    after = F.coalesce(F.lead(start).over(in_day), (day + 1) * micros(DAY))
+    return (
+        known(outages, *FEEDER, "interruption_identifier")
+        .select(
+            *FEEDER,
+            F.col("interruption_identifier").alias("identifier"),
+            F.unix_micros("start_datetime").alias("start"),
+            F.unix_micros("end_datetime").alias("end"),
+        )
+        .distinct()
+        .withColumn("day", floor_divide(start, micros(DAY)))
+        .withColumn("nearest", F.least(start - before, after - start))
+        .where(F.col("nearest") <= reach)
+        .drop("day", "nearest")
+    )
+
+
 def unknown_cause_audit(
     outages: DataFrame, vocabulary: DataFrame, limit: float = UNKNOWN_SHARE_LIMIT
 ) -> DataFrame:

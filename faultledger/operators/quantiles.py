@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultledger.operators.windows import with_running_sums
+from faultledger.operators.running import with_running_sums
 
 # Durations have two decimal places, so a band of an hour holds at most 6,000 different ones.
 BAND_MINUTES = 60

@@ -14,7 +14,7 @@ from faultledger.functions.periods import month_label, month_number, utc_date
 from faultledger.functions.rounding import round_half_even
 from faultledger.functions.rows import columns_of, row_hash
 from faultledger.operators.cleaning import clean, known
-from faultledger.operators.windows import with_group_value
+from faultledger.operators.skew import route_by_key_size, with_hot_group_value
 from faultledger.sources.schemas import LINEAGE_COLUMNS, OUTAGE_KEY
 
 COMPANY_MONTH = ["edb", "month"]
@@ -95,12 +95,17 @@ def upsert_outages(current: DataFrame, load: DataFrame) -> DataFrame:
 
     Outages missing from the load stay. The result does not depend on the order or repetition of loads.
     """
-    incoming = load.where(has_outage_key()).distinct()
-    both = current.withColumn("_is_new", F.lit(0)).unionByName(incoming.withColumn("_is_new", F.lit(1)))
-    # Later downloads rank higher, and a download merged again ranks just above its stored self.
-    precedence = F.unix_micros("ingested_at") * 2 + F.col("_is_new")
-    ranked = with_group_value(both, OUTAGE_KEY, "_winner", F.max, precedence, spread_by=columns_of(load))
-    return ranked.where(precedence == F.col("_winner")).select(columns_of(load))
+    newest = F.max("ingested_at")
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("ingested_at") == F.col("_newest")).drop("_newest").distinct()
+
+    return route_by_key_size(
+        current.unionByName(load.where(has_outage_key()), allowMissingColumns=True),
+        OUTAGE_KEY,
+        ordinary=lambda rows: winners(rows.withColumn("_newest", newest.over(Window.partitionBy(*OUTAGE_KEY)))),
+        hot=lambda rows: winners(with_hot_group_value(rows, OUTAGE_KEY, "_newest", newest)),
+    )
 
 
 def start_history(snapshot: DataFrame, day: date) -> DataFrame:

@@ -1,16 +1,14 @@
-"""Window calculations that stay parallel when one group holds a large part of the table.
+"""Running sums that stay parallel although every group, such as a company, is a large part of the table.
 
 A plain window sends a whole group to one task. Here a group is cut into blocks, each block is reduced to one
 row, only those rows meet in a window over the group, and the outcome is joined back block by block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SALTS = 64
-
 
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Column, block: Column, measures: Sequence[str]
@@ -20,7 +18,8 @@ def with_running_sums(
     ``order`` must be unique within a group and ``block`` must never decrease along it, as the day does along
     time. Keys, blocks and measures must not be null.
     """
-    blocked = rows.withColumn("_block", block)
+    # Were the block nullable, Spark would filter only one side of the join and so compute ``rows`` twice.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
     group = Window.partitionBy(*keys).orderBy("_block")
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -40,26 +39,3 @@ def with_running_sums(
         for name in measures
     }
     return blocked.join(carried, [*keys, "_block"]).withColumns(running).drop("_block")
-
-
-def with_group_value(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    combine: Callable[[Column], Column],
-    value: Column,
-    spread_by: Sequence[Column],
-) -> DataFrame:
-    """Add column ``name``: ``combine`` of ``value`` over the row's whole group. Keys must not be null.
-
-    ``combine`` is applied to partial results again, so it is ``F.sum``, ``F.min`` or ``F.max``. The blocks
-    are salts, hashed from the ``spread_by`` columns so that a retried task assigns the same ones.
-    """
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    per_salt = (
-        salted.groupBy(*keys, "_salt")
-        .agg(combine(value).alias(name))
-        .withColumn(name, combine(F.col(name)).over(Window.partitionBy(*keys)))
-    )
-    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
