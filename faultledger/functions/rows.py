@@ -1,10 +1,9 @@
 """Expressions over whole rows, whatever columns the publisher put in them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 
 def named(name: str) -> Column:
@@ -26,11 +25,9 @@ def row_hash(columns: Iterable[Column], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *(part for column in columns for part in (column.isNull(), column)))
 
 
-def row_digest(rows: DataFrame) -> Column:
-    """The SHA-256 of all columns: 32 bytes that stand for the whole row where keeping it is too costly."""
-    values = [
-        F.unix_micros(named(field.name)) if isinstance(field.dataType, TimestampType) else named(field.name)
-        for field in rows.schema
-    ]
-    numbered = F.struct(*(value.alias(str(place)) for place, value in enumerate(values)))
-    return F.unhex(F.sha2(F.to_json(numbered), 256))
+def fingerprint(columns: Sequence[Column]) -> list[Column]:
+    """Two independent hashes that stand for a row where keeping the row itself would cost too much.
+
+    Among a trillion different rows, the chance that any two share all 128 bits is about 1 in 10**15.
+    """
+    return [row_hash(columns, seed) for seed in (1, 2)]

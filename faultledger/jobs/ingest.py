@@ -26,6 +26,10 @@ OUTCOME_SCHEMA = (
 )
 
 
+class IngestError(RuntimeError):
+    """Some datasets could not be landed."""
+
+
 @dataclass(frozen=True)
 class Outcome:
     """How landing one dataset went: its size if the status is ``ok``, the error if it is ``failed``."""
@@ -68,6 +72,13 @@ def ingest(
     return concurrently(lake.spark, land, registry)
 
 
+def require_success(outcomes: list[Outcome]) -> None:
+    """Raise ``IngestError`` if any dataset failed."""
+    failures = [f"{outcome.dataset}: {outcome.error}" for outcome in outcomes if outcome.error]
+    if failures:
+        raise IngestError(f"could not land {'; '.join(failures)}")
+
+
 def outcome_table(lake: Lake, outcomes: list[Outcome]) -> DataFrame:
     """The outcomes of ``ingest``, one row per dataset."""
     return small_table(lake.spark, [asdict(outcome) for outcome in outcomes], OUTCOME_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from faultledger.functions.periods import Period
 from faultledger.jobs.gold import GOLD_TABLES, build_gold, is_gold_current
-from faultledger.jobs.ingest import ingest
+from faultledger.jobs.ingest import ingest, require_success
 from faultledger.jobs.silver import build_silver
 from faultledger.operators.gold import REPORTING_PERIOD
 from faultledger.session import concurrently
@@ -17,10 +17,6 @@ from faultledger.sources.lake import INTERRUPTIONS, Lake
 LAYERS = ("bronze", "silver", "gold")
 
 
-class IngestError(RuntimeError):
-    """Some datasets could not be landed. Everything that does not depend on them has been built."""
-
-
 def refresh_lake(
     lake: Lake,
     sources: Mapping[str, str],
@@ -31,20 +27,21 @@ def refresh_lake(
 ) -> None:
     """Build the layers of ``day`` in order, up to and including ``through``, each from the stored one before.
 
-    A table is kept if it is finished and the table it was built from has not been replaced since.
+    A table is kept if it is finished and the table it was built from has not been replaced since. If a dataset
+    cannot be landed, whatever does not depend on it is built before ``IngestError`` is raised.
     """
     wanted = LAYERS[: LAYERS.index(through) + 1]
     bronze, silver = lake.bronze().snapshot(day), lake.silver().snapshot(day)
 
     unlanded = {name: uri for name, uri in sources.items() if not lake.bronze(name).snapshot(day).is_finished()}
-    errors = {outcome.dataset: outcome.error for outcome in ingest(lake, unlanded, day) if outcome.error}
-    if INTERRUPTIONS not in errors:
-        if "silver" in wanted and not silver.is_built_from(bronze):
-            build_silver(lake, day, vocabulary)
-        if "gold" in wanted and not is_gold_current(lake, day, period):
-            build_gold(lake, day, period)
-    if errors:
-        raise IngestError("; ".join(f"{dataset}: {error}" for dataset, error in errors.items()))
+    outcomes = ingest(lake, unlanded, day)
+    if not bronze.is_finished():
+        require_success(outcomes)
+    if "silver" in wanted and not silver.is_built_from(bronze):
+        build_silver(lake, day, vocabulary)
+    if "gold" in wanted and not is_gold_current(lake, day, period):
+        build_gold(lake, day, period)
+    require_success(outcomes)
 
 
 def stored_row_counts(lake: Lake, datasets: Iterable[str], day: date) -> DataFrame:

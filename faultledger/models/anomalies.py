@@ -39,14 +39,15 @@ def aspects() -> dict[str, Aspect]:
     company, cause, kind = F.col("edb"), F.col("cause_normalised"), F.col("is_unplanned")
     # Within a company, SAIDI is proportional to the customer minutes lost, so their ratio exposes typing slips.
     customer_minutes = elapsed("start_datetime", "end_datetime", MINUTE) * F.col("customers_interrupted")
-    plain = {
+    compared = {
         "duration": (cause, _magnitude(F.col("duration_minutes"))),
         "customers": (company, _magnitude(F.col("customers_interrupted"))),
         "saidi": (company, _magnitude(F.try_divide("saidi_value", customer_minutes))),
         "cause": (kind, cause),
         "time": (kind, utc_hour("start_datetime")),
     }
-    return {name: Aspect(*map(_as_key, columns)) for name, columns in plain.items()}
+    # Hashing gives all aspects one type, and lets a missing value be counted and joined like any other.
+    return {name: Aspect(*map(F.xxhash64, columns)) for name, columns in compared.items()}
 
 
 def learn_histograms(records: DataFrame) -> DataFrame:
@@ -80,21 +81,13 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
         surprises = histograms.where(F.col("aspect") == name).select("peers", "bin", bits)
         scored = scored.withColumns(aspect._asdict()).join(surprises, ["peers", "bin"]).drop("peers", "bin")
 
-    strongest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in scores.items()))
+    reasons = (F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in scores.items())
+    strongest = F.greatest(*reasons)
     return scored.withColumns(
-        {
-            "anomaly_score": sum(scores.values()),
-            "main_reason": F.when(strongest["bits"] > 0, strongest["name"]),
-        }
+        {"anomaly_score": sum(scores.values()), "main_reason": F.when(strongest["bits"] > 0, strongest["name"])}
     )
 
 
 def _magnitude(value: Column) -> Column:
     """The doubling that a positive value lies in; zero and negative values each have a bin of their own."""
-    doubling = F.floor(F.log2(value)).cast("string")
-    return F.when(value > 0, doubling).when(value == 0, "zero").when(value < 0, "negative")
-
-
-def _as_key(value: Column) -> Column:
-    """Text that is never null, so that a missing value is counted and joined like any other."""
-    return F.concat_ws("=", F.lit("is"), value.cast("string"))
+    return F.struct(F.signum(value), F.floor(F.log2(value)))

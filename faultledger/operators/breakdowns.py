@@ -25,31 +25,44 @@ BAND_MARGIN = 1e-9
 
 
 def reliability_cube(outages: DataFrame) -> DataFrame:
-    """Fault totals by company, cause and month with all subtotals; a dimension left out is null."""
+    """Fault totals by company, cause and month with all subtotals; a dimension left out is null.
+
+    Counting feeders exactly needs every subtotal per feeder first. A feeder has at most one cell per company,
+    cause and month, so its cells can share a task; exploding them there, unlike ``cube``, keeps that
+    partitioning and spares the eightfold shuffle.
+    """
     dimensions = ["edb", "cause_normalised", "month"]
-    per_feeder = (
+    sums = [F.sum(name).alias(name) for name in ("faults", "total_saidi", "total_saifi", "minutes")]
+    kept_at_level = {
+        name: F.when(F.getbit("level", F.lit(place)) == 1, F.col(name)) for place, name in enumerate(dimensions)
+    }
+    return (
         faults(outages, "edb")
         .withColumn("month", month_number("start_datetime"))
         .groupBy(*dimensions, "feeder_id")
         .agg(
             F.count("*").alias("faults"),
-            total("saidi_value").alias("saidi"),
-            total("saifi_value").alias("saifi"),
+            total("saidi_value").alias("total_saidi"),
+            total("saifi_value").alias("total_saifi"),
             F.sum("duration_minutes").alias("minutes"),
         )
-    )
-    # With each feeder's cells in one task, their eight subtotal copies collapse before the next shuffle.
-    return (
-        per_feeder.repartition("feeder_id")
-        .cube(*dimensions)
-        .agg(
-            F.sum("faults").alias("faults"),
-            F.count_distinct("feeder_id").alias("feeders"),
-            F.sum("saidi").alias("total_saidi"),
-            F.sum("saifi").alias("total_saifi"),
-            (F.sum("minutes") / F.sum("faults")).alias("avg_duration_minutes"),
+        .repartition("feeder_id")
+        .withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept_at_level)
+        .groupBy(*dimensions, "feeder_id")
+        .agg(*sums)
+        .groupBy(dimensions)
+        .agg(F.count("feeder_id").alias("feeders"), *sums)
+        .select(
+            "edb",
+            "cause_normalised",
+            F.when(F.col("month").isNotNull(), month_label(F.col("month"))).alias("month"),
+            "faults",
+            "feeders",
+            "total_saidi",
+            "total_saifi",
+            (F.col("minutes") / F.col("faults")).alias("avg_duration_minutes"),
         )
-        .withColumn("month", F.when(F.col("month").isNotNull(), month_label(F.col("month"))))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faultledger.functions.measures import rounded_total, saidi_rank, total
 from faultledger.functions.periods import month_label, month_number, utc_date
 from faultledger.functions.rounding import round_half_even
-from faultledger.functions.rows import columns_of, row_hash
+from faultledger.functions.rows import columns_of, fingerprint
 from faultledger.operators.cleaning import clean, known
 from faultledger.operators.skew import route_by_key_size, with_hot_group_value
 from faultledger.sources.schemas import LINEAGE_COLUMNS, OUTAGE_KEY
@@ -156,7 +156,7 @@ def company_months(outages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             total("saidi_value").alias("total_saidi"),
-            F.array(*(F.bit_xor(row_hash(content, seed)) for seed in (1, 2))).alias("fingerprint"),
+            F.array(*map(F.bit_xor, fingerprint(content))).alias("fingerprint"),
         )
         .withColumn("month", month_label(F.col("month")))
     )

@@ -1,8 +1,12 @@
 """Reading arriving Parquet files as a stream, each record once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from faultledger.functions.rows import row_digest
+from faultledger.functions.rows import columns_of, fingerprint
 from faultledger.sources import files
 from faultledger.sources.datasets import conform
 from faultledger.sources.schemas import DERIVED_COLUMNS, INTERRUPTIONS_SCHEMA
@@ -28,8 +32,22 @@ def read_arrivals(
 def first_copies(arrivals: DataFrame, *columns: str) -> DataFrame:
     """Pass each distinct row once, however long after it a copy arrives; keep only ``columns`` if given.
 
-    The state holds a 32-byte digest per row instead of the row. Filter first, so that it holds no more rows
-    than the job needs.
+    The state holds a 16-byte fingerprint per row, so filter first. A stream of silver rows has no copies left
+    and needs no state at all.
     """
-    digest = row_digest(arrivals.drop(*DERIVED_COLUMNS)).alias("_digest")
-    return arrivals.select(*(columns or ["*"]), digest).dropDuplicates(["_digest"]).drop("_digest")
+    kept = columns or ["*"]
+    if "silver_processed_at" in arrivals.columns:
+        return arrivals.select(*kept)
+    key = ["_fingerprint_1", "_fingerprint_2"]
+    hashes = fingerprint(columns_of(arrivals, without=DERIVED_COLUMNS))
+    keyed = arrivals.select(*kept, *(part.alias(name) for part, name in zip(hashes, key, strict=True)))
+
+    # Spark's streaming de-duplication shuffles every row, so all copies of a much-repeated record would reach
+    # one task. This leaves one copy per Arrow batch.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = places.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return keyed.mapInArrow(thinned, keyed.schema).dropDuplicates(key).drop(*key)

@@ -53,7 +53,9 @@ def follow_bursts(
             .where(F.col("feeders") >= min_feeders)
         )
 
-    return keep_current(table, first_copies(faults(valid_outages(arrivals), *AREA)), every, recount)
+    located = faults(valid_outages(arrivals), *AREA)
+    columns = [*AREA, "feeder_id", "start_datetime", "customers_interrupted"]
+    return keep_current(table, first_copies(located, *columns), every, recount)
 
 
 def _feeder_hours(new_faults: DataFrame, batch_id: int) -> DataFrame:

@@ -41,7 +41,8 @@ def follow_episodes(
         staged.write(pieces)
         return _merged(staged.read(), _within_reach(table.read(), staged.read(), max_gap), max_gap)
 
-    return keep_current(table, first_copies(faults(valid_outages(arrivals), *FEEDER)), every, changed_episodes)
+    on_feeders = first_copies(faults(valid_outages(arrivals), *FEEDER), *FEEDER, "start_datetime", "saidi_value")
+    return keep_current(table, on_feeders, every, changed_episodes)
 
 
 def _pieces(new_faults: DataFrame, max_gap: timedelta) -> DataFrame:

@@ -10,8 +10,9 @@ from faultledger.functions.rounding import rounded_ratio
 from faultledger.operators import gold
 from faultledger.operators.cleaning import faults, has_valid_duration, known, valid_outages
 from faultledger.operators.dashboard import UNKNOWN_SHARE_LIMIT
-from faultledger.operators.vocabulary import UNKNOWN
+from faultledger.operators.vocabulary import UNKNOWN, categorise
 from faultledger.sources.lake import Lake
+from faultledger.sources.schemas import OUTAGE_KEY, TIME_COLUMNS
 from faultledger.sources.versioned import DELETED, VersionedTable
 from faultledger.streaming.arrivals import first_copies
 from faultledger.streaming.sinks import keep_current
@@ -42,12 +43,15 @@ def follow_monthly_trend(
 ) -> StreamingQuery:
     """Start keeping ``trend_table`` current. A late filing corrects the month it belongs to."""
     in_period = faults(valid_outages(arrivals)).where(period.contains(F.col("start_datetime")))
-    return keep_current(trend_table(lake), gold.monthly_totals(first_copies(in_period), period), every)
+    columns = [*OUTAGE_KEY, "start_datetime", "saidi_value", "duration_minutes", "is_unplanned"]
+    outages = first_copies(in_period, *columns)
+    return keep_current(trend_table(lake), gold.monthly_totals(outages, period), every)
 
 
 def follow_company_totals(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping ``totals_table`` current."""
-    outages = first_copies(known(valid_outages(arrivals), "edb"))
+    columns = [*OUTAGE_KEY, "start_datetime", "saidi_value", "saifi_value", "is_unplanned"]
+    outages = first_copies(known(valid_outages(arrivals), "edb"), *columns)
     return keep_current(totals_table(lake), gold.company_totals(outages), every)
 
 
@@ -64,8 +68,9 @@ def follow_unknown_causes(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start raising an alert when a company-month's unknown share passes ``limit``, and clearing it again."""
+    new_faults = first_copies(faults(valid_outages(arrivals), "edb"), "edb", "start_datetime", "cause")
     shares = (
-        first_copies(faults(valid_outages(arrivals, vocabulary), "edb"))
+        categorise(new_faults, vocabulary)
         .groupBy("edb", month_number("start_datetime").alias("month"))
         .agg(
             F.count("*").alias("faults"),
@@ -81,7 +86,7 @@ def follow_latest_loads(lake: Lake, loads: DataFrame, every: str | None = None)
     """Start keeping ``latest_load_table`` current. Rows of an older download may arrive at any time."""
     table = latest_load_table(lake)
     per_load = (
-        first_copies(known(loads, "edb"))
+        first_copies(known(loads, "edb"), "edb", "ingested_at", *TIME_COLUMNS, "saidi_value")
         .groupBy("edb", "ingested_at")
         .agg(
             F.count_if(has_valid_duration()).alias("clean_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultledger.operators.cleaning import has_valid_duration, with_outage_columns
 from faultledger.sources.lake import Lake
-from faultledger.streaming.arrivals import first_copies
+from faultledger.streaming.arrivals import MAX_BATCH_BYTES, first_copies
 from faultledger.streaming.sinks import start
 
 SILVER_STREAM = "silver_interruptions"
@@ -25,3 +25,9 @@ def append_silver(
 def read_silver(lake: Lake) -> DataFrame:
     """The outages of all committed batches."""
     return lake.spark.read.parquet(lake.stream_folder(SILVER_STREAM))
+
+
+def silver_arrivals(lake: Lake) -> DataFrame:
+    """The appended outages as a stream. Jobs that follow it share one de-duplication instead of each its own."""
+    reader = lake.spark.readStream.schema(read_silver(lake).schema)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(lake.stream_folder(SILVER_STREAM))
