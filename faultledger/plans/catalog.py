@@ -51,7 +51,10 @@ def stated_sql(query: Query) -> str | None:
     The statement leaves out processing stamps, which differ from run to run.
     """
     statement = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_common_terms(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_common_terms(statement: str) -> str:
+    """Complete a statement that is written in the terms of ``common_terms.sql``."""
     terms = (files(__package__) / "common_terms.sql").read_text("utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{terms}SELECT * FROM (\n{statement})"

@@ -5,9 +5,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from faultledger.plans.catalog import with_common_terms
+
 PUBLISHED_TABLES = ("interruptions", "interruption_loads", "disclosures", "cause_aliases", "alias_edits")
 PROCESSING_STAMPS = ("silver_processed_at", "gold_processed_at")
 
@@ -66,3 +69,8 @@ def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def in_common_terms(statement: str, folder: str | Path) -> pd.DataFrame:
+    """Run a statement that uses the shared SQL terms, such as ``outages``, as input to a brute-force check."""
+    return run_sql(with_common_terms(statement), folder).to_pandas()
