@@ -20,6 +20,7 @@ from faultledger.session import build_session
 from faultledger.sources.datasets import MissingColumnsError, read_dataset
 from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, Lake
 from faultledger.sources.schemas import LINEAGE_COLUMNS, LOADS_SCHEMA
+from faultledger.sources.scratch import scratch_scope
 from faultledger.sources.tables import MissingTableError
 from faultledger.streaming import bursts, episodes, scorecards
 from faultledger.streaming.arrivals import read_arrivals
@@ -44,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("faultledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     try:
-        options.run(spark, options)
+        with scratch_scope(spark):
+            options.run(spark, options)
     except EXPECTED_ERRORS as error:
         print(f"faultledger: {error}", file=sys.stderr)
         return 1

@@ -5,7 +5,6 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,16 +115,9 @@ def land_loads(lake: Lake, loads: DataFrame, dataset: str = INTERRUPTIONS) -> No
 
 def bronze_inventory(lake: Lake) -> DataFrame:
     """One row per stored snapshot of the outage dataset, with its download time, size and raw SAIDI."""
-    bronze = lake.bronze()
-    no_days = small_table(
-        lake.spark, [], "snapshot_date date, ingested_at timestamp, edb string, saidi_value double"
-    )
-    days = (
-        bronze.snapshot(day).read().withColumn("snapshot_date", F.lit(day)).select(no_days.columns)
-        for day in bronze.days()
-    )
     return (
-        reduce(DataFrame.unionByName, days, no_days)
+        lake.bronze()
+        .read_all("ingested_at timestamp, edb string, saidi_value double")
         .groupBy("snapshot_date")
         .agg(
             F.max("ingested_at").alias("ingested_at"),

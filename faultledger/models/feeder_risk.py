@@ -40,7 +40,8 @@ def backtest(outages: DataFrame, quarter: Period) -> Backtest:
     )
     examples = histories.select(F.inline("training")).where(F.col("past_faults") > 0)
     feeders = histories.select(*FEEDER, "scored.*").where(F.col("past_faults") > 0)
-    scored = _with_risk(feeders, materialise(examples.groupBy(examples.columns).count()))
+    weighted = examples.groupBy(examples.columns).count().sortWithinPartitions(examples.columns)
+    scored = _with_risk(feeders, materialise(weighted))
     predictions = materialise(scored.select(*FEEDER, "past_faults", "failed", "risk"))
     return Backtest(predictions, ranking_quality(predictions))
 

@@ -17,6 +17,9 @@ DISTINCT_SKETCH_BITS = 14
 # Counters kept while looking for frequent values; a count is off by less than 0.05% of all rows.
 TRACKED_VALUES = 10_000
 
+# The sketches of all scan tasks are merged in this many groups first, so that no one task reads them all.
+SKETCH_MERGERS = 512
+
 
 def approx_duration_quantiles(outages: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """Each company's exact number of outages and estimated percentiles of their duration."""
@@ -67,11 +70,16 @@ def frequent_causes(records: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """
     if not 1 / TRACKED_VALUES <= min_share <= 1:
         raise ValueError(f"min_share must lie between {1 / TRACKED_VALUES} and 1")
-    room = int(1 / min_share)
-    leaders = F.call_function("approx_top_k", F.col("cause"), F.lit(room), F.lit(TRACKED_VALUES))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("cause"), F.lit(TRACKED_VALUES))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_VALUES))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(1 / min_share)))
     return (
         known(records, "cause")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias("cause", "approx_rows"), "total_rows")
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, Spark would also run the merge on empty partitions, where it fails.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(leaders).alias("cause", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * min_share)
     )

@@ -98,28 +98,34 @@ def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(
     """Pairs of identifiers whose outages on one feeder start and end within ``tolerance`` of each other.
 
     Outages are points on a grid of start by end time, and each looks only into the cells within its reach.
-    Even a very busy feeder is thus spread over many tasks and never compared all with all.
+    Even a very busy feeder is thus spread over many tasks and never compared all with all. An identifier's
+    distinct points within one cell, a few minutes wide, travel as one row, so they never meet each other.
     """
     reach = micros(tolerance)
-    cell_width = max(4 * reach, 1)
+    cell_width, grid = max(4 * reach, 1), [*FEEDER, "start_cell", "end_cell"]
 
     def cell(axis: str, offset: int = 0) -> Column:
         return floor_divide(F.col(axis) + offset, cell_width)
 
     def gap(axis: str) -> Column:
-        return F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}"))
+        return F.abs(F.col("point_a")[axis] - F.col("point_b")[axis])
+
+    def per_identifier(points: DataFrame, side: str) -> DataFrame:
+        grouped = points.groupBy(*grid, F.col("identifier").alias(f"identifier_{side}"))
+        return grouped.agg(F.collect_list(F.struct("start", "end")).alias(f"points_{side}"))
 
     at_home = visiting = materialise(_with_close_starts(outages, reach))
     for axis in ("start", "end"):
-        in_reach = F.sequence(cell(axis, -reach), cell(axis, reach))
         at_home = at_home.withColumn(f"{axis}_cell", cell(axis))
-        visiting = visiting.withColumn(f"{axis}_cell", F.explode(in_reach))
-    first, second = F.col("a.identifier"), F.col("b.identifier")
+        visiting = visiting.withColumn(f"{axis}_cell", F.explode(F.sequence(cell(axis, -reach), cell(axis, reach))))
     return (
-        at_home.alias("a")
-        .join(visiting.alias("b"), [*FEEDER, "start_cell", "end_cell"])
-        .where((first < second) & (gap("start") <= reach) & (gap("end") <= reach))
-        .groupBy(*FEEDER, first.alias("identifier_a"), second.alias("identifier_b"))
+        per_identifier(at_home, "a")
+        .join(per_identifier(visiting, "b"), grid)
+        .where(F.col("identifier_a") < F.col("identifier_b"))
+        .withColumn("point_a", F.explode("points_a"))
+        .withColumn("point_b", F.explode("points_b"))
+        .where((gap("start") <= reach) & (gap("end") <= reach))
+        .groupBy(*FEEDER, "identifier_a", "identifier_b")
         .agg((F.min(gap("start")) / micros(SECOND)).alias("start_gap_seconds"))
     )
 

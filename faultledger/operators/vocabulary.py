@@ -19,14 +19,9 @@ def with_listed_category(rows: DataFrame, vocabulary: DataFrame, name: str) -> D
     A repeated vocabulary entry never multiplies rows, and an alias listed under two categories is an error.
     """
     conflict = F.raise_error(F.concat(F.lit("alias listed under several categories: "), F.col("alias")))
-    lookup = (
-        vocabulary.groupBy("alias")
-        .agg(F.min("category").alias("least"), F.max("category").alias("greatest"))
-        .select(
-            F.col("alias").alias("_alias"),
-            F.when(F.col("least") != F.col("greatest"), conflict).otherwise(F.col("least")).alias("_listed"),
-        )
-    )
+    category = F.when(F.min("category") != F.max("category"), conflict).otherwise(F.min("category"))
+    # Joining on the grouping column itself would reuse this shuffle, and then Spark could not split a hot cause.
+    lookup = vocabulary.groupBy("alias").agg(F.min("alias").alias("_alias"), category.alias("_listed")).drop("alias")
     matched = rows.join(lookup, fold("cause") == F.col("_alias"), "left")
     return matched.withColumn(name, F.col("_listed")).drop("_alias", "_listed")
 

@@ -1,5 +1,6 @@
 """Where a query finds its input, and where it stores its output."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -7,11 +8,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.operators.cleaning import clean
+from faultledger.operators.standard_causes import standard_vocabulary
+from faultledger.sources import files
 from faultledger.sources.datasets import read_dataset
 from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, VOCABULARY, Lake
 from faultledger.sources.schemas import LINEAGE_COLUMNS, VOCABULARY_SCHEMA
 from faultledger.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 LOADS = "interruption_loads"
 ALIAS_EDITS = "alias_edits"
 
@@ -51,9 +56,12 @@ class Inputs:
         return read_dataset(self.spark, self.path(ALIAS_EDITS))
 
     def vocabulary(self) -> DataFrame:
-        """The cause vocabulary."""
+        """The folder's cause vocabulary, or the built-in one if it has none."""
         if self._silver_day:
             return self._lake.silver(VOCABULARY).snapshot(self._silver_day).read()
+        if not files.exists(self.spark, self.path(VOCABULARY)):
+            log.info("no %s in %s, so using the built-in vocabulary", VOCABULARY, self.folder)
+            return standard_vocabulary(self.spark)
         return self.spark.read.schema(VOCABULARY_SCHEMA).parquet(self.path(VOCABULARY))
 
     def outages(self, categorised: bool = False) -> DataFrame:

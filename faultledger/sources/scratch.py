@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultledger.session import is_single_machine
+from faultledger.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialise`` has made in this process. Nothing else is ever removed.
+_own_tables: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used yet, inside the shared folder that ``spark.checkpoint.dir`` names.
@@ -27,14 +35,27 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _own_tables.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that any thread materialised meanwhile. Use the results inside the block."""
+    earlier = len(_own_tables)
+    try:
+        yield
+    finally:
+        while len(_own_tables) > earlier:
+            system, location = locate(spark, _own_tables.pop())
+            system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return f"file://{_single_machine_folder().name}"
 

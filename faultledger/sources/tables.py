@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultledger.sources import files
+from faultledger.sources.datasets import small_table
 
 RECEIPT_FILE = "_receipt.json"
 
@@ -95,3 +96,10 @@ class DatedTable:
         """The days with a finished snapshot, oldest first."""
         stored = map(date.fromisoformat, files.partition_values(self.spark, self.path, "snapshot_date"))
         return sorted(day for day in stored if self.snapshot(day).is_finished())
+
+    def read_all(self, columns: str) -> DataFrame:
+        """Some columns, given as DDL, of all finished snapshots in one scan, with their ``snapshot_date``."""
+        schema, paths = f"{columns}, snapshot_date date", [self.snapshot(day).path for day in self.days()]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)

@@ -1,6 +1,6 @@
-"""A Parquet table that is updated in numbered steps, each of which happens wholly or not at all."""
+"""Upserts on plain Parquet, in numbered steps that each happen wholly or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -14,13 +14,14 @@ from faultledger.sources.tables import MissingTableError, Table
 
 DELETED = "_deleted"
 
-# After this many sets of changes the table is written out whole, which bounds the work of a read.
-MAX_PENDING_CHANGES = 8
+# Every 8th update folds the last 8 into one, every 64th the last 64, and so on. A read then opens few folders,
+# and a row is rewritten only logarithmically often.
+FOLD_EVERY = 8
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Every update adds a ``version=N`` folder, with either the whole table or only the changed rows.
+    """Every update adds a ``version=N`` folder, whose receipt lists the versions that make up the table.
 
     An update never touches the files it reads, so a job that stops half-way leaves the previous version in
     force. ``keys`` must be non-null and identify a row; without them ``merge`` only appends. One writer at a
@@ -41,60 +42,56 @@ class VersionedTable:
         return self.latest_version() is not None
 
     def receipt(self) -> dict[str, Any]:
-        """What the last finished update recorded; empty for a table never written."""
+        """What the last finished update recorded; for a table never written, only that it has no parts."""
         latest = self.latest_version()
-        return {} if latest is None else self._version(latest).receipt()
+        return {"parts": []} if latest is None else self._version(latest).receipt()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        whole, *changes = self._current_parts()
-        return self._apply(whole, changes)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        ``narrow`` filters the stored rows before their versions are compared, which spares shuffling the
+        rest. Once it accepts a row, it must accept every later version of that row too.
+        """
+        parts = [self._version(number).read() for number in self.receipt()["parts"]]
+        if not parts:
+            raise MissingTableError(f"no finished version under {self.path}")
+        rows, *later = map(narrow, parts) if narrow else parts
+        if later:
+            changes = self._newest(later)
+            untouched = rows.join(changes, list(self.keys), "left_anti") if self.keys else rows
+            rows = untouched.unionByName(_surviving(changes))
+        return rows.select(columns_of(parts[0]))
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make ``rows`` the whole table. They may be derived from its current rows."""
-        latest = self.latest_version()
-        number = 0 if latest is None else latest + 1
-        self._version(number).write(rows, whole_version=number, **facts)
+        number = max(self.receipt()["parts"], default=-1) + 1
+        self._version(number).write(rows, parts=[number], **facts)
 
     def merge(self, changes: DataFrame, **facts: Any) -> None:
         """Insert or update rows by key, and delete those whose optional ``_deleted`` column is true."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        latest = self.latest_version()
-        if latest is None:
-            self.replace(_surviving(changes), **facts)
-            return
-        whole_version = self._version(latest).receipt()["whole_version"]
-        if latest - whole_version < MAX_PENDING_CHANGES:
-            self._version(latest + 1).write(changes, whole_version=whole_version, **facts)
-        else:
-            whole, *pending = self._current_parts()
-            self.replace(self._apply(whole, [*pending, changes]), **facts)
+        parts = self.receipt()["parts"]
+        number = max(parts, default=-1) + 1
+        kept = [part for part in parts if part <= number - _fold_span(number + 1)]
+        folded = self._newest([*(self._version(part).read() for part in parts[len(kept) :]), changes])
+        self._version(number).write(folded if kept else _surviving(folded), parts=[*kept, number], **facts)
 
     def _version(self, number: int) -> Table:
         return Table(self.spark, f"{self.path}/version={number}")
 
-    def _current_parts(self) -> list[DataFrame]:
-        """The last whole version, then every set of changes since."""
-        latest = self.latest_version()
-        if latest is None:
-            raise MissingTableError(f"no finished version under {self.path}")
-        first = self._version(latest).receipt()["whole_version"]
-        return [self._version(number).read() for number in range(first, latest + 1)]
-
-    def _apply(self, whole: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes or not self.keys:
-            return reduce(DataFrame.unionByName, map(_surviving, changes), whole)
-        numbered = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(changes))
-        newest = (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.keys)))
-            .where(F.col("_step") == F.col("_last_step"))
-            .drop("_step", "_last_step")
-        )
-        untouched = whole.join(newest, list(self.keys), "left_anti")
-        return untouched.unionByName(_surviving(newest)).select(columns_of(whole))
+    def _newest(self, steps: Sequence[DataFrame]) -> DataFrame:
+        """The last word of the ``steps`` on each key, deletions included."""
+        flagged = (rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)) for rows in steps)
+        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_step", F.lit(n)) for n, rows in enumerate(flagged)))
+        if self.keys and len(steps) > 1:
+            last_step = F.max("_step").over(Window.partitionBy(*self.keys))
+            stacked = stacked.withColumn("_is_last", F.col("_step") == last_step).where("_is_last")
+        return stacked.drop("_step", "_is_last")
 
 
 def _surviving(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(DELETED)).drop(DELETED)
+
+
+def _fold_span(updates: int) -> int:
+    """The greatest power of ``FOLD_EVERY`` that divides the number of updates so far."""
+    return 1 if updates % FOLD_EVERY else FOLD_EVERY * _fold_span(updates // FOLD_EVERY)

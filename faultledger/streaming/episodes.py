@@ -39,7 +39,8 @@ def follow_episodes(
             return _merged(pieces, pieces.limit(0), max_gap)
         # The pieces are read twice, and a stateful batch must run only once.
         staged.write(pieces)
-        return _merged(staged.read(), _within_reach(table.read(), staged.read(), max_gap), max_gap)
+        pieces = staged.read()
+        return _merged(pieces, _within_reach(table, pieces, max_gap), max_gap)
 
     on_feeders = first_copies(faults(valid_outages(arrivals), *FEEDER), *FEEDER, "start_datetime", "saidi_value")
     return keep_current(table, on_feeders, every, changed_episodes)
@@ -62,14 +63,22 @@ def _pieces(new_faults: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, pieces: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The stored episodes in or near the stretch of their feeder's timeline that has new faults."""
+def _within_reach(table: VersionedTable, pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The stored episodes in or near the stretch of their feeder's timeline that has new faults.
+
+    An episode only ever grows under its key, so the stored versions can be filtered before they are compared.
+    """
     first, last = F.unix_micros("first_start"), F.unix_micros("last_start")
-    stretches = pieces.groupBy(*FEEDER).agg(
-        (F.min(first) - micros(max_gap)).alias("since"), (F.max(last) + micros(max_gap)).alias("until")
-    )
-    is_near = (last >= F.col("since")) & (first <= F.col("until"))
-    return stored.join(stretches, list(FEEDER)).where(is_near).drop("since", "until")
+    since, until = F.min(first) - micros(max_gap), F.max(last) + micros(max_gap)
+    stretches = pieces.groupBy(*FEEDER).agg(since.alias("since"), until.alias("until"))
+    # As a constant, the earliest time of the whole batch lets the scan skip older row groups.
+    is_recent = F.col("last_start") >= F.timestamp_micros(F.lit(pieces.agg(since).first()[0]))
+
+    def nearby(stored: DataFrame) -> DataFrame:
+        is_near = (last >= F.col("since")) & (first <= F.col("until"))
+        return stored.where(is_recent).join(stretches, list(FEEDER)).where(is_near).drop("since", "until")
+
+    return table.read(nearby)
 
 
 def _merged(pieces: DataFrame, stored: DataFrame, max_gap: timedelta) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faultledger.session import is_single_machine
 from faultledger.sources.versioned import VersionedTable
 
 ChangesFrom = Callable[[DataFrame, int], DataFrame]
@@ -53,9 +54,13 @@ def merge_once(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition opens its own state store, and Spark never coalesces them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in left_open:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -7,6 +7,8 @@ import pytest
 
 from faultledger.jobs.silver import write_silver
 from faultledger.operators import breakdowns, feeders, gold, sampling
+from faultledger.operators.standard_causes import standard_vocabulary
+from faultledger.operators.vocabulary import categorise
 from faultledger.plans.catalog import all_queries
 from faultledger.plans.inputs import Inputs
 from faultledger.sources.lake import Lake
@@ -87,3 +89,12 @@ def test_ordinary_feeders_are_brought_together_once(stored_outages, executed_pla
 def test_the_cube_does_not_shuffle_its_copies(stored_outages, executed_plan):
     above_the_copies = executed_plan(breakdowns.reliability_cube(stored_outages)).split("Generate")[0]
     assert not re.search("Exchange .*feeder_id", above_the_copies)
+
+
+def test_a_vocabulary_too_large_to_broadcast_still_splits_a_hot_cause(spark, executed_plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    causes = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, string(id), 'Trees') as cause")
+    assert "SortMergeJoin(skew=true)" in executed_plan(categorise(causes, standard_vocabulary(session)))

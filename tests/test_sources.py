@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faultledger.sources import versioned
 from faultledger.sources.datasets import MissingColumnsError, read_dataset, small_table
 from faultledger.sources.releases import read_releases
-from faultledger.sources.scratch import materialise, scratch_folder
+from faultledger.sources.scratch import materialise, scratch_folder, scratch_scope
 from faultledger.sources.tables import MissingTableError
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import record, utc, write_parquet
@@ -96,14 +96,16 @@ def test_a_table_name_cannot_leave_its_layer(lake, name):
         lake.gold(name)
 
 
-def test_merges_behave_like_a_dictionary_across_compactions(spark, lake, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
+def test_merges_behave_like_a_dictionary_while_being_folded(spark, lake, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
     table, expected = lake.maintained("letters", "key"), {}
-    for step in [{"a": 1, "b": 1, "z": None}, {"b": 2, "c": 2}, {"a": None, "c": 3}, {"a": 4}, {}, {"b": None}]:
+    steps = [{"a": 1, "b": 1, "z": None}, {"b": 2, "c": 2}, {"a": None, "c": 3}, {"a": 4}, {"b": None}, {}, {"c": 7}]
+    for step in steps:
         changes = [{"key": key, "value": value, "_deleted": value is None} for key, value in step.items()]
         table.merge(small_table(spark, changes, "value int, key string, _deleted boolean"))
         expected.update(step)
         assert_same_rows(table.read(), [(value, key) for key, value in expected.items() if value])
+    assert table.receipt()["parts"] == [3, 5, 6]
     assert not any("version=0" in name for name in table.read().inputFiles())
 
 
@@ -123,6 +125,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_made_in_it(spark):
+    earlier = materialise(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = materialise(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(inside.removeprefix("file://")).exists()
+    assert not Path(inside.removeprefix("file://")).parent.exists()
+    assert earlier.count() == 3
+
+
 def session_without_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.configure_mock(master=master, applicationId="app")
