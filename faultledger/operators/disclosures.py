@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import across_companies, total
 from faultledger.operators.cleaning import faults, known
+from faultledger.sources.schemas import FEEDER
 
 MEASURES = ("customers", "line_km", "asset_age_years", "vegetation_spend", "renewal_spend")
 FILING = ["edb", "disc_yr"]
@@ -90,3 +91,43 @@ def fault_rate_per_km(outages: DataFrame, figures: DataFrame) -> DataFrame:
         .where(F.col("feeders") > 0)
         .withColumn("faults_per_100km", 100 * F.col("faults") / length)
     )
+
+
+def asset_age_fault_rates(outages: DataFrame, figures: DataFrame, cause: str = "Defective Equipment") -> DataFrame:
+    """Equipment faults per 100 km and year, by the decade of the feeder's disclosed age."""
+    age = F.col("asset_age_years")
+    return (
+        _with_faults_by(cause, outages, figures.where(age >= 0))
+        .groupBy((F.floor(age / 10) * 10.0).alias("age_from_years"))
+        .agg(F.count("*").alias("feeder_years"), F.sum("line_km").alias("line_km"), F.sum("faults").alias("faults"))
+        .withColumn("faults_per_100km", 100 * F.col("faults") / F.col("line_km"))
+        .orderBy("age_from_years")
+    )
+
+
+def vegetation_spend_effect(outages: DataFrame, figures: DataFrame, cause: str = "Vegetation") -> DataFrame:
+    """Vegetation faults per 100 km in the year of spending and the year after, by doubling of spend per km.
+
+    Only feeders with a disclosed length in both years count, so the two rates describe the same feeders.
+    """
+    spend = F.col("vegetation_spend")
+    next_year = Window.partitionBy(*FEEDER).orderBy("disc_yr").rangeBetween(1, 1)
+    return (
+        _with_faults_by(cause, outages, figures)
+        .withColumns({f"next_{name}": F.max(name).over(next_year) for name in ("line_km", "faults")})
+        .where((spend > 0) & F.col("next_line_km").isNotNull())
+        .groupBy(F.pow(2, F.floor(F.log2(spend / F.col("line_km")))).alias("spend_per_km_from"))
+        .agg(
+            F.count("*").alias("feeder_years"),
+            (100 * F.sum("faults") / F.sum("line_km")).alias("faults_per_100km"),
+            (100 * F.sum("next_faults") / F.sum("next_line_km")).alias("next_year_faults_per_100km"),
+        )
+        .orderBy("spend_per_km_from")
+    )
+
+
+def _with_faults_by(cause: str, outages: DataFrame, figures: DataFrame) -> DataFrame:
+    """The figures that have a line length, each with the feeder's ``faults`` of one cause filed that year."""
+    counts = faults(outages).where(F.col("cause_normalised") == cause).groupBy(FEEDER_FILING).count()
+    matched = figures.where(F.col("line_km") > 0).join(counts, FEEDER_FILING, "left")
+    return matched.withColumn("faults", F.coalesce("count", F.lit(0)))

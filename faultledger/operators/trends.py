@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultledger.functions.measures import across_companies, event_count, rounded_total, saidi_rank, total
+from faultledger.functions.measures import across_companies, event_count, of_worst, rounded_total, saidi_rank, total
 from faultledger.functions.periods import (
     MINUTE,
     elapsed,
@@ -38,6 +38,28 @@ def annual_scorecard(outages: DataFrame) -> DataFrame:
     )
 
 
+def reliability_indices(outages: DataFrame) -> DataFrame:
+    """The customer indices of IEEE 1366 per company and reporting year.
+
+    CAIDI is how long an interrupted customer waited on average. It uses only outages that state both SAIDI and
+    SAIFI, since a gap in either would skew their ratio. ASAI is the share of the year with supply.
+    """
+    saidi, saifi = F.col("saidi_value"), F.col("saifi_value")
+    states_both = saidi.isNotNull() & saifi.isNotNull()
+    next_april = F.col("reporting_year") * 12 + 3
+    minutes_in_year = elapsed(month_start(next_april - 12), month_start(next_april), MINUTE)
+    return (
+        known(outages, "edb")
+        .groupBy("edb", reporting_year(month_number("start_datetime")).alias("reporting_year"))
+        .agg(
+            F.sum(saidi).alias("saidi"),
+            F.sum(saifi).alias("saifi"),
+            F.try_divide(F.sum(F.when(states_both, saidi)), F.sum(F.when(states_both, saifi))).alias("caidi"),
+        )
+        .withColumn("asai", 1 - F.col("saidi") / minutes_in_year)
+    )
+
+
 def rolling_saidi(outages: DataFrame) -> DataFrame:
     """Each company's unplanned SAIDI for every month in the data, with trailing and year-to-date sums.
 
@@ -135,6 +157,21 @@ def major_event_days(days: DataFrame) -> DataFrame:
     return days.where("is_major").select("edb", "event_date", "saidi", "threshold")
 
 
+def regional_storm_days(days: DataFrame, min_companies: int = 2) -> DataFrame:
+    """The dates among ``classified_days`` that were major for several companies, and who was hit hardest."""
+    return (
+        major_event_days(days)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("companies"),
+            F.avg("saidi").alias("mean_saidi"),
+            of_worst("edb", "saidi").alias("worst_edb"),
+            F.max("saidi").alias("worst_saidi"),
+        )
+        .where(F.col("companies") >= min_companies)
+    )
+
+
 def normalised_saidi(days: DataFrame) -> DataFrame:
     """From ``classified_days``: each company's unplanned SAIDI in all, on major days, and without them."""
     saidi, is_major = F.col("saidi"), F.col("is_major")

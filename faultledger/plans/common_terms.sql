@@ -67,6 +67,12 @@ WITH records AS (
         count(DISTINCT edb) AS companies_affected,
         count(edb) AS company_events
     FROM faults GROUP BY month
+), days AS (
+    SELECT edb, start_utc::DATE AS event_date, coalesce(sum(saidi_value), 0) AS saidi
+    FROM faults WHERE edb IS NOT NULL GROUP BY edb, event_date
+), thresholds AS (
+    SELECT edb, exp(avg(ln(saidi)) + 2.5 * stddev_samp(ln(saidi))) AS threshold
+    FROM days WHERE saidi > 0 GROUP BY edb HAVING count(DISTINCT saidi) > 1
 ), figures AS (
     SELECT edb, disc_yr, feeder_id, lower(measure_name) AS measure, amount
     FROM disclosures

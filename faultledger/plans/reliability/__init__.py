@@ -12,6 +12,11 @@ def annual_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.annual_scorecard(Inputs(spark, data_dir).outages())
 
 
+def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SAIDI, SAIFI, the average wait (CAIDI) and the availability (ASAI) per company and reporting year."""
+    return trends.reliability_indices(Inputs(spark, data_dir).outages())
+
+
 def rolling_saidi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's monthly unplanned SAIDI, with trailing twelve-month and year-to-date totals."""
     return trends.rolling_saidi(Inputs(spark, data_dir).outages())
@@ -29,6 +34,11 @@ def major_event_normalised_saidi(spark: SparkSession, data_dir: str, lake_root:
     return trends.normalised_saidi(days)
 
 
+def regional_storm_days(spark: SparkSession, data_dir: str, min_companies: int = 2) -> DataFrame:
+    """Days that were major events for several companies at once, which points to weather, not upkeep."""
+    return trends.regional_storm_days(trends.classified_days(Inputs(spark, data_dir).outages()), min_companies)
+
+
 def reliability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault totals for every combination of company, cause and month, with all subtotals."""
     return breakdowns.reliability_cube(Inputs(spark, data_dir).outages(categorised=True))
@@ -71,3 +81,17 @@ def fault_rate_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     figures = disclosures.feeder_figures(inputs.disclosures(), ["line_km"])
     return disclosures.fault_rate_per_km(inputs.outages(), figures)
+
+
+def asset_age_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment faults per 100 km by the age of the feeder, to see whether older lines fail more."""
+    inputs = Inputs(spark, data_dir)
+    figures = disclosures.feeder_figures(inputs.disclosures(), ["line_km", "asset_age_years"])
+    return disclosures.asset_age_fault_rates(inputs.outages(categorised=True), figures)
+
+
+def vegetation_spend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vegetation faults per 100 km in the year of spending and the next, by how much was spent per km."""
+    inputs = Inputs(spark, data_dir)
+    figures = disclosures.feeder_figures(inputs.disclosures(), ["line_km", "vegetation_spend"])
+    return disclosures.vegetation_spend_effect(inputs.outages(categorised=True), figures)

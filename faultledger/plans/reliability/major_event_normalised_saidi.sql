@@ -1,10 +1,3 @@
-WITH days AS (
-    SELECT edb, coalesce(sum(saidi_value), 0) AS saidi
-    FROM faults WHERE edb IS NOT NULL GROUP BY edb, start_utc::DATE
-), thresholds AS (
-    SELECT edb, exp(avg(ln(saidi)) + 2.5 * stddev_samp(ln(saidi))) AS threshold
-    FROM days WHERE saidi > 0 GROUP BY edb HAVING count(DISTINCT saidi) > 1
-)
 SELECT edb, threshold,
     count(*) FILTER (saidi > threshold) AS major_days,
     sum(saidi) AS total_saidi,

@@ -25,7 +25,7 @@ LENGTHS = (
     *(timedelta(seconds=seconds) for seconds in (-600, -0.1, 0, 0.2, 0.3, 0.300001, 0.9, 1.5, 1801)),
 )
 DOWNLOADS = ("2026-03-02 23:59:59.999999", "2026-03-03", "2026-06-09 01:00", "2026-06-09 13:00", "2026-07-01")
-MEASURES = ("customers", "CUSTOMERS", "line_km", "line_km ", "asset_age_years", "renewal_spend", "poles")
+MEASURES = ("customers", "CUSTOMERS", "line_km", "line_km ", "asset_age_years", "vegetation_spend", "renewal_spend")
 
 VOCABULARY = {
     "trees": "Vegetation",
