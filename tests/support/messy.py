@@ -13,7 +13,7 @@ from tests.support.records import Record, utc
 COMPANIES = ("Brindlemere Lines", "Alpha", "alpha", "Alpha ", "Éclair", "\U0001d504 Power", "Ａ Power", "")
 LABELS = ("Unplanned",) * 6 + ("Planned",) * 3 + ("UNPLANNED", "planned", "Unplanned ", "", "Fault")
 CAUSES = (
-    *("Trees", " trees\t", " TREES ", "trèes", "tres", "tr ees", "t\U0001f333ees"),
+    *("Trees", " trees\t", "\u00a0TREES\u2003", "trèes", "tres", "tr ees", "t\U0001f333ees"),
     *("Météo", "MÉTÉO\r\n", "meteo", "storm", "stork", "Other", "works", "bird", "", "  ", "see notes"),
 )
 NOTES = ("limb on line", "gale", 'said "no fault"\nfound', "", "42", "café pole " * 400)

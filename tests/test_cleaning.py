@@ -58,7 +58,7 @@ def test_nan_and_null_are_the_same_missing_value(spark):
 
 
 def test_every_built_in_spelling_finds_its_category(spark):
-    expected = {f" {alias.upper()}\n": name for name, aliases in STANDARD_SPELLINGS.items() for alias in aliases}
+    expected = {f"\u00a0{alias.upper()}\n": name for name, aliases in STANDARD_SPELLINGS.items() for alias in aliases}
     assert (len(expected), len(STANDARD_SPELLINGS)) == (75, 8)
     expected |= dict.fromkeys([None, "", "tree", "adverse  weather", "trees down"], "Unknown")
     causes = small_table(spark, [{"cause": cause} for cause in expected], "cause string")

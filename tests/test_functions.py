@@ -49,7 +49,7 @@ def test_means_of_two_place_values_are_exact(spark, groups):
 
 
 @a_few_batches
-@given(st.lists(st.text(WHITESPACE + "aZÉß​\U0001d504"), min_size=30))
+@given(st.lists(st.text(WHITESPACE + "aZÉß\u200b\U0001d504"), min_size=30))
 def test_folding_agrees_with_python(spark, texts):
     assert evaluate(spark, "string", texts, fold) == [text.lower().strip() for text in texts]
 
