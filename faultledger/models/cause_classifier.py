@@ -17,6 +17,12 @@ from faultledger.sources.scratch import materialise
 # Hashing fixes the size of the model, however many different words the crews write.
 WORD_BUCKETS = 2**16
 
+# Most buckets stay empty, so adding a whole count to each would drown the rarer causes.
+SMOOTHING = 0.01
+
+# Every training task returns a whole partial model, so their number is kept in check.
+MAX_TRAINING_TASKS = 4096
+
 # Runs of letters. Digits are pole and switch numbers, which say nothing about the cause.
 WORD_PATTERN = r"[\p{L}\p{M}]+"
 
@@ -37,8 +43,8 @@ class CauseClassifier:
         if not causes:
             return cls(causes, None)
         label = F.array_position(F.lit(causes), F.col("cause_normalised")) - 1
-        bayes = NaiveBayes(rawPredictionCol="", probabilityCol="", smoothing=0.01)
-        return cls(causes, bayes.fit(_with_features(examples).withColumn("label", label)))
+        training = _with_features(examples.coalesce(MAX_TRAINING_TASKS)).withColumn("label", label)
+        return cls(causes, NaiveBayes(rawPredictionCol="", probabilityCol="", smoothing=SMOOTHING).fit(training))
 
     def predict(self, explained: DataFrame) -> DataFrame:
         """Add ``predicted_cause``, which is null only if there was nothing to learn from."""

@@ -52,7 +52,8 @@ def cluster_feeders(
     profiles = mixes.withColumns({"profile": profile, "features": array_to_vector(profile)})
 
     def attempt(number: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + number, predictionCol="cluster_id").fit(profiles)
+        # The block solver fails when there are fewer different profiles than clusters.
+        return KMeans(k=clusters, seed=seed + number, solver="row", predictionCol="cluster_id").fit(profiles)
 
     best = min(concurrently(spark, attempt, range(attempts)), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(profiles)

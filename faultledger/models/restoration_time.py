@@ -14,9 +14,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultledger.functions.measures import total
 from faultledger.functions.periods import utc_hour
 from faultledger.models.backtest import Backtest
 from faultledger.operators.cleaning import faults
+from faultledger.operators.quantiles import duration_histogram, quantile
 from faultledger.sources.scratch import materialise
 
 # This share of the durations at either end is pulled in before fitting, so mistyped dates cannot sway it.
@@ -38,12 +40,12 @@ class RestorationModel:
     @classmethod
     def fit(cls, past_faults: DataFrame) -> Self | None:
         """Learn from categorised faults; None if there are none."""
-        log_duration = F.log("duration_minutes")
-        levels = [WINSORISED_SHARE, 0.5, 1 - WINSORISED_SHARE]
-        size, spread = past_faults.agg(F.count("*"), F.percentile_approx(log_duration, levels)).first()
+        levels = (WINSORISED_SHARE, 0.5, 1 - WINSORISED_SHARE)
+        spread = (F.log(quantile(level)) for level in levels)
+        size, low, median, high = duration_histogram(past_faults, []).agg(total("rows"), *spread).first()
         if size == 0:
             return None
-        low, median, high = spread
+        log_duration = F.log("duration_minutes")
         cells = materialise(
             past_faults.groupBy(_circumstances().alias("circumstances")).agg(
                 F.count("*").alias("weight"), F.avg(_clamped(log_duration, low, high)).alias("label")

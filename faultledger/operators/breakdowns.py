@@ -1,28 +1,13 @@
-"""Where a company's SAIDI comes from: which causes, which areas, and how few outages."""
+"""Where a company's SAIDI comes from: which causes, which months and which areas."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import across_companies, total
 from faultledger.functions.periods import month_label, month_number
 from faultledger.operators.cleaning import faults, known
-from faultledger.operators.running import with_running_sums
 from faultledger.sources.scratch import materialise
 
-# SAIDI values are cut into this many coarse and fine bands for every doubling.
-COARSE_BANDS = 32
-FINE_BANDS = 2**18
-
-# A sum that misses its target by less than this fraction has met it; the rest is floating-point noise.
-SUM_TOLERANCE = 1e-13
-
-# A band this close to a target is looked into as well, in case adding in another order moves the target there.
-BAND_MARGIN = 1e-9
-
 
 def reliability_cube(outages: DataFrame) -> DataFrame:
     """Fault totals by company, cause and month with all subtotals; a dimension left out is null.
@@ -84,54 +69,6 @@ def saidi_gap_by_cause(outages: DataFrame) -> DataFrame:
     )
 
 
-def saidi_concentration(outages: DataFrame, percents: Sequence[int] = (50, 80)) -> DataFrame:
-    """The fewest outages that make up each given percentage of a company's positive SAIDI.
-
-    Instead of sorting a company's outages, this sums them in coarse bands of value and looks at single values
-    only in the bands where the running sum passes a target.
-    """
-    value, rows = F.col("saidi_value"), F.col("rows")
-    targets = [F.col("overall_saidi") * (percent / 100 - SUM_TOLERANCE) for percent in percents]
-    positive = materialise(known(outages, "edb").where(value > 0).select("edb", value))
-    banded = positive.withColumn("band", _band(value, COARSE_BANDS))
-
-    company = Window.partitionBy("edb")
-    before, after = F.col("running_saidi") - F.col("saidi"), F.col("running_saidi")
-    margin = F.col("overall_saidi") * BAND_MARGIN
-    bands = materialise(
-        banded.groupBy("edb", "band")
-        .agg(F.count("*").alias("rows"), F.sum(value).alias("saidi"), F.max(value).alias("saidi_value"))
-        .withColumn("running_saidi", F.sum("saidi").over(company.orderBy("band")))
-        .withColumn("overall_saidi", F.sum("saidi").over(company))
-        .withColumn("is_decisive", reduce(or_, (goal.between(before - margin, after + margin) for goal in targets)))
-    )
-    single_values = (
-        banded.join(bands.where("is_decisive"), ["edb", "band"], "left_semi")
-        .groupBy("edb", value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("saidi", value * rows)
-    )
-    steps = single_values.unionByName(bands.where(~F.col("is_decisive")).select(single_values.columns))
-    largest_first = with_running_sums(steps, ["edb"], value.desc(), _band(value, FINE_BANDS), ["rows", "saidi"])
-
-    def outages_for(target: Column) -> Column:
-        surplus = F.col("running_saidi") - target
-        not_needed = F.least(F.floor(surplus / value), rows - 1)
-        return F.min(F.when(surplus >= 0, F.col("running_rows") - not_needed))
-
-    return largest_first.groupBy("edb").agg(
-        F.sum(rows).alias("outages"),
-        F.max("overall_saidi").alias("total_saidi"),
-        *(outages_for(target).alias(f"outages_for_{percent}") for percent, target in zip(percents, targets)),
-        F.max(value / F.col("overall_saidi")).alias("largest_share"),
-    )
-
-
-def _band(value: Column, per_doubling: int) -> Column:
-    """A band number that rises as the value falls."""
-    return F.floor(-F.log2(value) * per_doubling)
-
-
 def subnetwork_scorecard(outages: DataFrame) -> DataFrame:
     """Each subnetwork's outages and SAIDI, its share and rank in its company, and its leading fault cause.
 

@@ -9,6 +9,7 @@ from faultledger.functions.measures import total
 from faultledger.functions.periods import MINUTE, elapsed, stamp
 from faultledger.functions.rows import columns_of
 from faultledger.operators.vocabulary import categorise
+from faultledger.sources.schemas import DERIVED_COLUMNS, LINEAGE_COLUMNS
 
 
 def duration_minutes() -> Column:
@@ -52,6 +53,11 @@ def stamped(rows: DataFrame, layer: str, processed_at: datetime | None = None) -
     return rows.withColumn(f"{layer}_processed_at", stamp(processed_at))
 
 
+def published_columns(rows: DataFrame) -> list[Column]:
+    """The columns that the publisher filled in, without those that landing and cleaning added."""
+    return columns_of(rows, without=[*LINEAGE_COLUMNS, *DERIVED_COLUMNS])
+
+
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null, as a filter that reaches the scan."""
     for column in columns:

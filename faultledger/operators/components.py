@@ -33,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = edges.limit(0).toDF("node", "leader")
     for leaders, hubs in reversed(steps):
+        # A look-up with hubs reads its table twice, which would double the plan at every step.
         labels = _follow(leaders, "leader", materialise(labels) if hubs else labels, hubs)
     return labels.withColumnRenamed("leader", "component")
 

@@ -1,6 +1,5 @@
-"""How well each company files: broken rules, lost SAIDI, reused identifiers and outages entered twice."""
+"""How well each company files: broken rules, lost SAIDI, reused identifiers and unexplained faults."""
 
-from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -8,15 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
-from faultledger.functions.periods import DAY, SECOND, floor_divide, micros, month_number, reporting_year
+from faultledger.functions.periods import month_number, reporting_year
 from faultledger.functions.rounding import rounded_ratio
 from faultledger.functions.rows import named
 from faultledger.operators.cleaning import count_copies, faults, has_valid_duration, is_labelled, known
 from faultledger.operators.dashboard import UNKNOWN_SHARE_LIMIT
 from faultledger.operators.skew import route_by_key_size
 from faultledger.operators.vocabulary import UNKNOWN, with_listed_category
-from faultledger.sources.schemas import FEEDER, OUTAGE_KEY
-from faultledger.sources.scratch import materialise
+from faultledger.sources.schemas import OUTAGE_KEY
 
 
 def filing_rules() -> dict[str, Column]:
@@ -94,67 +92,6 @@ def identifier_conflicts(records: DataFrame) -> DataFrame:
     return route_by_key_size(known(records, *OUTAGE_KEY), OUTAGE_KEY, ordinary=compared_if_reused, hot=compared)
 
 
-def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(seconds=120)) -> DataFrame:
-    """Pairs of identifiers whose outages on one feeder start and end within ``tolerance`` of each other.
-
-    Outages are points on a grid of start by end time, and each looks only into the cells within its reach.
-    Even a very busy feeder is thus spread over many tasks and never compared all with all. An identifier's
-    distinct points within one cell, a few minutes wide, travel as one row, so they never meet each other.
-    """
-    reach = micros(tolerance)
-    cell_width, grid = max(4 * reach, 1), [*FEEDER, "start_cell", "end_cell"]
-
-    def cell(axis: str, offset: int = 0) -> Column:
-        return floor_divide(F.col(axis) + offset, cell_width)
-
-    def gap(axis: str) -> Column:
-        return F.abs(F.col("point_a")[axis] - F.col("point_b")[axis])
-
-    def per_identifier(points: DataFrame, side: str) -> DataFrame:
-        grouped = points.groupBy(*grid, F.col("identifier").alias(f"identifier_{side}"))
-        return grouped.agg(F.collect_list(F.struct("start", "end")).alias(f"points_{side}"))
-
-    at_home = visiting = materialise(_with_close_starts(outages, reach))
-    for axis in ("start", "end"):
-        at_home = at_home.withColumn(f"{axis}_cell", cell(axis))
-        visiting = visiting.withColumn(f"{axis}_cell", F.explode(F.sequence(cell(axis, -reach), cell(axis, reach))))
-    return (
-        per_identifier(at_home, "a")
-        .join(per_identifier(visiting, "b"), grid)
-        .where(F.col("identifier_a") < F.col("identifier_b"))
-        .withColumn("point_a", F.explode("points_a"))
-        .withColumn("point_b", F.explode("points_b"))
-        .where((gap("start") <= reach) & (gap("end") <= reach))
-        .groupBy(*FEEDER, "identifier_a", "identifier_b")
-        .agg((F.min(gap("start")) / micros(SECOND)).alias("start_gap_seconds"))
-    )
-
-
-def _with_close_starts(outages: DataFrame, reach: int) -> DataFrame:
-    """The identified outages that may have a neighbour starting within ``reach`` microseconds on their feeder.
-
-    Each day is searched on its own, so midnight has to count as a neighbour.
-    """
-    start, day = F.col("start"), F.col("day")
-    in_day = Window.partitionBy(*FEEDER, day).orderBy(start)
-    before = F.coalesce(F.lag(start).over(in_day), day * micros(DAY))
-    after = F.coalesce(F.lead(start).over(in_day), (day + 1) * micros(DAY))
-    return (
-        known(outages, *FEEDER, "interruption_identifier")
-        .select(
-            *FEEDER,
-            F.col("interruption_identifier").alias("identifier"),
-            F.unix_micros("start_datetime").alias("start"),
-            F.unix_micros("end_datetime").alias("end"),
-        )
-        .distinct()
-        .withColumn("day", floor_divide(start, micros(DAY)))
-        .withColumn("nearest", F.least(start - before, after - start))
-        .where(F.col("nearest") <= reach)
-        .drop("day", "nearest")
-    )
-
-
 def unknown_cause_audit(
     outages: DataFrame, vocabulary: DataFrame, limit: float = UNKNOWN_SHARE_LIMIT
 ) -> DataFrame:

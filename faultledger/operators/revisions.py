@@ -13,7 +13,7 @@ from faultledger.functions.measures import rounded_total, saidi_rank, total
 from faultledger.functions.periods import month_label, month_number, utc_date
 from faultledger.functions.rounding import round_half_even
 from faultledger.functions.rows import columns_of, fingerprint
-from faultledger.operators.cleaning import clean, known
+from faultledger.operators.cleaning import clean, known, published_columns
 from faultledger.operators.skew import route_by_key_size, with_hot_group_value
 from faultledger.sources.schemas import LINEAGE_COLUMNS, OUTAGE_KEY
 
@@ -40,22 +40,20 @@ def _in_snapshots(loads: DataFrame) -> DataFrame:
 def snapshot_diff(loads: DataFrame) -> DataFrame:
     """The outages that each snapshot added, removed or changed, compared with the snapshot before.
 
-    An outage is a company and identifier, and its content is the set of its distinct rows. All snapshots are
-    compared in one shuffle: each distinct row gathers the days it is on, at most one entry per snapshot.
+    An outage is a company and identifier, and its content is the set of its distinct rows. Each row takes part in
+    two comparisons, its own day's and the next's, so one shuffle serves any number of snapshots.
     """
-    day = F.col("snapshot_date")
-    is_there, was_there = F.array_contains("present_on", day), F.array_contains("expected_on", day)
+    day, is_there, was_there = F.col("snapshot_date"), F.col("is_there"), F.col("was_there")
+    compared_on = F.array(F.when(F.col("snapshot_no") > 1, day), "next_date")
     change_type = (
         F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
     )
     return (
         known(_in_snapshots(loads), *OUTAGE_KEY)
-        .groupBy(columns_of(loads, without=LINEAGE_COLUMNS))
-        .agg(
-            F.collect_set(F.when(F.col("snapshot_no") > 1, day)).alias("present_on"),
-            F.collect_set("next_date").alias("expected_on"),
-        )
-        .withColumn("snapshot_date", F.explode(F.array_union("present_on", "expected_on")))
+        .select(*published_columns(loads), F.posexplode(compared_on).alias("age", "snapshot_date"))
+        .where(day.isNotNull())
+        .groupBy(day, *published_columns(loads))
+        .agg((F.min("age") == 0).alias("is_there"), (F.max("age") == 1).alias("was_there"))
         .groupBy(day, *OUTAGE_KEY)
         .agg(
             F.count_if(was_there).alias("rows_before"),
@@ -149,14 +147,13 @@ def company_months(outages: DataFrame) -> DataFrame:
     The fingerprint ignores row order and lineage, so a later refresh can tell which cells changed without
     reading the earlier snapshot again.
     """
-    content = columns_of(outages, without=LINEAGE_COLUMNS)
     return (
         known(outages, "edb")
         .groupBy("edb", month_number("start_datetime").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
             total("saidi_value").alias("total_saidi"),
-            F.array(*map(F.bit_xor, fingerprint(content))).alias("fingerprint"),
+            F.array(*map(F.bit_xor, fingerprint(published_columns(outages)))).alias("fingerprint"),
         )
         .withColumn("month", month_label(F.col("month")))
     )

@@ -10,9 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultledger.functions.rows import columns_of, row_hash
-from faultledger.operators.cleaning import known
-from faultledger.sources.schemas import DERIVED_COLUMNS, LINEAGE_COLUMNS
+from faultledger.functions.rows import row_hash
+from faultledger.operators.cleaning import known, published_columns
 
 STRATUM = ["edb", "cause_normalised"]
 
@@ -80,8 +79,7 @@ def saidi_confidence_intervals(outages: DataFrame, replicates: int = 200, seed:
 
 def _ticket(outages: DataFrame, seed: int) -> Column:
     """A random number that depends only on the seed and the record as published."""
-    published = columns_of(outages, without=[*LINEAGE_COLUMNS, *DERIVED_COLUMNS])
-    return row_hash(published, seed).alias("ticket")
+    return row_hash(published_columns(outages), seed).alias("ticket")
 
 
 def _poisson(uniform_hash: Column) -> Column:

@@ -1,9 +1,10 @@
 -- The terms in which the other statements are written. Sums are rounded as
 -- round_even(round(100 * x, 7), 0) / 100: the inner round removes floating-point noise around a half.
+-- NaN is recognised by its text, because DuckDB can optimise isnan away on a Parquet scan.
 WITH records AS (
     SELECT * REPLACE (
-        CASE WHEN NOT isnan(saidi_value) THEN saidi_value END AS saidi_value,
-        CASE WHEN NOT isnan(saifi_value) THEN saifi_value END AS saifi_value
+        CASE WHEN saidi_value::VARCHAR NOT LIKE '%nan' THEN saidi_value END AS saidi_value,
+        CASE WHEN saifi_value::VARCHAR NOT LIKE '%nan' THEN saifi_value END AS saifi_value
     )
     FROM interruptions
 ), counted AS (
@@ -73,17 +74,19 @@ WITH records AS (
 ), thresholds AS (
     SELECT edb, exp(avg(ln(saidi)) + 2.5 * stddev_samp(ln(saidi))) AS threshold
     FROM days WHERE saidi > 0 GROUP BY edb HAVING count(DISTINCT saidi) > 1
+), submissions AS (
+    SELECT * REPLACE (CASE WHEN amount::VARCHAR NOT LIKE '%nan' THEN amount END AS amount) FROM disclosures
 ), figures AS (
     SELECT edb, disc_yr, feeder_id, lower(measure_name) AS measure, amount
-    FROM disclosures
-    WHERE edb IS NOT NULL AND disc_yr IS NOT NULL AND feeder_id IS NOT NULL AND NOT isnan(amount)
+    FROM submissions
+    WHERE edb IS NOT NULL AND disc_yr IS NOT NULL AND feeder_id IS NOT NULL AND amount IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY edb, disc_yr, feeder_id, measure ORDER BY submitted_at DESC NULLS LAST, amount DESC
     ) = 1
 ), loads AS (
     SELECT * REPLACE (
-        CASE WHEN NOT isnan(saidi_value) THEN saidi_value END AS saidi_value,
-        CASE WHEN NOT isnan(saifi_value) THEN saifi_value END AS saifi_value
+        CASE WHEN saidi_value::VARCHAR NOT LIKE '%nan' THEN saidi_value END AS saidi_value,
+        CASE WHEN saifi_value::VARCHAR NOT LIKE '%nan' THEN saifi_value END AS saifi_value
     )
     FROM interruption_loads
 ), calendar AS (

@@ -11,8 +11,5 @@ SELECT 'disclosures',
     (SELECT count(*) FROM (DESCRIBE disclosures))::INT,
     count(DISTINCT edb),
     coalesce(array_to_string(list_sort(list_distinct(list(disc_yr))), ','), ''),
-    count(*) - (
-        SELECT count(*)
-        FROM (SELECT DISTINCT * REPLACE (CASE WHEN NOT isnan(amount) THEN amount END AS amount) FROM disclosures)
-    )
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM submissions))
 FROM disclosures

@@ -3,12 +3,7 @@ WITH counts AS (
     FROM (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM records) ON COLUMNS(*))
     UNION ALL
     SELECT 'disclosures', *
-    FROM (
-        UNPIVOT (
-            SELECT count(DISTINCT COLUMNS(*))
-            FROM (SELECT * REPLACE (CASE WHEN NOT isnan(amount) THEN amount END AS amount) FROM disclosures)
-        ) ON COLUMNS(*)
-    )
+    FROM (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM submissions) ON COLUMNS(*))
 ), layout AS (
     SELECT 'interruptions' AS dataset, column_name AS name, column_type, row_number() OVER () AS ordinal
     FROM (DESCRIBE interruptions)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.jobs.silver import reclassify
-from faultledger.operators import disclosures, quality, vocabulary
+from faultledger.operators import disclosures, double_entries, quality, vocabulary
 from faultledger.plans.inputs import PUBLICATION_DAY, Inputs, output_lake
 
 
@@ -26,7 +26,7 @@ def identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages probably entered twice under different identifiers."""
-    return quality.near_duplicate_outages(Inputs(spark, data_dir).outages())
+    return double_entries.near_duplicate_outages(Inputs(spark, data_dir).outages())
 
 
 def filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultledger.operators import breakdowns, disclosures, durations, trends
+from faultledger.operators import breakdowns, concentration, disclosures, durations, trends
 from faultledger.plans.inputs import Inputs, output_lake
 from faultledger.sources.scratch import materialise
 
@@ -51,7 +51,7 @@ def saidi_gap_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saidi_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few outages make up half and four fifths of each company's SAIDI."""
-    return breakdowns.saidi_concentration(Inputs(spark, data_dir).outages())
+    return concentration.saidi_concentration(Inputs(spark, data_dir).outages())
 
 
 def subnetwork_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

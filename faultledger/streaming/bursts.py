@@ -31,27 +31,9 @@ def follow_bursts(
     table = bursts_table(lake)
     hourly = VersionedTable(lake.spark, f"{table.path}/feeder_hours")
 
-    def in_periods(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("period", F.explode(F.sequence(F.col("hour") - hours + 1, "hour")))
-
     def recount(new_faults: DataFrame, batch_id: int) -> DataFrame:
         merge_once(hourly, new_faults, batch_id, _feeder_hours)
-        counts = hourly.read()
-        new_counts = counts.where(F.col("batch") == batch_id)
-        earliest, latest = new_counts.agg(F.min("hour") - hours + 1, F.max("hour") + hours - 1).first()
-        nearby = counts.where((F.col("batch") < batch_id) & F.col("hour").between(earliest, latest))
-        touched = in_periods(new_counts)
-        earlier = in_periods(nearby).join(touched.select(*AREA, "period").distinct(), [*AREA, "period"], "semi")
-        return (
-            touched.unionByName(earlier)
-            .groupBy(*AREA, F.timestamp_micros(F.col("period") * micros(HOUR)).alias("period_start"))
-            .agg(
-                F.count_distinct("feeder_id").alias("feeders"),
-                F.sum("faults").alias("faults"),
-                F.sum("customers_interrupted").alias("customers_interrupted"),
-            )
-            .where(F.col("feeders") >= min_feeders)
-        )
+        return _touched_periods(hourly.read(), batch_id, hours).where(F.col("feeders") >= min_feeders)
 
     located = faults(valid_outages(arrivals), *AREA)
     columns = [*AREA, "feeder_id", "start_datetime", "customers_interrupted"]
@@ -64,3 +46,27 @@ def _feeder_hours(new_faults: DataFrame, batch_id: int) -> DataFrame:
         .agg(F.count("*").alias("faults"), total("customers_interrupted").alias("customers_interrupted"))
         .withColumn("batch", F.lit(batch_id))
     )
+
+
+def _touched_periods(counts: DataFrame, batch_id: int, hours: int) -> DataFrame:
+    """The totals, over all batches so far, of the periods in which the given batch has a fault."""
+    hour, batch, reach = F.col("hour"), F.col("batch"), hours - 1
+    new = counts.where(batch == batch_id)
+    hours_in_reach = F.explode(F.sequence(hour - reach, hour + reach))
+    needed = new.select(*AREA, hour).distinct().withColumn("hour", hours_in_reach)
+    # As constants, the batch's first and last hour let the scan skip the rest of the history.
+    earliest, latest = new.agg(F.min(hour) - reach, F.max(hour) + reach).first()
+    earlier = counts.where((batch < batch_id) & hour.between(earliest, latest))
+    return (
+        new.unionByName(earlier.join(needed, [*AREA, "hour"], "left_semi"))
+        .withColumn("period", F.explode(F.sequence(hour - reach, hour)))
+        .groupBy(*AREA, F.timestamp_micros(F.col("period") * micros(HOUR)).alias("period_start"))
+        .agg(
+            F.count_distinct("feeder_id").alias("feeders"),
+            F.sum("faults").alias("faults"),
+            F.sum("customers_interrupted").alias("customers_interrupted"),
+            F.max(batch).alias("batch"),
+        )
+        .where(batch == batch_id)
+        .drop("batch")
+    )

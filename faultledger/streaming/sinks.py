@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,11 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def start(spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
     """Start a stream that looks for files ``every`` interval or, given none, catches up and then ends."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         return writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
 
 

@@ -150,7 +150,12 @@ def test_clusters_explain_the_profiles_and_distances_are_to_their_means(spark, l
 
 
 def test_equal_profiles_share_one_cluster(spark):
-    rows = [record(feeder_id=feeder, minutes=minutes) for feeder in (1, 2, 3) for minutes in range(1, 6)]
+    causes = ("trees", "trees", "trees", "wildlife", "wildlife", "wildlife", "other", "other")
+    rows = [
+        record(feeder_id=feeder, cause=cause, minutes=1 + number)
+        for feeder in (1, 2, 3)
+        for number, cause in enumerate(causes)
+    ]
     members = feeder_clusters.cluster_feeders(outages_of(spark, rows)).members
     assert set(rows_of(members.select("cluster_id", "distance"))) == {(0, 0.0)}
 

@@ -3,6 +3,7 @@
 import pytest
 
 from faultledger.plans.catalog import all_queries, stated_sql
+from faultledger.session import concurrently
 from tests.support.comparing import assert_matches_sql, assert_same_rows
 
 QUERIES = all_queries()
@@ -10,11 +11,12 @@ WITH_SQL = [name for name, query in QUERIES.items() if stated_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL and name != "bronze_ingest_job"]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, folder), stated_sql(QUERIES[name]), folder)
+def test_query_matches_its_sql_on_published_awkward_and_empty_tables(spark, small_dir, messy_dir, empty_dir, name):
+    def check(folder):
+        assert_matches_sql(QUERIES[name](spark, folder), stated_sql(QUERIES[name]), folder)
+
+    concurrently(spark, check, [small_dir, messy_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

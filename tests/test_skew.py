@@ -16,6 +16,7 @@ from tests.support.records import outages_of, record, utc
 
 ROUTED_QUERIES = [
     "identifier_conflicts",
+    "near_duplicate_outages",
     "interruption_upsert",
     "feeder_repeat_faults",
     "feeder_downtime",
