@@ -47,17 +47,17 @@ def write_silver(
     The audit counts are observed during the write, at no extra pass, and kept in the snapshot's receipt.
     """
     require_columns(records, CORE_COLUMNS)
-    vocabulary = standard_vocabulary(lake.spark) if vocabulary is None else vocabulary
+    aliases = lake.silver(VOCABULARY).snapshot(day)
+    aliases.write(standard_vocabulary(lake.spark) if vocabulary is None else vocabulary)
     audit = Observation()
     outages = (
-        cleaning.with_outage_columns(cleaning.count_copies(records), vocabulary)
+        cleaning.with_outage_columns(cleaning.count_copies(records), aliases.read())
         .observe(audit, *cleaning.audit_counts())
         .where(F.col("duration_minutes") > 0)
         .drop("copies")
     )
     silver = lake.silver().snapshot(day)
     silver.write(cleaning.stamped(outages, "silver", processed_at), audit, **facts)
-    lake.silver(VOCABULARY).snapshot(day).write(vocabulary)
     log.info("cleaned %s: %s", day, audit.get)
     return silver
 

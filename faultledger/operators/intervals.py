@@ -5,8 +5,9 @@ so a task sees at most the distinct instants of a slot or two however many rows
 null, and the rows should come from a stored table, as ``route_by_key_size`` reads them more than once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from operator import le, lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from faultledger.functions.periods import DAY, micros, time_slot
 from faultledger.operators.skew import route_by_key_size
 from faultledger.sources.scratch import materialise
 
+Comparison = Callable[[Column, Column], Column]
+
 
 def with_spell(outages: DataFrame, keys: Sequence[str], named_by: str, *, join_touching: bool) -> DataFrame:
     """Group each key's overlapping outages into continuous spells.
@@ -23,47 +26,50 @@ def with_spell(outages: DataFrame, keys: Sequence[str], named_by: str, *, join_t
     Adds ``spell``: the least ``named_by`` among the outages that open the row's spell. With ``join_touching``,
     an outage that starts exactly when another ends continues its spell.
     """
-    start, end = F.col("start_datetime"), F.col("end_datetime")
+    is_within = le if join_touching else lt
 
-    def continues(instant: Column, open_until: Column) -> Column:
-        return F.coalesce(instant <= open_until if join_touching else instant < open_until, F.lit(False))
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy("start_datetime", named_by)
+        return rows.withColumn("spell", _opener(F.col("start_datetime"), F.col(named_by), timeline, is_within))
 
-    def latest_opening(instant: Column, label: Column, timeline: WindowSpec) -> Column:
-        open_until = F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(~continues(instant, open_until), label)
-        return F.last(opening, ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    return route_by_key_size(outages, keys, in_one_window, lambda rows: _spells_by_day(rows, keys, named_by, is_within))
 
-    def in_one_window(rows: DataFrame) -> DataFrame:
-        timeline = Window.partitionBy(*keys).orderBy(start, named_by)
-        return rows.withColumn("spell", latest_opening(start, F.col(named_by), timeline))
-
-    def day_by_day(rows: DataFrame) -> DataFrame:
-        key_day, opened = [*keys, "day"], F.col("opened")
-        in_day, days = Window.partitionBy(key_day).orderBy(start), Window.partitionBy(*keys).orderBy("day")
-        # First find the spells of each day as if no other day existed.
-        daily = materialise(
-            rows.groupBy(*keys, start)
-            .agg(F.max(end).alias("end_datetime"), F.min(named_by).alias("spell"))
-            .withColumn("day", time_slot(start, DAY))
-            .withColumn("opened", latest_opening(start, F.struct(start.alias("at"), "spell"), in_day))
-        )
-        # Then, from each day's last spell alone, find which spell runs on into a day, and until when.
-        carried = (
-            daily.groupBy(key_day)
-            .agg(F.max(opened).alias("opened"), F.max(end).alias("end_datetime"))
-            .withColumn("last_spell", latest_opening(opened["at"], opened["spell"], days))
-            .select(
-                *key_day,
-                F.lag("last_spell").over(days).alias("carried_spell"),
-                F.max(end).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("open_until"),
-            )
-        )
-        is_absorbed = continues(opened["at"], F.col("open_until"))
-        spell = F.when(is_absorbed, F.col("carried_spell")).otherwise(opened["spell"])
-        spells = daily.join(carried, key_day).select(*keys, start, spell.alias("spell"))
-        return rows.join(spells, [*keys, "start_datetime"])
 
-    return route_by_key_size(outages, keys, in_one_window, day_by_day)
+def _open_until(timeline: WindowSpec) -> Column:
+    """The latest end among the earlier rows."""
+    return F.max("end_datetime").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _opener(start: Column, label: Column, timeline: WindowSpec, is_within: Comparison) -> Column:
+    """The ``label`` of the last row so far that started when nothing earlier was still open."""
+    continues = F.coalesce(is_within(start, _open_until(timeline)), F.lit(False))
+    return F.last(F.when(~continues, label), ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _spells_by_day(rows: DataFrame, keys: Sequence[str], named_by: str, is_within: Comparison) -> DataFrame:
+    start, end, opened = F.col("start_datetime"), F.col("end_datetime"), F.col("opened")
+    key_day = [*keys, "day"]
+    in_day, days = Window.partitionBy(key_day).orderBy(start), Window.partitionBy(*keys).orderBy("day")
+
+    # First find the spells of each day as if no other day existed.
+    daily = materialise(
+        rows.groupBy(*keys, start)
+        .agg(F.max(end).alias("end_datetime"), F.min(named_by).alias("spell"))
+        .withColumn("day", time_slot(start, DAY))
+        .withColumn("opened", _opener(start, F.struct(start.alias("at"), "spell"), in_day, is_within))
+    )
+
+    # Then, from each day's last spell alone, find which spell runs on into a day, and until when.
+    carried = (
+        daily.groupBy(key_day)
+        .agg(F.max(opened).alias("opened"), F.max(end).alias("end_datetime"))
+        .withColumn("last_spell", _opener(opened["at"], opened["spell"], days, is_within))
+        .select(*key_day, F.lag("last_spell").over(days).alias("carried"), _open_until(days).alias("open_until"))
+    )
+
+    spell = F.when(is_within(opened["at"], F.col("open_until")), F.col("carried")).otherwise(opened["spell"])
+    spells = daily.join(carried, key_day).select(*keys, start, spell.alias("spell"))
+    return rows.join(spells, [*keys, "start_datetime"])
 
 
 def with_latest_mark(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:

@@ -22,8 +22,8 @@ SIGHTINGS_WHEN_HOT = 100
 def route_by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Method, hot: Method) -> DataFrame:
     """Apply ``hot`` to the rows of keys that would fill half a shuffle partition, and ``ordinary`` to the rest.
 
-    Both methods must give the same result, so the routing affects speed only. There are at most about twice
-    as many hot keys as shuffle partitions. ``rows`` are read several times and should be a stored table.
+    Both methods must give the same result, so the routing affects speed only. There are at most two hot
+    keys per shuffle partition. ``rows`` are read several times and should be a stored table.
     """
     key_hash = F.xxhash64(*keys)
     hot_hashes = _frequent_values(rows, key_hash)
@@ -59,14 +59,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence[int]
 
 def hot_threshold(spark: SparkSession, table_rows: int) -> float:
     """The number of rows from which a key of a table that large counts as hot."""
-    return max(MIN_HOT_ROWS, table_rows / (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return max(MIN_HOT_ROWS, table_rows / _most_hot_keys(spark))
+
+
+def _most_hot_keys(spark: SparkSession) -> int:
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that are hot, judging by a sample."""
     size = rows.count()
     threshold = hot_threshold(rows.sparkSession, size)
     if size < threshold:
         return []
     fraction = min(1.0, SIGHTINGS_WHEN_HOT / threshold)
     sightings = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    return [row.value for row in sightings.where(F.col("count") >= threshold * fraction).collect()]
+    frequent = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+    return [row.value for row in frequent.take(_most_hot_keys(rows.sparkSession))]

@@ -5,6 +5,7 @@ import pytest
 
 from faultledger.operators import skew
 from faultledger.session import build_session
+from faultledger.sources import versioned
 from faultledger.sources.lake import Lake
 from tests.support.messy import messy_tables
 from tests.support.records import publish
@@ -56,3 +57,8 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def small_keys_can_be_hot(monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+
+
+@pytest.fixture
+def tables_fold_often(monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)

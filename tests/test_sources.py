@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from faultledger.sources import versioned
 from faultledger.sources.datasets import MissingColumnsError, read_dataset, small_table
 from faultledger.sources.releases import read_releases
 from faultledger.sources.scratch import materialise, scratch_folder, scratch_scope
@@ -96,8 +95,8 @@ def test_a_table_name_cannot_leave_its_layer(lake, name):
         lake.gold(name)
 
 
-def test_merges_behave_like_a_dictionary_while_being_folded(spark, lake, monkeypatch):
-    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+@pytest.mark.usefixtures("tables_fold_often")
+def test_merges_behave_like_a_dictionary_while_being_folded(spark, lake):
     table, expected = lake.maintained("letters", "key"), {}
     steps = [{"a": 1, "b": 1, "z": None}, {"b": 2, "c": 2}, {"a": None, "c": 3}, {"a": 4}, {"b": None}, {}, {"c": 7}]
     for step in steps:

@@ -44,6 +44,7 @@ def forget_last_commit(lake):
         path.unlink(missing_ok=True)
 
 
+@pytest.mark.usefixtures("tables_fold_often")
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_shuffled_batches_restarts_and_a_replay_give_the_batch_result(spark, lake, tmp_path, messy_dir, query):
     tables, folder = messy_tables(), tmp_path / "published"
