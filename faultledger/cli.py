@@ -115,7 +115,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         arrivals = read_arrivals(spark, options.inbox, LOADS_SCHEMA)
     else:
         arrivals = read_arrivals(spark, options.inbox)
-    vocabulary = _vocabulary(spark, options)
+    vocabulary = _vocabulary(spark, options) if options.vocabulary else standard_vocabulary(spark)
     start = {
         "silver": partial(append_silver, vocabulary=vocabulary),
         "trend": partial(scorecards.follow_monthly_trend, period=Period.reporting_year(options.year)),
@@ -137,9 +137,9 @@ def _query(query: Query, spark: SparkSession, options: Namespace) -> None:
         _show({query.__name__: result}, options)
 
 
-def _vocabulary(spark: SparkSession, options: Namespace) -> DataFrame:
+def _vocabulary(spark: SparkSession, options: Namespace) -> DataFrame | None:
     if options.vocabulary is None:
-        return standard_vocabulary(spark)
+        return None
     return read_dataset(spark, options.vocabulary, required=["alias", "category"])
 
 

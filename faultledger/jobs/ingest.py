@@ -5,15 +5,17 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
-from faultledger.functions.periods import stamp
+from faultledger.functions.periods import midnight, stamp
 from faultledger.session import concurrently
 from faultledger.sources.datasets import read_dataset, small_table
 from faultledger.sources.lake import INTERRUPTIONS, Lake
+from faultledger.sources.tables import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,17 @@ def with_lineage(records: DataFrame, ingested_at: datetime | None = None, source
     return records.withColumns({"ingested_at": stamp(ingested_at), "source": F.lit(source)})
 
 
+def land(snapshot: Snapshot, records: DataFrame, ingested_at: datetime | None = None) -> None:
+    """Store one download as a bronze snapshot. Its time, by default the present, also goes into the receipt."""
+    ingested_at = ingested_at or datetime.now(UTC)
+    snapshot.write(with_lineage(records, ingested_at), ingested_at=ingested_at.astimezone(UTC).isoformat())
+
+
+def downloaded_at(snapshot: Snapshot) -> datetime:
+    """When the download that a finished bronze snapshot holds was made."""
+    return datetime.fromisoformat(snapshot.receipt()["ingested_at"])
+
+
 def ingest(
     lake: Lake, registry: Mapping[str, str], day: date | None = None, ingested_at: datetime | None = None
 ) -> list[Outcome]:
@@ -56,11 +69,11 @@ def ingest(
     """
     day = day or datetime.now(UTC).date()
 
-    def land(dataset: str) -> Outcome:
+    def land_dataset(dataset: str) -> Outcome:
         try:
             records = read_dataset(lake.spark, registry[dataset], required=["edb"])
             snapshot = lake.bronze(dataset).snapshot(day)
-            snapshot.write(with_lineage(records, ingested_at))
+            land(snapshot, records, ingested_at)
             rows, companies = snapshot.read().agg(F.count("*"), F.count_distinct("edb")).first()
         except Exception as error:
             log.warning("could not land %s: %s", dataset, error)
@@ -68,7 +81,7 @@ def ingest(
         log.info("landed %s for %s: %d rows from %d companies", dataset, day, rows, companies)
         return Outcome(dataset, "ok", rows, companies, len(records.columns))
 
-    return concurrently(lake.spark, land, registry)
+    return concurrently(lake.spark, land_dataset, registry)
 
 
 def require_success(outcomes: list[Outcome]) -> None:
@@ -103,16 +116,37 @@ def daily_snapshots(loads: DataFrame) -> dict[date, DataFrame]:
 
 
 def land_loads(lake: Lake, loads: DataFrame, dataset: str = INTERRUPTIONS) -> None:
-    """Land each download as the snapshot of its UTC day, so that a day's last download is the one kept."""
+    """Land each download as the snapshot of its UTC day, so that a day's last download is the one kept.
+
+    A day that already holds the same download or a later one is left alone, and so is all that was built from it.
+    """
     times = load_times(loads)
 
     def land_day(day: date) -> None:
+        snapshot = lake.bronze(dataset).snapshot(day)
         for instant in times[day]:
-            lake.bronze(dataset).snapshot(day).write(with_lineage(load_at(loads, instant), instant))
+            if not snapshot.is_finished() or downloaded_at(snapshot) < instant:
+                land(snapshot, load_at(loads, instant), instant)
 
     concurrently(lake.spark, land_day, times)
 
 
+def stored_loads(lake: Lake) -> DataFrame:
+    """The outage snapshots of a lake that has any, as one table of downloads.
+
+    Each ``ingested_at`` is a constant, so selecting one download reads no other day. A download that was landed
+    under another day than its own counts as made at the start of that day.
+    """
+
+    def as_load(day: date) -> DataFrame:
+        snapshot = lake.bronze().snapshot(day)
+        instant = downloaded_at(snapshot)
+        within_day = instant if instant.date() == day else midnight(day)
+        return snapshot.read().drop("source").withColumn("ingested_at", stamp(within_day))
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(as_load, lake.bronze().days()))
+
+
 def bronze_inventory(lake: Lake) -> DataFrame:
     """One row per stored snapshot of the outage dataset, with its download time, size and raw SAIDI."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from faultledger.functions.periods import Period
 from faultledger.jobs.gold import GOLD_TABLES, build_gold, is_gold_current
 from faultledger.jobs.ingest import ingest, require_success
-from faultledger.jobs.silver import build_silver
+from faultledger.jobs.silver import build_silver, pending_days
 from faultledger.operators.gold import REPORTING_PERIOD
 from faultledger.session import concurrently
 from faultledger.sources.datasets import small_table
@@ -27,17 +27,15 @@ def refresh_lake(
 ) -> None:
     """Build the layers of ``day`` in order, up to and including ``through``, each from the stored one before.
 
-    A table is kept if it is finished and the table it was built from has not been replaced since. If a dataset
-    cannot be landed, whatever does not depend on it is built before ``IngestError`` is raised.
+    A table is kept if it is finished and what it was built from, the ``vocabulary`` included, has not changed
+    since. If a dataset cannot be landed, whatever does not depend on it is built before ``IngestError`` is raised.
     """
     wanted = LAYERS[: LAYERS.index(through) + 1]
-    bronze, silver = lake.bronze().snapshot(day), lake.silver().snapshot(day)
-
     unlanded = {name: uri for name, uri in sources.items() if not lake.bronze(name).snapshot(day).is_finished()}
     outcomes = ingest(lake, unlanded, day)
-    if not bronze.is_finished():
+    if not lake.bronze().snapshot(day).is_finished():
         require_success(outcomes)
-    if "silver" in wanted and not silver.is_built_from(bronze):
+    if "silver" in wanted and pending_days(lake, vocabulary, among=[day]):
         build_silver(lake, day, vocabulary)
     if "gold" in wanted and not is_gold_current(lake, day, period):
         build_gold(lake, day, period)

@@ -1,6 +1,7 @@
 """Cleaning bronze snapshots into silver. This is the only step that shuffles whole rows."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date, datetime
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from faultledger.operators import cleaning, summaries
 from faultledger.operators.disclosures import feeder_figures
 from faultledger.operators.standard_causes import standard_vocabulary
-from faultledger.operators.vocabulary import category_moves, merge_edits, recategorise
+from faultledger.operators.vocabulary import category_moves, merge_edits, recategorise, vocabulary_checksum
 from faultledger.session import concurrently
 from faultledger.sources.datasets import require_columns, small_table
 from faultledger.sources.lake import VOCABULARY, Lake
@@ -44,12 +45,14 @@ def write_silver(
 ) -> Snapshot:
     """Store the clean ``records`` as the silver snapshot of ``day``, beside the vocabulary that was used.
 
-    The audit counts are observed during the write, at no extra pass, and kept in the snapshot's receipt.
+    The audit counts and the vocabulary's checksum are observed during the writes, at no extra pass, and kept in
+    the snapshot's receipt.
     """
     require_columns(records, CORE_COLUMNS)
+    vocabulary = standard_vocabulary(lake.spark) if vocabulary is None else vocabulary
+    edition, audit = Observation(), Observation()
     aliases = lake.silver(VOCABULARY).snapshot(day)
-    aliases.write(standard_vocabulary(lake.spark) if vocabulary is None else vocabulary)
-    audit = Observation()
+    aliases.write(vocabulary.observe(edition, vocabulary_checksum().alias("vocabulary")))
     outages = (
         cleaning.with_outage_columns(cleaning.count_copies(records), aliases.read())
         .observe(audit, *cleaning.audit_counts())
@@ -57,7 +60,7 @@ def write_silver(
         .drop("copies")
     )
     silver = lake.silver().snapshot(day)
-    silver.write(cleaning.stamped(outages, "silver", processed_at), audit, **facts)
+    silver.write(cleaning.stamped(outages, "silver", processed_at), audit, **edition.get, **facts)
     log.info("cleaned %s: %s", day, audit.get)
     return silver
 
@@ -86,15 +89,23 @@ def write_feeder_figures(lake: Lake, day: date, disclosures: DataFrame) -> Snaps
     return figures
 
 
-def pending_days(lake: Lake) -> list[date]:
-    """The bronze days whose silver is missing, unfinished, or older than the bronze it was built from."""
+def pending_days(lake: Lake, vocabulary: DataFrame | None = None, among: Iterable[date] | None = None) -> list[date]:
+    """The bronze days, or those of ``among``, whose silver is missing, unfinished or out of date.
+
+    Silver is out of date once its bronze was replaced or, given a ``vocabulary``, if it was built with another.
+    """
     bronze, silver = lake.bronze(), lake.silver()
-    return [day for day in bronze.days() if not silver.snapshot(day).is_built_from(bronze.snapshot(day))]
+    days = bronze.days() if among is None else sorted(among)
+    current = {day for day in days if silver.snapshot(day).is_built_from(bronze.snapshot(day))}
+    if current and vocabulary is not None:
+        (checksum,) = vocabulary.agg(vocabulary_checksum()).first()
+        current = {day for day in current if silver.snapshot(day).receipt().get("vocabulary") == checksum}
+    return [day for day in days if day not in current]
 
 
 def backfill(lake: Lake, vocabulary: DataFrame | None = None, max_days: int | None = None) -> list[date]:
     """Build silver for the pending days, or only the oldest ``max_days`` of them, and return those days."""
-    days = pending_days(lake)[:max_days]
+    days = pending_days(lake, vocabulary)[:max_days]
     concurrently(lake.spark, lambda day: build_silver(lake, day, vocabulary), days)
     return days
 
@@ -116,7 +127,7 @@ def reclassify(lake: Lake, day: date, outages: DataFrame, vocabulary: DataFrame,
     """Store the edited vocabulary and the outages categorised by it, and report what moved.
 
     Both are stored beside the silver snapshot of ``day``, which stays as it is until the edits are adopted
-    by building silver with the ``edited_aliases`` table.
+    by a backfill with the ``edited_aliases`` table.
     """
     edited = lake.silver("edited_aliases").snapshot(day)
     edited.write(merge_edits(vocabulary, edits))

@@ -4,10 +4,11 @@ A *vocabulary* is a table of ``alias``, a folded spelling, and its ``category``.
 Spark broadcasts it while it is under the broadcast threshold and shuffles it beyond.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
+from faultledger.functions.rows import row_hash
 from faultledger.functions.text import fold
 
 UNKNOWN = "Unknown"
@@ -32,6 +33,12 @@ def categorise(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return listed.withColumn("cause_normalised", F.coalesce("cause_normalised", F.lit(UNKNOWN)))
 
 
+def vocabulary_checksum() -> Column:
+    """Aggregate over a vocabulary: text that changes whenever its entries do, whatever their order."""
+    entry = row_hash([F.col("alias"), F.col("category")], seed=0)
+    return total(entry.cast("decimal(20,0)")).cast("string")
+
+
 def merge_edits(vocabulary: DataFrame, edits: DataFrame) -> DataFrame:
     """The vocabulary after hand edits, each alias once. Merging the same edits again changes nothing.
 

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultledger.jobs.ingest import stored_loads
 from faultledger.operators.cleaning import clean
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.sources import files
@@ -48,7 +49,9 @@ class Inputs:
         return self._published(DISCLOSURES)
 
     def loads(self) -> DataFrame:
-        """Successive downloads of the outage dataset, told apart by ``ingested_at``."""
+        """Successive downloads of the outage dataset, told apart by ``ingested_at``; in a lake, its snapshots."""
+        if self._has_bronze:
+            return stored_loads(self._lake)
         return read_dataset(self.spark, self.path(LOADS), required=["ingested_at"])
 
     def alias_edits(self) -> DataFrame:
@@ -71,7 +74,7 @@ class Inputs:
         return clean(self.records(), self.vocabulary() if categorised else None)
 
     def _published(self, dataset: str) -> DataFrame:
-        if self._silver_day:
+        if self._has_bronze:
             return self._lake.bronze(dataset).snapshot().read().drop(*LINEAGE_COLUMNS)
         return read_dataset(self.spark, self.path(dataset))
 
@@ -79,9 +82,13 @@ class Inputs:
     def _lake(self) -> Lake:
         return Lake(self.spark, self.folder)
 
+    @cached_property
+    def _has_bronze(self) -> bool:
+        return self._lake.bronze().latest_day() is not None
+
     @cached_property
     def _silver_day(self) -> date | None:
-        return max(self._lake.silver().days(), default=None)
+        return self._lake.silver().latest_day()
 
 
 def output_lake(spark: SparkSession, root: str | None) -> Lake:

@@ -51,7 +51,7 @@ def silver_job(
 ) -> DataFrame:
     """Land the outage dataset, clean it into silver, deliver the cleaning reports and return the rows."""
     inputs, lake = Inputs(spark, data_dir), output_lake(spark, lake_root)
-    lake.bronze().snapshot(day).write(ingest.with_lineage(inputs.records(), midnight(day)))
+    ingest.land(lake.bronze().snapshot(day), inputs.records(), midnight(day))
     snapshot = silver.build_silver(lake, day, inputs.vocabulary())
     reports.deliver(lake, silver.cleaning_reports(snapshot))
     return snapshot.read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets files with nanosecond times load at all.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # One job generates more than the default 100 classes, and each one evicted is compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -43,9 +46,9 @@ def is_single_machine(spark: SparkSession) -> bool:
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on every item at once, so that the tail of one job does not leave the cluster idle.
 
-    The jobs inherit the caller's job group and scheduler pool. Results come in the order of ``items``; the
-    first failure is raised after all jobs have ended.
+    The jobs inherit the caller's job group, scheduler pool and scratch scope. Results come in the order of
+    ``items``; the first failure is raised after all jobs have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from faultledger.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``materialise`` has made in this process. Nothing else is ever removed.
-_own_tables: list[str] = []
+# The folders handed out within the innermost ``scratch_scope``. Nothing else is ever removed.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,7 +25,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     can clear them together with Spark's own checkpoints.
     """
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/faultledger-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/faultledger-{application}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.get([]).append(path)
+    return path
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -35,19 +38,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    _own_tables.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that any thread materialised meanwhile. Use the results inside the block."""
-    earlier = len(_own_tables)
+    """On leaving, remove the scratch folders that the block made. Use its results inside the block."""
+    folders: list[str] = []
+    token = _own_folders.set(folders)
     try:
         yield
     finally:
-        while len(_own_tables) > earlier:
-            system, location = locate(spark, _own_tables.pop())
+        _own_folders.reset(token)
+        for folder in folders:
+            system, location = locate(spark, folder)
             system.delete(location, True)
 
 

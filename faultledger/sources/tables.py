@@ -7,6 +7,7 @@ without a receipt is unfinished: readers refuse it and restarted jobs write it a
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -69,13 +70,20 @@ class Snapshot(Table):
     day: date
 
     def _store(self, rows: DataFrame) -> None:
+        if not self.is_finished():
+            # With nothing to protect, skip the staging folder, whose move is a full copy on object storage.
+            super()._store(rows)
+        elif self._swap_in(rows) == 0:
+            # Spark swaps only partitions that received rows, so an empty day would keep its old ones.
+            super()._store(rows.limit(0))
+
+    def _swap_in(self, rows: DataFrame) -> int:
+        """Replace the day's partition once all rows are written, and return their number."""
         written = Observation()
         dated = rows.observe(written, F.count("*").alias("rows")).withColumn("snapshot_date", F.lit(self.day))
         writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date").parquet(self.path.rpartition("/")[0])
-        if written.get["rows"] == 0:
-            # Spark swaps only partitions that received rows, so an empty day would keep its old ones.
-            super()._store(rows.limit(0))
+        return written.get["rows"]
 
 
 @dataclass(frozen=True)
@@ -87,15 +95,18 @@ class DatedTable:
 
     def snapshot(self, day: date | None = None) -> Snapshot:
         """One day's snapshot, by default the latest finished one. Reading it touches no other day."""
-        day = day or max(self.days(), default=None)
+        day = day or self.latest_day()
         if day is None:
             raise MissingTableError(f"no finished snapshot under {self.path}")
         return Snapshot(self.spark, f"{self.path}/snapshot_date={day.isoformat()}", day)
 
     def days(self) -> list[date]:
         """The days with a finished snapshot, oldest first."""
-        stored = map(date.fromisoformat, files.partition_values(self.spark, self.path, "snapshot_date"))
-        return sorted(day for day in stored if self.snapshot(day).is_finished())
+        return sorted(self._newest_first())
+
+    def latest_day(self) -> date | None:
+        """The last day with a finished snapshot, if any."""
+        return next(self._newest_first(), None)
 
     def read_all(self, columns: str) -> DataFrame:
         """Some columns, given as DDL, of all finished snapshots in one scan, with their ``snapshot_date``."""
@@ -103,3 +114,7 @@ class DatedTable:
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _newest_first(self) -> Iterator[date]:
+        stored = map(date.fromisoformat, files.partition_values(self.spark, self.path, "snapshot_date"))
+        return (day for day in sorted(stored, reverse=True) if self.snapshot(day).is_finished())

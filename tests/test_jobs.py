@@ -5,9 +5,9 @@ import pytest
 
 from faultledger.functions.periods import Period
 from faultledger.jobs import gold, ingest, refresh, reports, silver
-from faultledger.plans import layers, profiles, quality, scorecards
-from faultledger.sources.datasets import MissingColumnsError
-from faultledger.sources.schemas import LOADS_SCHEMA
+from faultledger.plans import layers, profiles, quality, revisions, scorecards
+from faultledger.sources.datasets import MissingColumnsError, small_table
+from faultledger.sources.schemas import LOADS_SCHEMA, VOCABULARY_SCHEMA
 from faultledger.sources.tables import RECEIPT_FILE
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import record, records_of, utc, write_parquet
@@ -130,6 +130,32 @@ def test_backfill_finds_missing_unfinished_and_outdated_days(spark, lake):
     assert rows_of(silver.daily_audit(lake))[1:] == [(TUESDAY, 1, 0, 0, 1), (WEDNESDAY, 2, 1, 0, 1)]
 
 
+def test_replaying_downloads_or_an_older_one_leaves_bronze_untouched(spark, lake):
+    morning, evening = record(ingested_at=utc("2026-06-08 06:00")), record(ingested_at=utc("2026-06-08 18:00"))
+    ingest.land_loads(lake, records_of(spark, [morning, evening], LOADS_SCHEMA))
+    landed = write_id(lake.bronze().snapshot())
+    for replay in ([morning, evening], [morning]):
+        ingest.land_loads(lake, records_of(spark, replay, LOADS_SCHEMA))
+    assert write_id(lake.bronze().snapshot()) == landed
+    assert ingest.downloaded_at(lake.bronze().snapshot()) == evening["ingested_at"]
+
+
+def test_silver_is_rebuilt_for_another_vocabulary_and_only_then(spark, lake, sources):
+    def vocabulary(*entries):
+        return small_table(spark, [{"alias": alias, "category": name} for alias, name in entries], VOCABULARY_SCHEMA)
+
+    def categories():
+        return {row.cause_normalised for row in lake.gold("cause_breakdown").read().collect()}
+
+    trees, meteor = ("trees", "Vegetation"), ("meteor", "Space")
+    refresh.refresh_lake(lake, sources, MONDAY, vocabulary())
+    assert categories() == {"Unknown"}
+    refresh.refresh_lake(lake, sources, MONDAY, vocabulary(trees, meteor))
+    assert categories() == {"Space", "Unknown", "Vegetation"}
+    assert silver.pending_days(lake) == silver.pending_days(lake, vocabulary(meteor, trees)) == []
+    assert silver.backfill(lake, vocabulary(trees)) == [MONDAY]
+
+
 def test_the_raw_reports_are_delivered(spark, lake, messy_dir):
     layers.raw_exploration_job(spark, messy_dir, lake.root)
     for query in (profiles.top_raw_causes, profiles.raw_industry_summary, profiles.missing_values):
@@ -165,3 +191,21 @@ def test_queries_give_the_same_answer_from_a_lake_as_from_published_files(spark,
     for query in (scorecards.league_table, profiles.raw_column_profile, quality.unknown_cause_audit):
         assert_same_rows(query(spark, lake.root), query(spark, messy_dir))
     assert all("/silver/" in name for name in scorecards.league_table(spark, lake.root).inputFiles())
+
+
+def test_revisions_can_be_traced_through_the_snapshots_of_a_lake(spark, lake, messy_dir):
+    layers.bronze_daily_snapshots(spark, messy_dir, lake.root)
+    for query in (revisions.snapshot_diff, revisions.interruption_history):
+        assert_same_rows(query(spark, lake.root), query(spark, messy_dir))
+    one_day = ingest.daily_snapshots(ingest.stored_loads(lake))[TUESDAY]
+    assert {Path(name).parent.name for name in one_day.inputFiles()} == {"snapshot_date=2026-06-09"}
+
+
+def test_snapshots_landed_after_their_day_are_still_told_apart(spark, lake):
+    for day, identifier in [(MONDAY, "old"), (TUESDAY, "new")]:
+        ingest.land(lake.bronze().snapshot(day), records_of(spark, [record(identifier=identifier)]), utc("2026-07-01"))
+    changes = revisions.snapshot_diff(spark, lake.root)
+    assert_same_rows(
+        changes.select("snapshot_date", "interruption_identifier", "change_type"),
+        [(TUESDAY, "old", "removed"), (TUESDAY, "new", "added")],
+    )

@@ -1,4 +1,5 @@
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from faultledger.session import concurrently
 from faultledger.sources.datasets import MissingColumnsError, read_dataset, small_table
 from faultledger.sources.releases import read_releases
 from faultledger.sources.scratch import materialise, scratch_folder, scratch_scope
@@ -133,6 +135,18 @@ def test_a_scope_removes_only_the_tables_made_in_it(spark):
     assert earlier.count() == 3
 
 
+def test_a_scope_covers_its_own_concurrent_jobs_but_no_other_thread(spark):
+    def stored_file(size):
+        (name,) = materialise(spark.range(size, numPartitions=1)).inputFiles()
+        return Path(name.removeprefix("file://"))
+
+    with ThreadPoolExecutor(1) as elsewhere:
+        elsewhere.submit(stored_file, 1).result()
+        with scratch_scope(spark):
+            own, foreign = concurrently(spark, stored_file, [1, 2]), elsewhere.submit(stored_file, 3).result()
+    assert [path.exists() for path in (*own, foreign)] == [False, False, True]
+
+
 def session_without_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.configure_mock(master=master, applicationId="app")
