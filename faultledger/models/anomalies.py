@@ -5,12 +5,14 @@ and Dengel (2012). Each aspect of a record is compared with its peers and scored
 common bin, and one more for each halving of the frequency. The scores add up, and each can be explained.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.periods import MINUTE, elapsed, utc_hour
+from faultledger.functions.rows import row_hash
 from faultledger.sources.scratch import materialise
 
 SHOWN_COLUMNS = (
@@ -28,10 +30,15 @@ SHOWN_COLUMNS = (
 
 
 class Aspect(NamedTuple):
-    """Who a record is compared with, and the bin it falls into."""
+    """Who a record is compared with, and the values that put it into a bin among those peers."""
 
     peers: Column
-    bin: Column
+    values: Sequence[Column]
+
+    @property
+    def bin(self) -> Column:
+        """One number for the peer group and bin, so that missing values are counted and joined like others."""
+        return row_hash([self.peers, *self.values], seed=0)
 
 
 def aspects() -> dict[str, Aspect]:
@@ -39,55 +46,47 @@ def aspects() -> dict[str, Aspect]:
     company, cause, kind = F.col("edb"), F.col("cause_normalised"), F.col("is_unplanned")
     # Within a company, SAIDI is proportional to the customer minutes lost, so their ratio exposes typing slips.
     customer_minutes = elapsed("start_datetime", "end_datetime", MINUTE) * F.col("customers_interrupted")
-    compared = {
-        "duration": (cause, _magnitude(F.col("duration_minutes"))),
-        "customers": (company, _magnitude(F.col("customers_interrupted"))),
-        "saidi": (company, _magnitude(F.try_divide("saidi_value", customer_minutes))),
-        "cause": (kind, cause),
-        "time": (kind, utc_hour("start_datetime")),
+    return {
+        "duration": Aspect(cause, _magnitude(F.col("duration_minutes"))),
+        "customers": Aspect(company, _magnitude(F.col("customers_interrupted"))),
+        "saidi": Aspect(company, _magnitude(F.try_divide("saidi_value", customer_minutes))),
+        "cause": Aspect(kind, [cause]),
+        "time": Aspect(kind, [utc_hour("start_datetime")]),
     }
-    # Hashing gives all aspects one type, and lets a missing value be counted and joined like any other.
-    return {name: Aspect(*map(F.xxhash64, columns)) for name, columns in compared.items()}
 
 
-def learn_histograms(records: DataFrame) -> DataFrame:
-    """The model: per aspect and peer group, the ``rows`` in each bin and the ``peak`` among them.
+def anomaly_scores(records: DataFrame) -> DataFrame:
+    """Score records that have the outage columns, valid or not, against histograms learned from them all.
 
-    Bins are doublings, hours or causes, so the model's size does not depend on the number of records.
+    Adds a score per aspect, their sum ``anomaly_score``, and the aspect that weighs most as ``main_reason``.
     """
-    observations = (
-        F.struct(F.lit(name).alias("aspect"), aspect.peers.alias("peers"), aspect.bin.alias("bin"))
-        for name, aspect in aspects().items()
-    )
-    return (
-        records.select(F.inline(F.array(*observations)))
-        .groupBy("aspect", "peers", "bin")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("peak", F.max("rows").over(Window.partitionBy("aspect", "peers")))
-    )
+    bins = {f"{name}_bin": aspect.bin for name, aspect in aspects().items()}
+    scored = materialise(records.select(*SHOWN_COLUMNS).withColumns(bins))
+    histograms = materialise(_histograms(scored))
+    scores = {name: F.col(f"{name}_score") for name in aspects()}
+    for name in scores:
+        surprises = histograms.where(F.col("aspect") == name).select("bin", "bits")
+        scored = scored.join(surprises.toDF(f"{name}_bin", f"{name}_score"), f"{name}_bin")
 
+    strongest = F.greatest(*scores.values())
+    reason = F.coalesce(*(F.when((bits == strongest) & (bits > 0), name) for name, bits in scores.items()))
+    return scored.drop(*bins).withColumns({"anomaly_score": sum(scores.values()), "main_reason": reason})
 
-def anomaly_scores(records: DataFrame) -> DataFrame:
-    """Score records that have the outage columns, valid or not, against histograms learned from them all.
 
-    Adds a score per aspect, their sum ``anomaly_score``, and the aspect that weighs most as ``main_reason``.
+def _histograms(binned: DataFrame) -> DataFrame:
+    """The model: for each aspect and bin, by how many ``bits`` it is rarer than its peers' most common bin.
+
+    Bins are doublings, hours or causes, so the model's size does not depend on the number of records.
     """
-    scored = materialise(records.select(*SHOWN_COLUMNS))
-    histograms = materialise(learn_histograms(scored))
-    scores = {}
-    for name, aspect in aspects().items():
-        scores[name] = F.col(f"{name}_score")
-        bits = F.log2(F.col("peak") / F.col("rows")).alias(f"{name}_score")
-        surprises = histograms.where(F.col("aspect") == name).select("peers", "bin", bits)
-        scored = scored.withColumns(aspect._asdict()).join(surprises, ["peers", "bin"]).drop("peers", "bin")
-
-    reasons = (F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in scores.items())
-    strongest = F.greatest(*reasons)
-    return scored.withColumns(
-        {"anomaly_score": sum(scores.values()), "main_reason": F.when(strongest["bits"] > 0, strongest["name"])}
+    observations = (
+        F.struct(F.lit(name).alias("aspect"), F.xxhash64(peers).alias("peers"), F.col(f"{name}_bin").alias("bin"))
+        for name, (peers, _) in aspects().items()
     )
+    peak = F.max("count").over(Window.partitionBy("aspect", "peers"))
+    counts = binned.select(F.inline(F.array(*observations))).groupBy("aspect", "peers", "bin").count()
+    return counts.withColumn("bits", F.log2(peak / F.col("count")))
 
 
-def _magnitude(value: Column) -> Column:
+def _magnitude(value: Column) -> list[Column]:
     """The doubling that a positive value lies in; zero and negative values each have a bin of their own."""
-    return F.struct(F.signum(value), F.floor(F.log2(value)))
+    return [F.signum(value), F.floor(F.log2(value))]

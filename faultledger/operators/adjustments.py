@@ -5,7 +5,7 @@ far smaller table.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from math import inf, sqrt
 
 from pyspark.sql import Column, DataFrame, Row
@@ -70,16 +70,13 @@ def sigma_clipped_durations(outages: DataFrame, deviations: float = 3.0) -> Data
 
 def _moments_within(counts: DataFrame, ranges: Mapping[str, _Range]) -> list[Row]:
     """One row per cause in ``ranges`` that describes the durations inside its range."""
-    limits = small_table(
-        counts.sparkSession,
-        [{"cause_normalised": cause, **asdict(kept)} for cause, kept in ranges.items()],
-        "cause_normalised string, low double, high double, centre double",
-    )
     duration, count = F.col("duration_minutes"), F.col("count")
-    offset = F.log(duration) - F.col("centre")
+    # A constant map spares each pass the broadcast that a join would need.
+    by_cause = F.map_from_arrays(F.lit(list(ranges)), F.lit([list(astuple(kept)) for kept in ranges.values()]))
+    low, high, centre = (F.try_element_at(by_cause, "cause_normalised")[place] for place in range(3))
+    offset = F.log(duration) - centre
     return (
-        counts.join(limits, "cause_normalised")
-        .where(F.log(duration).between(F.col("low"), F.col("high")))
+        counts.where(F.log(duration).between(low, high))
         .groupBy("cause_normalised")
         .agg(
             F.sum(count).alias("kept"),

@@ -51,14 +51,12 @@ def _feeder_hours(new_faults: DataFrame, batch_id: int) -> DataFrame:
 def _touched_periods(counts: DataFrame, batch_id: int, hours: int) -> DataFrame:
     """The totals, over all batches so far, of the periods in which the given batch has a fault."""
     hour, batch, reach = F.col("hour"), F.col("batch"), hours - 1
-    new = counts.where(batch == batch_id)
-    hours_in_reach = F.explode(F.sequence(hour - reach, hour + reach))
-    needed = new.select(*AREA, hour).distinct().withColumn("hour", hours_in_reach)
-    # As constants, the batch's first and last hour let the scan skip the rest of the history.
-    earliest, latest = new.agg(F.min(hour) - reach, F.max(hour) + reach).first()
-    earlier = counts.where((batch < batch_id) & hour.between(earliest, latest))
+    relevant = counts.where(batch == batch_id)
+    if batch_id > 0:
+        relevant = relevant.unionByName(_around(relevant, counts.where(batch < batch_id), reach))
     return (
-        new.unionByName(earlier.join(needed, [*AREA, "hour"], "left_semi"))
+        # A feeder has one row per hour and batch at most. Together, they need no shuffle to count it once.
+        relevant.repartition(*AREA, "feeder_id")
         .withColumn("period", F.explode(F.sequence(hour - reach, hour)))
         .groupBy(*AREA, F.timestamp_micros(F.col("period") * micros(HOUR)).alias("period_start"))
         .agg(
@@ -70,3 +68,12 @@ def _touched_periods(counts: DataFrame, batch_id: int, hours: int) -> DataFrame:
         .where(batch == batch_id)
         .drop("batch")
     )
+
+
+def _around(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
+    """The ``earlier`` counts that lie within ``reach`` hours of a ``new`` one in the same subnetwork."""
+    hour = F.col("hour")
+    needed = new.select(*AREA, hour).distinct().withColumn("hour", F.explode(F.sequence(hour - reach, hour + reach)))
+    # As constants, the batch's first and last hour let the scan skip the rest of the history.
+    first, last = new.agg(F.min(hour) - reach, F.max(hour) + reach).first()
+    return earlier.where(hour.between(first, last)).join(needed, [*AREA, "hour"], "left_semi")
