@@ -27,7 +27,7 @@ def mean_duration(places: int = 2) -> Column:
     return rounded_mean(F.col("duration_minutes"), places)
 
 
-def across_companies(*within: str) -> WindowSpec:
+def across_companies(*within: Column | str) -> WindowSpec:
     """A window over all companies. Apply it only to rows already aggregated to company level."""
     return Window.partitionBy(*within)
 

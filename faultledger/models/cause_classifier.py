@@ -9,9 +9,10 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultledger.functions.text import fold
 from faultledger.models.backtest import Backtest
-from faultledger.operators.cleaning import faults
-from faultledger.operators.vocabulary import UNKNOWN
+from faultledger.operators.cleaning import faults, known
+from faultledger.operators.vocabulary import UNKNOWN, with_listed_category
 from faultledger.sources.scratch import materialise
 
 # Hashing fixes the size of the model, however many different words the crews write.
@@ -76,6 +77,29 @@ def backtest(outages: DataFrame, cut_off: datetime) -> Backtest:
     return Backtest(predictions, quality)
 
 
+def suggest_aliases(outages: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A category for each unlisted cause spelling, by a vote among the explanations filed under it.
+
+    This also places company codes and synonyms, which resemble no known alias. ``agreement`` is the share of the
+    ``notes`` that back the suggestion; where it is low, the spelling stands for no one cause.
+    """
+    listed = with_listed_category(outages.where(F.col("explanation") != ""), vocabulary, "cause_normalised")
+    explained = materialise(listed.select(fold("cause").alias("spelling"), "cause_normalised", "explanation"))
+    unlisted = explained.where(F.col("cause_normalised").isNull() & (F.col("spelling") != ""))
+    votes = F.col("count")
+    return (
+        known(CauseClassifier.fit(explained).predict(unlisted), "predicted_cause")
+        .groupBy("spelling", "predicted_cause")
+        .count()
+        .groupBy("spelling")
+        .agg(
+            F.sum(votes).alias("notes"),
+            F.min(F.struct(-votes, "predicted_cause"))["predicted_cause"].alias("suggested_category"),
+            (F.max(votes) / F.sum(votes)).alias("agreement"),
+        )
+    )
+
+
 def _with_features(explained: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("explanation", F.lit(""))), F.lit(WORD_PATTERN), 0)
     hashing = HashingTF(inputCol="_words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)

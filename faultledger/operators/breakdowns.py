@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import across_companies, total
-from faultledger.functions.periods import month_label, month_number
+from faultledger.functions.periods import month_label, month_number, reporting_year
 from faultledger.operators.cleaning import faults, known
 from faultledger.sources.scratch import materialise
 
@@ -69,6 +69,32 @@ def saidi_gap_by_cause(outages: DataFrame) -> DataFrame:
     )
 
 
+def cause_mix_shift(outages: DataFrame) -> DataFrame:
+    """How far each company's mix of fault causes moved from one reporting year to the next.
+
+    ``shift`` is the share of the year's faults that would need another cause to restore the earlier mix. A large
+    one often means that the company changed how it files causes, and ``rising_cause`` says where to look.
+    """
+    year_before = Window.partitionBy("edb").orderBy("reporting_year").rangeBetween(-1, -1)
+    share_before = F.max("share").over(year_before.partitionBy("edb", "cause_normalised"))
+    gain = F.col("gain")
+    return (
+        faults(outages, "edb")
+        .groupBy("edb", reporting_year(month_number("start_datetime")).alias("reporting_year"), "cause_normalised")
+        .count()
+        .withColumn("faults_before", F.sum("count").over(year_before))
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("edb", "reporting_year")))
+        .withColumn("gain", F.col("share") - F.coalesce(share_before, F.lit(0)))
+        .transform(known, "faults_before")
+        .groupBy("edb", "reporting_year", "faults_before")
+        .agg(
+            F.sum("count").alias("faults"),
+            total(F.when(gain > 0, gain)).alias("shift"),
+            F.min(F.when(gain > 0, F.struct(-gain, "cause_normalised")))["cause_normalised"].alias("rising_cause"),
+        )
+    )
+
+
 def subnetwork_scorecard(outages: DataFrame) -> DataFrame:
     """Each subnetwork's outages and SAIDI, its share and rank in its company, and its leading fault cause.
 

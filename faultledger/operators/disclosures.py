@@ -62,15 +62,52 @@ def filing_coverage(records: DataFrame, disclosures: DataFrame) -> DataFrame:
 def customer_weighted_benchmark(outages: DataFrame, figures: DataFrame) -> DataFrame:
     """Each company's SAIDI per filing year against that year's average weighted by disclosed customers."""
     customers, saidi, year = F.col("customers"), F.col("total_saidi"), across_companies("disc_yr")
-    served = figures.where(customers > 0).groupBy(FILING).agg(F.sum(customers).alias("customers"))
     filed = outages.groupBy(FILING).agg(total("saidi_value").alias("total_saidi"))
     return (
-        served.join(filed, FILING)
+        _customers_served(figures)
+        .join(filed, FILING)
         .withColumn("weighted_avg_saidi", F.sum(saidi * customers).over(year) / F.sum(customers).over(year))
         .withColumn("saidi_vs_weighted", saidi - F.col("weighted_avg_saidi"))
     )
 
 
+def customer_base_check(outages: DataFrame, figures: DataFrame) -> DataFrame:
+    """The number of customers that each company divided its indices by, beside the number it disclosed.
+
+    SAIFI is customers interrupted over customers served, so the outages that state both reveal the divisor. A
+    ``base_ratio`` well above 1 means that the company's SAIDI and SAIFI look better than they should.
+    """
+    interrupted, saifi = F.col("customers_interrupted"), F.col("saifi_value")
+    implied = (
+        outages.where((interrupted > 0) & (saifi > 0))
+        .groupBy(FILING)
+        .agg((F.sum(interrupted) / F.sum(saifi)).alias("implied_customers"))
+    )
+    compared = _customers_served(figures).join(implied, FILING)
+    return compared.withColumn("base_ratio", F.col("implied_customers") / F.col("customers"))
+
+
+def worst_served_customers(outages: DataFrame, figures: DataFrame, min_failures: int = 5) -> DataFrame:
+    """Per company and filing year, the customers on feeders that failed at least ``min_failures`` times.
+
+    An average such as SAIFI hides them. Their share is the CEMI index of IEEE 1366, taken per feeder because
+    single customers are not filed. Faults that start together are one failure.
+    """
+    customers, is_poor = F.col("customers"), F.col("failures") >= min_failures
+    failures = faults(outages).groupBy(FEEDER_FILING).agg(F.count_distinct("start_datetime").alias("failures"))
+    return (
+        figures.where(customers > 0)
+        .join(failures, FEEDER_FILING, "left")
+        .groupBy(FILING)
+        .agg(
+            F.sum(customers).alias("customers"),
+            F.count_if(is_poor).alias("poor_feeders"),
+            total(F.when(is_poor, customers)).alias("worst_served"),
+        )
+        .withColumn("worst_served_share", F.col("worst_served") / customers)
+    )
+
+
 def fault_rate_per_km(outages: DataFrame, figures: DataFrame) -> DataFrame:
     """Faults per 100 km of disclosed line, per company and filing year.
 
@@ -126,6 +163,11 @@ def vegetation_spend_effect(outages: DataFrame, figures: DataFrame, cause: str =
     )
 
 
+def _customers_served(figures: DataFrame) -> DataFrame:
+    """Each company's disclosed ``customers`` per filing year."""
+    return figures.where(F.col("customers") > 0).groupBy(FILING).agg(F.sum("customers").alias("customers"))
+
+
 def _with_faults_by(cause: str, outages: DataFrame, figures: DataFrame) -> DataFrame:
     """The figures that have a line length, each with the feeder's ``faults`` of one cause filed that year."""
     counts = faults(outages).where(F.col("cause_normalised") == cause).groupBy(FEEDER_FILING).count()

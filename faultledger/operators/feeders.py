@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
-from faultledger.functions.periods import DAY, HOUR, MINUTE, elapsed, micros, month_label, month_number, time_slot
+from faultledger.functions.periods import (
+    DAY,
+    HOUR,
+    MINUTE,
+    elapsed,
+    micros,
+    month_label,
+    month_number,
+    reporting_year,
+    time_slot,
+)
 from faultledger.operators.cleaning import faults, is_labelled, known
 from faultledger.operators.intervals import spacing, with_latest_mark, with_spell
 from faultledger.operators.quantiles import quantile
@@ -39,6 +49,29 @@ def worst_feeders(outages: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def chronic_feeders(outages: DataFrame, count: int = 10, min_years: int = 2) -> DataFrame:
+    """Feeders that were among their company's ``count`` with the most faults in several reporting years.
+
+    One bad year can be one storm, whereas these need investment. ``faults`` counts the listed years only.
+    """
+    worst_first = Window.partitionBy("edb", "year").orderBy(F.desc("count"), "feeder_id")
+    return (
+        faults(outages, *FEEDER)
+        .groupBy(*FEEDER, reporting_year(month_number("start_datetime")).alias("year"))
+        .count()
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= count)
+        .groupBy(*FEEDER)
+        .agg(
+            F.count("*").alias("years_listed"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.sum("count").alias("faults"),
+        )
+        .where(F.col("years_listed") >= min_years)
+    )
+
+
 def feeder_repeat_faults(outages: DataFrame) -> DataFrame:
     """Per feeder: its failures, the median time between them, quick repeats, and its worst thirty days.
 

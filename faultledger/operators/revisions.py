@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultledger.functions.measures import rounded_total, saidi_rank, total
+from faultledger.functions.measures import across_companies, rounded_total, saidi_rank, total
 from faultledger.functions.periods import month_label, month_number, utc_date
 from faultledger.functions.rounding import round_half_even
 from faultledger.functions.rows import columns_of, fingerprint
@@ -83,6 +83,27 @@ def scorecard_restatements(loads: DataFrame) -> DataFrame:
     )
 
 
+def download_shortfalls(loads: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The companies left by a download with less than ``min_share`` of their rows in the download before.
+
+    Every download should hold the whole dataset, so this is the mark of one that was cut short.
+    """
+    following = Window.orderBy("load_no").rangeBetween(1, 1)
+    return (
+        loads.groupBy("ingested_at", "edb")
+        .count()
+        .withColumn("load_no", F.dense_rank().over(across_companies().orderBy("ingested_at")))
+        .select(
+            F.max("ingested_at").over(following).alias("ingested_at"),
+            "edb",
+            F.col("count").alias("rows_before"),
+            F.coalesce(F.max("count").over(following.partitionBy("edb")), F.lit(0)).alias("rows_after"),
+        )
+        .transform(known, "ingested_at", "edb")
+        .where(F.col("rows_after") < F.col("rows_before") * min_share)
+    )
+
+
 def has_outage_key() -> Column:
     """Whether a record names both its company and its identifier."""
     return F.col("edb").isNotNull() & F.col("interruption_identifier").isNotNull()

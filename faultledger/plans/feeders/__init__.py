@@ -11,6 +11,11 @@ def worst_feeders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
     return feeders.worst_feeders(Inputs(spark, data_dir).outages(), count)
 
 
+def chronic_feeders(spark: SparkSession, data_dir: str, count: int = 10, min_years: int = 2) -> DataFrame:
+    """Feeders that were among their company's most fault-prone in several years."""
+    return feeders.chronic_feeders(Inputs(spark, data_dir).outages(), count, min_years)
+
+
 def feeder_repeat_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feeder's time between failures, quick repeats and worst thirty days."""
     return feeders.feeder_repeat_faults(Inputs(spark, data_dir).outages())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.jobs.ingest import stored_loads
 from faultledger.operators.cleaning import clean
+from faultledger.operators.disclosures import feeder_figures
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.sources import files
 from faultledger.sources.datasets import read_dataset
@@ -48,6 +49,10 @@ class Inputs:
         """The yearly disclosures as published."""
         return self._published(DISCLOSURES)
 
+    def figures(self, *measures: str) -> DataFrame:
+        """The latest disclosed amounts of the given measures, per feeder and year."""
+        return feeder_figures(self.disclosures(), measures)
+
     def loads(self) -> DataFrame:
         """Successive downloads of the outage dataset, told apart by ``ingested_at``; in a lake, its snapshots."""
         if self._has_bronze:

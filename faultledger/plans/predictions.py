@@ -1,4 +1,4 @@
-"""The models, learned and applied on a data folder. Each delivers a report on its quality to the lake."""
+"""The models, learned and applied on a data folder. Backtests deliver a report on their quality to the lake."""
 
 from datetime import date
 
@@ -23,6 +23,12 @@ def cause_classifier(
     return result.predictions
 
 
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for each cause spelling that the vocabulary lacks, read from the crews' explanations."""
+    inputs = Inputs(spark, data_dir)
+    return classifier.suggest_aliases(inputs.outages(), inputs.vocabulary())
+
+
 def restoration_time_model(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cut_off: date = HELD_OUT_FROM
 ) -> DataFrame:

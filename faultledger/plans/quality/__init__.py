@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.jobs.silver import reclassify
-from faultledger.operators import disclosures, double_entries, quality, vocabulary
+from faultledger.operators import corrections, disclosures, double_entries, quality, vocabulary
 from faultledger.plans.inputs import PUBLICATION_DAY, Inputs, output_lake
 
 
@@ -19,6 +19,22 @@ def saidi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.saidi_reconciliation(Inputs(spark, data_dir).records())
 
 
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped company names, each of which the scorecards count as a company of its own."""
+    return corrections.company_name_variants(Inputs(spark, data_dir).records())
+
+
+def corrected_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table with mistyped company names merged and blank SAIDI estimated from SAIFI."""
+    return corrections.corrected_league_table(Inputs(spark, data_dir).outages())
+
+
+def customer_base_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that each company's SAIFI implies it has, beside those it disclosed."""
+    inputs = Inputs(spark, data_dir)
+    return disclosures.customer_base_check(inputs.outages(), inputs.figures("customers"))
+
+
 def identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers used on several different records, which therefore count as several events."""
     return quality.identifier_conflicts(Inputs(spark, data_dir).records())

@@ -49,6 +49,11 @@ def saidi_gap_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.saidi_gap_by_cause(Inputs(spark, data_dir).outages(categorised=True))
 
 
+def cause_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each company's mix of fault causes moved since the year before, and towards which cause."""
+    return breakdowns.cause_mix_shift(Inputs(spark, data_dir).outages(categorised=True))
+
+
 def saidi_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few outages make up half and four fifths of each company's SAIDI."""
     return concentration.saidi_concentration(Inputs(spark, data_dir).outages())
@@ -72,26 +77,30 @@ def peer_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_weighted_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's yearly SAIDI against an industry average weighted by disclosed customers."""
     inputs = Inputs(spark, data_dir)
-    figures = disclosures.feeder_figures(inputs.disclosures(), ["customers"])
-    return disclosures.customer_weighted_benchmark(inputs.outages(), figures)
+    return disclosures.customer_weighted_benchmark(inputs.outages(), inputs.figures("customers"))
+
+
+def worst_served_customers(spark: SparkSession, data_dir: str, min_failures: int = 5) -> DataFrame:
+    """The share of each company's customers whose feeder failed again and again within a year."""
+    inputs = Inputs(spark, data_dir)
+    return disclosures.worst_served_customers(inputs.outages(), inputs.figures("customers"), min_failures)
 
 
 def fault_rate_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults per 100 km of disclosed line, for each company and year."""
     inputs = Inputs(spark, data_dir)
-    figures = disclosures.feeder_figures(inputs.disclosures(), ["line_km"])
-    return disclosures.fault_rate_per_km(inputs.outages(), figures)
+    return disclosures.fault_rate_per_km(inputs.outages(), inputs.figures("line_km"))
 
 
 def asset_age_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment faults per 100 km by the age of the feeder, to see whether older lines fail more."""
     inputs = Inputs(spark, data_dir)
-    figures = disclosures.feeder_figures(inputs.disclosures(), ["line_km", "asset_age_years"])
+    figures = inputs.figures("line_km", "asset_age_years")
     return disclosures.asset_age_fault_rates(inputs.outages(categorised=True), figures)
 
 
 def vegetation_spend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vegetation faults per 100 km in the year of spending and the next, by how much was spent per km."""
     inputs = Inputs(spark, data_dir)
-    figures = disclosures.feeder_figures(inputs.disclosures(), ["line_km", "vegetation_spend"])
+    figures = inputs.figures("line_km", "vegetation_spend")
     return disclosures.vegetation_spend_effect(inputs.outages(categorised=True), figures)

@@ -23,6 +23,11 @@ def scorecard_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.scorecard_restatements(Inputs(spark, data_dir).loads())
 
 
+def download_shortfalls(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Companies that lost most of their rows from one download to the next, which points to a partial file."""
+    return revisions.download_shortfalls(Inputs(spark, data_dir).loads(), min_share)
+
+
 def interruption_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Merge the downloads into one current table, in which corrections replace earlier records."""
     current = incremental.merge_loads(output_lake(spark, lake_root), Inputs(spark, data_dir).loads())

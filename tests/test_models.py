@@ -16,6 +16,7 @@ from faultledger.models import (
     feeder_risk,
     restoration_time,
 )
+from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.plans import predictions
 from faultledger.plans.inputs import Inputs
 from tests.support.comparing import assert_same_rows, in_common_terms, rows_of
@@ -59,6 +60,29 @@ def test_classifier_reads_whole_notes_and_learns_only_from_earlier_known_causes(
     assert [row.predicted_cause for row in suggested.orderBy("start_datetime").collect()] == ["Vegetation", "Wildlife"]
 
 
+def test_aliases_withheld_from_the_vocabulary_are_recovered_from_the_notes(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    second_commonest = """
+        SELECT spelling, cause_normalised FROM categorised WHERE cause_normalised <> 'Unknown'
+        GROUP BY spelling, cause_normalised
+        QUALIFY row_number() OVER (PARTITION BY cause_normalised ORDER BY count(explanation) DESC, spelling) = 2
+    """
+    withheld = dict(expected_rows(second_commonest, medium_dir))
+    vocabulary = inputs.vocabulary().where(~F.col("alias").isin(*withheld))
+    suggested = cause_classifier.suggest_aliases(inputs.outages(), vocabulary).where(F.col("spelling").isin(*withheld))
+    assert dict(suggested.select("spelling", "suggested_category").collect()) == withheld
+
+
+def test_only_unlisted_spellings_with_notes_get_a_suggestion(spark):
+    notes = [
+        *[("trees", "limb"), ("wildlife", "nest"), ("other", "limb"), (None, "limb"), (" ", "limb"), ("x9", None)],
+        *[(" V1", "limb down"), ("v1", "big limb"), ("V1", "limb"), ("v1", "nest")],
+    ]
+    outages = outages_of(spark, [record(cause=cause, explanation=note) for cause, note in notes])
+    suggested = cause_classifier.suggest_aliases(outages, standard_vocabulary(spark))
+    assert rows_of(suggested) == [("v1", 4, "Vegetation", 0.75)]
+
+
 @pytest.mark.parametrize(
     ("model", "only_answer"), [(cause_classifier, "Vegetation"), (restoration_time, pytest.approx(60))]
 )
