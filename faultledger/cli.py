@@ -5,14 +5,15 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from faultledger.functions.periods import Period
+from faultledger.functions.periods import Period, today
 from faultledger.jobs import gold, ingest, refresh, reports, silver
+from faultledger.operators import profiling
 from faultledger.operators.gold import REPORTING_YEAR
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.plans.catalog import Query, all_queries
@@ -61,6 +62,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest.require_success(outcomes)
 
 
+def _releases(spark: SparkSession, options: Namespace) -> None:
+    """Land several releases of the outage dataset, whose columns may differ, as one bronze snapshot."""
+    lake = Lake(spark, options.lake)
+    landed = ingest.ingest_releases(lake, dict(options.source), options.day)
+    _show({"landed": profiling.table_size(landed.read())}, options)
+
+
 def _silver(spark: SparkSession, options: Namespace) -> None:
     """Clean a day's bronze snapshot into silver, with the rejected records in quarantine."""
     lake = Lake(spark, options.lake)
@@ -86,7 +94,7 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Build bronze, silver and gold for a day, keeping what an earlier run finished."""
     lake, sources = Lake(spark, options.lake), dict(options.source)
-    day = options.day or datetime.now(UTC).date()
+    day = options.day or today()
     refresh.refresh_lake(lake, sources, day, _vocabulary(spark, options), Period.reporting_year(options.year))
     _show({"stored_rows": refresh.stored_row_counts(lake, sources, day)}, options)
 
@@ -183,6 +191,7 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
 
     lake_command("ingest", _ingest, "--source", "--day")
+    lake_command("releases", _releases, "--source", "--day")
     lake_command("silver", _silver, "--day", "--vocabulary")
     lake_command("backfill", _backfill, "--vocabulary")
     lake_command("gold", _gold, "--day", "--year")

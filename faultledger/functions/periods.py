@@ -74,6 +74,11 @@ def stamp(instant: datetime | None = None) -> Column:
     return F.lit(instant or datetime.now(UTC))
 
 
+def today() -> date:
+    """The present UTC day."""
+    return datetime.now(UTC).date()
+
+
 def midnight(day: date) -> datetime:
     """The first instant of a UTC day."""
     return datetime(day.year, day.month, day.day, tzinfo=UTC)

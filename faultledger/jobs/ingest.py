@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
-from faultledger.functions.periods import midnight, stamp
+from faultledger.functions.periods import midnight, stamp, today
 from faultledger.session import concurrently
 from faultledger.sources.datasets import read_dataset, small_table
 from faultledger.sources.lake import INTERRUPTIONS, Lake
+from faultledger.sources.releases import read_releases
 from faultledger.sources.tables import Snapshot
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def ingest(
     A dataset that cannot be read or has no ``edb`` column fails alone, and its stored snapshots stay as they
     were. Landing a day again replaces that day only.
     """
-    day = day or datetime.now(UTC).date()
+    day = day or today()
 
     def land_dataset(dataset: str) -> Outcome:
         try:
@@ -84,6 +85,19 @@ def ingest(
     return concurrently(lake.spark, land_dataset, registry)
 
 
+def ingest_releases(lake: Lake, paths: Mapping[str, str], day: date | None = None) -> Snapshot:
+    """Land the releases that ``read_releases`` accepts as one outage snapshot of ``day`` or of today.
+
+    The release's name is not stored, so cleaning sees a record that two releases share as a copy.
+    """
+    records, refused = read_releases(lake.spark, paths)
+    if len(refused) == len(paths):
+        raise IngestError("every release was refused")
+    snapshot = lake.bronze().snapshot(day or today())
+    land(snapshot, records.drop("release_name"))
+    return snapshot
+
+
 def require_success(outcomes: list[Outcome]) -> None:
     """Raise ``IngestError`` if any dataset failed."""
     failures = [f"{outcome.dataset}: {outcome.error}" for outcome in outcomes if outcome.error]

@@ -2,7 +2,7 @@ import pytest
 
 from faultledger.cli import main
 from faultledger.streaming import scorecards
-from tests.support.records import publish
+from tests.support.records import publish, write_parquet
 from tests.support.worked_example import EXAMPLE
 
 
@@ -33,6 +33,15 @@ def test_layer_by_layer_to_the_dashboard(run, lake, published):
     assert "monthly_trend" in run(f"refresh --lake {lake.root} {sources} --day 2026-06-09")
 
 
+def test_overlapping_releases_land_as_one_snapshot_unless_all_are_refused(run, lake, tmp_path):
+    early, late = write_parquet(tmp_path / "early", EXAMPLE[:12]), write_parquet(tmp_path / "late", EXAMPLE[10:])
+    broken = write_parquet(tmp_path / "broken", EXAMPLE, "edb string")
+    run(f"releases --lake {lake.root} --source early={early} --source broken={broken} --source late={late}")
+    assert "every release was refused" in run(f"releases --lake {lake.root} --source broken={broken}", status=1)
+    run(f"backfill --lake {lake.root}")
+    assert [layer.snapshot().read().count() for layer in (lake.bronze(), lake.silver())] == [18, 11]
+
+
 def test_a_query_takes_its_parameters_as_options(run, spark, published, tmp_path):
     run(f"query top_raw_causes --data {published} --count 1 --output {tmp_path}/top")
     assert [tuple(row) for row in spark.read.parquet(f"{tmp_path}/top").collect()] == [("Trees", 6, 1)]
