@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultledger.functions.periods import Period, midnight
 from faultledger.models import anomalies, fault_forecast, feeder_clusters, feeder_risk, restoration_time
 from faultledger.models import cause_classifier as classifier
+from faultledger.models.alias_suggestions import suggest_aliases
 from faultledger.operators.cleaning import with_outage_columns
 from faultledger.plans.inputs import Inputs, output_lake
 
@@ -26,7 +27,7 @@ def cause_classifier(
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each cause spelling that the vocabulary lacks, read from the crews' explanations."""
     inputs = Inputs(spark, data_dir)
-    return classifier.suggest_aliases(inputs.outages(), inputs.vocabulary())
+    return suggest_aliases(inputs.outages(), inputs.vocabulary())
 
 
 def restoration_time_model(

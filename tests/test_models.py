@@ -16,6 +16,7 @@ from faultledger.models import (
     feeder_risk,
     restoration_time,
 )
+from faultledger.models.alias_suggestions import suggest_aliases
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.plans import predictions
 from faultledger.plans.inputs import Inputs
@@ -69,8 +70,12 @@ def test_aliases_withheld_from_the_vocabulary_are_recovered_from_the_notes(spark
     """
     withheld = dict(expected_rows(second_commonest, medium_dir))
     vocabulary = inputs.vocabulary().where(~F.col("alias").isin(*withheld))
-    suggested = cause_classifier.suggest_aliases(inputs.outages(), vocabulary).where(F.col("spelling").isin(*withheld))
-    assert dict(suggested.select("spelling", "suggested_category").collect()) == withheld
+    is_vague = F.pmod(F.xxhash64("start_datetime"), F.lit(20)) == 0
+    outages = inputs.outages().withColumn("cause", F.when(is_vague, "to be advised").otherwise(F.col("cause")))
+    suggested = {row.spelling: row for row in suggest_aliases(outages, vocabulary).collect()}
+    assert {spelling: suggested[spelling].suggested_category for spelling in withheld} == withheld
+    assert all(suggested[spelling].is_reliable for spelling in withheld)
+    assert not suggested["to be advised"].is_reliable
 
 
 def test_only_unlisted_spellings_with_notes_get_a_suggestion(spark):
@@ -79,8 +84,8 @@ def test_only_unlisted_spellings_with_notes_get_a_suggestion(spark):
         *[(" V1", "limb down"), ("v1", "big limb"), ("V1", "limb"), ("v1", "nest")],
     ]
     outages = outages_of(spark, [record(cause=cause, explanation=note) for cause, note in notes])
-    suggested = cause_classifier.suggest_aliases(outages, standard_vocabulary(spark))
-    assert rows_of(suggested) == [("v1", 4, "Vegetation", 0.75)]
+    suggested = suggest_aliases(outages, standard_vocabulary(spark))
+    assert rows_of(suggested) == [("v1", 4, "Vegetation", 0.75, False)]
 
 
 @pytest.mark.parametrize(
