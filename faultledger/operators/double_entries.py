@@ -24,16 +24,17 @@ def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(
     cell_width = max(2 * reach, 1)
 
     def gap(axis: str) -> Column:
-        return F.abs(F.col("point_a")[axis] - F.col("point_b")[axis])
+        return F.abs(F.col(f"{axis}_a") - F.col(f"{axis}_b"))
 
     candidates = materialise(_candidates(outages, reach))
-    at_home = _in_cells(candidates, cell_width, reach=0).toDF(*CELL, "identifier_a", "points_a")
-    visiting = _in_cells(candidates, cell_width, reach).toDF(*CELL, "identifier_b", "points_b")
+    at_home = _in_cells(candidates, cell_width, reach=0).toDF(*CELL, "identifier_a", "start_a", "end_a")
+    visiting = _in_cells(candidates, cell_width, reach).toDF(*CELL, "identifier_b", "start_b", "end_b")
+    # A visitor meets a cell's identifiers before their points, so points of one identifier are never paired.
+    residents = at_home.select(*CELL, "identifier_a").distinct()
     return (
-        at_home.join(visiting, CELL)
+        visiting.join(residents, CELL)
         .where(F.col("identifier_a") < F.col("identifier_b"))
-        .withColumn("point_a", F.explode("points_a"))
-        .withColumn("point_b", F.explode("points_b"))
+        .join(at_home, [*CELL, "identifier_a"])
         .where((gap("start") <= reach) & (gap("end") <= reach))
         .groupBy(*FEEDER, "identifier_a", "identifier_b")
         .agg((F.min(gap("start")) / micros(SECOND)).alias("start_gap_seconds"))
@@ -59,12 +60,8 @@ def _candidates(outages: DataFrame, reach: int) -> DataFrame:
 
 
 def _in_cells(points: DataFrame, width: int, reach: int) -> DataFrame:
-    """Per cell and identifier, the points within ``reach`` of the cell.
-
-    A cell is a few minutes wide and points are distinct, which bounds each list. Since an identifier's points
-    travel as one row, they are never compared with each other.
-    """
+    """Each point once for every cell within ``reach`` of it."""
     for axis in ("start", "end"):
         lowest, highest = floor_divide(F.col(axis) - reach, width), floor_divide(F.col(axis) + reach, width)
         points = points.withColumn(f"{axis}_cell", F.explode(F.sequence(lowest, highest)))
-    return points.groupBy(*CELL, "identifier").agg(F.collect_list(F.struct("start", "end")))
+    return points.select(*CELL, "identifier", "start", "end")

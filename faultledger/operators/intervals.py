@@ -1,23 +1,19 @@
 """Operations along a key's timeline that Spark has no operator for.
 
-An ordinary key is one window. A hot key is first reduced to one row per instant and cut into calendar slots,
-so a task sees at most the distinct instants of a slot or two however many rows the key has. Keys must not be
-null, and the rows should come from a stored table, as ``route_by_key_size`` reads them more than once.
+All of them split a key that is too large for one task. Keys must not be null, and the rows should come from a
+stored table, as finding such keys reads them more than once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from operator import le, lt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from faultledger.functions.periods import DAY, micros, time_slot
+from faultledger.functions.periods import micros
 from faultledger.operators.skew import route_by_key_size
-from faultledger.sources.scratch import materialise
-
-Comparison = Callable[[Column, Column], Column]
+from faultledger.operators.timelines import BlockedTimeline, Timeline, along_timelines, earlier_max, earlier_sum
 
 
 def with_spell(outages: DataFrame, keys: Sequence[str], named_by: str, *, join_touching: bool) -> DataFrame:
@@ -26,50 +22,16 @@ def with_spell(outages: DataFrame, keys: Sequence[str], named_by: str, *, join_t
     Adds ``spell``: the least ``named_by`` among the outages that open the row's spell. With ``join_touching``,
     an outage that starts exactly when another ends continues its spell.
     """
-    is_within = le if join_touching else lt
-
-    def in_one_window(rows: DataFrame) -> DataFrame:
-        timeline = Window.partitionBy(*keys).orderBy("start_datetime", named_by)
-        return rows.withColumn("spell", _opener(F.col("start_datetime"), F.col(named_by), timeline, is_within))
-
-    return route_by_key_size(outages, keys, in_one_window, lambda rows: _spells_by_day(rows, keys, named_by, is_within))
-
-
-def _open_until(timeline: WindowSpec) -> Column:
-    """The latest end among the earlier rows."""
-    return F.max("end_datetime").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _opener(start: Column, label: Column, timeline: WindowSpec, is_within: Comparison) -> Column:
-    """The ``label`` of the last row so far that started when nothing earlier was still open."""
-    continues = F.coalesce(is_within(start, _open_until(timeline)), F.lit(False))
-    return F.last(F.when(~continues, label), ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    start, is_within = F.col("start_datetime"), le if join_touching else lt
+    continues = F.coalesce(is_within(start, F.col("open_until")), F.lit(False))
+    opening = F.when(~continues, F.struct(start, F.col(named_by).alias("name")))
 
+    def labelled(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        rows = timeline.with_earlier(rows, open_until=earlier_max(F.col("end_datetime")))
+        rows = timeline.with_earlier(rows, spell=earlier_max(opening))
+        return rows.withColumn("spell", F.coalesce(opening, "spell")["name"]).drop("open_until")
 
-def _spells_by_day(rows: DataFrame, keys: Sequence[str], named_by: str, is_within: Comparison) -> DataFrame:
-    start, end, opened = F.col("start_datetime"), F.col("end_datetime"), F.col("opened")
-    key_day = [*keys, "day"]
-    in_day, days = Window.partitionBy(key_day).orderBy(start), Window.partitionBy(*keys).orderBy("day")
-
-    # First find the spells of each day as if no other day existed.
-    daily = materialise(
-        rows.groupBy(*keys, start)
-        .agg(F.max(end).alias("end_datetime"), F.min(named_by).alias("spell"))
-        .withColumn("day", time_slot(start, DAY))
-        .withColumn("opened", _opener(start, F.struct(start.alias("at"), "spell"), in_day, is_within))
-    )
-
-    # Then, from each day's last spell alone, find which spell runs on into a day, and until when.
-    carried = (
-        daily.groupBy(key_day)
-        .agg(F.max(opened).alias("opened"), F.max(end).alias("end_datetime"))
-        .withColumn("last_spell", _opener(opened["at"], opened["spell"], days, is_within))
-        .select(*key_day, F.lag("last_spell").over(days).alias("carried"), _open_until(days).alias("open_until"))
-    )
-
-    spell = F.when(is_within(opened["at"], F.col("open_until")), F.col("carried")).otherwise(opened["spell"])
-    spells = daily.join(carried, key_day).select(*keys, start, spell.alias("spell"))
-    return rows.join(spells, [*keys, "start_datetime"])
+    return along_timelines(outages, keys, ["start_datetime", named_by], labelled)
 
 
 def with_latest_mark(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
@@ -78,67 +40,44 @@ def with_latest_mark(events: DataFrame, keys: Sequence[str], within: timedelta)
     Returns the other events, with the instant of their key's latest mark at or before them as ``mark``. An
     event with no mark in the preceding ``within`` is left out, and none is ever repeated.
     """
-    if within <= timedelta(0):
-        raise ValueError("the look-back must be positive")
-    at, is_mark = F.col("at"), F.col("is_mark")
-
-    def with_recent_mark(rows: DataFrame, *group: str) -> DataFrame:
-        mark = F.max(F.when(is_mark, at)).over(Window.partitionBy(*group).orderBy(at))
-        return rows.withColumn("mark", mark).where(F.unix_micros(at) - F.unix_micros("mark") <= micros(within))
 
-    def in_one_window(rows: DataFrame) -> DataFrame:
-        return with_recent_mark(rows, *keys).where(~is_mark)
-
-    def slot_by_slot(rows: DataFrame) -> DataFrame:
-        # Slots are as wide as the look-back, so it is enough to show a mark to its own slot and the next.
-        own_slot = time_slot(at, within)
-        instants = (
-            rows.groupBy(*keys, at)
-            .agg(F.bool_or(is_mark).alias("is_mark"))
-            .withColumn("slot", F.explode(F.sequence(own_slot, own_slot + is_mark.cast("int"))))
-        )
-        answers = with_recent_mark(instants, *keys, "slot").where(F.col("slot") == own_slot)
-        return rows.where(~is_mark).join(answers.select(*keys, at, "mark"), [*keys, "at"])
+    def marked(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_earlier(rows, mark=earlier_max(F.when(~F.col("is_other"), F.col("at"))))
 
-    return route_by_key_size(events, keys, in_one_window, slot_by_slot).drop("is_mark")
+    # False sorts first, so a mark comes before the other events of its instant.
+    flagged = events.withColumn("is_other", ~F.col("is_mark")).drop("is_mark")
+    is_recent = F.unix_micros("at") - F.unix_micros("mark") <= micros(within)
+    matched = along_timelines(flagged, keys, ["at", "is_other"], marked)
+    return matched.where(F.col("is_other") & is_recent).drop("is_other")
 
 
-def spacing(instants: DataFrame, keys: Sequence[str], ahead: timedelta) -> DataFrame:
+def spacing(instants: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
     """How closely each key's distinct instants ``at`` follow one another.
 
-    One row per instant with its keys, the ``gap`` to the next in microseconds, null for the last, and the
-    number of instants ``within_reach``: from this one up to, not including, ``ahead`` later.
+    One row per instant with its keys, the ``gap`` since the one before in microseconds, null for the first, and
+    the number of instants ``within_reach``: this one and those less than ``reach`` before it.
     """
-    at = F.unix_micros("at")
+    at, step = F.col("at"), F.col("step")
 
-    def measured(rows: DataFrame, *group: str) -> DataFrame:
-        timeline = Window.partitionBy(*group).orderBy(at)
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy(at)
         # A difference of two growing frames takes linear time, where one sliding frame takes quadratic time.
-        until_out_of_reach = F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, micros(ahead) - 1))
-        return rows.withColumns(
-            {
-                "gap": F.lead(at).over(timeline) - at,
-                "within_reach": until_out_of_reach - F.row_number().over(timeline) + 1,
-            }
+        out_of_reach = F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, -micros(reach)))
+        return rows.select(
+            *keys,
+            (at - F.lag(at).over(timeline)).alias("gap"),
+            (F.row_number().over(timeline) - out_of_reach).alias("within_reach"),
         )
 
-    def in_one_window(rows: DataFrame) -> DataFrame:
-        return measured(rows, *keys).select(*keys, "gap", "within_reach")
-
-    def slot_by_slot(rows: DataFrame) -> DataFrame:
-        # An instant is also shown to the slot before its own, so each slot can see far enough ahead.
-        own_slot = time_slot("at", ahead)
-        shown = rows.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-        beyond = (
-            rows.groupBy(*keys, own_slot.alias("slot"))
-            .agg(F.min(at).alias("first"))
-            .withColumn("next_first", F.lead("first").over(Window.partitionBy(*keys).orderBy("slot")))
+    def block_by_block(rows: DataFrame) -> DataFrame:
+        # Each instant adds one to a count, and takes it away again on falling out of reach.
+        steps = F.stack(F.lit(2), at, F.lit(1), at + micros(reach), F.lit(-1)).alias("at", "step")
+        timeline = BlockedTimeline(keys, ["at", "step"])
+        swept = timeline.with_earlier(
+            timeline.cut(rows.select(*keys, steps)), previous=earlier_max(F.when(step > 0, at)), count=earlier_sum(step)
         )
-        return (
-            measured(shown, *keys, "slot")
-            .where(F.col("slot") == own_slot)
-            .join(beyond, [*keys, "slot"])
-            .select(*keys, F.coalesce("gap", F.col("next_first") - at).alias("gap"), "within_reach")
+        return swept.where(step > 0).select(
+            *keys, (at - F.col("previous")).alias("gap"), F.coalesce(F.col("count") + 1, F.lit(1)).alias("within_reach")
         )
 
-    return route_by_key_size(instants, keys, in_one_window, slot_by_slot)
+    return route_by_key_size(instants.withColumn("at", F.unix_micros(at)), keys, in_one_window, block_by_block)

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultledger.session import shuffle_partitions
+
 Method = Callable[[DataFrame], DataFrame]
 
 # A key with fewer rows is never worth splitting.
@@ -63,7 +65,7 @@ def hot_threshold(spark: SparkSession, table_rows: int) -> float:
 
 
 def _most_hot_keys(spark: SparkSession) -> int:
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * shuffle_partitions(spark)
 
 
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:

@@ -86,8 +86,9 @@ def unmapped_causes(records: DataFrame, vocabulary: DataFrame, max_edits: int =
     )
     length = F.length("alias")
     by_length = vocabulary.withColumn("length", F.explode(F.sequence(length - max_edits, length + max_edits)))
-    distance = F.levenshtein("spelling", "alias")
-    is_near = (F.length("spelling") == F.col("length")) & (distance <= max_edits)
+    # Given a limit, the comparison gives up early and answers -1.
+    distance = F.levenshtein("spelling", "alias", max_edits)
+    is_near = (F.length("spelling") == F.col("length")) & (distance >= 0)
     return (
         spellings.join(by_length, is_near, "left")
         .groupBy("spelling", "row_count", "companies")

@@ -43,6 +43,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts into which the session's owner wants a large table split."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on every item at once, so that the tail of one job does not leave the cluster idle.
 

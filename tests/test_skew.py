@@ -9,6 +9,7 @@ from faultledger.operators import feeders, incidents
 from faultledger.operators.components import connected_components
 from faultledger.operators.running import with_running_sums
 from faultledger.operators.skew import route_by_key_size
+from faultledger.operators.timelines import BLOCK, BlockedTimeline, Timeline, earlier_max, earlier_sum
 from faultledger.plans.catalog import all_queries, stated_sql
 from faultledger.sources.datasets import small_table
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -59,6 +60,21 @@ def test_a_spell_is_carried_over_busy_and_quiet_days(spark):
     )
 
 
+def test_blocks_are_even_although_one_instant_has_half_of_the_rows(spark):
+    at = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id"))
+    rows = spark.range(16_000, numPartitions=32).select(F.lit("only").alias("key"), at.alias("at"))
+    sizes = BlockedTimeline(["key"], ["at"]).cut(rows).groupBy(BLOCK).count().collect()
+    assert [size for _, size in sizes] == pytest.approx([2000] * 8, rel=0.5)
+
+
+def test_a_blocked_timeline_agrees_with_a_whole_one(spark):
+    rare = F.when(F.col("id") % 97 == 50, F.hash("id") % 100)
+    rows = spark.range(400).select((F.col("id") % 7 == 0).alias("key"), "id", rare.alias("value"))
+    wanted = {"greatest": earlier_max(F.col("value")), "sum": earlier_sum(F.col("value"))}
+    whole, blocked = Timeline(["key"], ["id"]).with_earlier(rows, **wanted), BlockedTimeline(["key"], ["id"])
+    assert_same_rows(blocked.with_earlier(blocked.cut(rows), **wanted).select(whole.columns), whole)
+
+
 def test_running_sums_carry_across_blocks(spark):
     rows = spark.range(20).withColumn("key", F.col("id") % 2)
     summed = with_running_sums(rows, ["key"], F.col("id"), F.floor(F.col("id") / 7), ["id"])
