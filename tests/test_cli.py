@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from faultledger.cli import main
+from faultledger.plans.catalog import all_queries
 from faultledger.streaming import scorecards
 from tests.support.records import publish, write_parquet
 from tests.support.worked_example import EXAMPLE
@@ -62,3 +66,8 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "company_performance" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_exactly_the_queries():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())
