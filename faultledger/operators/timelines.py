@@ -50,7 +50,11 @@ class Timeline:
 
 
 class BlockedTimeline(Timeline):
-    """A timeline whose rows have been ``cut`` into blocks."""
+    """A timeline whose rows have been ``cut`` into blocks.
+
+    Its shuffles name their number of partitions. Spark would otherwise size them by compressed bytes, and the
+    rows of a hot key compress so well that they would come together again.
+    """
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Store the rows with a ``BLOCK`` number that never falls along the timeline.
@@ -59,7 +63,6 @@ class BlockedTimeline(Timeline):
         breaks ties, so even the rows of a single instant are spread.
         """
         numbered = {BLOCK: F.spark_partition_id()}
-        # Without a number, Spark would size the blocks by compressed bytes, and a hot key compresses very well.
         blocks = shuffle_partitions(rows.sparkSession)
         ranges = rows.withColumns(numbered).repartitionByRange(blocks, *self.keys, *self.order, BLOCK)
         return materialise(ranges.withColumns(numbered))
@@ -73,7 +76,8 @@ class BlockedTimeline(Timeline):
         carried = Timeline(self.keys, [BLOCK]).with_earlier(
             block_totals, **{name: each._replace(value=F.col(name)) for name, each in carries.items()}
         )
-        within_blocks = Timeline(block, self.order).with_earlier(rows, **wanted)
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *block)
+        within_blocks = Timeline(block, self.order).with_earlier(spread, **wanted)
         combined = {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in wanted.items()}
         return within_blocks.join(carried, block).withColumns(combined).drop(*carries)
 
