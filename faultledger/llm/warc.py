@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultledger.llm.shared_files import new_file, open_file, qualified
 from faultledger.session import shuffle_partitions
@@ -99,7 +100,7 @@ def scan_archive(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
     listing = spark.read.load(root, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
     splits = listing.where(F.col("length") > 0).select("path", start).repartition(shuffle_partitions(spark))
-    return splits.mapInArrow(scan, "file string, offset long, length long, is_record boolean, url string, digest binary")
+    return splits.mapInArrow(scan, from_arrow_schema(_RANGES))
 
 
 def _resource_record(page: dict, date: str, place: str) -> bytes:
@@ -149,18 +150,25 @@ class _Scanner:
                 yield end, offset - end, False, None, self._digest(end, offset)
 
     def _next_record(self, offset: int, limit: int) -> tuple[int, _Record | None]:
-        while offset < min(limit, self._size):
-            ahead = self._read(offset, 4096 + len(self._marker)).find(self._marker)
-            if ahead >= 0 and (record := self._record_at(offset + ahead)):
-                return offset + ahead, record
-            offset += ahead + 1 if ahead >= 0 else 4096
+        while (offset := self._find_marker(offset, limit)) < self._size:
+            if record := self._record_at(offset):
+                return offset, record
+            offset += 1
         return self._size, None
 
+    def _find_marker(self, offset: int, limit: int) -> int:
+        for start in range(offset, min(limit, self._size), 4096):
+            if (ahead := self._read(start, 4096 + len(self._marker)).find(self._marker)) >= 0:
+                return start + ahead
+        return self._size
+
     def _plain(self, offset: int) -> _Record | None:
         record = _parse_header(self._read(offset, 4096)) or _parse_header(self._read(offset, _LONGEST_HEADER))
-        if record and self._read(offset + record.stop - len(_BLANK_LINE), len(_BLANK_LINE)) == _BLANK_LINE:
-            return record._replace(stop=offset + record.stop)
-        return None
+        if not record or self._read((stop := offset + record.stop) - len(_BLANK_LINE), 4) != _BLANK_LINE:
+            return None
+        # A record that was cut short can by chance end at a blank line inside a later one.
+        is_followed = stop == self._size or self._read(stop, len(self._marker)) == self._marker
+        return record._replace(stop=stop) if is_followed or self._find_marker(offset + 1, stop) >= stop else None
 
     def _gzipped(self, offset: int) -> _Record | None:
         inflater, head, size = zlib.decompressobj(_GZIP_FORMAT), b"", 0
