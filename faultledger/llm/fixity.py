@@ -77,15 +77,13 @@ def locate_damage(original: MerkleTree, replica: MerkleTree) -> DataFrame:
     - ``missing``: no range of the replica starts there, as when a file is absent, cut short or shifted;
     - ``unexpected``: the replica has a record where no range of the original starts.
     """
-    differing = None
-    for level in range(LEAF_LEVEL + 1):
-        ours, theirs = (tree.level(level).read() for tree in (original, replica))
-        if differing is not None:
-            parents = materialise(differing.select(F.col("address").alias("parent")))
-            if not (named := [row.parent for row in parents.take(_NAMED_PARENTS + 1)]):
-                return _findings(_differences(*(tree.level(LEAF_LEVEL).read().limit(0) for tree in (original, replica))))
-            ours, theirs = (_children(nodes, parents, named) for nodes in (ours, theirs))
-        differing = _differences(ours, theirs)
+    trees = original, replica
+    differing = _differences(*(tree.level(0).read() for tree in trees))
+    for level in range(1, LEAF_LEVEL + 1):
+        parents = materialise(differing.select(F.col("address").alias("parent")))
+        if not (named := [row.parent for row in parents.take(_NAMED_PARENTS + 1)]):
+            return _findings(_differences(*(tree.level(LEAF_LEVEL).read().limit(0) for tree in trees)))
+        differing = _differences(*(_children(tree.level(level).read(), parents, named) for tree in trees))
     return _findings(differing)
 
 
