@@ -5,12 +5,13 @@ Each window has an *anchor*: the third of it with the least hash, which depends
 Neighbouring windows mostly share an anchor, and together form a *piece*. Pieces are sharded by anchor, and each
 shard's suffixes are sorted on disk; two that share a window's length of prefix mark a repeat.
 
-Three things keep the shards small and even, and none loses a repeat. A piece whose anchor occurs nowhere else
-stays behind. Identical pieces travel once, with their number. And the pieces of a crowded anchor are cut finer
-and dealt out by longer anchors.
+Three things keep the shards small and even, and none loses a repeat. Identical pieces travel once, with their
+number. An anchor with only one kind of piece has nothing to compare, so its bytes stay behind. And the pieces of a
+crowded anchor are cut finer and dealt out by longer anchors.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from faultledger.functions.rows import columns_of
-from faultledger.llm.arrays import (
-    binary_array,
-    bounds_of,
-    equal_runs,
-    flat_bytes,
-    gram_hashes,
-    ranges,
-    small_batches,
-)
+from faultledger.llm.arrays import binary_array, bounds_of, equal_runs, flat_bytes, gram_hashes, ranges, small_batches
 from faultledger.llm.corpus import ROW_KEY, document_texts, identified, stored, variant
 from faultledger.llm.induced_sorting import sorted_suffixes
 from faultledger.llm.spill import disk_array, spill_file
@@ -36,6 +29,9 @@ from faultledger.session import shuffle_partitions
 # An anchor with fewer different pieces is never worth splitting.
 MIN_CROWDED_PIECES = 1000
 
+# Sorting takes about twenty times a shard's size on disk, so a task works through its pieces in shards of this size.
+SHARD_BYTES = 2 << 20
+
 _PIECE_KEY = ["anchor", "content"]
 _SPLIT_FACTOR = 12
 _BATCH_BYTES = 1 << 16
@@ -87,13 +83,21 @@ def repeated_spans(documents: DataFrame, window: int = 200) -> DataFrame:
         raise ValueError("the window must hold at least one byte")
     texts = document_texts(documents, variant()).withColumn("text", F.col("text").cast("binary"))
     places = stored(_locate_pieces(texts, window))
-    met_again = stored(places.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    places = stored(places.join(met_again, "anchor", "left_semi"))
-    repeats = _repeats_in_pieces(_distinct_pieces(texts, places), window, stride=window - _anchor_bytes(window) + 1)
-
-    span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("stop"))
-    found = places.join(repeats, _PIECE_KEY).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return stored(found.mapInArrow(_merge_spans, found.schema.toNullable()))
+    is_mixed = (F.min("content") != F.max("content")).alias("is_mixed")
+    anchors = places.groupBy("anchor").agg(F.count("*").alias("count"), is_mixed)
+    places = stored(places.join(stored(anchors.where(F.col("count") > 1).drop("count")), "anchor"))
+    mixed, alike = places.where("is_mixed"), places.where(~F.col("is_mixed"))
+    repeats = _repeats_in_pieces(_distinct_pieces(texts, mixed), window, stride=window - _anchor_bytes(window) + 1)
+
+    # A span is packed into one number here: its start in the high half and its length in the low one.
+    span = F.shiftleft((F.col("start") + F.col("low")).cast("long"), 32) + F.col("high") - F.col("low")
+    found = (
+        mixed.join(repeats, _PIECE_KEY)
+        .unionByName(alike.withColumns({"low": F.lit(0), "high": F.col("length")}))
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    )
+    return stored(found.mapInArrow(_merge_spans, "doc_id long, variant int, spans array<struct<start:int, stop:int>>"))
 
 
 def _without_repeats(documents: DataFrame, window: int) -> DataFrame:
@@ -197,9 +201,9 @@ def _repeats_in_pieces(pieces: DataFrame, window: int, stride: int) -> DataFrame
     fair_share = pieces.count() / shuffle_partitions(pieces.sparkSession)
     crowded = [row.anchor for row in sizes.where(F.col("count") > fair_share).collect()] if stride > 1 else []
     is_crowded = F.col("anchor").isin(crowded)
-    shards = pieces.where(~is_crowded).drop("lead").repartition("anchor")
+    shards = pieces.where(~is_crowded).drop("lead").repartition("anchor").sortWithinPartitions("anchor")
     columns = "anchor long, content long, low int, high int"
-    repeats = stored(shards.mapInArrow(lambda batches: _repeats_in_shard(batches, window), columns))
+    repeats = stored(shards.mapInArrow(lambda batches: _repeats_in_partition(batches, window), columns))
     if not crowded:
         return repeats
 
@@ -241,10 +245,26 @@ def _split_pieces(pieces: DataFrame, window: int, stride: int) -> DataFrame:
                 }
             )
 
-    return pieces.mapInArrow(
-        split, "whole_anchor long, whole_content long, start int, anchor long, content long, copies long, lead int, "
-        "text binary"
-    )
+    part_columns = "anchor long, content long, copies long, lead int, text binary"
+    return pieces.mapInArrow(split, f"whole_anchor long, whole_content long, start int, {part_columns}")
+
+
+def _repeats_in_partition(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """A new shard begins with the first new anchor after ``SHARD_BYTES``; one anchor can make it any size."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        shard, size, last_anchor = 0, 0, None
+        for batch in small_batches(batches, _BATCH_BYTES):
+            anchors = batch["anchor"].to_numpy()
+            if size >= SHARD_BYTES and anchors[-1] != last_anchor:
+                cut = int(np.searchsorted(anchors, last_anchor, "right"))
+                yield shard, batch[:cut]
+                shard, size, batch = shard + 1, 0, batch[cut:]
+            yield shard, batch
+            size, last_anchor = size + batch["text"].nbytes, anchors[-1]
+
+    for _, parts in groupby(numbered(), key=lambda part: part[0]):
+        yield from _repeats_in_shard((batch for _, batch in parts), window)
 
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -293,7 +313,8 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each row's sorted spans where they touch or overlap."""
     for batch in batches:
         row = batch["spans"].value_parent_indices().to_numpy().astype(np.int64) << 32
-        starts, stops = (row + ends.to_numpy() for ends in batch["spans"].flatten().flatten())
+        offsets, lengths = np.divmod(batch["spans"].flatten().to_numpy(), 1 << 32)
+        starts, stops = row + offsets, row + offsets + lengths
         reach = np.maximum.accumulate(stops)
         firsts = np.flatnonzero(starts > np.append(-1, reach[:-1]))
         ends = [starts[firsts].astype(np.int32), np.maximum.reduceat(stops, firsts).astype(np.int32)]
