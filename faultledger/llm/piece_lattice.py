@@ -147,8 +147,8 @@ class LatticeBuilder:
     ) -> Lattice:
         """Sum over paths in log space, for all nodes at the same depth in their chunks at once."""
         depths = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
-        order = np.argsort(ends, kind="stable")
-        order = order[np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0)))[ends[order] - 1], stable=True)]
+        depths, order = depths.astype(np.min_scalar_type(depths.max(initial=0))), np.argsort(ends, stable=True)
+        order = order[np.argsort(depths[ends[order] - 1], stable=True)]
         starts, ends, pieces = starts[order], ends[order], pieces[order]
         edge_bounds = equal_runs(ends)
         places = ends[edge_bounds[:-1]]
