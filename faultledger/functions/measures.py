@@ -4,7 +4,7 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from faultledger.functions.rounding import round_half_even, rounded_mean
+from faultledger.functions.rounding import exact_sum, rounded_mean, rounded_sum
 
 
 def total(value: Column | str) -> Column:
@@ -13,8 +13,8 @@ def total(value: Column | str) -> Column:
 
 
 def rounded_total(value: Column | str) -> Column:
-    """Aggregate: ``total`` to two places."""
-    return round_half_even(total(value))
+    """Aggregate: the exact ``total``, rounded half-even to two places."""
+    return rounded_sum(exact_sum(F.col(value) if isinstance(value, str) else value))
 
 
 def event_count() -> Column:

@@ -3,17 +3,51 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits beyond this decimal place are treated as floating-point noise.
-TRUSTED_PLACES = 9
+# A trillion values below this add up within a decimal. Larger and infinite ones are summed as doubles beside it.
+_EXACT_BELOW = 1e7
+_EXACT_TYPE = "decimal(25,18)"
 
 
 def round_half_even(value: Column, places: int = 2) -> Column:
     """Round to ``places``, halves to the even digit: 2.675 gives 2.68 although its double lies just below.
 
-    Removing the noise first also makes a rounded sum independent of the order of addition.
+    A sum of doubles can fall on either side of a half, so round an ``exact_sum`` instead.
     """
-    denoised = F.rint(value * 10.0**TRUSTED_PLACES)
-    return _from_units(F.rint(denoised / 10.0 ** (TRUSTED_PLACES - places)), places)
+    # Adding zero turns -0.0 into 0.0.
+    return F.bround(value, places) + 0.0
+
+
+def exact_sum(value: Column, times: Column | None = None) -> Column:
+    """Aggregate: the sum of the values as decimals of 18 places, each taken once or so many ``times``.
+
+    The order of addition cannot change it. It is a struct of an ``exact`` part and the values ``beyond`` that.
+    """
+    is_exact = F.abs(value) < _EXACT_BELOW
+    exact, beyond = F.when(is_exact, value.cast(_EXACT_TYPE)), F.when(~is_exact, value)
+    if times is not None:
+        exact, beyond = exact * times.cast("decimal(12,0)"), beyond * times
+    return _summed(exact, beyond)
+
+
+def merged_sum(sums: Column) -> Column:
+    """Aggregate: several of ``exact_sum`` added up."""
+    return _summed(sums["exact"], sums["beyond"])
+
+
+def unrounded_sum(exact: Column) -> Column:
+    """An ``exact_sum`` as the nearest double."""
+    return exact["exact"].cast("double") + exact["beyond"]
+
+
+def rounded_sum(exact: Column) -> Column:
+    """An ``exact_sum`` as a double, rounded half-even to two places."""
+    inexact = round_half_even(unrounded_sum(exact))
+    return F.when(exact["beyond"] == 0, F.bround(exact["exact"], 2).cast("double")).otherwise(inexact)
+
+
+def _summed(exact: Column, beyond: Column) -> Column:
+    parts = {"exact": exact, "beyond": beyond}
+    return F.struct(*(F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in parts.items()))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 3) -> Column:
@@ -32,5 +66,4 @@ def rounded_mean(value: Column, places: int = 2) -> Column:
 
 
 def _from_units(units: Column, places: int) -> Column:
-    # Adding zero turns -0.0 into 0.0.
     return units / 10.0**places + 0.0

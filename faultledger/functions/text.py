@@ -21,4 +21,4 @@ def decimal_label(value: Column, places: int) -> Column:
 
 def percent_label(share: Column, places: int = 0) -> Column:
     """A share as a percentage, like ``12%``; null stays null."""
-    return F.concat(decimal_label(share * 100, places), F.lit("%"))
+    return F.concat(decimal_label(round_half_even(share, places + 2) * 100, places), F.lit("%"))

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from faultledger.functions.measures import total
 from faultledger.functions.rounding import hundredths, round_half_even, rounded_ratio
 from faultledger.operators.cleaning import faults
-from faultledger.operators.quantiles import accumulated, duration_histogram, quantile
+from faultledger.operators.quantiles import (
+    accumulated,
+    duration_histogram,
+    duration_hundredths,
+    quantile,
+    rounded_quartile,
+)
 from faultledger.sources.scratch import materialise
 
 LONG_OUTAGE_MINUTES = 10_000
@@ -25,7 +31,7 @@ def duration_stats(outages: DataFrame) -> DataFrame:
         rounded_ratio(accumulated("units"), count * 100, 2).alias("mean_minutes"),
         round_half_even(F.sqrt(variance)).alias("std_minutes"),
         F.min(duration).alias("min_minutes"),
-        *(round_half_even(quantile(percent / 100)).alias(f"p{percent}_minutes") for percent in (25, 50, 75)),
+        *(rounded_quartile(quarters).alias(f"p{25 * quarters}_minutes") for quarters in (1, 2, 3)),
         F.max(duration).alias("max_minutes"),
     )
 
@@ -67,8 +73,7 @@ def peer_duration_outliers(outages: DataFrame, min_peers: int = 20) -> DataFrame
     candidates = materialise(
         faults(outages, "edb").select(*PEERS, "interruption_identifier", "start_datetime", "duration_minutes")
     )
-    # Quartiles of two-place values have four places, so this rounding only removes floating-point noise.
-    fence = round_half_even(quantile(0.75) + 3 * (quantile(0.75) - quantile(0.25)), 4)
+    fence = (duration_hundredths(3) + 3 * (duration_hundredths(3) - duration_hundredths(1))) / 100
     fences = materialise(
         duration_histogram(candidates, PEERS)
         .where(F.col("overall_rows") >= min_peers)

@@ -1,20 +1,20 @@
 """The three reporting tables: company performance, cause breakdown and monthly trend."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultledger.functions.measures import (
-    across_companies,
-    event_count,
-    mean_duration,
-    rounded_total,
-    saidi_rank,
-    total,
-)
+from faultledger.functions.measures import across_companies, event_count, mean_duration, rounded_total, saidi_rank
 from faultledger.functions.periods import Period, month_label, month_number
-from faultledger.functions.rounding import hundredths, round_half_even, rounded_ratio
+from faultledger.functions.rounding import (
+    exact_sum,
+    hundredths,
+    merged_sum,
+    round_half_even,
+    rounded_ratio,
+    rounded_sum,
+)
 from faultledger.operators.cleaning import faults, known
-from faultledger.operators.quantiles import accumulated, duration_histogram, quantile
+from faultledger.operators.quantiles import accumulated, duration_histogram, rounded_quartile
 
 # The last complete April-to-March year in the publication, which the trend covers unless told otherwise.
 REPORTING_YEAR = 2025
@@ -56,39 +56,45 @@ def with_benchmarks(companies: DataFrame) -> DataFrame:
 
 def company_performance(outages: DataFrame) -> DataFrame:
     """The scorecard of every company over all dates, planned work included, worst company first."""
+    indices, parts = ("saidi_value", "saifi_value"), ("exact", "beyond")
+    sums = {f"{index}_{part}": exact_sum(F.col(index))[part] for index in indices for part in parts}
     histogram = duration_histogram(
-        known(outages, "edb"),
-        ["edb"],
-        saidi=total("saidi_value"),
-        saifi=total("saifi_value"),
-        events=event_count(),
-        unplanned=F.count_if("is_unplanned"),
+        known(outages, "edb"), ["edb"], events=event_count(), unplanned=F.count_if("is_unplanned"), **sums
     )
+
+    def total_of(index: str) -> Column:
+        return rounded_sum(F.struct(*(accumulated(f"{index}_{part}").alias(part) for part in parts)))
+
     duration_sum = F.sum(hundredths(F.col("duration_minutes")) * F.col("rows"))
     companies = histogram.groupBy("edb").agg(
-        round_half_even(accumulated("saidi")).alias("total_saidi"),
-        round_half_even(accumulated("saifi")).alias("total_saifi"),
+        total_of("saidi_value").alias("total_saidi"),
+        total_of("saifi_value").alias("total_saifi"),
         accumulated("events").alias("total_events"),
         accumulated("unplanned").alias("unplanned_events"),
         rounded_ratio(duration_sum, F.sum("rows") * 100, 2).alias("avg_duration_minutes"),
-        round_half_even(quantile(0.5)).alias("median_duration_minutes"),
+        rounded_quartile(2).alias("median_duration_minutes"),
     )
     return with_benchmarks(companies).orderBy("saidi_rank", "edb")
 
 
 def cause_totals(outages: DataFrame) -> DataFrame:
-    """Events, mean duration and unrounded ``saidi_value`` per company, cause and kind of outage."""
+    """Events, mean duration and the ``exact_sum`` of SAIDI per company, cause and kind of outage."""
     return (
         known(outages, "edb")
         .groupBy("edb", "cause_normalised", "is_unplanned")
         .agg(
             event_count().alias("event_count"),
-            total("saidi_value").alias("saidi_value"),
+            exact_sum(F.col("saidi_value")).alias("saidi"),
             mean_duration().alias("avg_duration_minutes"),
         )
     )
 
 
+def company_saidi(totals: DataFrame) -> DataFrame:
+    """Each company's ``total_saidi`` from ``cause_totals``."""
+    return totals.groupBy("edb").agg(rounded_sum(merged_sum(F.col("saidi"))).alias("total_saidi"))
+
+
 def cause_breakdown(outages: DataFrame) -> DataFrame:
     """Every company's causes of faults over all dates, ranked and shared out by number of events."""
     return ranked_causes(cause_totals(outages))
@@ -97,7 +103,7 @@ def cause_breakdown(outages: DataFrame) -> DataFrame:
 def ranked_causes(totals: DataFrame) -> DataFrame:
     """The cause breakdown from ``cause_totals``."""
     company = Window.partitionBy("edb")
-    saidi = round_half_even(F.col("saidi_value")).alias("total_saidi")
+    saidi = rounded_sum(F.col("saidi")).alias("total_saidi")
     return (
         faults(totals)
         .select("edb", "cause_normalised", "event_count", saidi, "avg_duration_minutes")

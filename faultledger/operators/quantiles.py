@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultledger.functions.rounding import hundredths
 from faultledger.operators.running import with_running_sums
 
 # Durations have two decimal places, so a band of an hour holds at most 6,000 different ones.
@@ -22,15 +23,26 @@ def duration_histogram(outages: DataFrame, keys: Sequence[str], **sums: Column)
     return with_running_sums(counts, keys, duration, F.floor(duration / BAND_MINUTES), list(measures))
 
 
-def quantile(level: float, value: str = "duration_minutes") -> Column:
+def quantile(level: float, value: Column | str = "duration_minutes") -> Column:
     """Aggregate over a histogram: the value at position ``level * (n - 1)``, interpolated linearly."""
+    value = F.col(value) if isinstance(value, str) else value
     target = (F.col("overall_rows") - 1) * level
     first_position = F.col("running_rows") - F.col("rows")
-    below = F.max(F.when(first_position <= F.floor(target), F.col(value)))
-    above = F.max(F.when(first_position <= F.ceil(target), F.col(value)))
+    below = F.max(F.when(first_position <= F.floor(target), value))
+    above = F.max(F.when(first_position <= F.ceil(target), value))
     return below + (above - below) * F.max(target - F.floor(target))
 
 
+def duration_hundredths(quarters: int) -> Column:
+    """Aggregate over a duration histogram: the first, second or third quartile in hundredths, without error."""
+    return quantile(quarters / 4, hundredths(F.col("duration_minutes")))
+
+
+def rounded_quartile(quarters: int) -> Column:
+    """Aggregate over a duration histogram: that quartile in minutes, rounded half-even to two places."""
+    return F.rint(duration_hundredths(quarters)) / 100
+
+
 def accumulated(measure: str) -> Column:
     """Aggregate over a duration histogram: a measure's running sum at the longest duration, its total."""
     return F.max_by(f"running_{measure}", "duration_minutes")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
 
 def with_running_sums(
@@ -35,7 +36,15 @@ def with_running_sums(
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
+        f"running_{name}": _add(F.coalesce(f"running_{name}", F.lit(0)), F.sum(name).over(so_far), rows.schema[name])
         for name in measures
     }
     return blocked.join(carried, [*keys, "_block"]).withColumns(running).drop("_block")
+
+
+def _add(first: Column, second: Column, measure: StructField) -> Column:
+    if not isinstance(measure.dataType, DecimalType):
+        return first + second
+    # Spark gives up a decimal place to add two decimals of full width.
+    narrower = DecimalType(37, measure.dataType.scale)
+    return first.cast(narrower) + second.cast(narrower)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.functions.periods import Period
-from faultledger.operators import dashboard, gold, summaries
+from faultledger.operators import dashboard, gold
 from faultledger.operators.cleaning import stamped
 from faultledger.plans.inputs import Inputs
 from faultledger.sources.scratch import materialise
@@ -41,7 +41,7 @@ def company_cause_drilldown(
 def worst_company_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes of the worst company's faults, largest share first."""
     totals = materialise(gold.cause_totals(Inputs(spark, data_dir).outages(categorised=True)))
-    return dashboard.worst_company_causes(summaries.saidi_by_company(totals), gold.ranked_causes(totals))
+    return dashboard.worst_company_causes(gold.company_saidi(totals), gold.ranked_causes(totals))
 
 
 def dominant_cause(spark: SparkSession, data_dir: str) -> DataFrame:
