@@ -1,7 +1,8 @@
 """Finding outages that were entered twice, under different identifiers and with nearly the same times.
 
-Outages are points on a grid of start by end time, and each looks only into the four cells within its reach, so
-even a very busy feeder is spread over many tasks and never compared all with all.
+Outages are points on a grid of start by end time, and the points of one identifier in one cell form a *group*.
+Groups are paired with those within reach, and the points of the smaller one then look for their nearest match in the
+larger. In a crowded group that search is a sort, so the work grows with the points and not with their pairs.
 """
 
 from datetime import timedelta
@@ -12,35 +13,107 @@ from pyspark.sql import functions as F
 from faultledger.functions.periods import SECOND, floor_divide, micros
 from faultledger.operators.cleaning import known
 from faultledger.operators.skew import route_by_key_size
+from faultledger.operators.timelines import Timeline, along_timelines, earlier_max
+from faultledger.session import shuffle_partitions
 from faultledger.sources.schemas import FEEDER
 from faultledger.sources.scratch import materialise
 
+AXES = ("start", "end")
 CELL = [*FEEDER, "start_cell", "end_cell"]
+PAIR = [*FEEDER, "identifier_a", "identifier_b"]
+
+# Up to this many points, trying each of a group's is cheaper than sorting them.
+FEW_POINTS = 64
 
 
 def near_duplicate_outages(outages: DataFrame, tolerance: timedelta = timedelta(seconds=120)) -> DataFrame:
     """Pairs of identifiers whose outages on one feeder start and end within ``tolerance`` of each other."""
     reach = micros(tolerance)
-    cell_width = max(2 * reach, 1)
+    # Cells are as wide as they can be while any two ends in one still match.
+    cells = {f"{axis}_cell": floor_divide(F.col(axis), reach + 1) for axis in AXES}
+    placed = materialise(_candidates(outages, reach).withColumns(cells))
+    bounds = (extreme(axis).alias(f"{extreme.__name__}_{axis}") for axis in AXES for extreme in (F.min, F.max))
+    groups = placed.groupBy(*CELL, "identifier").agg(F.count("*").alias("points"), *bounds)
+    groups = materialise(groups.withColumn("group", F.monotonically_increasing_id()))
+    points = materialise(placed.join(groups, [*CELL, "identifier"]).select("group", *AXES))
+    pairs = materialise(_neighbours(groups, reach).withColumn("pair", F.monotonically_increasing_id()))
+
+    is_crowded = F.col("points") > FEW_POINTS
+    probes = pairs.join(points.withColumnRenamed("group", "visitor"), "visitor")
+    gaps = _try_each(probes.where(~is_crowded), points, reach)
+    if not pairs.where(is_crowded).isEmpty():
+        gaps = gaps.union(_search_sorted(probes.where(is_crowded), points, reach))
+    least = gaps.where(F.col("gap") <= reach).groupBy("pair").agg(F.min("gap").alias("gap"))
+    return pairs.join(least, "pair").groupBy(PAIR).agg((F.min("gap") / micros(SECOND)).alias("start_gap_seconds"))
+
+
+def _neighbours(groups: DataFrame, reach: int) -> DataFrame:
+    """Each ``group`` with every smaller ``visitor`` of another identifier whose bounds are within reach of its own.
 
-    def gap(axis: str) -> Column:
-        return F.abs(F.col(f"{axis}_a") - F.col(f"{axis}_b"))
+    ``side`` is 0 if all their ends match, and otherwise 1 or -1 as the group's lie in the next or previous cell.
+    """
+    visiting = groups.select(*CELL, F.struct("*").alias("other"))
+    for cell in ("start_cell", "end_cell"):
+        visiting = visiting.withColumn(cell, F.explode(F.sequence(F.col(cell) - 1, F.col(cell) + 1)))
 
-    candidates = materialise(_candidates(outages, reach))
-    at_home = _in_cells(candidates, cell_width, reach=0).toDF(*CELL, "identifier_a", "start_a", "end_a")
-    visiting = _in_cells(candidates, cell_width, reach).toDF(*CELL, "identifier_b", "start_b", "end_b")
-    # A visitor meets a cell's identifiers before their points, so points of one identifier are never paired.
-    residents = at_home.select(*CELL, "identifier_a").distinct()
+    def apart(axis: str, near: str, far: str) -> Column:
+        near, far = f"{near}_{axis}", f"{far}_{axis}"
+        return F.greatest(F.col(near) - F.col("other")[far], F.col("other")[near] - F.col(far))
+
+    identifiers = F.col("identifier"), F.col("other.identifier")
+    side = F.when(apart("end", "max", "min") <= reach, 0).otherwise(F.col("end_cell") - F.col("other.end_cell"))
     return (
-        visiting.join(residents, CELL)
-        .where(F.col("identifier_a") < F.col("identifier_b"))
-        .join(at_home, [*CELL, "identifier_a"])
-        .where((gap("start") <= reach) & (gap("end") <= reach))
-        .groupBy(*FEEDER, "identifier_a", "identifier_b")
-        .agg((F.min(gap("start")) / micros(SECOND)).alias("start_gap_seconds"))
+        groups.join(visiting, CELL)
+        .where(F.struct("other.points", "other.identifier") < F.struct("points", "identifier"))
+        .where(identifiers[0] != identifiers[1])
+        .where((apart("start", "min", "max") <= reach) & (apart("end", "min", "max") <= reach))
+        .select(
+            *FEEDER,
+            F.least(*identifiers).alias("identifier_a"),
+            F.greatest(*identifiers).alias("identifier_b"),
+            "group",
+            "points",
+            F.col("other.group").alias("visitor"),
+            side.alias("side"),
+        )
     )
 
 
+def _try_each(probes: DataFrame, points: DataFrame, reach: int) -> DataFrame:
+    """The start gap from each probe to every point of its group whose end matches."""
+    met = probes.join(points.toDF("group", "their_start", "their_end"), "group")
+    matching = met.where(F.abs(F.col("end") - F.col("their_end")) <= reach)
+    return matching.select("pair", F.abs(F.col("start") - F.col("their_start")).alias("gap"))
+
+
+def _search_sorted(probes: DataFrame, points: DataFrame, reach: int) -> DataFrame:
+    """The start gaps from each probe to the nearest earlier and later point of its group whose end matches.
+
+    Ends in neighbouring cells match if the later lies less far into its cell than the earlier, that is, if it has
+    a 0 at the first bit where the two offsets differ. So every point joins one *lane* per bit that can be that one,
+    named by the bits above it. All ends in a lane match, and only the starts are left to compare.
+    """
+    side, bit, start = F.col("side"), F.col("bit"), F.col("start")
+    residents = points.join(probes.select("group", "side").distinct(), "group")
+    both = residents.unionByName(probes.select(*residents.columns, "pair"), allowMissingColumns=True)
+    is_resident = F.col("pair").isNull()
+    high_bits = F.call_function("shiftright", F.pmod("end", F.lit(reach + 1)), bit)
+    rows = (
+        both.repartition(shuffle_partitions(both.sparkSession))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.when(side == 0, 0).otherwise(reach.bit_length()))))
+        .where((side == 0) | ((high_bits % 2 == 0) == (is_resident == (side == 1))))
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .withColumns({"lane": F.shiftright(high_bits, 1) * side, "start": start * F.col("direction")})
+    )
+
+    def nearest(part: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_earlier(part, nearest=earlier_max(F.when(is_resident, start)))
+
+    lane = ["group", "side", "bit", "lane", "direction"]
+    found = along_timelines(materialise(rows.drop("end")), lane, ["start", "pair"], nearest)
+    return found.where(~is_resident).select("pair", (start - F.col("nearest")).alias("gap"))
+
+
 def _candidates(outages: DataFrame, reach: int) -> DataFrame:
     """The distinct points, in microseconds, without most of those that have no neighbour starting in reach."""
     points = known(outages, *FEEDER, "interruption_identifier").select(
@@ -57,11 +130,3 @@ def _candidates(outages: DataFrame, reach: int) -> DataFrame:
 
     # On a hot feeder nearly every point has a neighbour, so sorting it would not pay.
     return route_by_key_size(materialise(points.distinct()), FEEDER, ordinary=with_a_neighbour, hot=lambda rows: rows)
-
-
-def _in_cells(points: DataFrame, width: int, reach: int) -> DataFrame:
-    """Each point once for every cell within ``reach`` of it."""
-    for axis in ("start", "end"):
-        lowest, highest = floor_divide(F.col(axis) - reach, width), floor_divide(F.col(axis) + reach, width)
-        points = points.withColumn(f"{axis}_cell", F.explode(F.sequence(lowest, highest)))
-    return points.select(*CELL, "identifier", "start", "end")
