@@ -16,6 +16,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# A reporting year with fewer days of data misses part of a season, and cannot be compared with a whole one.
+FULL_YEAR_DAYS = 330
+
 
 def micros(span: timedelta) -> int:
     """The span in whole microseconds."""
@@ -69,6 +72,12 @@ def reporting_year(month: Column) -> Column:
     return floor_divide(month + 9, 12).cast("int")
 
 
+def days_covered(year: Column, first: Column, last: Column) -> Column:
+    """How many days of a reporting year lie from date ``first`` to date ``last``."""
+    begins, ends = F.make_date(year - 1, F.lit(4), F.lit(1)), F.make_date(year, F.lit(3), F.lit(31))
+    return (F.date_diff(F.least(ends, last), F.greatest(begins, first)) + 1).cast("long")
+
+
 def stamp(instant: datetime | None = None) -> Column:
     """One fixed instant for all rows of a run, by default the present one."""
     return F.lit(instant or datetime.now(UTC))

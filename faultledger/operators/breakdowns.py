@@ -1,10 +1,19 @@
 """Where a company's SAIDI comes from: which causes, which months and which areas."""
 
-from pyspark.sql import DataFrame, Window
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import across_companies, total
-from faultledger.functions.periods import month_label, month_number, reporting_year
+from faultledger.functions.periods import (
+    FULL_YEAR_DAYS,
+    days_covered,
+    month_label,
+    month_number,
+    reporting_year,
+    utc_date,
+)
 from faultledger.operators.cleaning import faults, known
 from faultledger.sources.scratch import materialise
 
@@ -74,27 +83,57 @@ def cause_mix_shift(outages: DataFrame) -> DataFrame:
 
     ``shift`` is the share of the year's faults that would need another cause to restore the earlier mix. A large
     one often means that the company changed how it files causes, and ``rising_cause`` says where to look.
+
+    It ``is_significant`` only if the data covers both years in full, so that no season is missing, and a
+    chi-squared test finds the two mixes different at the 1% level.
     """
-    year_before = Window.partitionBy("edb").orderBy("reporting_year").rangeBetween(-1, -1)
-    share_before = F.max("share").over(year_before.partitionBy("edb", "cause_normalised"))
-    gain = F.col("gain")
+    year, count, before = F.col("reporting_year"), F.col("count"), F.col("count_before")
+    year_before = Window.partitionBy("edb").orderBy(year).rangeBetween(-1, -1)
+    size, size_before = F.col("faults").cast("double"), F.col("faults_before").cast("double")
+    gain, day = count / size - before / size_before, utc_date("start_datetime")
+    span = F.min("first_day").over(across_companies()), F.max("last_day").over(across_companies())
+    of_vanished_causes = (size_before - F.sum(before)) * size / size_before
+    chi_squared = F.sum(gain**2 * size * size_before / (count + before)) + of_vanished_causes
+    degrees = F.count_if(before == 0) + F.max("causes_before") - 1
+    is_comparable = F.least("days_before", "days_covered") >= FULL_YEAR_DAYS
     return (
-        faults(outages, "edb")
-        .groupBy("edb", reporting_year(month_number("start_datetime")).alias("reporting_year"), "cause_normalised")
-        .count()
-        .withColumn("faults_before", F.sum("count").over(year_before))
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("edb", "reporting_year")))
-        .withColumn("gain", F.col("share") - F.coalesce(share_before, F.lit(0)))
+        known(outages, "edb")
+        .groupBy(
+            "edb",
+            reporting_year(month_number("start_datetime")).alias("reporting_year"),
+            "cause_normalised",
+            "is_unplanned",
+        )
+        .agg(F.count("*").alias("count"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .withColumns({"days_before": days_covered(year - 1, *span), "days_covered": days_covered(year, *span)})
+        .transform(faults)
+        .withColumns(
+            {
+                "faults": F.sum(count).over(Window.partitionBy("edb", year)),
+                "faults_before": F.sum(count).over(year_before),
+                "causes_before": F.count(count).over(year_before),
+                "count_before": F.coalesce(
+                    F.max(count).over(year_before.partitionBy("edb", "cause_normalised")), F.lit(0)
+                ),
+            }
+        )
         .transform(known, "faults_before")
-        .groupBy("edb", "reporting_year", "faults_before")
+        .groupBy("edb", year, "days_before", "days_covered", "faults_before", "faults")
         .agg(
-            F.sum("count").alias("faults"),
             total(F.when(gain > 0, gain)).alias("shift"),
             F.min(F.when(gain > 0, F.struct(-gain, "cause_normalised")))["cause_normalised"].alias("rising_cause"),
+            (is_comparable & _is_beyond_chance(chi_squared, degrees)).alias("is_significant"),
         )
     )
 
 
+def _is_beyond_chance(chi_squared: Column, degrees: Column) -> Column:
+    """At the 1% level, by the approximation of Wilson and Hilferty."""
+    variance = F.try_divide(F.lit(2 / 9), degrees)
+    critical = degrees * (1 - variance + NormalDist().inv_cdf(0.99) * F.sqrt(variance)) ** 3
+    return F.coalesce(chi_squared > critical, F.lit(False))
+
+
 def subnetwork_scorecard(outages: DataFrame) -> DataFrame:
     """Each subnetwork's outages and SAIDI, its share and rank in its company, and its leading fault cause.
 

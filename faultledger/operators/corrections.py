@@ -7,8 +7,15 @@ blank has none at all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultledger.functions.measures import across_companies, rounded_total, saidi_rank, total
-from faultledger.functions.rounding import round_half_even
+from faultledger.functions.measures import across_companies, saidi_rank, total
+from faultledger.functions.rounding import (
+    exact_sum,
+    hundredths,
+    merged_sum,
+    round_half_even,
+    rounded_ratio,
+    rounded_sum,
+)
 from faultledger.functions.text import fold
 from faultledger.operators.cleaning import known
 
@@ -24,32 +31,48 @@ def company_name_variants(records: DataFrame) -> DataFrame:
     )
 
 
-def corrected_league_table(outages: DataFrame) -> DataFrame:
+def corrected_league_table(outages: DataFrame, longest_minutes: float = 10_000) -> DataFrame:
     """The companies from worst to best, with name variants merged and blank SAIDI estimated.
 
     An outage's SAIDI is its SAIFI times its duration, which gives ``estimated_saidi``; ``unrated_outages`` state
-    neither index. ``filed_rank`` is the rank of the company's usual name in the uncorrected table.
+    neither index. A duration over ``longest_minutes`` is more likely a mistyped date than real, so such
+    ``implausible_outages`` are estimated with the mean of the company's other durations, or else the industry's.
+    ``filed_rank`` is the rank of the company's usual name in the uncorrected table.
     """
-    is_blank, saifi = F.col("saidi_value").isNull(), F.col("saifi_value")
+    is_blank, saifi, duration = F.col("saidi_value").isNull(), F.col("saifi_value"), F.col("duration_minutes")
+    is_plausible = duration <= longest_minutes
+
+    def typical_duration(*within: Column) -> Column:
+        names = across_companies(*within)
+        return F.try_divide(F.sum("plausible_units").over(names), F.sum("plausible").over(names) * 100)
+
     names = (
         known(outages, "edb")
         .groupBy("edb")
         .agg(
             F.count("*").alias("row_count"),
-            total("saidi_value").alias("filed"),
-            total(F.when(is_blank, saifi * F.col("duration_minutes"))).alias("estimated"),
+            exact_sum(F.col("saidi_value")).alias("filed"),
+            exact_sum(F.when(is_blank & is_plausible, saifi), hundredths(duration)).alias("estimated_units"),
+            total(F.when(is_blank & ~is_plausible, saifi)).alias("implausible_saifi"),
+            F.count_if(is_blank & ~is_plausible & saifi.isNotNull()).alias("implausible"),
             F.count_if(is_blank & saifi.isNull()).alias("unrated"),
+            F.count_if(is_plausible).alias("plausible"),
+            total(F.when(is_plausible, hundredths(duration))).alias("plausible_units"),
         )
-        .withColumn("total_saidi", round_half_even(F.col("filed")))
+        .withColumn("total_saidi", rounded_sum(F.col("filed")))
         .withColumn("filed_rank", saidi_rank())
+        .withColumn("typical", F.coalesce(typical_duration(fold("edb")), typical_duration(), F.lit(0)))
     )
+    units = merged_sum(F.col("estimated_units"))
+    estimated = units["exact"] + units["beyond"] + F.sum(F.col("implausible_saifi") * F.col("typical")) * 100
     return (
         names.withColumns({"edb": _of_usual_name("edb"), "filed_rank": _of_usual_name("filed_rank")})
         .groupBy("edb", "filed_rank")
         .agg(
-            rounded_total("filed").alias("filed_saidi"),
-            rounded_total("estimated").alias("estimated_saidi"),
+            rounded_sum(merged_sum(F.col("filed"))).alias("filed_saidi"),
+            rounded_ratio(F.rint(estimated), F.lit(100), 2).alias("estimated_saidi"),
             F.sum("unrated").alias("unrated_outages"),
+            F.sum("implausible").alias("implausible_outages"),
         )
         .withColumn("total_saidi", round_half_even(F.col("filed_saidi") + F.col("estimated_saidi")))
         .withColumn("saidi_rank", saidi_rank())

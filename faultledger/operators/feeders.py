@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
 from faultledger.functions.periods import (
-    DAY,
+    FULL_YEAR_DAYS,
     HOUR,
     MINUTE,
+    days_covered,
     elapsed,
     micros,
     month_label,
     month_number,
     reporting_year,
-    time_slot,
+    utc_date,
 )
 from faultledger.operators.cleaning import faults, is_labelled, known
 from faultledger.operators.intervals import spacing, with_latest_mark, with_spell
 from faultledger.operators.quantiles import quantile
-from faultledger.operators.running import with_running_sums
+from faultledger.operators.timelines import Timeline, along_timelines, earlier_sum
 from faultledger.sources.schemas import FEEDER, TIME_COLUMNS
 from faultledger.sources.scratch import materialise
 
@@ -52,23 +53,37 @@ def worst_feeders(outages: DataFrame, count: int = 10) -> DataFrame:
 def chronic_feeders(outages: DataFrame, count: int = 10, min_years: int = 2) -> DataFrame:
     """Feeders that were among their company's ``count`` with the most faults in several reporting years.
 
-    One bad year can be one storm, whereas these need investment. ``faults`` counts the listed years only.
+    One bad year can be one storm, whereas these need investment. A feeder ``is_chronic`` if it was listed in
+    ``min_years`` years that the data covers in full; those that get there only with part years are shown unflagged.
+    Feeders that tie for the last places and do not all fit are all left off a year's list. ``faults`` counts the
+    listed years only.
     """
-    worst_first = Window.partitionBy("edb", "year").orderBy(F.desc("count"), "feeder_id")
-    return (
-        faults(outages, *FEEDER)
+    day, is_full = utc_date("start_datetime"), F.col("is_full")
+    years = materialise(
+        known(outages, "edb")
         .groupBy(*FEEDER, reporting_year(month_number("start_datetime")).alias("year"))
-        .count()
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= count)
+        .agg(F.count_if("is_unplanned").alias("faults"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    )
+    span = map(F.lit, years.agg(F.min("first_day"), F.max("last_day")).first())
+    company_year = Window.partitionBy("edb", "year")
+    first_left_off = F.max(F.when(F.col("place") > count, F.col("faults")).otherwise(0)).over(company_year)
+    return (
+        known(years, "feeder_id")
+        .withColumn("place", F.row_number().over(company_year.orderBy(F.desc("faults"))))
+        .where(F.col("place") <= count + 1)
+        .withColumn("first_left_off", first_left_off)
+        .where(F.col("faults") > F.col("first_left_off"))
+        .withColumn("is_full", days_covered(F.col("year"), *span) >= FULL_YEAR_DAYS)
         .groupBy(*FEEDER)
         .agg(
-            F.count("*").alias("years_listed"),
+            F.count_if(is_full).alias("full_years_listed"),
+            F.count_if(~is_full).alias("part_years_listed"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            F.sum("count").alias("faults"),
+            F.sum("faults").alias("faults"),
         )
-        .where(F.col("years_listed") >= min_years)
+        .where(F.col("full_years_listed") + F.col("part_years_listed") >= min_years)
+        .withColumn("is_chronic", F.col("full_years_listed") >= min_years)
     )
 
 
@@ -128,34 +143,36 @@ def faults_after_planned_work(outages: DataFrame, within: timedelta = timedelta(
 def peak_concurrent_outages(outages: DataFrame) -> DataFrame:
     """Each company's monthly peaks of simultaneous faults and of customers without supply.
 
-    A sweep over the company's timeline counts starts and ends; peaks are read at the instants faults start.
+    A sweep over the company's timeline counts starts and ends; peaks are read at the instants faults start. A large
+    company's timeline is cut into blocks of equal size, so a storm day is spread like any other.
     """
     customers = F.coalesce("customers_interrupted", F.lit(0)).cast("long")
     edges = F.stack(
         F.lit(2),
-        *(F.col("start_datetime"), F.lit(True), customers),
-        *(F.col("end_datetime"), F.lit(False), -customers),
+        *(F.col("start_datetime"), F.lit(1), customers),
+        *(F.col("end_datetime"), F.lit(-1), -customers),
     )
     instants = (
         faults(outages, "edb")
-        .select("edb", edges.alias("at", "is_start", "customers"))
+        .select("edb", edges.alias("at", "faults", "customers"))
         .groupBy("edb", "at")
-        .agg(
-            F.count_if("is_start").alias("started"),
-            F.count_if(~F.col("is_start")).alias("ended"),
-            F.sum("customers").alias("customers"),
-        )
+        .agg(F.max("faults").alias("started"), F.sum("faults").alias("faults"), F.sum("customers").alias("customers"))
     )
-    measures = ["started", "ended", "customers"]
-    open_faults = F.col("running_started") - F.col("running_ended")
+
+    def sweep(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_earlier(
+            rows, faults_before=earlier_sum(F.col("faults")), customers_before=earlier_sum(F.col("customers"))
+        )
+
+    open_faults, open_customers = (F.col(name) + F.zeroifnull(f"{name}_before") for name in ("faults", "customers"))
     return (
-        with_running_sums(instants, ["edb"], F.col("at"), time_slot("at", DAY), measures)
+        along_timelines(materialise(instants), ["edb"], ["at"], sweep)
         .where(F.col("started") > 0)
         .groupBy("edb", month_number("at").alias("month"))
         .agg(
             F.max(open_faults).alias("peak_faults"),
             F.min(F.struct(-open_faults, "at"))["at"].alias("peak_at"),
-            F.max("running_customers").alias("peak_customers"),
+            F.max(open_customers).alias("peak_customers"),
         )
         .withColumn("month", month_label(F.col("month")))
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from faultledger.functions.measures import across_companies, event_count, of_worst, rounded_total, saidi_rank, total
 from faultledger.functions.periods import (
+    DAY,
     MINUTE,
+    days_covered,
     elapsed,
     month_label,
     month_number,
@@ -13,7 +15,7 @@ from faultledger.functions.periods import (
     reporting_year,
     utc_date,
 )
-from faultledger.functions.rounding import round_half_even
+from faultledger.functions.rounding import exact_sum, merged_sum, round_half_even, unrounded_sum
 from faultledger.operators.cleaning import faults, known
 
 # The "2.5 beta" of the major event day method in IEEE 1366.
@@ -42,12 +44,12 @@ def reliability_indices(outages: DataFrame) -> DataFrame:
     """The customer indices of IEEE 1366 per company and reporting year.
 
     CAIDI is how long an interrupted customer waited on average. It uses only outages that state both SAIDI and
-    SAIFI, since a gap in either would skew their ratio. ASAI is the share of the year with supply.
+    SAIFI, since a gap in either would skew their ratio. ASAI is the share of the time with supply, over
+    the ``days_covered``: those of the year between the first and the last outage of any company.
     """
-    saidi, saifi = F.col("saidi_value"), F.col("saifi_value")
+    saidi, saifi, day = F.col("saidi_value"), F.col("saifi_value"), utc_date("start_datetime")
     states_both = saidi.isNotNull() & saifi.isNotNull()
-    next_april = F.col("reporting_year") * 12 + 3
-    minutes_in_year = elapsed(month_start(next_april - 12), month_start(next_april), MINUTE)
+    span = F.min("first_day").over(across_companies()), F.max("last_day").over(across_companies())
     return (
         known(outages, "edb")
         .groupBy("edb", reporting_year(month_number("start_datetime")).alias("reporting_year"))
@@ -55,8 +57,12 @@ def reliability_indices(outages: DataFrame) -> DataFrame:
             F.sum(saidi).alias("saidi"),
             F.sum(saifi).alias("saifi"),
             F.try_divide(F.sum(F.when(states_both, saidi)), F.sum(F.when(states_both, saifi))).alias("caidi"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
         )
-        .withColumn("asai", 1 - F.col("saidi") / minutes_in_year)
+        .withColumn("days_covered", days_covered(F.col("reporting_year"), *span))
+        .withColumn("asai", 1 - F.col("saidi") / (F.col("days_covered") * (DAY / MINUTE)))
+        .drop("first_day", "last_day")
     )
 
 
@@ -133,11 +139,12 @@ def prorated_monthly_saidi(outages: DataFrame) -> DataFrame:
     )
 
 
-def classified_days(outages: DataFrame, deviations: float = MAJOR_EVENT_DEVIATIONS) -> DataFrame:
+def classified_days(outages: DataFrame, deviations: float = MAJOR_EVENT_DEVIATIONS, **more: Column) -> DataFrame:
     """Each company's unplanned SAIDI per UTC day, with its major event ``threshold`` and ``is_major``.
 
     Daily SAIDI is roughly log-normal, so the threshold lies ``deviations`` standard deviations above the
-    mean of its logarithms. A company needs two different positive days to have one.
+    mean of its logarithms. A company needs two different positive days to have one. ``more`` are further
+    aggregates over each day's faults.
     """
     company = Window.partitionBy("edb")
     positive = F.when(F.col("saidi") > 0, F.col("saidi"))
@@ -146,7 +153,7 @@ def classified_days(outages: DataFrame, deviations: float = MAJOR_EVENT_DEVIATIO
     return (
         faults(outages, "edb")
         .groupBy("edb", utc_date("start_datetime").alias("event_date"))
-        .agg(total("saidi_value").alias("saidi"))
+        .agg(total("saidi_value").alias("saidi"), *(value.alias(name) for name, value in more.items()))
         .withColumn("threshold", F.when(varies, F.exp(centre + deviations * spread)))
         .withColumn("is_major", F.coalesce(F.col("saidi") > F.col("threshold"), F.lit(False)))
     )
@@ -182,3 +189,28 @@ def normalised_saidi(days: DataFrame) -> DataFrame:
         total(F.when(is_major, saidi)).alias("major_saidi"),
         total(F.when(~is_major, saidi)).alias("normalised_saidi"),
     )
+
+
+def limit_breaches(outages: DataFrame, limits: DataFrame) -> DataFrame:
+    """The company-years whose unplanned SAIDI or SAIFI, without major event days, is over the regulator's limit.
+
+    Of several limits for a year the strictest holds. Sums are exact, so meeting a limit is never a breach.
+    """
+    indices, year, is_major = ("saidi", "saifi"), ["edb", "reporting_year"], F.col("is_major")
+    days = classified_days(outages, **{f"{index}_sum": exact_sum(F.col(f"{index}_value")) for index in indices})
+    normalised = (
+        unrounded_sum(merged_sum(F.when(~is_major, F.col(f"{index}_sum")))).alias(f"normalised_{index}")
+        for index in indices
+    )
+    strictest = limits.groupBy(year).agg(*(F.min(f"{index}_limit").alias(f"{index}_limit") for index in indices))
+    breaches = {
+        f"{index}_breach": F.coalesce(F.col(f"normalised_{index}") > F.col(f"{index}_limit"), F.lit(False))
+        for index in indices
+    }
+    return (
+        days.groupBy("edb", F.year(F.add_months("event_date", 9)).alias("reporting_year"))
+        .agg(F.count_if(is_major).alias("major_days"), *normalised)
+        .join(strictest, year)
+        .withColumns(breaches)
+        .where(F.col("saidi_breach") | F.col("saifi_breach"))
+    )

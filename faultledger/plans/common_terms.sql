@@ -29,6 +29,13 @@ WITH records AS (
     FROM outages LEFT JOIN cause_aliases ON alias = spelling
 ), company_faults AS (
     SELECT * FROM categorised WHERE is_unplanned AND edb IS NOT NULL
+), coverage AS (
+    SELECT year(day + INTERVAL 9 MONTH)::INT AS reporting_year, count(*) AS days, days >= 330 AS is_full
+    FROM (
+        SELECT unnest(generate_series(min(start_utc)::DATE, max(start_utc)::DATE, INTERVAL 1 DAY)) AS day
+        FROM outages WHERE edb IS NOT NULL
+    )
+    GROUP BY 1
 ), company_units AS (
     SELECT edb,
         round_even(round(100 * coalesce(sum(saidi_value), 0), 7), 0) AS saidi_units,

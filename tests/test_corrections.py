@@ -1,6 +1,6 @@
 """The checks that explain misleading figures, on cases small enough to work out by hand."""
 
-from faultledger.operators import breakdowns, corrections, disclosures, feeders, revisions
+from faultledger.operators import breakdowns, corrections, disclosures, feeders, revisions, trends
 from faultledger.sources.datasets import small_table
 from faultledger.sources.schemas import LOADS_SCHEMA
 from tests.support.comparing import assert_same_rows, rows_of
@@ -12,6 +12,16 @@ def customers_by_feeder(spark, *customers):
     return small_table(spark, rows, "edb string, disc_yr int, feeder_id bigint, customers double")
 
 
+def data_from(first, last):
+    """Planned work of another company that marks the first and last day of the data."""
+    return [record(day, edb="Other", label="Planned") for day in (first, last)]
+
+
+def faults_on(day, **choices):
+    ((column, values),) = choices.items()
+    return [record(day, identifier=str(number), **{column: value}) for number, value in enumerate(values)]
+
+
 def test_a_name_variant_differs_only_in_case_or_outer_space(spark):
     names = ["Alpha", "Alpha", "ALPHA", "Alpha\u00a0", "Al pha", "Älpha", None]
     variants = corrections.company_name_variants(records_of(spark, [record(edb=name) for name in names]))
@@ -27,11 +37,21 @@ def test_neither_a_mistyped_name_nor_blank_saidi_wins_the_corrected_table(spark)
         record(edb="Beta", saidi=None, saifi=None),
     ]
     assert rows_of(corrections.corrected_league_table(outages_of(spark, rows))) == [
-        ("Beta", 3, 0.0, 15.0, 1, 15.0, 1),
-        ("Alpha", 1, 9.5, 0.0, 0, 9.5, 2),
+        ("Beta", 3, 0.0, 15.0, 1, 0, 15.0, 1),
+        ("Alpha", 1, 9.5, 0.0, 0, 0, 9.5, 2),
     ]
 
 
+def test_an_end_date_that_is_a_year_off_moves_no_rank(spark):
+    def table(minutes):
+        rows = [record(saidi=5.0), record(edb="Beta", minutes=minutes, saidi=None, saifi=0.01)]
+        corrected = corrections.corrected_league_table(outages_of(spark, rows))
+        return rows_of(corrected.select("edb", "total_saidi", "implausible_outages"))
+
+    assert table(60) == [("Alpha", 5.0, 0), ("Beta", 0.6, 0)]
+    assert table(60 + 365 * 1440) == [("Alpha", 5.0, 0), ("Beta", 0.6, 1)]
+
+
 def test_an_inflated_customer_base_shows_in_the_ratio(spark):
     rows = [record(customers=10, saifi=0.005), record(customers=30, saifi=0.015), record(customers=None, saifi=0.5)]
     checked = disclosures.customer_base_check(outages_of(spark, rows), customers_by_feeder(spark, 400.0, 600.0))
@@ -63,7 +83,7 @@ def test_the_cause_mix_is_compared_only_with_the_year_just_before(spark):
     ]
     assert_same_rows(
         breakdowns.cause_mix_shift(outages_of(spark, rows)),
-        [("Alpha", 2024, 2, 2, 0.5, "Unknown"), ("Alpha", 2025, 2, 4, 0.0, None)],
+        [("Alpha", 2024, 365, 366, 2, 2, 0.5, "Unknown", False), ("Alpha", 2025, 366, 62, 2, 4, 0.0, None, False)],
     )
 
 
@@ -74,4 +94,37 @@ def test_one_terrible_year_does_not_make_a_feeder_chronic(spark):
         for year, failed in faults_by_year.items()
         for number, feeder in enumerate(failed)
     ]
-    assert rows_of(feeders.chronic_feeders(outages_of(spark, rows), count=1)) == [("Alpha", 1, 2, 2023, 2025, 5)]
+    outages = outages_of(spark, rows + data_from("2022-04-01", "2025-03-31"))
+    assert rows_of(feeders.chronic_feeders(outages, count=1)) == [("Alpha", 1, 2, 0, 2023, 2025, 5, True)]
+
+
+def test_neither_a_twelve_day_year_nor_a_low_id_makes_a_feeder_chronic(spark):
+    failed = {"2022-03-25": [1], "2022-06-01": [1, 1, 2], "2023-06-01": [1, 2]}
+    rows = [row for day, ids in failed.items() for row in faults_on(day, feeder_id=ids)]
+    outages = outages_of(spark, rows + data_from("2022-03-20", "2024-03-31"))
+    assert rows_of(feeders.chronic_feeders(outages, count=1)) == [("Alpha", 1, 1, 1, 2022, 2023, 3, False)]
+
+
+def test_a_shift_is_flagged_only_between_full_years_and_beyond_chance(spark):
+    causes = {
+        "2022-03-25": ["wildlife"] * 20,
+        "2022-06-01": ["trees"] * 20,
+        "2023-06-01": ["trees", "other"] * 10,
+        "2024-06-01": ["trees"] * 8 + ["other"] * 12,
+    }
+    rows = [row for day, spellings in causes.items() for row in faults_on(day, cause=spellings)]
+    shifts = breakdowns.cause_mix_shift(outages_of(spark, rows + data_from("2022-03-20", "2025-03-31")))
+    assert_same_rows(
+        shifts.select("reporting_year", "days_before", "shift", "is_significant"),
+        [(2023, 12, 1.0, False), (2024, 365, 0.5, True), (2025, 366, 0.1, False)],
+    )
+
+
+def test_a_minute_a_day_is_the_same_availability_in_a_twelve_day_year_as_in_a_full_one(spark):
+    indices = trends.reliability_indices(
+        outages_of(spark, [record("2022-03-20", saidi=12.0, saifi=0.5), record("2023-03-31", saidi=365.0, saifi=None)])
+    )
+    assert_same_rows(
+        indices,
+        [("Alpha", 2022, 12.0, 0.5, 24.0, 12, 1439 / 1440), ("Alpha", 2023, 365.0, None, None, 365, 1439 / 1440)],
+    )
