@@ -1,5 +1,6 @@
 """Tables that are brought up to date download by download instead of being rebuilt."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from faultledger.jobs.ingest import daily_snapshots, load_at, load_times
 from faultledger.operators import revisions
 from faultledger.sources.lake import Lake
-from faultledger.sources.scratch import materialise
+from faultledger.sources.scratch import materialise, scratch_scope
 from faultledger.sources.tables import Table
 from faultledger.sources.versioned import DELETED, VersionedTable
 
@@ -23,11 +24,22 @@ def set_aside(lake: Lake, ingested_at: datetime) -> Table:
     return Table(lake.spark, f"{current_outages(lake).path}_set_aside/load={ingested_at:%Y%m%dT%H%M%S%f}")
 
 
-def outage_history(lake: Lake) -> VersionedTable:
+def outage_history(lake: Lake) -> DataFrame:
     """Every version of every record, with the snapshot dates between which it was valid."""
+    table = _open_versions(lake)
+    return _with_closed(table, table.receipt()["closed"].values())
+
+
+def _open_versions(lake: Lake) -> VersionedTable:
+    """The versions that are still valid. Its receipt names, for each day, the folder of those that ended then."""
     return lake.maintained("outage_history")
 
 
+def _with_closed(table: VersionedTable, folders: Iterable[str]) -> DataFrame:
+    still_open, paths = table.read(), [f"{table.path}/{folder}" for folder in folders]
+    return still_open.union(table.spark.read.schema(still_open.schema).parquet(*paths)) if paths else still_open
+
+
 def company_months(lake: Lake) -> VersionedTable:
     """Outages and SAIDI per company and month."""
     return lake.maintained("company_months", *revisions.COMPANY_MONTH)
@@ -38,46 +50,62 @@ def merge_load(lake: Lake, load: DataFrame, ingested_at: datetime) -> None:
 
     The side table is written last, so its receipt marks the whole download as merged.
     """
-    table = current_outages(lake)
-    stored = table.read() if table.exists() else load.limit(0)
-    table.replace(revisions.upsert_outages(stored, load))
-    set_aside(lake, ingested_at).write(load.where(~revisions.has_outage_key()))
+    _merge_into(current_outages(lake), load, set_aside(lake, ingested_at))
 
 
 def merge_loads(lake: Lake, loads: DataFrame) -> DataFrame:
-    """Merge, oldest first, the downloads that have not been merged yet, and return the current outages."""
+    """Merge, oldest first, the downloads that have not been merged yet, and return the current outages.
+
+    However many downloads a run merges, it leaves one new copy of the table.
+    """
+    table = current_outages(lake)
     for instants in load_times(loads).values():
         for instant in instants:
             if not set_aside(lake, instant).is_finished():
-                merge_load(lake, load_at(loads, instant), instant)
-    table = current_outages(lake)
+                _merge_into(table, load_at(loads, instant), set_aside(lake, instant))
     return table.read() if table.exists() else loads.limit(0)
 
 
+def _merge_into(table: VersionedTable, load: DataFrame, side_table: Table) -> None:
+    table.replace(revisions.upsert_outages(table.read() if table.exists() else load.limit(0), load))
+    table.retire_own_versions()
+    side_table.write(load.where(~revisions.has_outage_key()))
+
+
 def record_snapshot(lake: Lake, snapshot: DataFrame, day: date) -> None:
-    """Extend ``outage_history`` by the snapshot of ``day``.
+    """Extend ``outage_history`` by the snapshot of ``day``. Versions that ended on earlier days are not touched.
 
     The latest day may be recorded again, which replaces what was recorded for it; an earlier day may not.
     """
-    table = outage_history(lake)
-    latest = _latest_recorded_day(table)
-    if latest is None:
-        history = revisions.start_history(snapshot, day)
-    elif day >= latest:
-        history = revisions.extend_history(revisions.history_before(table.read(), day), snapshot, day)
-    else:
-        raise ValueError(f"cannot record {day}: the history already reaches {latest}")
-    table.replace(history, day=day.isoformat())
+    _record_into(_open_versions(lake), snapshot, day)
 
 
 def record_snapshots(lake: Lake, loads: DataFrame) -> DataFrame:
     """Record each day's last download, from the latest recorded day on, and return the history."""
-    table = outage_history(lake)
+    table = _open_versions(lake)
     resume_from = _latest_recorded_day(table) or date.min
     for day, snapshot in daily_snapshots(loads).items():
         if day >= resume_from:
-            record_snapshot(lake, snapshot, day)
-    return table.read() if table.exists() else revisions.start_history(loads.limit(0), date.max)
+            _record_into(table, snapshot, day)
+    return outage_history(lake) if table.exists() else revisions.start_history(loads.limit(0), date.max)
+
+
+def _record_into(table: VersionedTable, snapshot: DataFrame, day: date) -> None:
+    """The day's closed versions go to a new folder, which counts once the open ones' receipt names it."""
+    latest, label = _latest_recorded_day(table), day.isoformat()
+    if latest is None:
+        table.replace(revisions.start_history(snapshot, day), day=label, closed={})
+        return
+    if day < latest:
+        raise ValueError(f"cannot record {day}: the history already reaches {latest}")
+    closed, is_open = table.receipt()["closed"], F.col("valid_to").isNull()
+    before = revisions.history_before(_with_closed(table, [closed[label]] if label in closed else []), day)
+    closed[label] = f"closed/{label}-after-{table.latest_version()}"
+    with scratch_scope(table.spark):
+        revised = materialise(revisions.extend_history(before, snapshot, day))
+        Table(table.spark, f"{table.path}/{closed[label]}").write(revised.where(~is_open))
+        table.replace(revised.where(is_open), day=label, closed=closed)
+    table.retire_own_versions()
 
 
 def _latest_recorded_day(history: VersionedTable) -> date | None:

@@ -1,7 +1,7 @@
 """Upserts on plain Parquet, in numbered steps that each happen wholly or not at all."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -31,6 +31,7 @@ class VersionedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
+    _own_versions: set[int] = field(default_factory=set, compare=False, repr=False)
 
     def latest_version(self) -> int | None:
         """The number of the last finished update, or None for a table never written."""
@@ -65,7 +66,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make ``rows`` the whole table. They may be derived from its current rows."""
         number = max(self.receipt()["parts"], default=-1) + 1
-        self._version(number).write(rows, parts=[number], **facts)
+        self._write([number], rows, facts)
 
     def merge(self, changes: DataFrame, **facts: Any) -> None:
         """Insert or update rows by key, and delete those whose optional ``_deleted`` column is true."""
@@ -73,7 +74,18 @@ class VersionedTable:
         number = max(parts, default=-1) + 1
         kept = [part for part in parts if part <= number - _fold_span(number + 1)]
         folded = self._newest([*(self._version(part).read() for part in parts[len(kept) :]), changes])
-        self._version(number).write(folded if kept else _surviving(folded), parts=[*kept, number], **facts)
+        self._write([*kept, number], folded if kept else _surviving(folded), facts)
+
+    def retire_own_versions(self) -> None:
+        """Remove the versions that this object wrote and has since superseded. Those of earlier runs stay."""
+        for number in self._own_versions - set(self.receipt()["parts"]):
+            system, location = files.locate(self.spark, self._version(number).path)
+            system.delete(location, True)
+            self._own_versions.remove(number)
+
+    def _write(self, parts: list[int], rows: DataFrame, facts: dict[str, Any]) -> None:
+        self._version(parts[-1]).write(rows, parts=parts, **facts)
+        self._own_versions.add(parts[-1])
 
     def _version(self, number: int) -> Table:
         return Table(self.spark, f"{self.path}/version={number}")

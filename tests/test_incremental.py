@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,30 @@ def test_merging_resumes_after_the_last_finished_download(lake, loads):
     assert_same_rows(current(lake), CURRENT)
 
 
+def test_a_run_retires_its_own_superseded_versions_and_no_others(spark, lake, loads):
+    incremental.merge_load(lake, records_of(spark, [], LOADS_SCHEMA), utc("2026-05-01"))
+    incremental.merge_loads(lake, loads)
+    versions = Path(incremental.current_outages(lake).path).iterdir()
+    assert sorted(folder.name for folder in versions) == ["version=0", "version=2"]
+    assert_same_rows(current(lake), CURRENT)
+
+
+def test_a_new_snapshot_leaves_closed_history_untouched_even_with_a_new_column(spark, lake):
+    def closed_files():
+        return {path: path.stat().st_mtime_ns for path in Path(lake.root).glob("**/closed/*/*.parquet")}
+
+    for day, identifiers in [(MONDAY, "ab"), (TUESDAY, "b")]:
+        incremental.record_snapshot(lake, records_of(spark, [record(identifier=i) for i in identifiers]), day)
+    before, wednesday = closed_files(), date(2026, 6, 10)
+    incremental.record_snapshot(lake, records_of(spark, [record()]).selectExpr("*", "1 as crew"), wednesday)
+    assert before and before.items() < closed_files().items()
+    assert spark.read.parquet(*map(str, closed_files())).count() == 2
+    assert_same_rows(
+        incremental.outage_history(lake).select("interruption_identifier", "crew", "valid_to"),
+        [("a", None, TUESDAY), ("b", None, wednesday), ("a1", 1, None)],
+    )
+
+
 def test_history_reproduces_every_snapshot_and_can_be_run_again(spark, lake, messy_dir):
     loads = Inputs(spark, messy_dir).loads()
     history = incremental.record_snapshots(lake, loads)
@@ -62,7 +87,7 @@ def test_a_later_download_of_the_latest_day_replaces_it_without_a_trace(spark, l
     for day, identifiers in [(MONDAY, "ab"), (TUESDAY, "ax"), (TUESDAY, "bc")]:
         incremental.record_snapshot(lake, records_of(spark, [record(identifier=i) for i in identifiers]), day)
     assert_same_rows(
-        incremental.outage_history(lake).read().select("interruption_identifier", "valid_from", "valid_to"),
+        incremental.outage_history(lake).select("interruption_identifier", "valid_from", "valid_to"),
         [("a", MONDAY, TUESDAY), ("b", MONDAY, None), ("c", TUESDAY, None)],
     )
     with pytest.raises(ValueError, match="already reaches"):
