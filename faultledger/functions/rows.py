@@ -17,6 +17,16 @@ def columns_of(rows: DataFrame, without: Iterable[str] = ()) -> list[Column]:
     return [named(name) for name in rows.columns if name not in left_out]
 
 
+def unused_name(rows: DataFrame, name: str, prefix: str = "_") -> str:
+    """``name``, with ``prefix`` put before it until no column has that name in any case."""
+    return unused_name(rows, prefix + name, prefix) if name.lower() in map(str.lower, rows.columns) else name
+
+
+def make_room(rows: DataFrame, name: str) -> DataFrame:
+    """Rename a published column that is in the way of a result column, to ``source_<name>``."""
+    return rows.withColumnRenamed(name, unused_name(rows, name, "source_"))
+
+
 def row_hash(columns: Iterable[Column], seed: int) -> Column:
     """A seeded 64-bit hash of the row's content, the same on every run and task retry.
 

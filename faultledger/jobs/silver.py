@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from faultledger.functions.rows import unused_name
 from faultledger.operators import cleaning, summaries
 from faultledger.operators.disclosures import feeder_figures
 from faultledger.operators.standard_causes import standard_vocabulary
@@ -50,14 +51,14 @@ def write_silver(
     """
     require_columns(records, CORE_COLUMNS)
     vocabulary = standard_vocabulary(lake.spark) if vocabulary is None else vocabulary
-    edition, audit = Observation(), Observation()
+    edition, audit, copies = Observation(), Observation(), unused_name(records, "copies")
     aliases = lake.silver(VOCABULARY).snapshot(day)
     aliases.write(vocabulary.observe(edition, vocabulary_checksum().alias("vocabulary")))
     outages = (
-        cleaning.with_outage_columns(cleaning.count_copies(records), aliases.read())
-        .observe(audit, *cleaning.audit_counts())
+        cleaning.with_outage_columns(cleaning.count_copies(records, copies), aliases.read())
+        .observe(audit, *cleaning.audit_counts(copies))
         .where(F.col("duration_minutes") > 0)
-        .drop("copies")
+        .drop(copies)
     )
     silver = lake.silver().snapshot(day)
     silver.write(cleaning.stamped(outages, "silver", processed_at), audit, **edition.get, **facts)

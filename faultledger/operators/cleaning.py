@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
 from faultledger.functions.periods import MINUTE, elapsed, stamp
-from faultledger.functions.rows import columns_of
+from faultledger.functions.rows import columns_of, make_room
 from faultledger.operators.vocabulary import categorise
 from faultledger.sources.schemas import DERIVED_COLUMNS, LINEAGE_COLUMNS
 
@@ -70,16 +70,17 @@ def faults(outages: DataFrame, *having: str) -> DataFrame:
     return known(outages.where("is_unplanned"), *having)
 
 
-def count_copies(records: DataFrame) -> DataFrame:
-    """Each distinct record once, with the number of times it occurs as ``copies``."""
-    return records.groupBy(columns_of(records)).agg(F.count("*").alias("copies"))
+def count_copies(records: DataFrame, copies: str = "copies") -> DataFrame:
+    """Each distinct record once, with the number of times it occurs as column ``copies``."""
+    records = make_room(records, copies)
+    return records.groupBy(columns_of(records)).agg(F.count("*").alias(copies))
 
 
-def audit_counts() -> list[Column]:
+def audit_counts(copies: str = "copies") -> list[Column]:
     """Aggregates over ``count_copies`` that account for every raw row; the first is the sum of the rest."""
     return [
-        total("copies").alias("raw_rows"),
-        total(F.col("copies") - 1).alias("duplicates_removed"),
+        total(copies).alias("raw_rows"),
+        total(F.col(copies) - 1).alias("duplicates_removed"),
         F.count_if(~has_valid_duration()).alias("invalid_removed"),
         F.count_if(has_valid_duration()).alias("silver_rows"),
     ]
@@ -98,4 +99,4 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(end < start, "end_before_start")
         .otherwise("zero_duration")
     )
-    return count_copies(records.where(~has_valid_duration()).withColumn("reason", reason))
+    return count_copies(make_room(records, "reason").where(~has_valid_duration()).withColumn("reason", reason))
