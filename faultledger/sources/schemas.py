@@ -12,6 +12,10 @@ DISCLOSURES_SCHEMA = (
 )
 VOCABULARY_SCHEMA = "alias string, category string"
 EDITS_SCHEMA = f"{VOCABULARY_SCHEMA}, edited_at timestamp"
+FILINGS_SCHEMA = (
+    "edb string, interruption_identifier string, feeder_id bigint, start_datetime timestamp, filed_at timestamp"
+)
+LIMITS_SCHEMA = "edb string, reporting_year int, saidi_limit double, saifi_limit double"
 
 TIME_COLUMNS = ("start_datetime", "end_datetime")
 FEEDER = ("edb", "feeder_id")

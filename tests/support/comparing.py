@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from faultledger.plans.catalog import with_common_terms
+from tests.support.records import TABLE_SCHEMAS
 
-PUBLISHED_TABLES = ("interruptions", "interruption_loads", "disclosures", "cause_aliases", "alias_edits")
 PROCESSING_STAMPS = ("silver_processed_at", "gold_processed_at")
 
 
@@ -38,7 +38,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run a statement in DuckDB over views of the published tables in a folder."""
     with duckdb.connect() as database:
-        for table in PUBLISHED_TABLES:
+        for table in TABLE_SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)

@@ -50,9 +50,9 @@ EDITS = (
 
 
 def messy_tables(seed: int = 1, size: int = 1500) -> dict[str, list[Record]]:
-    """All five published tables by name."""
+    """All published tables by name."""
     random = Random(seed)
-    return {
+    tables = {
         "interruptions": messy_records(random, size),
         "interruption_loads": _loads(random, size // 8),
         "disclosures": [_disclosure(random) for _ in range(size // 2)],
@@ -61,6 +61,9 @@ def messy_tables(seed: int = 1, size: int = 1500) -> dict[str, list[Record]]:
             {"alias": alias, "category": category, "edited_at": day and utc(day)} for alias, category, day in EDITS
         ],
     }
+    tables["interruption_filings"] = [_receipt(random, row) for row in random.choices(tables["interruptions"], k=2000)]
+    tables["reliability_limits"] = [_limit(random) for _ in range(40)]
+    return tables
 
 
 def messy_records(random: Random, size: int) -> list[Record]:
@@ -121,5 +124,15 @@ def _disclosure(random: Random) -> Record:
     )
 
 
+def _receipt(random: Random, filed: Record) -> Record:
+    delay = random.choice((0, 1, 1, 7, 45, 400, -1)) * random.choice((timedelta(days=1), timedelta(microseconds=1)))
+    return {**filed, **_with_nulls(random, filed_at=(filed["start_datetime"] or utc("1970-01-01")) + delay)}
+
+
+def _limit(random: Random) -> Record:
+    limits = {f"{index}_limit": random.choice((0.0, 3.5, 1e6, math.nan)) for index in ("saidi", "saifi")}
+    return _with_nulls(random, edb=random.choice(COMPANIES), reporting_year=random.randint(2023, 2026), **limits)
+
+
 def _with_nulls(random: Random, **values: object) -> Record:
     return {name: None if random.random() < 0.04 else value for name, value in values.items()}

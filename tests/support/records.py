@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
     "disclosures": schemas.DISCLOSURES_SCHEMA,
     "cause_aliases": schemas.VOCABULARY_SCHEMA,
     "alias_edits": schemas.EDITS_SCHEMA,
+    "interruption_filings": schemas.FILINGS_SCHEMA,
+    "reliability_limits": schemas.LIMITS_SCHEMA,
 }
 
 ARROW_TYPES = {
