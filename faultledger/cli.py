@@ -17,6 +17,7 @@ from faultledger.operators import profiling
 from faultledger.operators.gold import REPORTING_YEAR
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.plans.catalog import Query, all_queries
+from faultledger.plans.inputs import lake_as_of
 from faultledger.session import build_session
 from faultledger.sources.datasets import MissingColumnsError, read_dataset
 from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, Lake
@@ -30,13 +31,7 @@ from faultledger.streaming.silver import append_silver, silver_arrivals
 STREAMS = ("silver", "trend", "totals", "alerts", "bursts", "episodes", "latest-loads")
 
 # Problems with the data or the state of the lake, which deserve a message rather than a stack trace.
-EXPECTED_ERRORS = (
-    AnalysisException,
-    MissingColumnsError,
-    MissingTableError,
-    gold.MixedGoldError,
-    ingest.IngestError,
-)
+EXPECTED_ERRORS = (AnalysisException, MissingColumnsError, MissingTableError, ingest.IngestError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -88,7 +83,7 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
     """Publish the gold tables from a day's silver snapshot."""
     lake = Lake(spark, options.lake)
     gold.build_gold(lake, options.day, Period.reporting_year(options.year))
-    _show(gold.read_gold(lake), options)
+    _show(lake.gold().read(), options)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -133,12 +128,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         "episodes": episodes.follow_episodes,
         "latest-loads": scorecards.follow_latest_loads,
     }[options.job]
+    if options.inbox is None:
+        start = partial(start, deduplicate=False)
     start(lake, arrivals, every=options.every).awaitTermination()
 
 
 def _query(query: Query, spark: SparkSession, options: Namespace) -> None:
     own_options = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(query)}
-    result = query(spark, options.data, **own_options)
+    data = lake_as_of(options.data, options.as_of) if options.as_of else options.data
+    result = query(spark, data, **own_options)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -209,6 +207,7 @@ def _add_query_options(command: ArgumentParser, query: Query) -> None:
     """Give the command one option for each of the query's own parameters, typed like its default."""
     command.description = query.__doc__
     command.add_argument("--data", required=True, help="folder of published tables, or root of a lake")
+    command.add_argument("--as-of", type=date.fromisoformat, help="day of the lake to read; default: the latest")
     command.add_argument("--output", help="new folder to write the result to; default: print it")
     for parameter in _own_parameters(query):
         default = parameter.default

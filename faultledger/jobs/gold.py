@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from faultledger.functions.periods import Period
 from faultledger.operators import gold
 from faultledger.operators.cleaning import stamped
-from faultledger.session import concurrently
 from faultledger.sources.lake import Lake
 
-GOLD_TABLES = ("company_performance", "cause_breakdown", "monthly_trend")
-
-
-class MixedGoldError(RuntimeError):
-    """The gold tables come from different runs, because the last run stopped between them."""
-
 
 def build_gold(
     lake: Lake,
@@ -26,7 +19,8 @@ def build_gold(
 ) -> None:
     """Replace the three gold tables from the silver snapshot of ``day``, by default the latest.
 
-    Only the monthly trend is limited to ``period``. Each table scans just the silver columns it needs.
+    Only the monthly trend is limited to ``period``. Each table scans just the silver columns it needs. Until
+    all three are written, readers go on seeing the previous three.
     """
     silver = lake.silver().snapshot(day)
     outages = silver.read()
@@ -37,32 +31,18 @@ def build_gold(
         "cause_breakdown": gold.cause_breakdown(outages),
         "monthly_trend": gold.monthly_trend(outages, period),
     }
-
-    def publish(name: str) -> None:
-        lake.gold(name).write(stamped(tables[name], "gold", processed_at), **facts)
-
-    concurrently(lake.spark, publish, GOLD_TABLES)
+    lake.gold().publish({name: stamped(rows, "gold", processed_at) for name, rows in tables.items()}, **facts)
 
 
 def is_gold_current(lake: Lake, day: date, period: Period = gold.REPORTING_PERIOD) -> bool:
-    """Whether all gold tables were built for ``period`` from the silver snapshot now stored for ``day``."""
-    silver = lake.silver().snapshot(day)
-    return all(
-        table.is_built_from(silver) and Period(*table.receipt()["period"]) == period
-        for table in map(lake.gold, GOLD_TABLES)
-    )
-
-
-def read_gold(lake: Lake) -> dict[str, DataFrame]:
-    """The stored gold tables by name, after checking that they were built from the same silver."""
-    if len({lake.gold(name).receipt()["built_from"] for name in GOLD_TABLES}) > 1:
-        raise MixedGoldError(f"the gold tables under {lake.root} do not belong together; build them again")
-    return {name: lake.gold(name).read() for name in GOLD_TABLES}
+    """Whether the gold tables were built for ``period`` from the silver snapshot now stored for ``day``."""
+    edition = lake.gold().current()
+    return edition.is_built_from(lake.silver().snapshot(day)) and Period(*edition.receipt()["period"]) == period
 
 
 def gold_contents(lake: Lake) -> DataFrame:
     """Every stored gold row in one listing: its table, its key and the measures all three tables have."""
-    stored = read_gold(lake)
+    stored = lake.gold().read()
 
     def listed(name: str, events: str, *key: str) -> DataFrame:
         return stored[name].select(

@@ -7,22 +7,26 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultledger.functions.measures import total
 from faultledger.functions.periods import midnight, stamp, today
 from faultledger.session import concurrently
-from faultledger.sources.datasets import read_dataset, small_table
+from faultledger.sources.datasets import dataset_identity, read_dataset, small_table
 from faultledger.sources.lake import INTERRUPTIONS, Lake
 from faultledger.sources.releases import read_releases
-from faultledger.sources.tables import Snapshot
+from faultledger.sources.tables import MissingTableError, Snapshot
 
 log = logging.getLogger(__name__)
 
 # The regulator that publishes the datasets.
 SOURCE = "COMCOM"
 
+# More than ten years of hourly downloads. A table with more was stamped row by row, and is refused.
+MAX_LOADS = 100_000
+
 OUTCOME_SCHEMA = (
     "dataset string, status string, row_count bigint, companies bigint, column_count int, error string"
 )
@@ -49,10 +53,10 @@ def with_lineage(records: DataFrame, ingested_at: datetime | None = None, source
     return records.withColumns({"ingested_at": stamp(ingested_at), "source": F.lit(source)})
 
 
-def land(snapshot: Snapshot, records: DataFrame, ingested_at: datetime | None = None) -> None:
-    """Store one download as a bronze snapshot. Its time, by default the present, also goes into the receipt."""
+def land(snapshot: Snapshot, records: DataFrame, ingested_at: datetime | None = None, **facts: str) -> None:
+    """Store one download as a bronze snapshot. Its time, by default the present, and ``facts`` go into the receipt."""
     ingested_at = ingested_at or datetime.now(UTC)
-    snapshot.write(with_lineage(records, ingested_at), ingested_at=ingested_at.astimezone(UTC).isoformat())
+    snapshot.write(with_lineage(records, ingested_at), ingested_at=ingested_at.astimezone(UTC).isoformat(), **facts)
 
 
 def downloaded_at(snapshot: Snapshot) -> datetime:
@@ -60,6 +64,16 @@ def downloaded_at(snapshot: Snapshot) -> datetime:
     return datetime.fromisoformat(snapshot.receipt()["ingested_at"])
 
 
+def is_landed(snapshot: Snapshot, uri: str) -> bool:
+    """Whether the snapshot holds what is now at ``uri``, or what was there before the publisher took it away."""
+    if not snapshot.is_finished() or (receipt := snapshot.receipt()).get("landed_from") != uri:
+        return False
+    try:
+        return receipt["identity"] == dataset_identity(snapshot.spark, uri)
+    except AnalysisException as error:
+        return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def ingest(
     lake: Lake, registry: Mapping[str, str], day: date | None = None, ingested_at: datetime | None = None
 ) -> list[Outcome]:
@@ -72,9 +86,10 @@ def ingest(
 
     def land_dataset(dataset: str) -> Outcome:
         try:
+            identity = dataset_identity(lake.spark, registry[dataset])
             records = read_dataset(lake.spark, registry[dataset], required=["edb"])
             snapshot = lake.bronze(dataset).snapshot(day)
-            land(snapshot, records, ingested_at)
+            land(snapshot, records, ingested_at, landed_from=registry[dataset], identity=identity)
             rows, companies = snapshot.read().agg(F.count("*"), F.count_distinct("edb")).first()
         except Exception as error:
             log.warning("could not land %s: %s", dataset, error)
@@ -112,8 +127,11 @@ def outcome_table(lake: Lake, outcomes: list[Outcome]) -> DataFrame:
 
 def load_times(loads: DataFrame) -> dict[date, list[datetime]]:
     """When each download in a table of downloads was made, by UTC day, oldest first."""
+    found = loads.select(F.unix_micros("ingested_at")).distinct().take(MAX_LOADS + 1)
+    if len(found) > MAX_LOADS:
+        raise IngestError(f"over {MAX_LOADS} values of ingested_at; it should be the same on all rows of a download")
     by_day = defaultdict(list)
-    for (since_epoch,) in sorted(loads.select(F.unix_micros("ingested_at")).distinct().collect()):
+    for (since_epoch,) in sorted(found):
         instant = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
         by_day[instant.date()].append(instant)
     return dict(by_day)
@@ -129,8 +147,8 @@ def daily_snapshots(loads: DataFrame) -> dict[date, DataFrame]:
     return {day: load_at(loads, instants[-1]) for day, instants in load_times(loads).items()}
 
 
-def land_loads(lake: Lake, loads: DataFrame, dataset: str = INTERRUPTIONS) -> None:
-    """Land each download as the snapshot of its UTC day, so that a day's last download is the one kept.
+def land_loads(lake: Lake, loads: DataFrame, dataset: str = INTERRUPTIONS, one_by_one: bool = False) -> None:
+    """Land each UTC day's last download as that day's snapshot; ``one_by_one``, after landing its earlier ones.
 
     A day that already holds the same download or a later one is left alone, and so is all that was built from it.
     """
@@ -138,15 +156,15 @@ def land_loads(lake: Lake, loads: DataFrame, dataset: str = INTERRUPTIONS) -> No
 
     def land_day(day: date) -> None:
         snapshot = lake.bronze(dataset).snapshot(day)
-        for instant in times[day]:
+        for instant in times[day] if one_by_one else times[day][-1:]:
             if not snapshot.is_finished() or downloaded_at(snapshot) < instant:
                 land(snapshot, load_at(loads, instant), instant)
 
     concurrently(lake.spark, land_day, times)
 
 
-def stored_loads(lake: Lake) -> DataFrame:
-    """The outage snapshots of a lake that has any, as one table of downloads.
+def stored_loads(lake: Lake, until: date = date.max) -> DataFrame:
+    """A lake's outage snapshots, up to and including a day, as one table of downloads.
 
     Each ``ingested_at`` is a constant, so selecting one download reads no other day. A download that was landed
     under another day than its own counts as made at the start of that day.
@@ -158,7 +176,9 @@ def stored_loads(lake: Lake) -> DataFrame:
         within_day = instant if instant.date() == day else midnight(day)
         return snapshot.read().drop("source").withColumn("ingested_at", stamp(within_day))
 
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(as_load, lake.bronze().days()))
+    if not (days := [day for day in lake.bronze().days() if day <= until]):
+        raise MissingTableError(f"no finished snapshot under {lake.root} by {until}")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(as_load, days))
 
 
 def bronze_inventory(lake: Lake) -> DataFrame:

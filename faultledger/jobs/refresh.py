@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from faultledger.functions.periods import Period
-from faultledger.jobs.gold import GOLD_TABLES, build_gold, is_gold_current
-from faultledger.jobs.ingest import ingest, require_success
+from faultledger.jobs.gold import build_gold, is_gold_current
+from faultledger.jobs.ingest import ingest, is_landed, require_success
 from faultledger.jobs.silver import build_silver, pending_days
 from faultledger.operators.gold import REPORTING_PERIOD
 from faultledger.session import concurrently
@@ -27,11 +27,12 @@ def refresh_lake(
 ) -> None:
     """Build the layers of ``day`` in order, up to and including ``through``, each from the stored one before.
 
-    A table is kept if it is finished and what it was built from, the ``vocabulary`` included, has not changed
-    since. If a dataset cannot be landed, whatever does not depend on it is built before ``IngestError`` is raised.
+    A table is kept if it is finished and what it was built from has not changed since; that goes for the
+    source files and the ``vocabulary`` too. If a dataset cannot be landed, whatever does not depend on it is built
+    before ``IngestError`` is raised.
     """
     wanted = LAYERS[: LAYERS.index(through) + 1]
-    unlanded = {name: uri for name, uri in sources.items() if not lake.bronze(name).snapshot(day).is_finished()}
+    unlanded = {name: uri for name, uri in sources.items() if not is_landed(lake.bronze(name).snapshot(day), uri)}
     outcomes = ingest(lake, unlanded, day)
     if not lake.bronze().snapshot(day).is_finished():
         require_success(outcomes)
@@ -45,11 +46,9 @@ def refresh_lake(
 def stored_row_counts(lake: Lake, datasets: Iterable[str], day: date) -> DataFrame:
     """The rows read back from every table of a finished refresh."""
     tables = {
-        **{f"bronze_{name}": lake.bronze(name).snapshot(day) for name in datasets},
-        f"silver_{INTERRUPTIONS}": lake.silver().snapshot(day),
-        **{name: lake.gold(name) for name in GOLD_TABLES},
+        **{f"bronze_{name}": lake.bronze(name).snapshot(day).read() for name in datasets},
+        f"silver_{INTERRUPTIONS}": lake.silver().snapshot(day).read(),
+        **lake.gold().read(),
     }
-    counts = concurrently(
-        lake.spark, lambda name: {"table_name": name, "row_count": tables[name].read().count()}, tables
-    )
+    counts = concurrently(lake.spark, lambda name: {"table_name": name, "row_count": tables[name].count()}, tables)
     return small_table(lake.spark, counts, "table_name string, row_count bigint")

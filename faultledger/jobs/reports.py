@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultledger.jobs.gold import read_gold
 from faultledger.operators import dashboard, durations, profiling, summaries
 from faultledger.session import concurrently
 from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, Lake
 from faultledger.sources.schemas import TIME_COLUMNS
+from faultledger.sources.scratch import materialise
 
 
 def deliver(lake: Lake, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Compute the reports side by side, store each under its name, and return them as stored."""
-    concurrently(lake.spark, lambda name: lake.report(name).write(reports[name]), reports)
+    concurrently(lake.spark, lambda name: lake.report(name).replace(reports[name]), reports)
     return {name: lake.report(name).read() for name in reports}
 
 
@@ -27,20 +27,32 @@ def by_dataset(profiles: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def raw_reports(records: DataFrame, disclosures: DataFrame) -> dict[str, DataFrame]:
-    """What to know about the two published datasets before deciding how to clean them."""
-    datasets = {INTERRUPTIONS: records, DISCLOSURES: disclosures}
-    companies = profiling.raw_company_summary(records)
-    label = ["planned_or_unplanned"]
+    """What to know about the two published datasets before deciding how to clean them.
+
+    The records are scanned three times: whole for their totals, and two columns each for frequencies and preview.
+    """
+    label = "planned_or_unplanned"
+    passes = (
+        profiling.filing_totals(records, *profiling.raw_sums(F.col("copies"))),
+        profiling.value_frequencies(records, [label, "cause"], with_null=[label]),
+    )
+    filings, frequencies = concurrently(records.sparkSession, materialise, passes)
+    causes = frequencies.where(F.col("column_name") == "cause").withColumnRenamed("raw_value", "cause")
+    companies = profiling.summarise_companies(filings)
+    overviews = {
+        INTERRUPTIONS: profiling.dataset_overview(filings, records.columns),
+        DISCLOSURES: profiling.dataset_overview(profiling.filing_totals(disclosures), disclosures.columns),
+    }
     return {
-        "dataset_overview": by_dataset({name: profiling.dataset_overview(datasets[name]) for name in datasets}),
-        "planning_labels": profiling.value_frequencies(records, label, with_null=label),
-        "top_raw_causes": profiling.top_values(records, "cause"),
-        "distinct_causes": profiling.distinct_values(records, "cause"),
+        "dataset_overview": by_dataset(overviews),
+        "planning_labels": frequencies.where(F.col("column_name") == label),
+        "top_raw_causes": profiling.top_values(causes, "cause", weight="row_count"),
+        "distinct_causes": profiling.distinct_values(causes, "cause"),
         "raw_company_summary": companies,
         "raw_industry_summary": profiling.raw_industry_summary(companies),
         "raw_column_types": profiling.column_types(records),
         "timestamp_preview": profiling.preview(records, TIME_COLUMNS),
-        "missing_values": profiling.missing_values(records),
+        "missing_values": profiling.missing_values(records, filings),
     }
 
 
@@ -60,9 +72,9 @@ def silver_reports(lake: Lake, day: date | None = None) -> dict[str, DataFrame]:
 
 def dashboard_reports(lake: Lake) -> dict[str, DataFrame]:
     """Everything the dashboard shows, answered from the stored gold tables alone."""
-    gold = read_gold(lake)
+    gold = lake.gold().read()
     performance = gold["company_performance"]
-    worst_causes = dashboard.worst_company_causes(performance, gold["cause_breakdown"])
+    worst_causes = materialise(dashboard.worst_company_causes(performance, gold["cause_breakdown"]))
     return {
         "headline": dashboard.headline(performance),
         "league_table": dashboard.league_table(performance),

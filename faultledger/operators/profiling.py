@@ -5,23 +5,29 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultledger.functions.measures import across_companies, of_best, of_worst, position, rounded_total, total
-from faultledger.functions.rounding import hundredths, rounded_ratio
-from faultledger.functions.rows import columns_of, named
+from faultledger.functions.measures import across_companies, of_best, of_worst, position, total
+from faultledger.functions.rounding import exact_sum, hundredths, merged_sum, rounded_ratio, rounded_sum
+from faultledger.functions.rows import columns_of, make_room, named
 from faultledger.operators.cleaning import count_copies, known
 from faultledger.sources.datasets import small_table
 
 
-def dataset_overview(records: DataFrame) -> DataFrame:
-    """One row with the size, the companies, the filing years and the surplus copies of a dataset."""
-    filings = (
-        count_copies(records)
-        .groupBy("edb", "disc_yr")
-        .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
-    )
+def filing_totals(records: DataFrame, *more: Column) -> DataFrame:
+    """Per company and filing year: ``rows``, ``distinct_rows``, and each column's ``missing`` values.
+
+    Several reports can be drawn from this one pass. ``more`` are further aggregates over ``count_copies``.
+    """
+    counted, copies = count_copies(records), F.col("copies")
+    missing = F.array(*(total(F.when(column.isNull(), copies)) for column in columns_of(counted)[:-1]))
+    sizes = F.sum(copies).alias("rows"), F.count("*").alias("distinct_rows")
+    return counted.groupBy("edb", "disc_yr").agg(*sizes, missing.alias("missing"), *more)
+
+
+def dataset_overview(filings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From ``filing_totals``: one row with the size, companies, filing years and surplus copies of a dataset."""
     return filings.agg(
         total("rows").alias("row_count"),
-        F.lit(len(records.columns)).alias("column_count"),
+        F.lit(len(columns)).alias("column_count"),
         F.count_distinct("edb").alias("companies"),
         F.array_join(F.sort_array(F.collect_set("disc_yr")).cast("array<string>"), ",").alias("years"),
         total(F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
@@ -44,20 +50,27 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """``column_types`` with the exact number of different non-null values, from one scan."""
-    return _per_column(rows, "distinct_values", [F.count_distinct(column) for column in columns_of(rows)])
+    counts = rows.agg(F.array(*map(F.count_distinct, columns_of(rows))))
+    return _per_column(rows, "distinct_values", counts)
+
 
+def missing_values(rows: DataFrame, filings: DataFrame | None = None) -> DataFrame:
+    """The columns that have nulls, and how many; given the rows' ``filing_totals``, without another scan.
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """The columns that have nulls, and how many. Empty text is not missing."""
-    counts = _per_column(rows, "missing", [F.count("*") - F.count(column) for column in columns_of(rows)])
-    return counts.where(F.col("missing") > 0).select("column_name", "missing")
+    Empty text is not missing.
+    """
+    if filings is None:
+        counts = rows.agg(F.array(*(F.count("*") - F.count(column) for column in columns_of(rows))))
+    else:
+        counts = filings.agg(F.array(*(F.sum(F.col("missing")[place]) for place in range(len(rows.columns)))))
+    return _per_column(rows, "missing", counts).where(F.col("missing") > 0).select("column_name", "missing")
 
 
-def _per_column(rows: DataFrame, name: str, aggregates: Sequence[Column]) -> DataFrame:
-    """One row per column of ``rows``, described and with its own aggregate as ``name``."""
+def _per_column(rows: DataFrame, name: str, figures: DataFrame) -> DataFrame:
+    """One row per column of ``rows``, described and with its element of the one array in ``figures`` as ``name``."""
     place = F.col("place")
     return (
-        rows.agg(F.array(*aggregates).alias("figures"))
+        figures.toDF("figures")
         .select(F.posexplode("figures").alias("place", name))
         .select(
             F.lit(rows.columns)[place].alias("column_name"),
@@ -87,10 +100,13 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     return known(rows, column).select(column).distinct().orderBy(column)
 
 
-def top_values(rows: DataFrame, column: str, count: int = 10) -> DataFrame:
-    """The ``count`` most frequent non-null values of a column; ties take the lesser value."""
+def top_values(rows: DataFrame, column: str, count: int = 10, weight: str | None = None) -> DataFrame:
+    """The ``count`` most frequent non-null values of a column; ties take the lesser value.
+
+    Where each row stands for several, ``weight`` names the column that says how many.
+    """
     most_frequent = [F.desc("row_count"), F.col(column)]
-    frequencies = known(rows, column).groupBy(column).agg(F.count("*").alias("row_count"))
+    frequencies = known(rows, column).groupBy(column).agg(F.sum(weight or F.lit(1)).alias("row_count"))
     top = frequencies.orderBy(most_frequent).limit(count)
     return top.withColumn("row_order", position(Window.orderBy(most_frequent)))
 
@@ -102,7 +118,7 @@ def preview(rows: DataFrame, columns: Sequence[str], count: int = 3) -> DataFram
 
 def duplicate_rows(records: DataFrame) -> DataFrame:
     """The records that occur more than once, with their number of ``surplus_copies``."""
-    repeated = count_copies(records).where(F.col("copies") > 1)
+    repeated = count_copies(make_room(records, "surplus_copies")).where(F.col("copies") > 1)
     return repeated.withColumn("surplus_copies", F.col("copies") - 1).drop("copies")
 
 
@@ -112,14 +128,24 @@ def raw_company_summary(records: DataFrame) -> DataFrame:
     Only the exact label ``Unplanned`` counts towards the rate. ``total_saidi_2025`` is named after the
     publication and covers every year in it.
     """
-    unplanned = F.count_if(F.col("planned_or_unplanned") == "Unplanned")
+    return summarise_companies(records.groupBy("edb").agg(F.count("*").alias("rows"), *raw_sums()))
+
+
+def raw_sums(copies: Column | None = None) -> list[Column]:
+    """Aggregates for ``summarise_companies``, over records that each count once or ``copies`` times."""
+    unplanned = F.when(F.col("planned_or_unplanned") == "Unplanned", F.lit(1) if copies is None else copies)
+    return [exact_sum(F.col("saidi_value"), copies).alias("saidi"), total(unplanned).alias("unplanned")]
+
+
+def summarise_companies(totals: DataFrame) -> DataFrame:
+    """``raw_company_summary`` from the ``rows`` and ``raw_sums`` of groups within companies."""
     return (
-        known(records, "edb")
+        known(totals, "edb")
         .groupBy("edb")
         .agg(
-            rounded_total("saidi_value").alias("total_saidi_2025"),
-            rounded_ratio(unplanned, F.count("*")).alias("unplanned_rate"),
-            F.count("*").alias("event_count"),
+            rounded_sum(merged_sum(F.col("saidi"))).alias("total_saidi_2025"),
+            rounded_ratio(F.sum("unplanned"), F.sum("rows")).alias("unplanned_rate"),
+            F.sum("rows").alias("event_count"),
         )
         .withColumn("row_order", position(across_companies().orderBy(F.desc("total_saidi_2025"), "edb")))
         .orderBy("row_order")

@@ -1,6 +1,7 @@
 """Where a query finds its input, and where it stores its output."""
 
 import logging
+import re
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -12,7 +13,7 @@ from faultledger.operators.cleaning import clean
 from faultledger.operators.disclosures import feeder_figures
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.sources import files
-from faultledger.sources.datasets import read_dataset
+from faultledger.sources.datasets import dataset_identity, read_dataset
 from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, VOCABULARY, Lake
 from faultledger.sources.schemas import LINEAGE_COLUMNS, VOCABULARY_SCHEMA
 from faultledger.sources.scratch import scratch_folder
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 
 LOADS = "interruption_loads"
 ALIAS_EDITS = "alias_edits"
+FILINGS = "interruption_filings"
+LIMITS = "reliability_limits"
 
 # The day under which the queries store a publication, unless they are given another.
 PUBLICATION_DAY = date(2026, 6, 9)
@@ -31,7 +34,8 @@ class Inputs:
     """The tables of a data folder.
 
     In a folder of published tables, each ``<name>.parquet``, outages are cleaned on the fly. In a lake they
-    come from the latest silver snapshot, which spares every query the whole-row shuffle of de-duplication.
+    come from silver, which spares every query the whole-row shuffle of de-duplication. All tables of a lake are read
+    as of one day: the one named by ``lake_as_of``, or else the latest that has silver, or else bronze.
     """
 
     spark: SparkSession
@@ -56,17 +60,25 @@ class Inputs:
     def loads(self) -> DataFrame:
         """Successive downloads of the outage dataset, told apart by ``ingested_at``; in a lake, its snapshots."""
         if self._has_bronze:
-            return stored_loads(self._lake)
+            return stored_loads(self._lake, until=self._named_day or date.max)
         return read_dataset(self.spark, self.path(LOADS), required=["ingested_at"])
 
     def alias_edits(self) -> DataFrame:
         """Hand edits that are not yet part of the vocabulary."""
         return read_dataset(self.spark, self.path(ALIAS_EDITS))
 
+    def receipts(self) -> DataFrame:
+        """The regulator's log of when each record reached it."""
+        return read_dataset(self.spark, self.path(FILINGS))
+
+    def limits(self) -> DataFrame:
+        """The regulator's yearly limits on each company's unplanned outages."""
+        return read_dataset(self.spark, self.path(LIMITS))
+
     def vocabulary(self) -> DataFrame:
         """The folder's cause vocabulary, or the built-in one if it has none."""
-        if self._silver_day:
-            return self._lake.silver(VOCABULARY).snapshot(self._silver_day).read()
+        if self._has_silver:
+            return self._lake.silver(VOCABULARY).snapshot(self._day).read()
         if not files.exists(self.spark, self.path(VOCABULARY)):
             log.info("no %s in %s, so using the built-in vocabulary", VOCABULARY, self.folder)
             return standard_vocabulary(self.spark)
@@ -74,26 +86,54 @@ class Inputs:
 
     def outages(self, categorised: bool = False) -> DataFrame:
         """The clean outages; they are sure to have ``cause_normalised`` only if ``categorised``."""
-        if self._silver_day:
-            return self._lake.silver().snapshot(self._silver_day).read()
+        if self._has_silver and not self._is_silver_outdated:
+            return self._lake.silver().snapshot(self._day).read()
         return clean(self.records(), self.vocabulary() if categorised else None)
 
+    def identity(self) -> str:
+        """Text that changes whenever the records or the vocabulary do."""
+        if self._has_bronze:
+            stored = (table.snapshot(self._day) for table in (self._lake.bronze(), self._lake.silver(VOCABULARY)))
+            return "; ".join(snapshot.receipt()["id"] for snapshot in stored if snapshot.is_finished())
+        paths = [path for path in map(self.path, (INTERRUPTIONS, VOCABULARY)) if files.exists(self.spark, path)]
+        return "; ".join(dataset_identity(self.spark, path) for path in paths)
+
     def _published(self, dataset: str) -> DataFrame:
         if self._has_bronze:
-            return self._lake.bronze(dataset).snapshot().read().drop(*LINEAGE_COLUMNS)
+            return self._lake.bronze(dataset).snapshot(self._day).read().drop(*LINEAGE_COLUMNS)
         return read_dataset(self.spark, self.path(dataset))
 
+    @property
+    def _named_day(self) -> date | None:
+        named = re.search(r"@(\d{4}-\d\d-\d\d)$", self.folder)
+        return date.fromisoformat(named[1]) if named else None
+
     @property
     def _lake(self) -> Lake:
-        return Lake(self.spark, self.folder)
+        return Lake(self.spark, self.folder.removesuffix(f"@{self._named_day}"))
+
+    @cached_property
+    def _day(self) -> date | None:
+        return self._named_day or self._lake.silver().latest_day() or self._lake.bronze().latest_day()
 
     @cached_property
     def _has_bronze(self) -> bool:
-        return self._lake.bronze().latest_day() is not None
+        return self._day is not None and self._lake.bronze().latest_day() is not None
 
     @cached_property
-    def _silver_day(self) -> date | None:
-        return self._lake.silver().latest_day()
+    def _has_silver(self) -> bool:
+        return self._day is not None and self._lake.silver().snapshot(self._day).is_finished()
+
+    @property
+    def _is_silver_outdated(self) -> bool:
+        """Whether the day's bronze was replaced after its silver was built from it."""
+        bronze, silver = (layer.snapshot(self._day) for layer in (self._lake.bronze(), self._lake.silver()))
+        return "built_from" in silver.receipt() and bronze.is_finished() and not silver.is_built_from(bronze)
+
+
+def lake_as_of(root: str, day: date) -> str:
+    """A lake as it stood on a day, in the form that every query takes as its data folder."""
+    return f"{root}@{day.isoformat()}"
 
 
 def output_lake(spark: SparkSession, root: str | None) -> Lake:

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultledger.functions.periods import midnight
-from faultledger.jobs import gold, ingest, refresh, reports, silver
+from faultledger.jobs import gold, ingest, mart, refresh, reports, silver
+from faultledger.operators.star_schema import FEEDER_FIGURES, flattened
 from faultledger.plans.inputs import PUBLICATION_DAY, Inputs, output_lake
-from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, VOCABULARY, Lake
-
-# The vocabulary names no company and "missing" has no file, so a run over these reports both kinds of failure.
-REGISTERED_DATASETS = (INTERRUPTIONS, VOCABULARY, "missing", DISCLOSURES)
+from faultledger.sources.lake import DISCLOSURES, INTERRUPTIONS, Lake
 
 
 def bronze_ingest_job(
@@ -20,7 +18,7 @@ def bronze_ingest_job(
     data_dir: str,
     lake_root: str | None = None,
     day: date = PUBLICATION_DAY,
-    datasets: Sequence[str] = REGISTERED_DATASETS,
+    datasets: Sequence[str] = (INTERRUPTIONS, DISCLOSURES),
 ) -> DataFrame:
     """Land each dataset as a bronze snapshot and report how it went; one failure does not stop the rest."""
     inputs, lake = Inputs(spark, data_dir), output_lake(spark, lake_root)
@@ -31,7 +29,7 @@ def bronze_ingest_job(
 def bronze_daily_snapshots(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land a series of downloads, one snapshot per UTC day, and list the snapshots that remain."""
     lake = output_lake(spark, lake_root)
-    ingest.land_loads(lake, Inputs(spark, data_dir).loads())
+    ingest.land_loads(lake, Inputs(spark, data_dir).loads(), one_by_one=True)
     return ingest.bronze_inventory(lake)
 
 
@@ -95,6 +93,14 @@ def gold_job(
     return gold.gold_contents(lake)
 
 
+def outage_mart_job(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the star schema, and return each outage with its company, cause and feeder as then disclosed."""
+    inputs, lake = Inputs(spark, data_dir), output_lake(spark, lake_root)
+    mart.build_mart(lake, inputs.outages(categorised=True), inputs.disclosures())
+    own = ("edb", "interruption_identifier", "feeder_id", "start_datetime", "saidi_value", "cause_normalised")
+    return flattened(mart.outage_mart(lake).read()).select(*own, *FEEDER_FIGURES)
+
+
 def lake_refresh_job(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, day: date = PUBLICATION_DAY
 ) -> DataFrame:
@@ -126,12 +132,18 @@ def dashboard_job(
 ) -> DataFrame:
     """Deliver the dashboard's panels from stored gold, and return its headline figures."""
     lake = _lake_with_silver(Inputs(spark, data_dir), lake_root, day)
-    gold.build_gold(lake, day)
+    if not gold.is_gold_current(lake, day):
+        gold.build_gold(lake, day)
     return reports.deliver(lake, reports.dashboard_reports(lake))["headline"]
 
 
 def _lake_with_silver(inputs: Inputs, lake_root: str | None, day: date) -> Lake:
-    """The output lake, with the published outages cleaned straight into the silver snapshot of ``day``."""
+    """The output lake, with the published outages cleaned straight into the silver snapshot of ``day``.
+
+    A snapshot that was made from the same files is kept.
+    """
     lake = output_lake(inputs.spark, lake_root)
-    silver.write_silver(lake, day, ingest.with_lineage(inputs.records()), inputs.vocabulary())
+    snapshot, identity = lake.silver().snapshot(day), inputs.identity() if lake_root else None
+    if not (snapshot.is_finished() and snapshot.receipt().get("identity") == identity):
+        silver.write_silver(lake, day, ingest.with_lineage(inputs.records()), inputs.vocabulary(), identity=identity)
     return lake

@@ -20,7 +20,7 @@ def cause_classifier(
 ) -> DataFrame:
     """A cause suggested from the crew's explanation, for every explained fault from the cut-off on."""
     result = classifier.backtest(Inputs(spark, data_dir).outages(categorised=True), midnight(cut_off))
-    output_lake(spark, lake_root).report("cause_classifier_quality").write(result.quality)
+    output_lake(spark, lake_root).report("cause_classifier_quality").replace(result.quality)
     return result.predictions
 
 
@@ -35,7 +35,7 @@ def restoration_time_model(
 ) -> DataFrame:
     """The predicted and the true duration of every fault from the cut-off on."""
     result = restoration_time.backtest(Inputs(spark, data_dir).outages(categorised=True), midnight(cut_off))
-    output_lake(spark, lake_root).report("restoration_time_quality").write(result.quality)
+    output_lake(spark, lake_root).report("restoration_time_quality").replace(result.quality)
     return result.predictions
 
 
@@ -48,7 +48,7 @@ def feeder_risk_model(
 ) -> DataFrame:
     """Each feeder's chance of failing in a quarter, beside whether it did."""
     result = feeder_risk.backtest(Inputs(spark, data_dir).outages(), Period.of(first_month, last_month))
-    output_lake(spark, lake_root).report("feeder_risk_quality").write(result.quality)
+    output_lake(spark, lake_root).report("feeder_risk_quality").replace(result.quality)
     return result.predictions
 
 
@@ -61,7 +61,7 @@ def monthly_fault_forecast(
 ) -> DataFrame:
     """Each company's monthly faults forecast half a year ahead, beside what then happened."""
     result = fault_forecast.backtest(Inputs(spark, data_dir).outages(), Period.of(train_from, train_to))
-    output_lake(spark, lake_root).report("fault_forecast_quality").write(result.quality)
+    output_lake(spark, lake_root).report("fault_forecast_quality").replace(result.quality)
     return result.predictions
 
 
@@ -70,7 +70,7 @@ def feeder_cause_clusters(
 ) -> DataFrame:
     """Feeders grouped by their mix of fault causes, to find peers across companies."""
     result = feeder_clusters.cluster_feeders(Inputs(spark, data_dir).outages(categorised=True), clusters)
-    output_lake(spark, lake_root).report("feeder_cluster_profiles").write(result.clusters)
+    output_lake(spark, lake_root).report("feeder_cluster_profiles").replace(result.clusters)
     return result.members
 
 

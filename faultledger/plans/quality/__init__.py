@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.jobs.silver import reclassify
-from faultledger.operators import corrections, disclosures, double_entries, quality, vocabulary
+from faultledger.operators import corrections, disclosures, double_entries, filings, quality, vocabulary
 from faultledger.plans.inputs import PUBLICATION_DAY, Inputs, output_lake
 
 
@@ -51,6 +51,12 @@ def filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return disclosures.filing_coverage(inputs.records(), inputs.disclosures())
 
 
+def filing_delay(spark: SparkSession, data_dir: str, cut_off: str = "2025-05") -> DataFrame:
+    """How long each company takes to file an outage, and how incomplete each month was when ``cut_off`` began."""
+    inputs = Inputs(spark, data_dir)
+    return filings.filing_delay(inputs.outages(), inputs.receipts(), cut_off)
+
+
 def unknown_cause_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's unknown causes, split into missing, unlisted and declared unknown."""
     inputs = Inputs(spark, data_dir)

@@ -30,10 +30,16 @@ def prorated_monthly_saidi(spark: SparkSession, data_dir: str) -> DataFrame:
 def major_event_normalised_saidi(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Deliver the list of major event days, and return each company's SAIDI with and without them."""
     days = materialise(trends.classified_days(Inputs(spark, data_dir).outages()))
-    output_lake(spark, lake_root).report("major_event_days").write(trends.major_event_days(days))
+    output_lake(spark, lake_root).report("major_event_days").replace(trends.major_event_days(days))
     return trends.normalised_saidi(days)
 
 
+def reliability_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-years whose unplanned SAIDI or SAIFI, without major event days, exceeds the regulator's limit."""
+    inputs = Inputs(spark, data_dir)
+    return trends.limit_breaches(inputs.outages(), inputs.limits())
+
+
 def regional_storm_days(spark: SparkSession, data_dir: str, min_companies: int = 2) -> DataFrame:
     """Days that were major events for several companies at once, which points to weather, not upkeep."""
     return trends.regional_storm_days(trends.classified_days(Inputs(spark, data_dir).outages()), min_companies)

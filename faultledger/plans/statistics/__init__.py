@@ -29,8 +29,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_outages(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store monthly sketches, and estimate from them the distinct outages and feeders per month and in all."""
-    stored = output_lake(spark, lake_root).gold("monthly_sketches")
-    stored.write(estimates.monthly_sketches(Inputs(spark, data_dir).records()))
+    stored = output_lake(spark, lake_root).report("monthly_sketches")
+    stored.replace(estimates.monthly_sketches(Inputs(spark, data_dir).records()))
     monthly = estimates.distinct_estimates(stored.read(), F.col("month"))
     return monthly.unionByName(estimates.distinct_estimates(stored.read(), F.lit("all")))
 

@@ -31,11 +31,17 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings; ``settings`` override them."""
+    """Start or join a session with the recommended settings; ``settings`` override them.
+
+    On a single machine, shuffles have one partition per core unless their number is set.
+    """
     builder = SparkSession.builder.appName("faultledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -23,6 +23,13 @@ def read_dataset(spark: SparkSession, path: str, required: Iterable[str] = ()) -
     return conform(require_columns(spark.read.parquet(path), required))
 
 
+def dataset_identity(spark: SparkSession, path: str) -> str:
+    """Text that changes whenever a file of the dataset is added, removed, moved or rewritten. No content is read."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    file = F.xxhash64("path", "length", "modificationTime")
+    return "{} files, {}".format(*listing.agg(F.count("*"), F.hex(F.bit_xor(file))).first())
+
+
 def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
     """Return ``rows`` as they are, or raise ``MissingColumnsError`` naming what is absent."""
     missing = [name for name in required if name not in rows.columns]

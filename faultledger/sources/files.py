@@ -46,6 +46,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, in which it appears whole or not at all."""
+    system, source = locate(spark, path)
+    target = locate(spark, f"{folder}/{source.getName()}")[1]
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"could not move {path} to {folder}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path for a URI, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from faultledger.sources.tables import DatedTable, Table
+from faultledger.sources.tables import DatedTable, TableSet
 from faultledger.sources.versioned import VersionedTable
 
 INTERRUPTIONS = "interruptions"
@@ -27,13 +27,13 @@ class Lake:
         """A cleaned dataset, one snapshot per day."""
         return DatedTable(self.spark, self._path("silver", dataset))
 
-    def gold(self, name: str) -> Table:
-        """A reporting table, rebuilt whole from one silver snapshot."""
-        return Table(self.spark, self._path("gold", name))
+    def gold(self, name: str = "scorecards") -> TableSet:
+        """Reporting tables that are rebuilt together from one silver snapshot."""
+        return TableSet(self.spark, self._path("gold", name))
 
-    def report(self, name: str) -> Table:
-        """The last delivered edition of a report."""
-        return Table(self.spark, self._path("reports", name))
+    def report(self, name: str) -> VersionedTable:
+        """A report, whose last delivered version stays in force until the next is complete."""
+        return VersionedTable(self.spark, self._path("reports", name))
 
     def maintained(self, name: str, *keys: str) -> VersionedTable:
         """A table that incremental and streaming jobs keep up to date."""

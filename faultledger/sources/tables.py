@@ -7,7 +7,7 @@ without a receipt is unfinished: readers refuse it and restarted jobs write it a
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultledger.session import concurrently
 from faultledger.sources import files
 from faultledger.sources.datasets import small_table
 
 RECEIPT_FILE = "_receipt.json"
 
+Tables = Mapping[str, DataFrame]
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its write did not finish."""
@@ -118,3 +121,39 @@ class DatedTable:
     def _newest_first(self) -> Iterator[date]:
         stored = map(date.fromisoformat, files.partition_values(self.spark, self.path, "snapshot_date"))
         return (day for day in sorted(stored, reverse=True) if self.snapshot(day).is_finished())
+
+
+@dataclass(frozen=True)
+class TableSet:
+    """Tables that are replaced together.
+
+    Each run writes them all into a new ``edition=N`` folder, and then one receipt. Readers take the last edition that
+    has one, so a run that fails at any point leaves the previous set in force.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def publish(self, tables: Tables, check: Callable[[Tables], None] | None = None, **facts: Any) -> None:
+        """Write the tables side by side, and put them in force unless ``check`` raises on what was written."""
+        folder = f"{self.path}/edition={max(self._editions(), default=-1) + 1}"
+        concurrently(self.spark, lambda name: Table(self.spark, f"{folder}/{name}").write(tables[name]), tables)
+        if check:
+            check(self._read(folder, tables))
+        files.write_text(self.spark, f"{folder}/{RECEIPT_FILE}", json.dumps({"tables": list(tables), **facts}))
+
+    def current(self) -> Table:
+        """The folder of the edition in force; before the first, a folder that is not finished."""
+        editions = (Table(self.spark, f"{self.path}/edition={number}") for number in reversed(self._editions()))
+        return next(filter(Table.is_finished, editions), Table(self.spark, self.path))
+
+    def read(self) -> dict[str, DataFrame]:
+        """All tables of the edition in force, by name."""
+        edition = self.current()
+        return self._read(edition.path, edition.receipt()["tables"])
+
+    def _read(self, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: Table(self.spark, f"{folder}/{name}").read() for name in names}
+
+    def _editions(self) -> list[int]:
+        return sorted(map(int, files.partition_values(self.spark, self.path, "edition")))

@@ -29,14 +29,14 @@ def read_arrivals(
     return conform(reader.parquet(path))
 
 
-def first_copies(arrivals: DataFrame, *columns: str) -> DataFrame:
+def first_copies(arrivals: DataFrame, *columns: str, deduplicate: bool = True) -> DataFrame:
     """Pass each distinct row once, however long after it a copy arrives; keep only ``columns`` if given.
 
-    The state holds a 16-byte fingerprint per row, so filter first. A stream of silver rows has no copies left
-    and needs no state at all.
+    The state holds a 16-byte fingerprint per row, so filter first. For a stream that has no copies left, such
+    as that of silver, turn ``deduplicate`` off and there is no state at all.
     """
     kept = columns or ["*"]
-    if "silver_processed_at" in arrivals.columns:
+    if not deduplicate:
         return arrivals.select(*kept)
     key = ["_fingerprint_1", "_fingerprint_2"]
     hashes = fingerprint(columns_of(arrivals, without=DERIVED_COLUMNS))

@@ -25,7 +25,12 @@ def bursts_table(lake: Lake) -> VersionedTable:
 
 
 def follow_bursts(
-    lake: Lake, arrivals: DataFrame, hours: int = 3, min_feeders: int = 2, every: str | None = None
+    lake: Lake,
+    arrivals: DataFrame,
+    hours: int = 3,
+    min_feeders: int = 2,
+    every: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start keeping ``bursts_table`` current. A period of ``hours`` begins at every whole UTC hour."""
     table = bursts_table(lake)
@@ -37,7 +42,7 @@ def follow_bursts(
 
     located = faults(valid_outages(arrivals), *AREA)
     columns = [*AREA, "feeder_id", "start_datetime", "customers_interrupted"]
-    return keep_current(table, first_copies(located, *columns), every, recount)
+    return keep_current(table, first_copies(located, *columns, deduplicate=deduplicate), every, recount)
 
 
 def _feeder_hours(new_faults: DataFrame, batch_id: int) -> DataFrame:

@@ -27,7 +27,11 @@ def episodes_table(lake: Lake) -> VersionedTable:
 
 
 def follow_episodes(
-    lake: Lake, arrivals: DataFrame, max_gap: timedelta = timedelta(hours=6), every: str | None = None
+    lake: Lake,
+    arrivals: DataFrame,
+    max_gap: timedelta = timedelta(hours=6),
+    every: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start keeping ``episodes_table`` current. A gap of more than ``max_gap`` begins a new episode."""
     table = episodes_table(lake)
@@ -42,7 +46,8 @@ def follow_episodes(
         pieces = staged.read()
         return _merged(pieces, _within_reach(table, pieces, max_gap), max_gap)
 
-    on_feeders = first_copies(faults(valid_outages(arrivals), *FEEDER), *FEEDER, "start_datetime", "saidi_value")
+    columns = [*FEEDER, "start_datetime", "saidi_value"]
+    on_feeders = first_copies(faults(valid_outages(arrivals), *FEEDER), *columns, deduplicate=deduplicate)
     return keep_current(table, on_feeders, every, changed_episodes)
 
 

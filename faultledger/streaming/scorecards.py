@@ -39,19 +39,25 @@ def latest_load_table(lake: Lake) -> VersionedTable:
 
 
 def follow_monthly_trend(
-    lake: Lake, arrivals: DataFrame, period: Period = gold.REPORTING_PERIOD, every: str | None = None
+    lake: Lake,
+    arrivals: DataFrame,
+    period: Period = gold.REPORTING_PERIOD,
+    every: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start keeping ``trend_table`` current. A late filing corrects the month it belongs to."""
     in_period = faults(valid_outages(arrivals)).where(period.contains(F.col("start_datetime")))
     columns = [*OUTAGE_KEY, "start_datetime", "saidi_value", "duration_minutes", "is_unplanned"]
-    outages = first_copies(in_period, *columns)
+    outages = first_copies(in_period, *columns, deduplicate=deduplicate)
     return keep_current(trend_table(lake), gold.monthly_totals(outages, period), every)
 
 
-def follow_company_totals(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_company_totals(
+    lake: Lake, arrivals: DataFrame, every: str | None = None, deduplicate: bool = True
+) -> StreamingQuery:
     """Start keeping ``totals_table`` current."""
     columns = [*OUTAGE_KEY, "start_datetime", "saidi_value", "saifi_value", "is_unplanned"]
-    outages = first_copies(known(valid_outages(arrivals), "edb"), *columns)
+    outages = first_copies(known(valid_outages(arrivals), "edb"), *columns, deduplicate=deduplicate)
     return keep_current(totals_table(lake), gold.company_totals(outages), every)
 
 
@@ -66,9 +72,11 @@ def follow_unknown_causes(
     vocabulary: DataFrame,
     limit: float = UNKNOWN_SHARE_LIMIT,
     every: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start raising an alert when a company-month's unknown share passes ``limit``, and clearing it again."""
-    new_faults = first_copies(faults(valid_outages(arrivals), "edb"), "edb", "start_datetime", "cause")
+    columns = ["edb", "start_datetime", "cause"]
+    new_faults = first_copies(faults(valid_outages(arrivals), "edb"), *columns, deduplicate=deduplicate)
     shares = (
         categorise(new_faults, vocabulary)
         .groupBy("edb", month_number("start_datetime").alias("month"))

@@ -1,33 +1,75 @@
-"""Continuous cleaning: every valid record is appended to a silver table exactly once."""
+"""Continuous cleaning: every valid record is appended to a silver table exactly once.
+
+The table is its own memory. A batch drops its copies, which Spark does in every task before the shuffle, and then
+the rows whose fingerprint is already stored. So the stream has no state, and no row leaves the JVM.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from faultledger.operators.cleaning import has_valid_duration, with_outage_columns
+from faultledger.functions.periods import month_number
+from faultledger.functions.rows import columns_of, fingerprint
+from faultledger.operators.cleaning import has_valid_duration, stamped, with_outage_columns
+from faultledger.sources import files
 from faultledger.sources.lake import Lake
-from faultledger.streaming.arrivals import MAX_BATCH_BYTES, first_copies
+from faultledger.sources.tables import Table
+from faultledger.streaming.arrivals import MAX_BATCH_BYTES, MAX_FILE_AGE
 from faultledger.streaming.sinks import start
 
 SILVER_STREAM = "silver_interruptions"
 
+# Stored beside each row. Files are sorted by the month, so a batch reads the keys of its own months only.
+_MONTH, _FINGERPRINT = "_start_month", ["_fingerprint_1", "_fingerprint_2"]
+
 
 def append_silver(
     lake: Lake, arrivals: DataFrame, vocabulary: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Start appending the clean arrivals, with all their columns, to the table that ``read_silver`` reads."""
-    outages = with_outage_columns(first_copies(arrivals.where(has_valid_duration())), vocabulary)
-    path = lake.stream_folder(SILVER_STREAM)
-    writer = outages.withColumn("silver_processed_at", F.current_timestamp()).writeStream
-    return start(lake.spark, writer.format("parquet").option("path", path), path, every)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A batch is written aside and then moved in file by file, so a replay only has to finish the moving.
+        staged = _staged(lake, batch_id)
+        if not staged.is_finished():
+            stored = _stored(lake) if files.exists(lake.spark, _rows_folder(lake)) else None
+            outages = stamped(with_outage_columns(unseen_records(batch, stored), vocabulary), "silver")
+            staged.write(outages.sortWithinPartitions(_MONTH))
+        for file in staged.read().inputFiles():
+            files.move(lake.spark, f"{staged.path}/{file.rpartition('/')[2]}", _rows_folder(lake))
+
+    return start(lake.spark, arrivals.writeStream.foreachBatch(append), lake.stream_folder(SILVER_STREAM), every)
+
+
+def unseen_records(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The batch's distinct valid records that are not among the ``stored`` results of earlier calls."""
+    valid, month = batch.where(has_valid_duration()), month_number("start_datetime")
+    keyed = valid.distinct().withColumns({_MONTH: month, **dict(zip(_FINGERPRINT, fingerprint(columns_of(batch))))})
+    if stored is None:
+        return keyed
+    months = [number for (number,) in valid.select(month).distinct().collect()]
+    return keyed.join(stored.where(F.col(_MONTH).isin(months)), _FINGERPRINT, "left_anti")
 
 
 def read_silver(lake: Lake) -> DataFrame:
-    """The outages of all committed batches."""
-    return lake.spark.read.parquet(lake.stream_folder(SILVER_STREAM))
+    """The outages appended so far."""
+    return _stored(lake).drop(_MONTH, *_FINGERPRINT)
 
 
 def silver_arrivals(lake: Lake) -> DataFrame:
-    """The appended outages as a stream. Jobs that follow it share one de-duplication instead of each its own."""
+    """The appended outages as a stream. Jobs that follow it can turn their own de-duplication off."""
     reader = lake.spark.readStream.schema(read_silver(lake).schema)
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(lake.stream_folder(SILVER_STREAM))
+    return reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE).parquet(_rows_folder(lake))
+
+
+def _stored(lake: Lake) -> DataFrame:
+    return lake.spark.read.schema(StructType.fromJson(_staged(lake, 0).receipt()["schema"])).parquet(_rows_folder(lake))
+
+
+def _staged(lake: Lake, batch_id: int) -> Table:
+    return Table(lake.spark, f"{lake.stream_folder(SILVER_STREAM)}/batches/{batch_id}")
+
+
+def _rows_folder(lake: Lake) -> str:
+    return f"{lake.stream_folder(SILVER_STREAM)}/rows"

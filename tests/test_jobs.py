@@ -2,10 +2,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from faultledger.functions.periods import Period
 from faultledger.jobs import gold, ingest, refresh, reports, silver
 from faultledger.plans import layers, profiles, quality, revisions, scorecards
+from faultledger.plans.inputs import Inputs, lake_as_of
 from faultledger.sources.datasets import MissingColumnsError, small_table
 from faultledger.sources.schemas import LOADS_SCHEMA, VOCABULARY_SCHEMA
 from faultledger.sources.tables import RECEIPT_FILE
@@ -48,8 +50,9 @@ def test_one_bad_dataset_does_not_stop_the_others(lake, sources, tmp_path):
 
 
 def test_the_ingest_query_reports_every_registered_dataset_and_can_run_twice(spark, lake, small_dir):
-    first, second = (layers.bronze_ingest_job(spark, small_dir, lake.root).drop("error") for _ in range(2))
-    assert_same_rows(first, second)
+    datasets = ("interruptions", "cause_aliases", "absent", "disclosures")
+    first, second = (layers.bronze_ingest_job(spark, small_dir, lake.root, MONDAY, datasets) for _ in range(2))
+    assert_same_rows(first.drop("error"), second.drop("error"))
     assert [row.status for row in first.collect()] == ["ok", "failed", "failed", "ok"]
     assert first.first().row_count == spark.read.parquet(f"{small_dir}/interruptions.parquet").count()
 
@@ -75,20 +78,24 @@ def test_every_distinct_record_is_accepted_or_quarantined(spark, lake, messy_dir
 
 
 def test_a_restarted_refresh_keeps_finished_layers_and_redoes_unfinished_ones(lake, sources):
-    bronze, clean, trend = lake.bronze().snapshot(MONDAY), lake.silver().snapshot(MONDAY), lake.gold("monthly_trend")
+    bronze, clean = lake.bronze().snapshot(MONDAY), lake.silver().snapshot(MONDAY)
+
+    def writes():
+        return [write_id(bronze), write_id(clean), lake.gold().current().path]
+
     refresh.refresh_lake(lake, sources, MONDAY, through="silver")
-    assert not trend.is_finished()
+    assert not lake.gold().current().is_finished()
     early = [write_id(bronze), write_id(clean)]
 
     refresh.refresh_lake(lake, sources, MONDAY)
-    complete = [write_id(bronze), write_id(clean), write_id(trend)]
+    complete = writes()
     refresh.refresh_lake(lake, sources, MONDAY)
-    assert [write_id(bronze), write_id(clean), write_id(trend)] == complete
+    assert writes() == complete
     assert complete[:2] == early
 
     leave_unfinished(clean)
     refresh.refresh_lake(lake, sources, MONDAY)
-    assert [write_id(table) in complete for table in (bronze, clean, trend)] == [True, False, False]
+    assert [write in complete for write in writes()] == [True, False, False]
     assert [row.row_count for row in refresh.stored_row_counts(lake, sources, MONDAY).collect()] == [16, 11, 5, 6, 3]
     assert not gold.is_gold_current(lake, MONDAY, Period.reporting_year(2024))
 
@@ -99,17 +106,66 @@ def test_a_refresh_builds_what_it_can_and_then_reports_the_failed_dataset(lake,
     assert gold.is_gold_current(lake, MONDAY)
 
 
-def test_gold_is_replaced_whole_and_a_mixed_set_is_refused(spark, lake):
+def test_a_corrected_source_on_the_same_day_reaches_gold_and_a_withdrawn_one_is_kept(lake, sources, tmp_path):
+    def companies_after_refresh(path):
+        refresh.refresh_lake(lake, {"interruptions": path}, MONDAY)
+        return [row.edb for row in lake.gold().read()["company_performance"].collect()]
+
+    assert len(companies_after_refresh(sources["interruptions"])) == 5
+    corrected = tmp_path / "corrected.parquet"
+    assert companies_after_refresh(write_parquet(corrected, [record(edb="Elsewhere")])) == ["Elsewhere"]
+    assert companies_after_refresh(write_parquet(corrected, [record(edb="In place")])) == ["In place"]
+    corrected.unlink()
+    assert companies_after_refresh(str(corrected)) == ["In place"]
+
+
+def test_a_failed_rebuild_leaves_the_dashboard_and_its_reports_on_the_old_set(spark, lake, monkeypatch):
+    failing = spark.range(1).selectExpr("string(raise_error('storage went away')) as edb")
+    silver.write_silver(lake, MONDAY, records_of(spark, [record(edb="Old")]))
+    silver.write_silver(lake, TUESDAY, records_of(spark, [record(edb="New")]))
+    gold.build_gold(lake, MONDAY)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr("faultledger.operators.gold.cause_breakdown", lambda _: failing)
+        gold.build_gold(lake, TUESDAY)
+    assert reports.deliver(lake, reports.dashboard_reports(lake))["headline"].first().worst_edb == "Old"
+    with pytest.raises(PySparkException):
+        reports.deliver(lake, {"headline": failing})
+    assert lake.report("headline").read().first().worst_edb == "Old"
+    gold.build_gold(lake, TUESDAY)
+    assert reports.dashboard_reports(lake)["headline"].first().worst_edb == "New"
+
+
+def test_published_columns_named_like_working_ones_are_kept(spark, lake):
+    records = records_of(spark, [record(), record(), record(minutes=0)]).selectExpr("*", "7 as copies", "'x' as reason")
+    stored = silver.write_silver(lake, MONDAY, records)
+    assert rows_of(stored.read().select("copies", "reason")) == [(7, "x")]
+    assert rows_of(silver.cleaning_reports(stored)["cleaning_audit"]) == [(3, 1, 1, 1)]
+    rejected = silver.write_quarantine(lake, MONDAY, records).read()
+    assert rows_of(rejected["source_copies", "source_reason", "copies", "reason"]) == [(7, "x", 1, "zero_duration")]
+
+
+def test_a_lake_query_reads_one_day_in_every_layer(spark, lake):
+    def seen(folder):
+        inputs = Inputs(spark, folder)
+        return inputs.records().first().edb, inputs.outages().first().edb
+
+    for day in (MONDAY, TUESDAY, WEDNESDAY):
+        ingest.land(lake.bronze().snapshot(day), records_of(spark, [record(edb=f"{day:%d}")]))
+    silver.backfill(lake, max_days=2)
+    assert seen(lake.root) == ("09", "09")
+    assert [seen(lake_as_of(lake.root, day)) for day in (MONDAY, WEDNESDAY)] == [("08", "08"), ("10", "10")]
+    assert Inputs(spark, lake_as_of(lake.root, TUESDAY)).loads().count() == 2
+    ingest.land(lake.bronze().snapshot(TUESDAY), records_of(spark, [record(edb="corrected")]))
+    assert seen(lake.root) == ("corrected", "corrected")
+
+
+def test_gold_is_replaced_whole(spark, lake):
     silver.write_silver(lake, MONDAY, records_of(spark, EXAMPLE))
     silver.write_silver(lake, TUESDAY, records_of(spark, [record(edb="Omega")]))
     gold.build_gold(lake, MONDAY)
     gold.build_gold(lake)
     assert_same_rows(gold.gold_contents(lake).select("row_key"), [("Omega",), ("Omega|Vegetation",), ("2024-06",)])
-    assert len({table.first().gold_processed_at for table in gold.read_gold(lake).values()}) == 1
-
-    lake.gold("monthly_trend").write(spark.range(1), built_from=write_id(lake.silver().snapshot(MONDAY)))
-    with pytest.raises(gold.MixedGoldError):
-        reports.dashboard_reports(lake)
+    assert len({table.first().gold_processed_at for table in lake.gold().read().values()}) == 1
 
 
 def test_backfill_finds_missing_unfinished_and_outdated_days(spark, lake):
@@ -145,7 +201,7 @@ def test_silver_is_rebuilt_for_another_vocabulary_and_only_then(spark, lake, sou
         return small_table(spark, [{"alias": alias, "category": name} for alias, name in entries], VOCABULARY_SCHEMA)
 
     def categories():
-        return {row.cause_normalised for row in lake.gold("cause_breakdown").read().collect()}
+        return {row.cause_normalised for row in lake.gold().read()["cause_breakdown"].collect()}
 
     trees, meteor = ("trees", "Vegetation"), ("meteor", "Space")
     refresh.refresh_lake(lake, sources, MONDAY, vocabulary())
@@ -184,6 +240,9 @@ def test_the_dashboard_panels_are_delivered(spark, lake, messy_dir):
     layers.dashboard_job(spark, messy_dir, lake.root)
     for name in ("league_table", "worst_company_causes", "dominant_cause", "unknown_cause_alert"):
         assert_same_rows(lake.report(name).read(), getattr(scorecards, name)(spark, messy_dir))
+    built = write_id(lake.silver().snapshot()), lake.gold().current()
+    layers.dashboard_job(spark, messy_dir, lake.root)
+    assert (write_id(lake.silver().snapshot()), lake.gold().current()) == built
 
 
 def test_queries_give_the_same_answer_from_a_lake_as_from_published_files(spark, lake, messy_dir):

@@ -4,14 +4,18 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from faultledger.jobs.silver import write_silver
 from faultledger.operators import breakdowns, feeders, gold, sampling
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.operators.vocabulary import categorise
+from faultledger.plans import layers
 from faultledger.plans.catalog import all_queries
 from faultledger.plans.inputs import Inputs
 from faultledger.sources.lake import Lake
+from faultledger.sources.scratch import materialise
+from faultledger.streaming.silver import unseen_records
 
 # These use their cleaned input in two branches of one plan, or are at risk of doing so.
 SINGLE_PASS_QUERIES = [
@@ -56,6 +60,23 @@ def test_the_records_are_scanned_once_and_stay_in_the_jvm(spark, small_dir, exec
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_the_raw_reports_scan_the_records_three_times(spark, small_dir, monkeypatch, capsys):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
+    layers.raw_exploration_job(spark, small_dir)
+    for rows in written:
+        if any("interruptions.parquet" in name for name in rows.inputFiles()):
+            rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
+
+
+def test_a_batch_of_the_silver_stream_thins_its_copies_before_the_shuffle_in_the_jvm(spark, small_dir, executed_plan):
+    records = Inputs(spark, small_dir).records()
+    plan = executed_plan(unseen_records(records, materialise(unseen_records(records.limit(100), None))))
+    assert re.search(r"Exchange hashpartitioning\(.*explanation.*\n.*HashAggregate", plan)
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_gold_reads_only_the_columns_it_needs(stored_outages, executed_plan):
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(gold.company_performance(stored_outages)))
     needed = {"edb", "interruption_identifier", "saidi_value", "saifi_value", "duration_minutes", "is_unplanned"}

@@ -1,11 +1,13 @@
 """Hot keys take other code paths than ordinary ones, and must give the same results."""
 
+from datetime import timedelta
+from itertools import accumulate, combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from faultledger.operators import feeders, incidents
+from faultledger.operators import double_entries, feeders, incidents
 from faultledger.operators.components import connected_components
 from faultledger.operators.running import with_running_sums
 from faultledger.operators.skew import route_by_key_size
@@ -23,6 +25,9 @@ ROUTED_QUERIES = [
     "feeder_downtime",
     "faults_after_planned_work",
     "incident_linking",
+    "peak_concurrent_outages",
+    "filing_delay",
+    "outage_mart_job",
 ]
 
 
@@ -67,6 +72,38 @@ def test_blocks_are_even_although_one_instant_has_half_of_the_rows(spark):
     assert [size for _, size in sizes] == pytest.approx([2000] * 8, rel=0.5)
 
 
+def test_a_storm_day_is_spread_evenly_and_its_peaks_equal_a_plain_sweep(spark, monkeypatch):
+    random, storm, blocks, cut = Random(0), utc("2024-06-15"), [], BlockedTimeline.cut
+    monkeypatch.setattr(BlockedTimeline, "cut", lambda self, rows: blocks.append(cut(self, rows)) or blocks[-1])
+    starts = [storm + timedelta(microseconds=offset) for offset in random.sample(range(80_000_000_000), 4000)]
+    rows = [record(start, random.randint(1, 90), customers=random.randint(0, 50)) for start in starts]
+    calm = [record(storm + timedelta(minutes=number), edb=str(number % 20)) for number in range(8000)]
+    peaks = feeders.peak_concurrent_outages(outages_of(spark, rows + calm)).where("edb = 'Alpha'")
+
+    signs = {"start_datetime": 1, "end_datetime": -1}
+    edges = sorted((row[at], sign, sign * row["customers_interrupted"]) for row in rows for at, sign in signs.items())
+    faults, customers = (list(accumulate(edge[measure] for edge in edges)) for measure in (1, 2))
+    assert rows_of(peaks) == [("Alpha", "2024-06", max(faults), edges[faults.index(max(faults))][0], max(customers))]
+    assert [size for _, size in blocks[0].groupBy(BLOCK).count().collect()] == pytest.approx([1000] * 8, rel=0.5)
+
+
+@pytest.mark.usefixtures("small_keys_can_be_hot")
+@pytest.mark.parametrize(("few_points", "reach"), [(0, 120_000_000), (2, 7), (0, 8), (0, 0)])
+def test_double_entries_in_a_crowd_equal_those_from_comparing_all_pairs(spark, monkeypatch, few_points, reach):
+    monkeypatch.setattr(double_entries, "FEW_POINTS", few_points)
+    random, origin, tick = Random(reach), utc("1969-12-31 23:59:59"), timedelta(microseconds=1)
+    names = ["TBA"] * 60 + ["big"] * 40 + [f"id{number % 25}" for number in range(70)]
+    points = sorted((name, random.randint(0, 3 * reach + 3), random.randint(0, 3 * reach + 3)) for name in names)
+    least = {}
+    for (a, start_a, end_a), (b, start_b, end_b) in combinations(points, 2):
+        if a != b and abs(start_a - start_b) <= reach and abs(end_a - end_b) <= reach:
+            least[a, b] = min(abs(start_a - start_b), least.get((a, b), reach))
+    later = origin + timedelta(hours=1)
+    rows = [record(origin + at * tick, identifier=name, end_datetime=later + end * tick) for name, at, end in points]
+    found = double_entries.near_duplicate_outages(outages_of(spark, rows), reach * tick)
+    assert_same_rows(found, [("Alpha", 1, *pair, gap / 1e6) for pair, gap in least.items()])
+
+
 def test_a_blocked_timeline_agrees_with_a_whole_one(spark):
     rare = F.when(F.col("id") % 97 == 50, F.hash("id") % 100)
     rows = spark.range(400).select((F.col("id") % 7 == 0).alias("key"), "id", rare.alias("value"))

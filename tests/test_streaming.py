@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from faultledger.operators.standard_causes import standard_vocabulary
 from faultledger.plans import streams
 from faultledger.plans.catalog import all_queries, stated_sql
+from faultledger.sources import files
 from faultledger.sources.schemas import LOADS_SCHEMA
 from faultledger.sources.versioned import VersionedTable
 from faultledger.streaming import bursts, episodes, scorecards, silver
@@ -111,10 +112,24 @@ def test_bursts_survive_a_stop_between_their_two_tables(lake, arrive, monkeypatc
     assert rows_of(table.read()) == [("Alpha", "North", utc("2024-06-01 10:00"), 2, 2, 20)]
 
 
+def test_silver_survives_a_stop_while_its_files_are_moved_in(spark, lake, arrive, monkeypatch):
+    arrivals, move = arrive(record(), record(), record(identifier="a2")), files.move
+
+    def move_and_fail(*arguments):
+        move(*arguments)
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "move", move_and_fail)
+        silver.append_silver(lake, arrivals, standard_vocabulary(spark)).awaitTermination()
+    silver.append_silver(lake, arrivals, standard_vocabulary(spark)).awaitTermination()
+    assert_same_rows(silver.read_silver(lake).select("interruption_identifier"), [("a1",), ("a2",)])
+
+
 def test_a_job_that_follows_silver_keeps_no_state_per_record(spark, lake, arrive):
     for rows in ([record(), record(minutes=0)], [record(), record(identifier="a2")]):
         silver.append_silver(lake, arrive(*rows), standard_vocabulary(spark)).awaitTermination()
-        totals = scorecards.follow_company_totals(lake, silver.silver_arrivals(lake))
+        totals = scorecards.follow_company_totals(lake, silver.silver_arrivals(lake), deduplicate=False)
         totals.awaitTermination()
     assert [operator.operatorName for operator in totals.lastProgress.stateOperators] == ["stateStoreSave"]
     assert scorecards.live_league_table(lake).first().total_events == 2
