@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from faultledger.llm.arrays import binary_array, bounds_of, equal_runs, flat_bytes, portions, ranges
@@ -138,7 +138,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return present.distinct()
 
 
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
     """Rows grouped by cell: each falls into one of its ``own`` parts, and meets all parts of the ``other`` table."""
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own)
     met = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)
