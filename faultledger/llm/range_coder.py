@@ -6,7 +6,7 @@ on how well each prediction has done lately, and are learned as the block goes.
 model, so it can be read, or lost, on its own.
 
 A block's ids are cut into *lanes* of equal length. Each lane has its own coder state, all share the model, and all
-advance one id per step, which lets NumPy do the work. The arithmetic is integer, hence the same on every machine.
+advance one id per step, which lets NumPy do the work. The arithmetic is exact, hence the same on every machine.
 
 Layout, all little-endian::
 
@@ -101,7 +101,7 @@ def _encode(grid: np.ndarray, vocabulary_size: int) -> np.ndarray:
         opened.append(opened[-1] + len(narrow))
 
         model.predict()
-        start, size = model.observe(row.astype(np.int64))
+        start, size = model.observe(row)
         span >>= _TOTAL_BITS
         low += span * start
         span *= size
@@ -122,7 +122,7 @@ def _decode(words: np.ndarray, steps: int, lanes: int, vocabulary_size: int) ->
 
         model.predict()
         span >>= _TOTAL_BITS
-        row[:] = ids = model.locate(code // span)
+        row[:] = ids = model.locate((code // span).astype(np.int32))
         start, size = model.observe(ids)
         code -= span * start
         span *= size
@@ -134,21 +134,25 @@ class _Guesses:
 
     def __init__(self, contexts: int):
         self._table = np.zeros(contexts, np.int32)
-        trust = np.arange(_MOST_TRUST + 1)
-        self._change = np.append(np.full(len(trust), -1), np.minimum(_TRUST_PER_HIT, _MOST_TRUST - trust))
 
     def consult(self, contexts: np.ndarray) -> None:
         """Set each lane's ``guess`` and ``trust``."""
-        self._contexts, self._entries = contexts, self._table.take(contexts).astype(np.int64)
+        self._contexts, self._entries = contexts, self._table.take(contexts, mode="wrap")
         self.guess, self.trust = self._entries >> _TRUST_BITS, self._entries & _MOST_TRUST
 
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Update the contexts last consulted, and return 1 for the lanes that guessed right."""
-        hits = (ids == self.guess).astype(np.int64)
-        outcome = hits << _TRUST_BITS | self.trust
-        entries = np.where(outcome, self._entries + self._change.take(outcome), ids << _TRUST_BITS)
-        self._table[self._contexts] = entries.astype(np.int32)
-        return hits
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Update the contexts last consulted. Returns masks of the lanes that guessed right, and too low."""
+        error = self.guess - ids
+        is_hit = _is_negative(np.abs(error) - 1)
+        trust = np.minimum(self.trust - 1 + (is_hit & _TRUST_PER_HIT + 1), _MOST_TRUST)
+        is_spent = _is_negative(trust)
+        self._table[self._contexts] = (self.guess - (error & is_spent)) << _TRUST_BITS | trust - is_spent
+        return is_hit, _is_negative(error)
+
+
+def _is_negative(values: np.ndarray) -> np.ndarray:
+    """A mask: all 32 bits set where a value is negative, and none elsewhere. Selecting by it needs no branch."""
+    return values >> 31
 
 
 class _Model:
@@ -160,56 +164,60 @@ class _Model:
         self._last = self._before_last = np.zeros(lanes, np.int64)
         # Per situation, which is the trust in both guesses: how much of the probability of past ids each order gave.
         self._credit = np.full((3, _SITUATIONS), 1 << _WEIGHT_BITS) * [[2], [1], [1]]
-        self._uncounted: list[np.ndarray] = []
-        self._step = self._next_refresh = 0
+        self._step = 0
+        self._reweigh()
 
     def predict(self) -> None:
         """Work out this step's distributions."""
-        if self._step == self._next_refresh:
-            self._refresh()
+        if self._step.bit_count() <= 1:
+            self._recount()
         single, pair = self._orders
         single.consult(self._last)
-        pair.consult((self._last * 0x2545F491 + self._before_last * 0x9E3779B1) >> 12 & (1 << _PAIR_BITS) - 1)
-        self._situations = single.trust << _TRUST_BITS | pair.trust
-        self._base_weight, *self._masses = (weights.take(self._situations) for weights in self._weights)
+        pair.consult(self._before_last * 0x9E3779B1 + self._last & (1 << _PAIR_BITS) - 1)
+        self._situations = (single.trust << _TRUST_BITS | pair.trust).astype(np.int64)
+        self._masses = [masses.take(self._situations, mode="wrap") for masses in self._guess_masses]
+        self._base_weight = (1 << _TOTAL_BITS) - self._masses[0] - self._masses[1] >> _FREQUENCY_BITS
 
     def locate(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         (single, pair), (single_mass, pair_mass) = self._orders, self._masses
-        pair_is_first = pair.guess < single.guess
-        single_start = self._base_weight * self._stops.take(single.guess) + pair_mass * pair_is_first
-        pair_start = self._base_weight * self._stops.take(pair.guess) + single_mass * ~pair_is_first
-        reached = targets + 1
-        for start, mass in ((single_start, single_mass), (pair_start, pair_mass)):
-            targets = targets - np.minimum(np.maximum(reached - start, 0), mass)
+        pair_is_first, reached = _is_negative(pair.guess - single.guess), targets + 1
+        earlier_masses = pair_mass & pair_is_first, single_mass & ~pair_is_first
+        for order, mass, earlier in zip(self._orders, self._masses, earlier_masses):
+            beyond = reached - self._base_weight * self._stops.take(order.guess, mode="wrap") - earlier
+            targets = targets - (np.minimum(beyond, mass) & ~_is_negative(beyond))
         if self._id_at is None:
             every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
             self._id_at = np.repeat(every_id, self._frequencies)
-        return self._id_at.take(targets // self._base_weight).astype(np.int64)
+        return self._id_at.take((targets / self._base_weight).astype(np.int64), mode="wrap").astype(np.int32)
 
     def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of the ids' intervals, and learn from them."""
-        (single, pair), (single_mass, pair_mass) = self._orders, self._masses
-        base = self._base_weight * self._frequencies.take(ids)
-        shares = base, single_mass * single.learn(ids), pair_mass * pair.learn(ids)
-        start = self._base_weight * self._stops.take(ids) - base
-        start += single_mass * (single.guess < ids) + pair_mass * (pair.guess < ids)
-        size = base + shares[1] + shares[2]
-        if self._step < 16 or self._step % 8 == 0:
+        self._before_last, self._last = self._last, ids.astype(np.int64)
+        shares = [self._base_weight * self._frequencies.take(self._last, mode="wrap")]
+        start = self._base_weight * self._stops.take(self._last, mode="wrap") - shares[0]
+        for order, mass in zip(self._orders, self._masses):
+            is_hit, is_lower = order.learn(ids)
+            shares.append(mass & is_hit)
+            start += mass & is_lower
+        size = shares[0] + shares[1] + shares[2]
+        if self._step < 16 or self._step % 16 == 0:
             for credit, share in zip(self._credit, shares):
-                np.add.at(credit, self._situations, (share << _WEIGHT_BITS) // size)
-        self._uncounted.append(ids)
-        self._before_last, self._last, self._step = self._last, ids, self._step + 1
+                np.add.at(credit, self._situations, (share.astype(np.int64) << _WEIGHT_BITS) // size)
+            self._reweigh()
+        np.add.at(self._counts, self._last, 1)
+        self._step += 1
         return start, size
 
-    def _refresh(self) -> None:
-        """Turn counts into frequencies and credit into weights; ever less often, as they change ever less."""
-        if self._uncounted:
-            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
+    def _recount(self) -> None:
+        """Turn counts into frequencies. They change ever less, so this is done whenever the steps have doubled."""
         evidence = 16 * self._counts + 1
-        self._frequencies = 1 + evidence * ((1 << _FREQUENCY_BITS) - len(evidence)) // evidence.sum()
-        self._stops, self._id_at, self._uncounted = np.cumsum(self._frequencies), None, []
-        guessing = self._credit[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credit.sum(axis=0)
-        self._weights = (1 << _WEIGHT_BITS) - guessing.sum(axis=0), *(guessing << _FREQUENCY_BITS)
-        self._credit = self._credit // 2 + self._credit.sum(axis=0) // 256 + 1
-        self._next_refresh = self._step + 1 + self._step // 2
+        frequencies = 1 + evidence * ((1 << _FREQUENCY_BITS) - len(evidence)) // evidence.sum()
+        self._frequencies, self._stops = frequencies.astype(np.int32), np.cumsum(frequencies, dtype=np.int32)
+        self._id_at = None
+
+    def _reweigh(self) -> None:
+        """Turn credit into weights, which is a step of expectation maximisation, and let the credit fade."""
+        weights = self._credit[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credit.sum(axis=0)
+        self._guess_masses = weights.astype(np.int32) << _FREQUENCY_BITS
+        self._credit = self._credit * 3 // 4 + self._credit.sum(axis=0) // 512 + 1

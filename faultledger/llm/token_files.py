@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from faultledger.llm.arrays import bounds_of, flat_bytes, list_array, portions, small_batches, split_before
+from faultledger.llm.arrays import bounds_of, flat_bytes, list_array, portions, ranges, small_batches, split_before
 from faultledger.llm.corpus import stored, valid_texts
 from faultledger.llm.range_coder import Block, CorruptBlockError, decode_block, encode_block
 from faultledger.llm.shared_files import new_file, open_file, qualified
@@ -46,11 +46,15 @@ def write_tokens(
     root = qualified(spark, folder)
     if files.exists(spark, f"{root}/index"):
         raise FileExistsError(f"{folder} already holds token files")
+    # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder has met.
+    per_worker = spark.sparkContext.broadcast({"definition": tokenizer_json})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, part, entries, start = TextEncoder(tokenizer_json), TaskContext.get().partitionId(), [], 0
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = TextEncoder(per_worker.value["definition"])
+        encoder, part, entries, start = per_worker.value["encoder"], TaskContext.get().partitionId(), [], 0
         name = f"tokens-{part:06d}-{uuid.uuid4().hex[:12]}.bin"
         with new_file(f"{root}/{name}") as file:
             for block in _blocks(_tokenised(chain([first], batches), encoder, end_id), block_ids):
@@ -119,7 +123,7 @@ class TextEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._cut_kinds = _word_cuts(token.content for token in added)
         self._by_words = self._treats_words_alone(added)
-        self._forget()
+        self._known = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and each text's bounds among them."""
@@ -127,22 +131,30 @@ class TextEncoder:
             lists = pa.array(self._ask(texts.to_pylist()), pa.list_(pa.int32()))
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         data, bounds = flat_bytes(texts)
-        words = split_before(data, bounds, self._cuts(data))
-        entries = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.distinct.take(new))
-        lists = self._ids.take(entries).take(words.codes)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.bounds]
-
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        words = split_before(data, bounds, self._cuts(data, bounds))
+        spellings, ids = self._known
+        places = pc.index_in(spellings, words.distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        new = np.setdiff1d(np.arange(len(words.distinct)), places[known], assume_unique=True)
+        new_spellings = words.distinct.take(new)
+        new_ids = self._encode_words(new_spellings)
+        # The words met first are on the whole the commonest, so once memory is full it stays as it is.
+        if len(spellings) < _REMEMBERED_WORDS:
+            self._known = pa.concat_arrays([spellings, new_spellings]), pa.concat_arrays([ids, new_ids])
+
+        lists, order = pa.concat_arrays([ids.take(known), new_ids]), np.argsort(np.append(places[known], new))
+        offsets = lists.offsets.to_numpy()
+        starts, counts = offsets[order].take(words.codes), np.diff(offsets)[order].take(words.codes)
+        return lists.values.to_numpy().take(ranges(starts, counts)), bounds_of(counts)[words.bounds]
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Places that always separate tokens: before a space that leads a word, and after the last letter of one."""
         kinds = self._cut_kinds.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts = np.zeros(len(data), bool)
         cuts[:-1] = kinds == _BEFORE_PAIR
         cuts[1:] |= kinds == _WITHIN_PAIR
+        # What follows a text's last byte is another text, and says nothing about this one.
+        cuts[bounds[bounds > 0] - 1] = False
         return cuts
 
     def _treats_words_alone(self, added: Iterable[AddedToken]) -> bool:
@@ -160,27 +172,22 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         spelt = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         calls = (spelt[start : start + _WORDS_PER_CALL] for start in range(0, len(spelt), _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(self._ask([call], is_pretokenized=True)[0] for call in calls), np.int32)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1])
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, list_array(ids, bounds)])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1]))
 
 
 def _word_cuts(uncut: Iterable[str]) -> np.ndarray:
     """For each pair of bytes, whether and where a text can be cut at it."""
     kinds = np.zeros((256, 256), np.uint8)
-    kinds[ord(" "), 0x21:] = _BEFORE_PAIR
+    kinds[list(b" \n"), 0x21:] = _BEFORE_PAIR
     # In UTF-8, all white space beyond ASCII starts with one of these bytes.
-    kinds[ord(" "), [0xC2, 0xE1, 0xE2, 0xE3]] = 0
+    kinds[:, [0xC2, 0xE1, 0xE2, 0xE3]] = 0
     kinds[np.ix_(list(string.ascii_letters.encode()), list(f"{string.punctuation}\n".encode()))] = _WITHIN_PAIR
     for spelling in map(str.encode, uncut):
-        kinds[list(spelling[:-1]), list(spelling[1:])] = 0
+        kinds[:, spelling[0]] = kinds[list(spelling[:-1]), list(spelling[1:])] = 0
     return kinds.ravel()
 
 
