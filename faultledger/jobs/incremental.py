@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from faultledger.jobs.ingest import daily_snapshots, load_at, load_times
 from faultledger.operators import revisions
+from faultledger.operators.skew import hot_key_hashes
+from faultledger.session import shuffle_partitions
 from faultledger.sources.lake import Lake
+from faultledger.sources.schemas import OUTAGE_KEY
 from faultledger.sources.scratch import materialise, scratch_scope
 from faultledger.sources.tables import Table
 from faultledger.sources.versioned import DELETED, VersionedTable
@@ -67,7 +70,10 @@ def merge_loads(lake: Lake, loads: DataFrame) -> DataFrame:
 
 
 def _merge_into(table: VersionedTable, load: DataFrame, side_table: Table) -> None:
-    table.replace(revisions.upsert_outages(table.read() if table.exists() else load.limit(0), load))
+    # An outage's stored rows all come from one download, so the hot ones are known without sampling the table.
+    found = hot_key_hashes(load.where(revisions.has_outage_key()), OUTAGE_KEY)
+    hot = list(dict.fromkeys([*found, *table.receipt().get("hot_keys", [])]))[: 4 * shuffle_partitions(table.spark)]
+    table.replace(revisions.upsert_outages(table.read() if table.exists() else load.limit(0), load, hot), hot_keys=hot)
     table.retire_own_versions()
     side_table.write(load.where(~revisions.has_outage_key()))
 

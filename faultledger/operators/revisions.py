@@ -4,6 +4,7 @@ A *load* is one download of the whole dataset: all rows that share an ``ingested
 its last load.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from faultledger.functions.rows import columns_of, fingerprint
 from faultledger.operators.cleaning import clean, known, published_columns
 from faultledger.operators.skew import route_by_key_size, with_hot_group_value
 from faultledger.sources.schemas import LINEAGE_COLUMNS, OUTAGE_KEY
+from faultledger.sources.scratch import materialise
 
 COMPANY_MONTH = ["edb", "month"]
 
@@ -33,8 +35,7 @@ def snapshot_calendar(loads: DataFrame) -> DataFrame:
 
 def _in_snapshots(loads: DataFrame) -> DataFrame:
     """The rows of each day's last load, with that day's entry of the calendar."""
-    # At one row per calendar day, the broadcast cannot grow with the number of records.
-    return loads.join(F.broadcast(snapshot_calendar(loads)), "ingested_at")
+    return loads.join(materialise(snapshot_calendar(loads)), "ingested_at")
 
 
 def snapshot_diff(loads: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def has_outage_key() -> Column:
     return F.col("edb").isNotNull() & F.col("interruption_identifier").isNotNull()
 
 
-def upsert_outages(current: DataFrame, load: DataFrame) -> DataFrame:
+def upsert_outages(current: DataFrame, load: DataFrame, hot_hashes: Sequence[int] | None = None) -> DataFrame:
     """The current table after a load: every outage keeps the distinct rows of its greatest ``ingested_at``.
 
     Outages missing from the load stay. The result does not depend on the order or repetition of loads.
@@ -124,6 +125,7 @@ def upsert_outages(current: DataFrame, load: DataFrame) -> DataFrame:
         OUTAGE_KEY,
         ordinary=lambda rows: winners(rows.withColumn("_newest", newest.over(Window.partitionBy(*OUTAGE_KEY)))),
         hot=lambda rows: winners(with_hot_group_value(rows, OUTAGE_KEY, "_newest", newest)),
+        hot_hashes=hot_hashes,
     )
 
 

@@ -21,17 +21,19 @@ MIN_HOT_ROWS = 5_000
 SIGHTINGS_WHEN_HOT = 100
 
 
-def route_by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Method, hot: Method) -> DataFrame:
+def route_by_key_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Method, hot: Method, hot_hashes: Sequence[int] | None = None
+) -> DataFrame:
     """Apply ``hot`` to the rows of keys that would fill half a shuffle partition, and ``ordinary`` to the rest.
 
     Both methods must give the same result, so the routing affects speed only. There are at most two hot
-    keys per shuffle partition. ``rows`` are read several times and should be a stored table.
+    keys per shuffle partition. ``rows`` are read several times and should be a stored table. A caller that
+    already knows their ``hot_key_hashes`` can pass them, which spares two of those reads.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = _frequent_values(rows, key_hash)
+    hot_hashes = hot_key_hashes(rows, keys) if hot_hashes is None else hot_hashes
     if not hot_hashes:
         return ordinary(rows)
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = F.xxhash64(*keys).isin(list(hot_hashes))
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
@@ -68,13 +70,13 @@ def _most_hot_keys(spark: SparkSession) -> int:
     return 2 * shuffle_partitions(spark)
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that are hot, judging by a sample."""
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that are hot, judging by a sample; the largest key's first."""
     size = rows.count()
     threshold = hot_threshold(rows.sparkSession, size)
     if size < threshold:
         return []
     fraction = min(1.0, SIGHTINGS_WHEN_HOT / threshold)
-    sightings = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
+    sightings = rows.select(F.xxhash64(*keys).alias("value")).sample(fraction, seed=0).groupBy("value").count()
     frequent = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
     return [row.value for row in frequent.take(_most_hot_keys(rows.sparkSession))]
