@@ -26,7 +26,7 @@ _DECODED_AT_ONCE = 1 << 20
 def sample_pieces(documents: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0) -> DataFrame:
     """One segmentation per row, by forward filtering and backward sampling over the piece lattice.
 
-    Returns ``doc_id, piece_ids, n_pieces`` and ``text_crc32``, against which a decoding can be checked. A
+    Returns ``doc_id, piece_ids, n_pieces`` and ``round_trips``: whether decoding the ids gave the text. A
     segmentation is drawn in proportion to its probability to the power ``alpha``: 0 makes all equally likely,
     and a large value gives the likeliest. The draws follow from ``seed``, ``doc_id`` and the place in the text,
     so neither partitioning nor a retried task changes them, and repeated rows get the same pieces. Use another
@@ -39,23 +39,22 @@ def sample_pieces(documents: DataFrame, vocabulary: Vocabulary, alpha: float = 0
         raise ValueError("alpha must not be negative")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        builder = LatticeBuilder(vocabulary, alpha)
-        lengths = np.array([len(spelling) for spelling in vocabulary.spellings])
+        builder, spellings = LatticeBuilder(vocabulary, alpha), pa.array(vocabulary.spellings)
+        lengths = pc.binary_length(spellings).to_numpy()
         for batch in small_batches(batches, LATTICE_BYTES):
             ids, bounds = _sample_backward(builder.build(batch["text"]), batch["seed"].to_numpy(), lengths)
+            lists, counts = list_array(ids, bounds), np.diff(bounds)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "piece_ids": list_array(ids, bounds),
-                    "n_pieces": np.diff(bounds),
-                    "text_crc32": batch["text_crc32"],
+                    "piece_ids": lists,
+                    "n_pieces": counts,
+                    "round_trips": pc.equal(_spell(lists, counts, spellings), batch["text"].cast(pa.binary())),
                 }
             )
 
-    seeded = document_texts(documents).withColumns(
-        {"seed": F.xxhash64("doc_id", F.lit(seed).cast("long")), "text_crc32": F.crc32(F.col("text").cast("binary"))}
-    )
-    return seeded.mapInArrow(encode, "doc_id long, piece_ids array<int>, n_pieces long, text_crc32 long")
+    seeded = document_texts(documents).withColumn("seed", F.xxhash64("doc_id", F.lit(seed).cast("long")))
+    return seeded.mapInArrow(encode, "doc_id long, piece_ids array<int>, n_pieces long, round_trips boolean")
 
 
 def decoded_text(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -16,7 +16,7 @@ from faultledger.llm.hamming_search import nearest_codes, sign_code
 from faultledger.llm.likelihood import score_documents
 from faultledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from faultledger.llm.piece_lattice import Vocabulary
-from faultledger.llm.piece_sampling import decoded_text, sample_pieces
+from faultledger.llm.piece_sampling import sample_pieces
 from faultledger.llm.quality import score_quality
 from faultledger.llm.repeated_passages import remove_repeats
 from faultledger.llm.token_files import read_tokens, write_tokens
@@ -101,13 +101,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, one sampled sequence of piece ids, and whether decoding it gives the text back."""
-    return checked_pieces(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
-
-
-def checked_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``sample_pieces``, with ``round_trips``: whether the decoded ids have the checksum of the text."""
-    decoded = decoded_text("piece_ids", vocabulary).cast("binary")
-    return sample_pieces(documents, vocabulary).withColumn("round_trips", F.crc32(decoded) == F.col("text_crc32"))
+    return sample_pieces(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
 
 
 def _is_toxicity_test() -> Column:

@@ -118,6 +118,7 @@ def test_decoding_is_lossless(spark, vocabulary, alpha):
     rows = [*odd_rows(0), (20, prose(random, 500_000)), (21, "e" * 5000), (22, noise)]
     pieces = sample_pieces(corpus(spark, rows), vocabulary, alpha)
     assert_same_rows(pieces.select("doc_id", decoded_text("piece_ids", vocabulary)), identified(rows))
+    assert pieces.where("not round_trips").isEmpty()
 
 
 def test_null_lists_and_control_pieces_spell_nothing(spark, vocabulary):
@@ -136,5 +137,5 @@ def test_sentencepiece_itself_decodes_the_query_to_the_texts(spark, small_dir, t
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_any_text(spark, vocabulary, rows):
     documents = corpus(spark, rows)
-    assert rows_of(sample_pieces(documents, vocabulary)) == [(1, [], 0, 0)] * len(rows)
+    assert rows_of(sample_pieces(documents, vocabulary)) == [(1, [], 0, True)] * len(rows)
     assert rows_of(score_documents(documents, documents, vocabulary).select("score")) == [(0.0,)] * len(rows)
