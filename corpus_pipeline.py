@@ -10,14 +10,14 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultledger.llm.corpus import stored
 from faultledger.llm.decontamination import drop_contaminated
 from faultledger.llm.near_duplicates import Similarity, drop_near_duplicates
-from faultledger.llm.queries import checked_pieces, piece_vocabulary, read_table, toxicity_model
+from faultledger.llm.piece_sampling import sample_pieces
+from faultledger.llm.queries import piece_vocabulary, read_table, toxicity_model
 from faultledger.llm.repeated_passages import strip_repeats
 from faultledger.llm.toxicity import drop_toxic
 from faultledger.session import build_session
-from faultledger.sources.scratch import scratch_scope
+from faultledger.sources.scratch import scratch_folder, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample a segmentation of each document, and check that it decodes to the text."""
-    return checked_pieces(docs, piece_vocabulary())
+    return sample_pieces(docs, piece_vocabulary())
 
 
 STAGES = [
@@ -55,10 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet, and the next stage reads that."""
+    """Apply the stages to the folder's documents.
+
+    Each result is stored as Parquet for the next stage to read, and the stage's own working tables are then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
