@@ -6,11 +6,13 @@ differ in fewer than ``chunks * (errors + 1)`` places have a chunk with at most
 document is filed under every chunk with every choice of that many places blanked out, and all pairs within that
 distance are sure to share a bucket. Each link is then confirmed on the full shingle sets.
 
-Only connectivity matters, so a bucket's pairs are never listed. Its members are first tried against one of them,
-which settles most buckets however large. The others are then searched in tiles of bounded size, for links between
-documents that are not yet connected.
+Only connectivity matters, so a bucket's pairs are never listed. Its members are first tried against the most central
+of them, which settles most buckets however large. The others are then searched in tiles of bounded size, for links
+between documents that are not yet connected. There a bitmap of each set proves most near misses to be no links
+(Sandes, Teodoro and Melo, 2020), so they never leave the task.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -24,10 +26,11 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from faultledger.llm.arrays import flat_bytes, portions, ranges, scramble, small_batches, split_words
 from faultledger.llm.corpus import ROW_KEY, document_texts, identified, stored, variant
 from faultledger.operators.components import connected_components
+from faultledger.session import shuffle_partitions
 
 _BATCH_BYTES = 4 << 20
 _HASHED_AT_ONCE = 1024
-_COMPARED_AT_ONCE = 1 << 15
+_COMPARED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,9 @@ class Similarity:
     ``shingle_words`` words, each as a 64-bit hash; with fewer words, the whole sequence is one. Documents are linked
     if their sets' intersection is at least ``percent`` of their union.
 
-    With the default signature, a pair at exactly 80% lies beyond ``max_distance`` once in 10,000 times, and a pair
-    at 85% once in 50 million. ``tile_rows`` bounds the work of one task on one bucket and changes no result.
+    With the default signature, a pair at exactly 80% lies beyond ``max_distance`` once in 9,000 times. Even then it
+    nearly always shares a bucket, so it is missed about once in a billion times, and a closer pair less often still.
+    ``tile_rows`` bounds the work of one task on one bucket and changes no result.
     """
 
     shingle_words: int = 5
@@ -65,6 +69,12 @@ class Similarity:
         """Signatures that differ in at most this many places always meet."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def credible_distance(self) -> float:
+        """Signatures that meet are followed up to this distance, which is far beyond that of a borderline link."""
+        expected = self.signature_bytes * (100 - self.percent) / 100
+        return max(self.max_distance, expected + 6.6 * math.sqrt(expected * self.percent / 100))
+
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """Per signature, one bucket for each chunk and choice of errors: their number, then the bytes left."""
         blanks = combinations(range(self.chunk_bytes), self.chunk_errors)
@@ -119,16 +129,20 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the nodes that have a link."""
     filed = _file_in_buckets(nodes, similarity)
-    extremes = filed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-    members = stored(filed.join(stored(extremes.where(F.col("members") > 1)), "bucket"))
-    suspects = stored(nodes.join(members.select("node").distinct(), "node").drop("digest"))
-    sets = stored(_shingle_sets(texts.join(suspects.select(*ROW_KEY, "node"), ROW_KEY), similarity).distinct())
+    shared = filed.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    members = stored(filed.join(stored(shared), "bucket"))
+    centralities = members.groupBy("node").agg(F.sum("members").alias("centrality"))
+    suspects = stored(_with_sets(texts.join(stored(nodes.join(centralities, "node")), ROW_KEY), similarity).distinct())
+
+    ranked = members.join(suspects.select("node", "centrality"), "node")
+    pivots = stored(ranked.groupBy("bucket").agg(F.max_by("node", "centrality").alias("pivot")))
+    stars = members.join(pivots, "bucket").where(F.col("node") != F.col("pivot"))
+    stars = stars.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    components = stored(connected_components(_confirm(_close(stars, suspects, similarity), suspects, similarity)))
 
-    stars = members.where(F.col("node") != F.col("pivot")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    components = stored(connected_components(_confirm(_close(stars.distinct(), suspects, similarity), sets, similarity)))
     open_members = _labelled(members.where(F.col("members") > 2).select("bucket", "node"), components)
     candidates = _search_tiles(_tiles(stored(open_members), suspects, similarity), similarity)
-    bridges = stored(_confirm(candidates, sets, similarity))
+    bridges = stored(_confirm(candidates, suspects, similarity))
     if bridges.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(bridges))
@@ -176,13 +190,42 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, variant int, n_shingles long, digest binary, signature binary")
 
 
-def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_sets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with their ``shingles`` and ``parities`` in place of their text."""
+    carried = {"node": "long", "centrality": "long", "n_shingles": "long", "signature": "binary"}
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
-            sets = [shingles.tobytes() for shingles in _shingles(batch["text"], similarity.shingle_words)]
-            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+            sets = list(_shingles(batch["text"], similarity.shingle_words))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in carried},
+                    "shingles": [shingles.tobytes() for shingles in sets],
+                    "parities": [_parities(shingles) for shingles in sets],
+                }
+            )
+
+    schema = ", ".join([*map(" ".join, carried.items()), "shingles binary, parities binary"])
+    return nodes.select(*carried, "text").mapInArrow(collect, schema)
+
+
+def _parities(shingles: np.ndarray) -> bytes:
+    """A power-of-two number of bits, at least four per shingle, of which every shingle flips one."""
+    bits = max(64, 1 << (4 * len(shingles)).bit_length())
+    return np.packbits(np.bincount((shingles >> 32).astype(np.int64) % bits, minlength=bits) & 1).tobytes()
 
-    return texts.select("node", "text").mapInArrow(collect, "node long, shingles binary")
+
+def _fewest_differences(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """For pairs of ``_parities``, the bits that differ. At least so many shingles are in only one of the two sets."""
+    fewest, lengths = np.empty(len(left), np.int64), [np.diff(flat_bytes(side)[1]) // 8 for side in (left, right)]
+    for shape in np.unique(shapes := lengths[0] << 32 | lengths[1]):
+        pairs, words = np.flatnonzero(shapes == shape), min(divmod(shape, 1 << 32))
+        ours, theirs = (
+            np.bitwise_xor.reduce(flat_bytes(side.take(pairs))[0].view(np.uint64).reshape(len(pairs), -1, words), 1)
+            for side in (left, right)
+        )
+        fewest[pairs] = np.bitwise_count(ours ^ theirs).sum(axis=1)
+    return fewest
 
 
 def _matrix(signatures: pa.Array, similarity: Similarity) -> np.ndarray:
@@ -193,10 +236,11 @@ def _file_in_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = similarity.buckets(_matrix(batch["signature"], similarity))
-            for column in np.ascontiguousarray(buckets.T):
-                yield pa.record_batch({"bucket": column, "node": batch["node"]})
+            node = np.repeat(batch["node"].to_numpy(), buckets.shape[1])
+            yield pa.record_batch({"bucket": buckets.ravel(), "node": node})
 
-    return nodes.select("node", "signature").repartition("node").mapInArrow(file, "bucket long, node long")
+    spread = nodes.select("node", "signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    return spread.mapInArrow(file, "bucket long, node long")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -207,12 +251,12 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 
 def _close(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose signatures lie within the distance."""
+    """The pairs whose signatures lie within the credible distance."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             differing = _matrix(batch["of_a"], similarity) != _matrix(batch["of_b"], similarity)
-            yield batch.select(["a", "b"]).filter(differing.sum(axis=1) <= similarity.max_distance)
+            yield batch.select(["a", "b"]).filter(differing.sum(axis=1) <= similarity.credible_distance)
 
     return _with_both(pairs, nodes, "signature").mapInArrow(select, "a long, b long")
 
@@ -245,13 +289,12 @@ def _tiles(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
         F.ceil(F.sum("count") / similarity.tile_rows).alias("columns"),
     )
     placed = members.join(stored(mixed.where(F.col("rows") > 0)), "bucket").join(nodes, "node")
-    member = F.struct(
-        "node", "component", "n_shingles", "signature", (F.col("component") != F.col("largest")).alias("is_outsider")
-    )
+    is_outsider = F.col("component") != F.col("largest")
+    member = F.struct("node", "component", "n_shingles", "signature", "parities", is_outsider.alias("is_outsider"))
     row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
     along_row = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
     down_column = F.sequence(column, F.col("rows") * F.col("columns") - 1, F.col("columns"))
-    seats = F.array(F.when(F.col("component") != F.col("largest"), along_row), down_column)
+    seats = F.array(F.when(is_outsider, along_row), down_column)
     seated = placed.select("bucket", member.alias("member"), F.posexplode(seats).alias("side", "tiles"))
     sides = (
         F.collect_list(F.when(F.col("side") == side, F.col("member"))).alias(name)
@@ -269,7 +312,7 @@ def _search_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             left, right = (_fields(batch[side].flatten(), similarity) for side in ("outsiders", "members"))
             tile, bounds = batch["outsiders"].value_parent_indices().to_numpy(), batch["members"].offsets.to_numpy()
             starts, counts, probes = bounds[tile], np.diff(bounds)[tile], batch["bucket"].to_numpy()[tile] >> 48
-            for part in portions(counts, _COMPARED_AT_ONCE):
+            for part in portions(counts * (left["n_shingles"] + similarity.signature_bytes), _COMPARED_BYTES):
                 a, b = np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(starts[part], counts[part])
                 sizes = left["n_shingles"][a], right["n_shingles"][b]
                 possible = (
@@ -279,8 +322,12 @@ def _search_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 )
                 a, b = a[possible], b[possible]
                 differing = left["signature"].take(a, axis=0) != right["signature"].take(b, axis=0)
-                close = differing.sum(axis=1, dtype=np.uint16) <= similarity.max_distance
+                close = differing.sum(axis=1, dtype=np.uint16) <= similarity.credible_distance
                 a, b = a[close], b[close]
+                apart = _fewest_differences(left["parities"].take(a), right["parities"].take(b))
+                both = left["n_shingles"][a] + right["n_shingles"][b]
+                possible = 100 * (both - apart) >= similarity.percent * (both + apart)
+                a, b = a[possible], b[possible]
                 meetings = similarity.buckets(left["signature"][a]) == similarity.buckets(right["signature"][b])
                 first = meetings.argmax(axis=1) == probes[a]
                 yield pa.record_batch({"a": left["node"][a[first]], "b": right["node"][b[first]]})
@@ -288,7 +335,8 @@ def _search_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.mapInArrow(search, "a long, b long")
 
 
-def _fields(members: pa.StructArray, similarity: Similarity) -> dict[str, np.ndarray]:
+def _fields(members: pa.StructArray, similarity: Similarity) -> dict[str, np.ndarray | pa.Array]:
     plain = ("node", "component", "n_shingles", "is_outsider")
     columns = {name: members.field(name).to_numpy(zero_copy_only=False) for name in plain}
-    return {**columns, "signature": _matrix(members.field("signature"), similarity)}
+    signatures = _matrix(members.field("signature"), similarity)
+    return {**columns, "signature": signatures, "parities": members.field("parities")}
