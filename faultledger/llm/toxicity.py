@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructType
 
 from faultledger.llm.arrays import code_points, folded, gram_hashes, list_array, owners, run_sums, small_batches
-from faultledger.llm.corpus import binary_labels, identified, valid_texts
-from faultledger.sources.scratch import materialise
+from faultledger.llm.corpus import binary_labels, identified, stored, valid_texts
 
 GRAM_LENGTHS = (4, 5, 6)
 
@@ -73,19 +72,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of a repeatable random sample of at most ``max_training_rows`` labels.
 
-    That bound lets the labels travel to the documents, so no text is shuffled. The model uses the n-grams whose
+    That bound lets the labels travel to the documents, so no other text is shuffled. The model uses the n-grams whose
     frequency differs significantly between the classes, at most ``max_features`` of them. Without any, as with one
     class or no labels, every text scores the smoothed share of toxic examples. Repeated rows each count.
     """
-    sample = materialise(binary_labels(labels, label).orderBy(F.xxhash64("doc_id")).limit(max_training_rows))
-    labelled = valid_texts(documents).join(F.broadcast(sample), "doc_id").select("text", "label")
+    sample = F.broadcast(_at_most(stored(binary_labels(labels, label)), max_training_rows))
+    labelled = stored(valid_texts(documents).join(sample, "doc_id").hint("rebalance", "doc_id").drop("doc_id"))
     sightings = _count_sightings(labelled)
     clean_rows, toxic_rows = sightings[:, _NO_GRAM]
     slots, ratios = _telling_grams(sightings[:, :_NO_GRAM], max_features)
     if not len(slots):
         return ToxicityModel(slots, ratios, ratios, math.log((toxic_rows + 0.5) / (clean_rows + 1)))
     rows = int(clean_rows + toxic_rows)
-    examples = materialise(_featurise(labelled, slots, ratios)).coalesce(math.ceil(rows / _ROWS_PER_TRAINING_TASK))
+    examples = stored(_featurise(labelled, slots, ratios)).coalesce(math.ceil(rows / _ROWS_PER_TRAINING_TASK))
     fitted = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=60, tol=1e-5).fit(examples)
     return ToxicityModel(slots, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
@@ -101,6 +100,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return identified(documents).where(model.score("text") < threshold)
 
 
+def _at_most(labels: DataFrame, rows: int) -> DataFrame:
+    """Those with the least hashes. All but about twice as many are dropped before the rest meet in one task."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    shortlist = labels.where(draw < (2 * rows + 100) / max(1, labels.count()))
+    return shortlist.orderBy(draw, "doc_id").limit(rows)
+
+
 def _gram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram length, the slot of the n-gram at every character; and each text's bounds."""
     characters, bounds = code_points([f" {folded(text)} " for text in texts.to_pylist()])

@@ -80,6 +80,11 @@ def test_a_toxicity_score_does_not_depend_on_the_neighbouring_rows(spark, toxici
     assert_same_rows(together, apart)
 
 
+def test_toxicity_is_learned_from_no_more_than_the_allowed_rows(spark):
+    documents = spark.range(1000).selectExpr("id as doc_id", "'alike' as text", "0 as toxic")
+    assert fit_toxicity(documents, documents, max_training_rows=9).intercept == pytest.approx(np.log(0.5 / 10))
+
+
 @pytest.mark.parametrize("labelled", [[], [0], [1]])
 def test_no_labels_or_one_class_give_every_row_the_same_answer(spark, labelled):
     rows = odd_rows(0)
