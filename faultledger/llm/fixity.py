@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultledger.llm.warc import scan_archive
 from faultledger.session import concurrently
+from faultledger.sources import files
 from faultledger.sources.scratch import materialise, scratch_folder
 from faultledger.sources.tables import Table
 
@@ -36,7 +37,9 @@ class MerkleTree:
 
     @classmethod
     def build(cls, spark: SparkSession, archive: str, folder: str) -> "MerkleTree":
-        """Hash every byte of an archive, and store the tree in a folder. The root is written last."""
+        """Hash every byte of an archive, and store the tree in a new folder. The root is written last."""
+        if files.exists(spark, folder):
+            raise FileExistsError(f"{folder} is not a new folder")
         tree = cls(spark, folder)
         nodes = scan_archive(spark, archive).withColumn(
             "address", F.concat(F.left(F.sha2("file", 256), F.lit(32)), F.lpad(F.hex("offset"), 12, "0"))

@@ -91,6 +91,8 @@ def test_equal_roots_end_the_audit_without_reading_further(spark, tmp_path):
     files = {"a.warc": [plain_record(number, b"body") for number in range(5)]}
     ours, theirs = (MerkleTree.build(spark, store(tmp_path / name, files), f"{tmp_path}/{name}-tree") for name in "ab")
     assert ours.root() == theirs.root() is not None
+    with pytest.raises(FileExistsError):
+        MerkleTree.build(spark, str(tmp_path / "b"), ours.folder)
     for level in range(1, LEAF_LEVEL):
         shutil.rmtree(theirs.level(level).path)
     assert locate_damage(ours, theirs).collect() == []
