@@ -16,7 +16,7 @@ from faultledger.llm.arrays import Split, bounds_of, equal_runs, flat_bytes, own
 SPACE_MARK = "▁"
 
 # The text that a task puts into one lattice. More repeats more chunks, and takes more memory.
-LATTICE_BYTES = 3 << 20
+LATTICE_BYTES = 2 << 20
 
 _NOWHERE, _ROOT = 0, 1
 
