@@ -20,7 +20,9 @@ from faultledger.sources.scratch import materialise
 
 _PROBED_AT_ONCE = 1 << 18
 _VERIFIED_AT_ONCE = 1 << 19
-_NOT_FOUND = np.iinfo(np.int64).max
+_WAVE_GROWTH = 8
+_ANY_DISTANCE = (1 << 31) - 1
+_NO_ROW = (1 << 32) - 1
 _MATCHES = pa.schema([("query_id", pa.int64()), ("neighbour_id", pa.int64()), ("distance", pa.int64())])
 
 
@@ -49,7 +51,8 @@ def nearest_codes(
     rows only if there are no more codes.
 
     The codes are dealt into shards of about ``shard_rows`` and the queries into blocks of at most about
-    ``block_rows``. A task searches one shard for one block, and the shards' answers are merged.
+    ``block_rows``. A task searches one shard for one block. The shards are taken in growing waves, each of which looks
+    only as far as the k-th distance found before it. So most shards stop at a small radius and return nothing.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -57,19 +60,38 @@ def nearest_codes(
     # Ties go to the smaller id, so no answer can hold more than the first k rows of one code.
     place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     codes = materialise(_usable(codes).withColumn("place", place).where(F.col("place") <= k).drop("place"))
-    shards = max(1, math.ceil(codes.count() / shard_rows))
-    blocks = max(math.ceil(queries.count() / block_rows), math.ceil(shuffle_partitions(codes.sparkSession) / shards))
+    shards, blocks = max(1, math.ceil(codes.count() / shard_rows)), math.ceil(queries.count() / block_rows)
+    codes = codes.withColumn("shard", _part(shards))
+
+    wave = range(1)
+    best = _ranked(_search_shards(queries.withColumn("reach", F.lit(_ANY_DISTANCE)), codes, wave, blocks, k), k)
+    while wave := range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH)):
+        best = materialise(best)
+        reaches = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("distance").alias("reach"))
+        bounded = queries.join(reaches, "id", "left").fillna(_ANY_DISTANCE, "reach")
+        best = _ranked(best.drop("rank").unionByName(_search_shards(bounded, codes, wave, blocks, k)), k)
+    return best
+
+
+def _search_shards(queries: DataFrame, codes: DataFrame, shards: range, blocks: int, k: int) -> DataFrame:
+    """From each of the shards, every query's ``k`` best within its ``reach``."""
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return _MATCHES.empty_table()
         shard = shard.sort_by("id")
-        best = MultiIndex(_matrix(shard)).search(_matrix(block), k)
-        query, found = np.nonzero(best != _NOT_FOUND)[0], best[best != _NOT_FOUND]
-        return pa.table([block["id"].take(query), shard["id"].take(found & 0xFFFFFFFF), found >> 32], _MATCHES)
+        best = MultiIndex(_matrix(shard)).search(_matrix(block), k, block["reach"].to_numpy())
+        query, place = np.nonzero(best & _NO_ROW != _NO_ROW)
+        distances, rows = np.divmod(best[query, place], 1 << 32)
+        return pa.table([block["id"].take(query), shard["id"].take(rows), distances], _MATCHES)
+
+    blocks = max(blocks, math.ceil(shuffle_partitions(codes.sparkSession) / len(shards)))
+    asking = _cells(queries.withColumn("block", _part(blocks)), "shard", shards)
+    searched = _cells(codes.where(F.col("shard").between(shards[0], shards[-1])), "block", range(blocks))
+    return asking.cogroup(searched).applyInArrow(search, "query_id long, neighbour_id long, distance long")
 
-    cells = _dealt(queries, "block", blocks, "shard", shards).cogroup(_dealt(codes, "shard", shards, "block", blocks))
-    matches = cells.applyInArrow(search, "query_id long, neighbour_id long, distance long")
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
     return matches.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
 
@@ -87,10 +109,14 @@ class MultiIndex:
             flips = np.bitwise_count(np.arange(len(sizes)))
             self._tables.append((np.argsort(values, stable=True), bounds_of(sizes), sizes, flips))
 
-    def search(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Per query its ``k`` best, in order, each as its distance in the high half and its row in the low one."""
+    def search(self, queries: np.ndarray, k: int, reach: np.ndarray | int = _ANY_DISTANCE) -> np.ndarray:
+        """Per query its ``k`` best, in order, each as its distance in the high half and its row in the low one.
+
+        Codes farther than a query's ``reach`` are not looked for. A place left empty has all ones for a row.
+        """
         words, values = _words(queries), self._segment_values(queries)
-        best, active = np.full((len(queries), min(k, len(self._words))), _NOT_FOUND), np.arange(len(queries))
+        empty = np.asarray(reach, np.int64).reshape(-1, 1) << 32 | _NO_ROW
+        best, active = np.full((len(queries), min(k, len(self._words))), empty), np.arange(len(queries))
         step = 0
         while len(active):
             radius, table = divmod(step, len(self._tables))
@@ -138,11 +164,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return present.distinct()
 
 
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-    """Rows grouped by cell: each falls into one of its ``own`` parts, and meets all parts of the ``other`` table."""
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own)
-    met = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)
-    return rows.select("id", "code", F.length("code").alias("bytes"), part, met).groupBy("bytes", "shard", "block")
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+
+
+def _cells(rows: DataFrame, other: str, parts: range) -> GroupedData:
+    """Rows grouped by shard and block: each lies in one of its own, and meets these parts of the ``other`` kind."""
+    met = rows.withColumn(other, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))))
+    return met.withColumn("bytes", F.length("code")).groupBy("bytes", "shard", "block")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

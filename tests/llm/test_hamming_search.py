@@ -68,3 +68,26 @@ def test_the_query_searches_all_embeddings_for_every_twentieth(spark, small_dir)
     codes = [(key, np.packbits(np.array(vector) > 0).tobytes()) for key, vector in embeddings]
     wanted = [row for row in codes if row[0] % 20 == 0]
     assert_same_rows(queries.embedding_neighbours(spark, small_dir), by_scanning(wanted, codes, 10))
+
+
+def test_a_known_reach_ends_the_search_early_and_loses_nothing_within_it(monkeypatch):
+    codes = np.random.default_rng(3).integers(0, 256, (5000, 8), dtype=np.uint8)
+    index, probe, steps = MultiIndex(codes), MultiIndex._probe, []
+    monkeypatch.setattr(MultiIndex, "_probe", lambda *arguments: steps.append(1) or probe(*arguments))
+    unbounded, unbounded_steps, reach = index.search(codes[:18], 10), len(steps), np.arange(18)
+    bounded = index.search(codes[:18], 10, reach)
+    is_within = unbounded >> 32 <= reach[:, None]
+    assert (bounded[is_within] == unbounded[is_within]).all() and (bounded[~is_within].astype(np.int32) == -1).all()
+    assert len(steps) - unbounded_steps == 18 < unbounded_steps
+
+
+def test_ties_in_later_waves_of_shards_still_go_to_the_smaller_id(spark):
+    codes = spark.range(600).selectExpr("id", "unhex(left(md5(string(id)), 4)) as code")
+    values = {key: int.from_bytes(code) for key, code in codes.collect()}
+    expected = [
+        (query, rank, key, distance)
+        for query in range(0, 600, 20)
+        for scan in [sorted(((values[query] ^ value).bit_count(), key) for key, value in values.items())]
+        for rank, (distance, key) in enumerate(scan[:7], 1)
+    ]
+    assert_same_rows(nearest_codes(codes.where("id % 20 = 0"), codes, k=7, shard_rows=6), expected)
