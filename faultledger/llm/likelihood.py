@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultledger.llm.arrays import bounds_of, list_array, run_sums, small_batches, split_words
+from faultledger.llm.arrays import Split, bounds_of, list_array, run_sums, small_batches, split_words
 from faultledger.llm.corpus import ROW_KEY, document_texts, stored, variant
 from faultledger.llm.piece_lattice import LATTICE_BYTES, LatticeBuilder, Vocabulary
 
 # The token that ends every document. No word is empty, so it cannot be mistaken for one.
 END = ""
 
-# Only words up to this many bytes are sent to every task, which bounds the size of that list.
-_COMMON_WORD_BYTES = 64
+# A longer word is counted under its digest, which bounds the size of every token that is shuffled or sent to tasks.
+_LONGEST_WORD = 64
 _WORD_BATCH_BYTES = 8 << 20
 
 
@@ -26,18 +27,33 @@ def score_documents(
 ) -> DataFrame:
     """Per row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.
 
-    ``score`` is the ``lattice_likelihood`` and ``base_score`` the ``word_baseline`` learned from ``training``.
+    ``score`` is the ``lattice_likelihood``. ``base_score`` is the log10 probability of the words and ``END``, where
+    a token that ``training`` has ``c`` times among ``N`` tokens of ``V`` kinds has ``(c + 1) / (N + V + 1)``.
     ``bits_per_byte`` makes scores of texts of different length comparable, and is null for an empty text.
     Repeated rows each get their own result, and each count in training.
+
+    Each table is scanned once. The ``common_words`` most frequent words are looked up during that scan, and all
+    others by a join. That number changes no result: it keeps most tokens, and the hot ones, out of the shuffle.
     """
-    baseline = word_baseline(documents, count_tokens(training), common_words)
-    scored = lattice_likelihood(documents, vocabulary).join(baseline, ROW_KEY)
+    counts = count_tokens(training)
+    common = commonest_tokens(counts, common_words)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        builder = LatticeBuilder(vocabulary)
+        for batch in small_batches(batches, _WORD_BATCH_BYTES):
+            own = {name: batch[name] for name in (*ROW_KEY, "n_bytes")}
+            yield pa.record_batch({**own, "score": _marginals(builder, batch), **_look_up(batch["text"], common)})
+
+    texts = document_texts(documents, variant()).withColumn("n_bytes", F.octet_length("text"))
+    looked_up = "n_words long, n_common long, common_sum double, rare_words array<string>"
+    scanned = stored(texts.mapInArrow(scan, f"doc_id long, variant int, n_bytes int, score double, {looked_up}"))
     bits_per_byte = F.try_divide(-F.col("score") * math.log2(10), F.col("n_bytes")).alias("bits_per_byte")
+    scored = _with_baseline(scanned, counts)
     return scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", bits_per_byte)
 
 
 def lattice_likelihood(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row: its key, ``n_bytes`` and ``score``, the log10 of the summed probability of all segmentations.
+    """Per row: ``doc_id`` and ``score``, the log10 of the summed probability of all segmentations.
 
     A segmentation's probability is the product of those of its pieces. Every text has one, since unknown
     characters are spelt in bytes. A null or empty text scores 0. Nothing is shuffled.
@@ -45,22 +61,21 @@ def lattice_likelihood(documents: DataFrame, vocabulary: Vocabulary) -> DataFram
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         builder = LatticeBuilder(vocabulary)
-        for batch in small_batches(batches, LATTICE_BYTES):
-            lattice = builder.build(batch["text"])
-            of_chunks = lattice.forward[lattice.last_nodes] / math.log(10)
-            scores = run_sums(of_chunks[lattice.chunks.codes], lattice.chunks.bounds)
-            yield batch.drop_columns("text").append_column("score", pa.array(scores))
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _marginals(builder, batch)})
 
-    texts = document_texts(documents, variant()).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return texts.mapInArrow(score, "doc_id long, variant int, n_bytes long, score double")
+    return document_texts(documents).mapInArrow(score, "doc_id long, score double")
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
-    """``token, occurrences`` for every word of the documents and for ``END``, as a stored table."""
+    """``token, occurrences`` for every word of the documents and for ``END``, as a stored table.
+
+    The token of a word of over 64 bytes is a space, which no word has, and then the word's SHA-256 in hex.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _WORD_BATCH_BYTES):
-            words = split_words(batch["text"])
+            words = _tokens(batch["text"])
             tokens = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
             yield pa.record_batch({"token": tokens, "occurrences": np.append(np.bincount(words.codes), len(batch))})
 
@@ -68,67 +83,69 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     return stored(partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
 
 
-def word_baseline(documents: DataFrame, counts: DataFrame, common_words: int = 250_000) -> DataFrame:
-    """Per distinct row: its key, ``n_tokens, n_known, train_tokens`` and the add-one log10 ``base_score``.
-
-    A token that was counted ``c`` times among ``N`` tokens of ``V`` kinds has probability
-    ``(c + 1) / (N + V + 1)``. The ``common_words`` most frequent words are looked up inside the tasks, and all
-    others by a join. That number changes no result: it keeps most tokens, and every hot key, out of the shuffle.
-    """
+def commonest_tokens(counts: DataFrame, most: int) -> pa.Table:
+    """The rows of ``count_tokens`` from the lowest power-of-two count that at most ``most`` of them reach."""
+    magnitude = F.length(F.bin("occurrences"))
+    histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    reached = np.cumsum([tokens for _, tokens in histogram])
+    fitting = [size for (size, _), tokens in zip(histogram, reached) if tokens <= most]
+    return counts.where(magnitude.isin(fitting)).toArrow().combine_chunks()
+
+
+def _marginals(builder: LatticeBuilder, batch: pa.RecordBatch) -> np.ndarray:
+    scores = [np.empty(0)]
+    for part in small_batches([batch], LATTICE_BYTES):
+        lattice = builder.build(part["text"])
+        of_chunks = lattice.forward[lattice.last_nodes] / math.log(10)
+        scores.append(run_sums(of_chunks[lattice.chunks.codes], lattice.chunks.bounds))
+    return np.concatenate(scores)
+
+
+def _tokens(texts: pa.Array) -> Split:
+    words = split_words(texts)
+    is_long = pc.greater(pc.binary_length(words.distinct), _LONGEST_WORD)
+    long_words = words.distinct.filter(is_long).cast(pa.binary()).to_pylist()
+    digests = pa.array([f" {sha256(word).hexdigest()}" for word in long_words], words.distinct.type)
+    return words._replace(distinct=pc.replace_with_mask(words.distinct, is_long, digests)) if long_words else words
+
+
+def _look_up(texts: pa.Array, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Per text, what its common words add to the baseline, and its other words."""
+    words, logs = _tokens(texts), np.append(np.log10(common["occurrences"].to_numpy() + 1), 0.0)
+    entries = pc.index_in(words.distinct, common["token"]).fill_null(-1).to_numpy()
+    is_rare = (entries < 0)[words.codes]
+    n_words, n_rare = np.diff(words.bounds), run_sums(is_rare, words.bounds)
+    return {
+        "n_words": n_words,
+        "n_common": n_words - n_rare,
+        "common_sum": run_sums(logs[entries][words.codes], words.bounds),
+        "rare_words": list_array(words.distinct.take(words.codes[is_rare]), bounds_of(n_rare)),
+    }
+
+
+def _with_baseline(scanned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Look up the rare words, and add ``n_tokens, n_known, train_tokens`` and ``base_score``."""
     total, kinds, ends = counts.agg(
         F.coalesce(F.sum("occurrences"), F.lit(0)),
         F.count("*"),
         F.coalesce(F.max(F.when(F.col("token") == END, F.col("occurrences"))), F.lit(0)),
     ).first()
-    looked_up = stored(_look_up(documents, _commonest(counts, common_words))).dropDuplicates(ROW_KEY)
     rare = (
-        looked_up.select(*ROW_KEY, F.explode("rare_words").alias("token"))
+        scanned.select(*ROW_KEY, F.explode("rare_words").alias("token"))
         .join(counts, "token")
         .groupBy(*ROW_KEY)
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("occurrences") + 1)).alias("rare_sum"))
     )
-    tokens = F.col("n_words") + 1
-    numerators = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + math.log10(ends + 1)
-    return looked_up.join(rare, ROW_KEY, "left").select(
-        *ROW_KEY,
-        tokens.alias("n_tokens"),
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (numerators - tokens * math.log10(total + kinds + 1)).alias("base_score"),
-    )
-
-
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """The short words above the lowest power-of-two count that at most ``most`` of them reach."""
-    short = counts.where(F.octet_length("token") <= _COMMON_WORD_BYTES)
-    magnitude = F.length(F.bin("occurrences"))
-    histogram = sorted(short.groupBy(magnitude).count().collect(), reverse=True)
-    reached = np.cumsum([words for _, words in histogram])
-    fitting = [size for (size, _), words in zip(histogram, reached) if words <= most]
-    return short.where(magnitude.isin(fitting)).toArrow().combine_chunks()
-
-
-def _look_up(documents: DataFrame, common: pa.Table) -> DataFrame:
-    """Per row, what its common words add to the score, and its other words."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.append(np.log10(common["occurrences"].to_numpy() + 1), 0.0)
-        for batch in small_batches(batches, _WORD_BATCH_BYTES):
-            words = split_words(batch["text"])
-            entries = pc.index_in(words.distinct, common["token"]).fill_null(-1).to_numpy()
-            is_rare = (entries < 0)[words.codes]
-            n_words, n_rare = np.diff(words.bounds), run_sums(is_rare, words.bounds)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "variant": batch["variant"],
-                    "n_words": n_words,
-                    "n_common": n_words - n_rare,
-                    "common_sum": run_sums(logs[entries][words.codes], words.bounds),
-                    "rare_words": list_array(words.distinct.take(words.codes[is_rare]), bounds_of(n_rare)),
-                }
-            )
-
-    return document_texts(documents, variant()).mapInArrow(
-        look_up, "doc_id long, variant int, n_words long, n_common long, common_sum double, rare_words array<string>"
+    # The copies of a repeated row share a key, and so the sums above.
+    repeated = stored(scanned.groupBy(*ROW_KEY).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
+    n_rare, rare_sum = (F.coalesce(name, F.lit(0)) / F.coalesce("copies", F.lit(1)) for name in ("n_rare", "rare_sum"))
+    tokens, numerators = F.col("n_words") + 1, F.col("common_sum") + rare_sum + math.log10(ends + 1)
+    joined = scanned.join(rare, ROW_KEY, "left").join(repeated, ROW_KEY, "left")
+    return joined.withColumns(
+        {
+            "n_tokens": tokens,
+            "n_known": F.col("n_common") + n_rare.cast("long") + int(ends > 0),
+            "train_tokens": F.lit(total).cast("long"),
+            "base_score": numerators - tokens * math.log10(total + kinds + 1),
+        }
     )

@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from faultledger.llm import queries
-from faultledger.llm.likelihood import lattice_likelihood, score_documents
+from faultledger.llm.likelihood import commonest_tokens, count_tokens, lattice_likelihood, score_documents
 from faultledger.llm.piece_sampling import decoded_text, sample_pieces
 from faultledger.sources.datasets import small_table
 from tests.llm.support import corpus, identified, odd_rows, prose
@@ -81,6 +81,16 @@ def test_the_baseline_equals_counting_words(spark, vocabulary, common_words, tra
     assert_same_rows(scores.drop("score", "bits_per_byte"), by_counting_words(rows, lambda key: key < trained_below))
 
 
+def test_a_hot_word_of_any_length_is_common_and_long_words_are_told_apart(spark, vocabulary):
+    hot = "é" * 5000
+    rows = [(key, f"{hot} {hot}{key % 20} {'w' * (60 + key % 10)}") for key in range(40)]
+    documents = corpus(spark, rows)
+    common = commonest_tokens(count_tokens(documents), 2)
+    assert common["occurrences"].to_pylist() == [40, 40] and common.nbytes < 200
+    scores = score_documents(documents, documents.where("doc_id < 15"), vocabulary, common_words=2)
+    assert_same_rows(scores.drop("score", "bits_per_byte"), by_counting_words(rows, lambda key: key < 15))
+
+
 def test_the_query_learns_from_all_but_a_seventh(spark, small_dir):
     rows = rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text"))
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
