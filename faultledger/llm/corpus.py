@@ -9,6 +9,7 @@ from faultledger.sources.scratch import materialise
 ROW_KEY = ["doc_id", "variant"]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def identified(documents: DataFrame) -> DataFrame:
@@ -44,12 +45,18 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``materialise`` rows, and have Spark free their shuffle files at once, since nothing can need them again."""
+def stored(rows: DataFrame, batch_bytes: int | None = None) -> DataFrame:
+    """``materialise`` rows, and have Spark free their shuffle files at once, since nothing can need them again.
+
+    ``batch_bytes`` limits the batches in which rows go to Python meanwhile. Each side holds a batch several times over.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    wanted = {_FREE_SHUFFLE_FILES: "true"} | ({_ARROW_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
+    before = {name: settings.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            settings.set(name, value)
         return materialise(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            settings.set(name, value)

@@ -20,6 +20,8 @@ END = ""
 # A longer word is counted under its digest, which bounds the size of every token that is shuffled or sent to tasks.
 _LONGEST_WORD = 64
 _WORD_BATCH_BYTES = 8 << 20
+# Spark ends a batch only once it is past this size, so it lies a little below that of a batch of words.
+_SENT_BYTES = 7 << 20
 
 
 def score_documents(
@@ -46,7 +48,8 @@ def score_documents(
 
     texts = document_texts(documents, variant()).withColumn("n_bytes", F.octet_length("text"))
     looked_up = "n_words long, n_common long, common_sum double, rare_words array<string>"
-    scanned = stored(texts.mapInArrow(scan, f"doc_id long, variant int, n_bytes int, score double, {looked_up}"))
+    columns = f"doc_id long, variant int, n_bytes int, score double, {looked_up}"
+    scanned = stored(texts.mapInArrow(scan, columns), _SENT_BYTES)
     bits_per_byte = F.try_divide(-F.col("score") * math.log2(10), F.col("n_bytes")).alias("bits_per_byte")
     scored = _with_baseline(scanned, counts)
     return scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", bits_per_byte)
@@ -80,7 +83,7 @@ def count_tokens(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({"token": tokens, "occurrences": np.append(np.bincount(words.codes), len(batch))})
 
     partial = document_texts(documents).select("text").mapInArrow(count, "token string, occurrences long")
-    return stored(partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
+    return stored(partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences")), _SENT_BYTES)
 
 
 def commonest_tokens(counts: DataFrame, most: int) -> pa.Table:
