@@ -1,12 +1,17 @@
 """Totals that lie on a half must round the same way however many rows and partitions they come from."""
 
 import math
+from decimal import Decimal, localcontext
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from faultledger.functions.rounding import exact_sum
 from faultledger.operators import gold
 from faultledger.plans import layers, profiles, reliability, scorecards, streams
 from faultledger.session import concurrently
+from faultledger.sources.datasets import small_table
 from tests.support.comparing import rows_of
 from tests.support.records import outages_of, record, write_parquet
 
@@ -52,3 +57,16 @@ def test_huge_infinite_and_very_fine_values_are_not_lost(spark, operator):
     rows = [record(minutes=99 * n, edb=name, saidi=x) for name in values for n, x in enumerate(values[name], 1)]
     totals = dict(rows_of(operator(outages_of(spark, rows)).select("edb", "total_saidi")))
     assert totals == {"huge": 1e30, "endless": math.inf, "offset": 0.02, "fine": 0.01}
+
+
+def test_values_of_any_sign_size_and_number_of_places_add_up_to_the_last_digit(spark):
+    random = Random(0)
+    shapes = [(digits, places) for digits in range(1, 16) for places in range(max(0, digits - 6), 19)]
+    values = [Decimal(random.randint(-(10**digits), 10**digits)).scaleb(-places) for digits, places in shapes]
+    values += map(Decimal, ("1099.511627775", "1099.511627776", "-1099.511627775", "-0.000000001"))
+    rows = [{"value": float(value), "times": random.choice([1, 3, 10**6])} for value in values]
+    table = small_table(spark, [*rows, {"value": None, "times": 1}], "value double, times long")
+    once, repeated = table.agg(exact_sum(F.col("value")), exact_sum(F.col("value"), F.col("times"))).first()
+    with localcontext(prec=50):
+        assert tuple(once) == (sum(values), 0)
+        assert tuple(repeated) == (sum(value * row["times"] for value, row in zip(values, rows)), 0)
