@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from faultledger.functions.periods import Period, today
-from faultledger.jobs import gold, ingest, refresh, reports, silver
+from faultledger.jobs import gold, ingest, maintenance, refresh, reports, silver
 from faultledger.operators import profiling
 from faultledger.operators.gold import REPORTING_YEAR
 from faultledger.operators.standard_causes import standard_vocabulary
@@ -31,7 +31,13 @@ from faultledger.streaming.silver import append_silver, silver_arrivals
 STREAMS = ("silver", "trend", "totals", "alerts", "bursts", "episodes", "latest-loads")
 
 # Problems with the data or the state of the lake, which deserve a message rather than a stack trace.
-EXPECTED_ERRORS = (AnalysisException, MissingColumnsError, MissingTableError, ingest.IngestError)
+EXPECTED_ERRORS = (
+    AnalysisException,
+    MissingColumnsError,
+    MissingTableError,
+    ingest.IngestError,
+    maintenance.MergeError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -94,6 +100,13 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _show({"stored_rows": refresh.stored_row_counts(lake, sources, day)}, options)
 
 
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """Expire old bronze snapshots, merge the small files of the rest, and list the files that can be cleared."""
+    lake, listing = Lake(spark, options.lake), maintenance.OBSOLETE_FILES
+    outcomes = maintenance.maintain_lake(lake, options.retention_days, options.target_mb << 20)
+    _show({"snapshots": outcomes, listing: lake.report(listing).read()}, options)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Deliver and print the reports on the raw data, on silver, or for the dashboard."""
     lake = Lake(spark, options.lake)
@@ -169,6 +182,8 @@ LAKE_OPTIONS = {
     "--day": {"type": date.fromisoformat, "help": "snapshot day; default: today to land, the latest to read"},
     "--vocabulary": {"help": "Parquet table of alias and category; default: the built-in one"},
     "--year": {"type": int, "default": REPORTING_YEAR, "help": "reporting year of the monthly trend"},
+    "--retention-days": {"type": int, "default": maintenance.RETENTION_DAYS, "help": "days kept before the latest"},
+    "--target-mb": {"type": int, "default": maintenance.TARGET_BYTES >> 20, "help": "size to merge files towards"},
     "--inbox": {"help": "folder in which files arrive; default: follow the lake's silver stream"},
     "--every": {"help": "how often to look for files, like '1 minute'; default: catch up and end"},
 }
@@ -194,6 +209,7 @@ def _parser() -> ArgumentParser:
     lake_command("backfill", _backfill, "--vocabulary")
     lake_command("gold", _gold, "--day", "--year")
     lake_command("refresh", _refresh, "--source", "--day", "--vocabulary", "--year")
+    lake_command("maintain", _maintain, "--retention-days", "--target-mb")
     lake_command("report", _report, "subject", "--day")
     lake_command("stream", _stream, "job", "--inbox", "--every", "--vocabulary", "--year")
 

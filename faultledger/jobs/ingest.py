@@ -151,13 +151,14 @@ def land_loads(lake: Lake, loads: DataFrame, dataset: str = INTERRUPTIONS, one_b
     """Land each UTC day's last download as that day's snapshot; ``one_by_one``, after landing its earlier ones.
 
     A day that already holds the same download or a later one is left alone, and so is all that was built from it.
+    An expired day is not brought back.
     """
     times = load_times(loads)
 
     def land_day(day: date) -> None:
         snapshot = lake.bronze(dataset).snapshot(day)
         for instant in times[day] if one_by_one else times[day][-1:]:
-            if not snapshot.is_finished() or downloaded_at(snapshot) < instant:
+            if not snapshot.is_expired() and (not snapshot.is_finished() or downloaded_at(snapshot) < instant):
                 land(snapshot, load_at(loads, instant), instant)
 
     concurrently(lake.spark, land_day, times)

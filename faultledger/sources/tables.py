@@ -10,9 +10,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,10 @@ from faultledger.sources import files
 from faultledger.sources.datasets import small_table
 
 RECEIPT_FILE = "_receipt.json"
+EXPIRY_FILE = "_expired"
+MERGED_FOLDER = "_merged"
+
+ANY_SIZE = range(1 << 62)
 
 Tables = Mapping[str, DataFrame]
 
@@ -66,12 +71,96 @@ class Table:
         rows.write.mode("overwrite").parquet(self.path)
 
 
+@dataclass(frozen=True)
+class DataFiles:
+    """From each of some folders, the Parquet files whose size lies in a range. Spark opens no others."""
+
+    spark: SparkSession
+    schema: StructType | str
+    sizes: Mapping[str, range]
+
+    @property
+    def rows(self) -> DataFrame:
+        """What the files hold."""
+        return self._load(self.spark.read.schema(self.schema).format("parquet"))
+
+    @property
+    def listing(self) -> DataFrame:
+        """The ``path`` and ``length`` of each file."""
+        return self._load(self.spark.read.format("binaryFile")).select("path", "length")
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        def load(folder: str, sizes: range) -> DataFrame:
+            rows = reader.load(folder)
+            if sizes == ANY_SIZE:
+                return rows
+            return rows.where(rows.metadataColumn("_metadata")["file_size"].between(sizes.start, sizes.stop - 1))
+
+        return reduce(DataFrame.union, (load(*part) for part in self.sizes.items()))
+
+
 @dataclass(frozen=True)
 class Snapshot(Table):
-    """One day's partition of a dated table. The old rows stay in place until the new ones are all written."""
+    """One day's partition of a dated table. The old rows stay in place until the new ones are all written.
+
+    Maintenance only adds to the folder: a mark that the day has expired, or merged files that stand in for all files
+    below some size. Writing the day again starts it afresh.
+    """
 
     day: date
 
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.data_files().rows
+
+    def is_finished(self) -> bool:
+        """Whether a write has run to its end, and the day has not expired since."""
+        return super().is_finished() and not self.is_expired()
+
+    def is_expired(self) -> bool:
+        """Whether the day was taken out of use."""
+        return files.exists(self.spark, f"{self.path}/{EXPIRY_FILE}")
+
+    def expire(self) -> None:
+        """Take the day out of use. Its files stay where they are."""
+        files.write_text(self.spark, f"{self.path}/{EXPIRY_FILE}", "")
+
+    def data_files(self, columns: str | None = None) -> DataFiles:
+        """The data files in use, to be read with all columns or those given as DDL."""
+        return self._files(ANY_SIZE.stop, columns)
+
+    def small_files(self, below: int) -> DataFiles:
+        """What a merge would replace: the files of an earlier merge, and any others under ``below`` bytes."""
+        return self._files(below)
+
+    def merged_below(self) -> int:
+        """The size under which the files first written were replaced by merged ones; 0 if none were."""
+        edition = self._merges.current()
+        return edition.receipt()["below"] if edition.is_finished() else 0
+
+    def replace_small_files(self, below: int, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Use ``rows`` in place of the ``small_files``, unless ``check`` raises on them as written."""
+        self._merges.publish({"rows": rows}, lambda written: check(written["rows"]), below=below)
+
+    def obsolete_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of the data files that are out of use."""
+        folders = [folder for folder in (self.path, self._merges.path) if files.exists(self.spark, folder)]
+        stored = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select("path", "length")
+        return stored if self.is_expired() else stored.join(self.data_files().listing, "path", "left_anti")
+
+    @property
+    def _merges(self) -> "TableSet":
+        return TableSet(self.spark, f"{self.path}/{MERGED_FOLDER}")
+
+    def _files(self, below: int, columns: str | None = None) -> DataFiles:
+        if self.is_expired():
+            raise MissingTableError(f"the snapshot at {self.path} has expired")
+        schema, merge = columns or StructType.fromJson(self.receipt()["schema"]), self._merges.current()
+        if not merge.is_finished():
+            return DataFiles(self.spark, schema, {self.path: range(below)})
+        sizes = {self.path: range(merge.receipt()["below"], below), f"{merge.path}/rows": ANY_SIZE}
+        return DataFiles(self.spark, schema, sizes)
+
     def _store(self, rows: DataFrame) -> None:
         if not self.is_finished():
             # With nothing to protect, skip the staging folder, whose move is a full copy on object storage.
@@ -112,15 +201,25 @@ class DatedTable:
         return next(self._newest_first(), None)
 
     def read_all(self, columns: str) -> DataFrame:
-        """Some columns, given as DDL, of all finished snapshots in one scan, with their ``snapshot_date``."""
-        schema, paths = f"{columns}, snapshot_date date", [self.snapshot(day).path for day in self.days()]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        """Some columns, given as DDL, of all finished snapshots, with their ``snapshot_date``."""
+        stored = {day: self.snapshot(day).data_files(columns).rows for day in self.days()}
+        dated = [rows.withColumn("snapshot_date", F.lit(day)) for day, rows in stored.items()]
+        return self._stacked(dated, f"{columns}, snapshot_date date")
+
+    def obsolete_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of the data files that expiry and merging have put out of use."""
+        settled = (snapshot for snapshot in self._stored() if snapshot.is_expired() or snapshot.is_finished())
+        return self._stacked([snapshot.obsolete_files() for snapshot in settled], "path string, length bigint")
+
+    def _stacked(self, parts: list[DataFrame], schema: str) -> DataFrame:
+        return reduce(DataFrame.union, parts) if parts else small_table(self.spark, [], schema)
+
+    def _stored(self) -> Iterator[Snapshot]:
+        days = map(date.fromisoformat, files.partition_values(self.spark, self.path, "snapshot_date"))
+        return map(self.snapshot, sorted(days, reverse=True))
 
     def _newest_first(self) -> Iterator[date]:
-        stored = map(date.fromisoformat, files.partition_values(self.spark, self.path, "snapshot_date"))
-        return (day for day in sorted(stored, reverse=True) if self.snapshot(day).is_finished())
+        return (snapshot.day for snapshot in self._stored() if snapshot.is_finished())
 
 
 @dataclass(frozen=True)
