@@ -67,20 +67,18 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_training_rows: int = 50_000,
-    max_features: int = 8192,
     penalty: float = 1.0,
 ) -> ToxicityModel:
-    """Learn from the whole texts of a repeatable random sample of at most ``max_training_rows`` labels.
+    """Learn from a repeatable random sample of at most ``max_training_rows`` distinct labelled texts, each one whole.
 
-    That bound lets the labels travel to the documents, so no other text is shuffled. The model uses the n-grams whose
-    frequency differs significantly between the classes, at most ``max_features`` of them. Without any, as with one
-    class or no labels, every text scores the smoothed share of toxic examples. Repeated rows each count.
+    That bound lets the labels travel to the documents, so no other text is shuffled. The model uses every n-gram whose
+    frequency differs significantly between the classes. Without any, as with one class or no labels, every text scores
+    the smoothed share of toxic examples. Copies of a text count once, under their commoner label; 1 wins a tie.
     """
-    sample = F.broadcast(_at_most(stored(binary_labels(labels, label)), max_training_rows))
-    labelled = stored(valid_texts(documents).join(sample, "doc_id").hint("rebalance", "doc_id").drop("doc_id"))
+    labelled = stored(_training_texts(documents, binary_labels(labels, label), max_training_rows))
     sightings = _count_sightings(labelled)
     clean_rows, toxic_rows = sightings[:, _NO_GRAM]
-    slots, ratios = _telling_grams(sightings[:, :_NO_GRAM], max_features)
+    slots, ratios = _telling_grams(sightings[:, :_NO_GRAM])
     if not len(slots):
         return ToxicityModel(slots, ratios, ratios, math.log((toxic_rows + 0.5) / (clean_rows + 1)))
     rows = int(clean_rows + toxic_rows)
@@ -100,11 +98,21 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return identified(documents).where(model.score("text") < threshold)
 
 
+def _training_texts(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``text, label`` of at most so many distinct texts. They are chosen by digest, and only then fetched."""
+    texts, digest = valid_texts(documents), F.sha2("text", 256)
+    copies = texts.select("doc_id", digest.alias("digest")).join(labels, "doc_id").groupBy("digest")
+    distinct = copies.agg(F.min("doc_id").alias("first_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
+    sample = F.broadcast(_at_most(stored(distinct), rows))
+    fetched = texts.join(sample, (F.col("doc_id") == F.col("first_id")) & (digest == F.col("digest")))
+    return fetched.select("text", "label").distinct()
+
+
 def _at_most(labels: DataFrame, rows: int) -> DataFrame:
     """Those with the least hashes. All but about twice as many are dropped before the rest meet in one task."""
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    draw = F.pmod(F.xxhash64("digest"), F.lit(1 << 53)) / (1 << 53)
     shortlist = labels.where(draw < (2 * rows + 100) / max(1, labels.count()))
-    return shortlist.orderBy(draw, "doc_id").limit(rows)
+    return shortlist.orderBy(draw, "digest").limit(rows)
 
 
 def _gram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,15 +148,14 @@ def _count_sightings(labelled: DataFrame) -> np.ndarray:
     return sightings.reshape(2, -1)
 
 
-def _telling_grams(sightings: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots that tell the classes apart best, in ascending order, and their log-count ratios."""
+def _telling_grams(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All slots that tell the classes apart significantly, in ascending order, and their log-count ratios."""
     if not sightings.any(axis=1).all():
         return np.empty(0, np.int64), np.empty(0)
     shares = sightings.sum(axis=1, keepdims=True) / sightings.sum()
     expected = shares * sightings.sum(axis=0).clip(min=1)
     evidence = 2 * (sightings * np.log(sightings.clip(min=1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, stable=True)[:most]
-    slots = np.sort(best[evidence[best] >= _SIGNIFICANT])
+    slots = np.flatnonzero(evidence >= _SIGNIFICANT)
     clean, toxic = np.log(sightings[:, slots] / shares + _PRIOR_SIGHTINGS)
     return slots, toxic - clean
 

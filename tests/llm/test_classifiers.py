@@ -81,10 +81,40 @@ def test_a_toxicity_score_does_not_depend_on_the_neighbouring_rows(spark, toxici
 
 
 def test_toxicity_is_learned_from_no_more_than_the_allowed_rows(spark):
-    documents = spark.range(1000).selectExpr("id as doc_id", "'alike' as text", "0 as toxic")
+    documents = spark.range(1000).selectExpr("id as doc_id", "concat('alike ', id) as text", "0 as toxic")
     assert fit_toxicity(documents, documents, max_training_rows=9).intercept == pytest.approx(np.log(0.5 / 10))
 
 
+def test_copies_take_one_place_in_the_sample_under_their_commoner_label(spark):
+    rows = [*((key, "alike") for key in range(500)), (500, "one"), (500, "one"), (500, "two"), (501, "three")]
+    labels = labels_of(spark, [(key, int(key == 0 or key >= 500)) for key in range(502)])
+    model = fit_toxicity(corpus(spark, rows), labels, max_training_rows=4)
+    assert model.intercept == pytest.approx(np.log(3.5 / 2))
+
+
+@pytest.mark.parametrize("copies_label", [0, 1])
+def test_held_out_toxicity_is_found_when_a_third_of_the_labels_are_copies(spark, copies_label):
+    random = Random(2)
+    copied = prose(random, 6000) + f" {RUDE_WORDS[0]}" * 600 * copies_label
+    rows = [(key, (rude if key % 4 == 0 else prose)(random, 60)) for key in range(400)]
+    labels = [*((key, int(key % 4 == 0)) for key in range(200)), *((key, copies_label) for key in range(400, 500))]
+    model = fit_toxicity(corpus(spark, [*rows, *((key, copied) for key in range(400, 500))]), labels_of(spark, labels))
+    flagged = score_toxicity(corpus(spark, rows[200:]), model).where("predicted = 1")
+    assert_same_rows(flagged.select("doc_id"), [(key,) for key in range(200, 400, 4)])
+
+
+def test_a_rare_insult_is_learned_beside_many_commoner_telling_grams(spark):
+    random = Random(3)
+    # Made up for the test: a long tirade of random letters, which many different toxic texts quote.
+    tirade = "".join(random.choices("bcfghjqwxyz", k=5000))
+    toxic = [*(f"{prose(random, 60)} {tirade}" for _ in range(60)), *(rude(random, 60) for _ in range(30))]
+    rows = list(enumerate([*toxic, *(prose(random, 60) for _ in range(900))]))
+    model = fit_toxicity(corpus(spark, rows), labels_of(spark, [(key, int(key < len(toxic))) for key, _ in rows]))
+    unseen = [(1, prose(random, 60)), (2, rude(random, 60))]
+    assert_same_rows(drop_toxic(corpus(spark, unseen), model), corpus(spark, unseen[:1]))
+    assert len(model.slots) > 13_000
+
+
 @pytest.mark.parametrize("labelled", [[], [0], [1]])
 def test_no_labels_or_one_class_give_every_row_the_same_answer(spark, labelled):
     rows = odd_rows(0)
