@@ -4,6 +4,9 @@ The q-gram lemma: a text within ``k`` edits of a passage of ``m`` characters kee
 ``m - q + 1 - k * q`` of its q-grams, and they lie on at most ``k + 1`` neighbouring diagonals (position in the
 text minus position in the passage). Counting shared q-grams in overlapping bands of diagonals therefore misses no
 match, and leaves few regions to align (Rasmussen, Stoye and Myers, 2006).
+
+A passage starts at every character of an item. Neighbouring passages share most q-grams, so they are counted together
+as a section. None of them needs fewer edits than the core that they all hold, so that is aligned first.
 """
 
 import math
@@ -22,8 +25,10 @@ from faultledger.llm.arrays import (
     equal_runs,
     folded,
     gram_hashes,
+    owners,
     portions,
     ranges,
+    run_sums,
     small_batches,
 )
 from faultledger.llm.corpus import identified, valid_texts
@@ -38,10 +43,9 @@ _ALIGNED_AT_ONCE = 4096
 class MatchRule:
     """What counts as a leak: a passage of an item, in a document, with at most ``error_rate`` edits per character.
 
-    Case and the kind and amount of white space are ignored. An item is cut into passages of ``passage_chars``
-    characters that overlap by half, so every excerpt of one and a half times that length holds one; a shorter item
-    is one passage. A very short passage gets only as many edits as leave it one whole q-gram, and an item of fewer
-    than ``q`` characters matches nothing.
+    Case and the kind and amount of white space are ignored. Every stretch of ``passage_chars`` characters of an item
+    is a passage, so it does not matter where an excerpt starts; a shorter item is one passage. A very short passage
+    gets only as many edits as leave it one whole q-gram, and an item of fewer than ``q`` characters matches nothing.
     """
 
     passage_chars: int = 80
@@ -55,9 +59,15 @@ class MatchRule:
     def passages(self, item: str) -> list[str]:
         """The distinct passages of an item."""
         text = folded(item)
-        last = max(0, len(text) - self.passage_chars)
-        starts = [*range(0, last, max(1, self.passage_chars // 2)), last] if len(text) >= self.q else []
-        return list(dict.fromkeys(text[start : start + self.passage_chars] for start in starts))
+        return [text[start : start + self.passage_chars] for start in self.passage_starts(text)]
+
+    def passage_starts(self, text: str) -> list[int]:
+        """Where each distinct passage of a folded text first starts, in ascending order."""
+        firsts: dict[str, int] = {}
+        if len(text) >= self.q:
+            for start in range(max(0, len(text) - self.passage_chars) + 1):
+                firsts.setdefault(text[start : start + self.passage_chars], start)
+        return list(firsts.values())
 
     def budget(self, length: int) -> int:
         """The edits allowed in a passage of that length."""
@@ -91,21 +101,22 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
 def _scan(documents: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = [rule.passages(text) for text in items["text"].to_pylist()]
-        counts = np.array([len(of_item) for of_item in passages], np.int64)
+        texts = [folded(text) for text in items["text"].to_pylist()]
+        starts = [np.array(rule.passage_starts(text), np.int64) for text in texts]
+        counts = np.array([len(of_item) for of_item in starts], np.int64)
         if not counts.any():
             return
-        index = _PassageIndex([passage for of_item in passages for passage in of_item], rule)
-        item_of = np.repeat(np.arange(len(items)), counts)
+        index = _PassageIndex(texts, starts, rule)
+        item_of = index.item_of
         for batch in small_batches(batches, 4 << 20):
-            rows, found, edits = index.search([folded(text) for text in batch["text"].to_pylist()])
+            rows, found, matched, edits = index.search([folded(text) for text in batch["text"].to_pylist()])
             pairs = equal_runs(rows * len(items) + item_of[found])
             item = item_of[found[pairs[:-1]]]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows[pairs[:-1]]),
                     "item_id": items["item_id"].take(item).combine_chunks(),
-                    "matched_passages": np.diff(pairs),
+                    "matched_passages": run_sums(matched, pairs),
                     "item_passages": counts[item],
                     "fewest_edits": np.minimum.reduceat(edits, pairs[:-1]),
                 }
@@ -116,15 +127,26 @@ def _scan(documents: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
 
 
 class _PassageIndex:
-    """Where each q-gram lies in the passages. Grams that share a slot only add regions for the alignment to reject."""
+    """Where each q-gram lies in the sections. Grams that share a slot only add regions for the alignment to reject.
 
-    def __init__(self, passages: list[str], rule: MatchRule):
+    Each passage belongs to one section, which holds it whole. ``item_of`` has the item of each section.
+    """
+
+    def __init__(self, items: list[str], starts: list[np.ndarray], rule: MatchRule):
         self._q = rule.q
-        self._characters, bounds = code_points(passages)
-        self._starts, self._lengths = bounds[:-1], np.diff(bounds)
-        self._budgets = np.array([rule.budget(len(passage)) for passage in passages])
-        grams = self._lengths - rule.q + 1
-        self._needed = grams - self._budgets * rule.q
+        self._characters, bounds = code_points(items)
+        item, start = owners(bounds_of([len(of_item) for of_item in starts])), np.concatenate(starts)
+        self._passage_starts = bounds[item] + start
+        members = equal_runs(item << 32 | start // max(1, rule.passage_chars // 2))
+        self._first_passages, self._passage_counts = members[:-1], np.diff(members)
+        self.item_of = item[self._first_passages]
+        self._starts = self._passage_starts[self._first_passages]
+        # How far into a section its last passage starts, and so its core.
+        self._spreads = self._passage_starts[members[1:] - 1] - self._starts
+        self._lengths = np.diff(bounds).clip(max=rule.passage_chars)[self.item_of]
+        self._budgets = np.array([rule.budget(length) for length in self._lengths.tolist()])
+        self._needed = self._lengths - rule.q + 1 - self._budgets * rule.q
+        grams = self._spreads + self._lengths - rule.q + 1
         # A band is two neighbouring strips of diagonals, so any budget + 1 diagonals in a row lie within one.
         self._strip_bits = (max(1, int(self._budgets.max())) - 1).bit_length()
 
@@ -135,44 +157,65 @@ class _PassageIndex:
         order = np.argsort(slots, stable=True)
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << slot_bits)).astype(np.int32)
         self._is_used = np.diff(self._slot_bounds) > 0
-        # Adding a place in a text to a posting gives the passage in the high half and the diagonal in the low one.
-        passage = np.repeat(np.arange(len(passages)), grams)
-        self._margin = int(self._lengths.max())
-        self._postings = ((passage << 32) + self._margin - (places - self._starts[passage]))[order]
-
-    def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, passage and fewest edits of every match, in order of text and passage."""
+        # Adding a place in a text to a posting gives the section in the high half and the diagonal in the low one.
+        section = owners(bounds_of(grams))
+        self._margin = int((self._spreads + self._lengths).max())
+        self._postings = ((section << 32) + self._margin - (places - self._starts[section]))[order]
+        self._width = (2 << self._strip_bits) + 2 * int(self._budgets.max())
+
+    def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, section, number of matching passages and their fewest edits, in order of text and section."""
         characters, bounds = code_points(texts)
         reach = 2 * self._margin + (2 << self._strip_bits)
         stretches = range(0, len(characters) or 1, _SCANNED_AT_ONCE)
         bands = [self._full_bands(characters, start, start + _SCANNED_AT_ONCE + reach) for start in stretches]
         bands = np.unique(np.concatenate(bands)) << self._strip_bits
-        passages = bands >> 32
+        sections = bands >> 32
         lowest = (bands & 0xFFFFFFFF) - self._margin - self._budgets.max()
-        width = (2 << self._strip_bits) + 2 * int(self._budgets.max())
 
         # The texts lie end to end, so a region is aligned once with each text that it touches.
         first = np.searchsorted(bounds[1:], lowest, "right")
-        touched = np.searchsorted(bounds[:-1], lowest + width + self._lengths[passages]) - first
-        rows, passages, lowest = ranges(first, touched), np.repeat(passages, touched), np.repeat(lowest, touched)
-        edits = np.empty(len(rows), np.int64)
-        for start in range(0, len(rows), _ALIGNED_AT_ONCE):
-            part = slice(start, start + _ALIGNED_AT_ONCE)
-            places = lowest[part] + np.arange(width + self._margin)[:, None]
-            inside = (places >= bounds[rows[part]]) & (places < bounds[rows[part] + 1])
-            regions = np.where(inside, characters.take(places, mode="clip"), np.uint32(0xFFFFFFFF))
-            edits[part] = self._banded_edits(regions, passages[part], width)
-
-        close = np.flatnonzero(edits <= self._budgets[passages])
-        close = close[np.lexsort((edits[close], passages[close], rows[close]))]
-        best = close[equal_runs(rows[close] << 32 | passages[close])[:-1]]
-        return rows[best], passages[best], edits[best]
+        ends = lowest + self._width + self._spreads[sections] + self._lengths[sections]
+        touched = np.searchsorted(bounds[:-1], ends) - first
+        rows, sections, lowest = ranges(first, touched), np.repeat(sections, touched), np.repeat(lowest, touched)
+
+        def align(regions: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            """The fewest edits with which each region holds a stretch of its section."""
+            edits = np.empty(len(regions), np.int64)
+            for start in range(0, len(regions), _ALIGNED_AT_ONCE):
+                part = slice(start, start + _ALIGNED_AT_ONCE)
+                region = regions[part]
+                places = lowest[region] + offsets[part] + np.arange(self._width + lengths[part].max())[:, None]
+                inside = (places >= bounds[rows[region]]) & (places < bounds[rows[region] + 1])
+                columns = np.where(inside, characters.take(places, mode="clip"), np.uint32(0xFFFFFFFF))
+                edits[part] = self._banded_edits(columns, self._starts[sections[region]] + offsets[part], lengths[part])
+            return edits
+
+        spreads = self._spreads[sections]
+        core_edits = align(np.arange(len(rows)), spreads, self._lengths[sections] - spreads)
+        kept = np.flatnonzero(core_edits <= self._budgets[sections])
+        kept = kept[np.lexsort((sections[kept], rows[kept]))]
+        pairs = equal_runs(rows[kept] << 32 | sections[kept])
+        pair_of, counts = owners(pairs), self._passage_counts[sections[kept]]
+
+        # The regions of one text and section stay together, so that a passage found in several is counted once.
+        matched, fewest = np.zeros(len(pairs) - 1, np.int64), np.full(len(pairs) - 1, self._margin)
+        for some in portions(run_sums(counts, pairs), _ALIGNED_AT_ONCE):
+            part = slice(pairs[some.start], pairs[some.stop])
+            regions, pair = np.repeat(kept[part], counts[part]), np.repeat(pair_of[part], counts[part])
+            passages, section = ranges(self._first_passages[sections[kept[part]]], counts[part]), sections[regions]
+            edits = align(regions, self._passage_starts[passages] - self._starts[section], self._lengths[section])
+            close = edits <= self._budgets[section]
+            np.add.at(matched, np.unique(pair[close] << 32 | passages[close]) >> 32, 1)
+            np.minimum.at(fewest, pair[close], edits[close])
+        found = np.flatnonzero(matched)
+        return rows[kept[pairs[found]]], sections[kept[pairs[found]]], matched[found], fewest[found]
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         return (gram_hashes(characters, self._q) >> self._slot_shift).astype(np.int64)
 
     def _full_bands(self, characters: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """The bands in which a stretch of text shares enough q-grams with a passage, each by its first strip."""
+        """The bands in which a stretch of text shares enough q-grams with a section, each by its first strip."""
         slots = self._slots(characters[start:stop])
         places = np.flatnonzero(self._is_used[slots])
         firsts = self._slot_bounds[slots[places]]
@@ -188,10 +231,11 @@ class _PassageIndex:
         hits[:-1] += hits[1:] * (np.diff(strips) == 1)
         return strips[hits >= self._needed[strips >> (32 - self._strip_bits)]]
 
-    def _banded_edits(self, regions: np.ndarray, passages: np.ndarray, width: int) -> np.ndarray:
-        """The fewest edits from each passage to any part of its region (a column), within ``width`` diagonals."""
-        lengths, starts = self._lengths[passages], self._starts[passages]
-        costs, edits = np.zeros((width, len(passages)), np.int32), np.empty(len(passages), np.int64)
+    def _banded_edits(self, regions: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The fewest edits from each stretch of an item to any part of its region (a column), within its diagonals."""
+        width = self._width
+        costs = np.zeros((width, len(starts)), np.min_scalar_type(lengths.max() + width))
+        edits = np.empty(len(starts), np.int64)
         for row in range(lengths.max()):
             reached = costs + (regions[row : row + width] != self._characters.take(starts + row, mode="clip"))
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])

@@ -65,6 +65,17 @@ def test_an_excerpt_at_the_end_of_a_long_text_is_dropped_and_clean_rows_stay(spa
     assert_same_rows(drop_contaminated(documents, benchmark_of(spark, [(0, item)])), corpus(spark, clean))
 
 
+@pytest.mark.parametrize(("length", "edits"), [(71, None), (72, 8), (80, 0), (102, 0)])
+def test_an_excerpt_is_judged_alike_wherever_it_starts(spark, length, edits):
+    # Made up for the test: an item of random letters.
+    item = "".join(Random(3).choices("abcdefghijklmnop", k=300))
+    rows = [(start, f"{'#' * 20}{item[start : start + length]}{'#' * 20}") for start in range(301 - length)]
+    found = find_contamination(corpus(spark, rows, 1), benchmark_of(spark, [(0, item)]))
+    overlaps = {start: [min(at + 80, start + length) - max(at, start) for at in range(221)] for start, _ in rows}
+    expected = [(start, 0, sum(shared >= 72 for shared in overlaps[start]), 221, edits) for start, _ in rows]
+    assert sorted(rows_of(found)) == ([] if edits is None else expected)
+
+
 def test_empty_tables_give_no_rows(spark):
     rows = [(1, prose(Random(2), 20))]
     assert find_contamination(corpus(spark, []), benchmark_of(spark, rows)).collect() == []
