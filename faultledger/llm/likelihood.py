@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +12,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultledger.llm.arrays import Split, bounds_of, list_array, run_sums, small_batches, split_words
+from faultledger.llm.arrays import Split, bounds_of, list_array, portions, run_sums, small_batches, split_words
 from faultledger.llm.corpus import ROW_KEY, document_texts, stored, variant
-from faultledger.llm.piece_lattice import LATTICE_BYTES, LatticeBuilder, Vocabulary
+from faultledger.llm.piece_lattice import LATTICE_BYTES, Lattice, LatticeBuilder, Vocabulary
 
 # The token that ends every document. No word is empty, so it cannot be mistaken for one.
 END = ""
 
-# A longer word is counted under its digest, which bounds the size of every token that is shuffled or sent to tasks.
+# A longer word is looked up by its digest, which bounds the size of every token that is joined or sent to tasks.
 _LONGEST_WORD = 64
 _WORD_BATCH_BYTES = 8 << 20
 # Spark ends a batch only once it is past this size, so it lies a little below that of a batch of words.
 _SENT_BYTES = 7 << 20
+# Distinct words repeat few chunks, so they fill a lattice sooner than running text does.
+_LATTICE_WORD_BYTES = LATTICE_BYTES // 4
+
+# What each distinct training word gives up of its count to the words as pieces spell them.
+DISCOUNT = 0.75
+# The vocabulary's own probabilities weigh as much as this many pieces seen, so that no piece becomes impossible.
+PRIOR_PIECES = 1000
+
+
+class _Totals(NamedTuple):
+    """The numbers of training tokens: all, distinct, and ``END``."""
+
+    tokens: int
+    kinds: int
+    ends: int
+
+    @property
+    def spelt(self) -> float:
+        """The count that the lattice shares out. With no training word, it alone gives a word's probability."""
+        return DISCOUNT * (self.kinds - 1) if self.kinds > 1 else self.tokens + 1
 
 
 def score_documents(
@@ -29,8 +51,14 @@ def score_documents(
 ) -> DataFrame:
     """Per row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.
 
-    ``score`` is the ``lattice_likelihood``. ``base_score`` is the log10 probability of the words and ``END``, where
-    a token that ``training`` has ``c`` times among ``N`` tokens of ``V`` kinds has ``(c + 1) / (N + V + 1)``.
+    Both scores are log10 probabilities of a text's tokens, its lower-cased words and ``END``, learned from
+    ``training``. Say that has a token ``c`` times among ``N`` tokens of ``V`` kinds.
+
+    For ``score``, a word's lattice holds all its segmentations into the pieces that ``fit_pieces`` weighs, of summed
+    probability ``q``, and for a training word one more path that takes it whole. Together they have the probability
+    ``(max(c - DISCOUNT, 0) + DISCOUNT * (V - 1) * q) / (N + 1)``, and ``END`` has ``(c + 1) / (N + 1)``.
+    For ``base_score`` a token has ``(c + 1) / (N + V + 1)``, so there an unknown word pays nothing for its spelling.
+
     ``bits_per_byte`` makes scores of texts of different length comparable, and is null for an empty text.
     Repeated rows each get their own result, and each count in training.
 
@@ -38,20 +66,23 @@ def score_documents(
     others by a join. That number changes no result: it keeps most tokens, and the hot ones, out of the shuffle.
     """
     counts = count_tokens(training)
-    common = commonest_tokens(counts, common_words)
+    common, totals, fitted = commonest_tokens(counts, common_words), _totals(counts), fit_pieces(counts, vocabulary)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        builder = LatticeBuilder(vocabulary)
+        builder = LatticeBuilder(fitted)
         for batch in small_batches(batches, _WORD_BATCH_BYTES):
-            own = {name: batch[name] for name in (*ROW_KEY, "n_bytes")}
-            yield pa.record_batch({**own, "score": _marginals(builder, batch), **_look_up(batch["text"], common)})
+            own, words = {name: batch[name] for name in (*ROW_KEY, "n_bytes")}, split_words(batch["text"])
+            spelt = _marginals(builder, words.distinct, _LATTICE_WORD_BYTES) + math.log10(totals.spelt)
+            yield pa.record_batch({**own, **_look_up(_tokens(words), spelt, common)})
 
     texts = document_texts(documents, variant()).withColumn("n_bytes", F.octet_length("text"))
-    looked_up = "n_words long, n_common long, common_sum double, rare_words array<string>"
-    columns = f"doc_id long, variant int, n_bytes int, score double, {looked_up}"
+    columns = (
+        "doc_id long, variant int, n_bytes int, n_words long, spelt_sum double, n_common long, common_sum double, "
+        "common_gain double, rare_words array<struct<token string, spelt double>>"
+    )
     scanned = stored(texts.mapInArrow(scan, columns), _SENT_BYTES)
     bits_per_byte = F.try_divide(-F.col("score") * math.log2(10), F.col("n_bytes")).alias("bits_per_byte")
-    scored = _with_baseline(scanned, counts)
+    scored = _with_scores(scanned, counts, totals)
     return scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", bits_per_byte)
 
 
@@ -65,25 +96,43 @@ def lattice_likelihood(documents: DataFrame, vocabulary: Vocabulary) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         builder = LatticeBuilder(vocabulary)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _marginals(builder, batch)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _marginals(builder, batch["text"])})
 
     return document_texts(documents).mapInArrow(score, "doc_id long, score double")
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
-    """``token, occurrences`` for every word of the documents and for ``END``, as a stored table.
+    """``token, occurrences, long_word`` for every word of the documents and for ``END``, as a stored table.
 
-    The token of a word of over 64 bytes is a space, which no word has, and then the word's SHA-256 in hex.
+    The token of a word of over 64 bytes is a space, which no word has, and then the word's SHA-256 in hex. Such a
+    word is itself in ``long_word``, which is otherwise null.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _WORD_BATCH_BYTES):
-            words = _tokens(batch["text"])
-            tokens = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
-            yield pa.record_batch({"token": tokens, "occurrences": np.append(np.bincount(words.codes), len(batch))})
+            words = split_words(batch["text"])
+            ended = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
+            yield pa.record_batch({"word": ended, "occurrences": np.append(np.bincount(words.codes), len(batch))})
+
+    partial = document_texts(documents).select("text").mapInArrow(count, "word string, occurrences long")
+    counts = partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    long_word = F.when(F.octet_length("word") > _LONGEST_WORD, F.col("word"))
+    token = F.coalesce(F.concat(F.lit(" "), F.sha2(long_word, 256)), "word")
+    return stored(counts.select(token.alias("token"), "occurrences", long_word.alias("long_word")), _SENT_BYTES)
 
-    partial = document_texts(documents).select("text").mapInArrow(count, "token string, occurrences long")
-    return stored(partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences")), _SENT_BYTES)
+
+def fit_pieces(counts: DataFrame, vocabulary: Vocabulary, steps: int = 3) -> Vocabulary:
+    """The vocabulary with its probabilities fitted, by expectation maximisation, to the words of ``count_tokens``.
+
+    Every distinct word counts once, because the words that only pieces can spell resemble the rare ones.
+    """
+    words = counts.select(F.coalesce("long_word", "token").alias("word"))
+    prior = PRIOR_PIECES * np.exp(vocabulary.log_probs)
+    for _ in range(steps):
+        uses = prior + _piece_uses(words, vocabulary)
+        with np.errstate(divide="ignore"):
+            vocabulary = replace(vocabulary, log_probs=np.log(uses / uses.sum()))
+    return vocabulary
 
 
 def commonest_tokens(counts: DataFrame, most: int) -> pa.Table:
@@ -92,63 +141,98 @@ def commonest_tokens(counts: DataFrame, most: int) -> pa.Table:
     histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
     reached = np.cumsum([tokens for _, tokens in histogram])
     fitting = [size for (size, _), tokens in zip(histogram, reached) if tokens <= most]
-    return counts.where(magnitude.isin(fitting)).toArrow().combine_chunks()
+    return counts.where(magnitude.isin(fitting)).select("token", "occurrences").toArrow().combine_chunks()
 
 
-def _marginals(builder: LatticeBuilder, batch: pa.RecordBatch) -> np.ndarray:
+def _totals(counts: DataFrame) -> _Totals:
+    ends = F.max(F.when(F.col("token") == END, F.col("occurrences")))
+    return _Totals(*(number or 0 for number in counts.agg(F.sum("occurrences"), F.count("*"), ends).first()))
+
+
+def _piece_uses(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each piece is expected to be used in spelling all the words."""
+    size = len(vocabulary.spellings)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        builder, uses = LatticeBuilder(vocabulary), np.zeros(size)
+        for batch in batches:
+            for lattice in _lattices(builder, batch["word"], _LATTICE_WORD_BYTES):
+                uses += np.bincount(lattice.pieces, lattice.expected_uses(), size)
+        yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
+
+    partial = words.where(F.col("word") != END).mapInArrow(expect, "piece long, uses double")
+    summed = stored(partial.groupBy("piece").agg(F.sum("uses").alias("uses")), _SENT_BYTES).toArrow()
+    return np.bincount(summed["piece"].to_numpy(), summed["uses"].to_numpy(), size)
+
+
+def _lattices(builder: LatticeBuilder, texts: pa.Array, max_bytes: int) -> Iterator[Lattice]:
+    return (builder.build(texts[part]) for part in portions(pc.binary_length(texts).to_numpy(), max_bytes))
+
+
+def _marginals(builder: LatticeBuilder, texts: pa.Array, max_bytes: int = LATTICE_BYTES) -> np.ndarray:
     scores = [np.empty(0)]
-    for part in small_batches([batch], LATTICE_BYTES):
-        lattice = builder.build(part["text"])
+    for lattice in _lattices(builder, texts, max_bytes):
         of_chunks = lattice.forward[lattice.last_nodes] / math.log(10)
         scores.append(run_sums(of_chunks[lattice.chunks.codes], lattice.chunks.bounds))
     return np.concatenate(scores)
 
 
-def _tokens(texts: pa.Array) -> Split:
-    words = split_words(texts)
+def _tokens(words: Split) -> Split:
     is_long = pc.greater(pc.binary_length(words.distinct), _LONGEST_WORD)
     long_words = words.distinct.filter(is_long).cast(pa.binary()).to_pylist()
     digests = pa.array([f" {sha256(word).hexdigest()}" for word in long_words], words.distinct.type)
     return words._replace(distinct=pc.replace_with_mask(words.distinct, is_long, digests)) if long_words else words
 
 
-def _look_up(texts: pa.Array, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """Per text, what its common words add to the baseline, and its other words."""
-    words, logs = _tokens(texts), np.append(np.log10(common["occurrences"].to_numpy() + 1), 0.0)
-    entries = pc.index_in(words.distinct, common["token"]).fill_null(-1).to_numpy()
-    is_rare = (entries < 0)[words.codes]
+def _look_up(words: Split, spelt: np.ndarray, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Per text, what its common words add to both scores, and its other words.
+
+    ``spelt`` is the log10 of each distinct word's share of the lattice's count. Its gain is what the path that takes
+    it whole adds to that.
+    """
+    occurrences = common["occurrences"].take(pc.index_in(words.distinct, common["token"])).fill_null(0).to_numpy()
+    is_common, gains = occurrences > 0, np.zeros(len(spelt))
+    gains[is_common] = np.log10(occurrences[is_common] - DISCOUNT + 10 ** spelt[is_common]) - spelt[is_common]
+    is_rare = ~is_common[words.codes]
     n_words, n_rare = np.diff(words.bounds), run_sums(is_rare, words.bounds)
+    described = pa.StructArray.from_arrays([words.distinct, spelt], ["token", "spelt"])
     return {
         "n_words": n_words,
+        "spelt_sum": run_sums(spelt[words.codes], words.bounds),
         "n_common": n_words - n_rare,
-        "common_sum": run_sums(logs[entries][words.codes], words.bounds),
-        "rare_words": list_array(words.distinct.take(words.codes[is_rare]), bounds_of(n_rare)),
+        "common_sum": run_sums(np.log10(occurrences + 1)[words.codes], words.bounds),
+        "common_gain": run_sums(gains[words.codes], words.bounds),
+        "rare_words": list_array(described.take(words.codes[is_rare]), bounds_of(n_rare)),
     }
 
 
-def _with_baseline(scanned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Look up the rare words, and add ``n_tokens, n_known, train_tokens`` and ``base_score``."""
-    total, kinds, ends = counts.agg(
-        F.coalesce(F.sum("occurrences"), F.lit(0)),
-        F.count("*"),
-        F.coalesce(F.max(F.when(F.col("token") == END, F.col("occurrences"))), F.lit(0)),
-    ).first()
+def _with_scores(scanned: DataFrame, counts: DataFrame, totals: _Totals) -> DataFrame:
+    """Look up the rare words, and add ``n_tokens, n_known, train_tokens, base_score`` and ``score``."""
+    occurrences, spelt = F.col("occurrences"), F.col("spelt")
+    sums = {
+        "n_rare": F.count("*"),
+        "rare_sum": F.sum(F.log10(occurrences + 1)),
+        "rare_gain": F.sum(F.log10(occurrences - DISCOUNT + F.pow(10.0, spelt)) - spelt),
+    }
     rare = (
-        scanned.select(*ROW_KEY, F.explode("rare_words").alias("token"))
+        scanned.select(*ROW_KEY, F.inline("rare_words"))
         .join(counts, "token")
         .groupBy(*ROW_KEY)
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("occurrences") + 1)).alias("rare_sum"))
+        .agg(*(value.alias(name) for name, value in sums.items()))
     )
     # The copies of a repeated row share a key, and so the sums above.
     repeated = stored(scanned.groupBy(*ROW_KEY).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
-    n_rare, rare_sum = (F.coalesce(name, F.lit(0)) / F.coalesce("copies", F.lit(1)) for name in ("n_rare", "rare_sum"))
-    tokens, numerators = F.col("n_words") + 1, F.col("common_sum") + rare_sum + math.log10(ends + 1)
+    n_rare, rare_sum, rare_gain = (F.coalesce(name, F.lit(0)) / F.coalesce("copies", F.lit(1)) for name in sums)
+    tokens, end = F.col("n_words") + 1, math.log10(totals.ends + 1)
+    counted = F.col("common_sum") + rare_sum + end
+    modelled = F.col("spelt_sum") + F.col("common_gain") + rare_gain + end
     joined = scanned.join(rare, ROW_KEY, "left").join(repeated, ROW_KEY, "left")
     return joined.withColumns(
         {
             "n_tokens": tokens,
-            "n_known": F.col("n_common") + n_rare.cast("long") + int(ends > 0),
-            "train_tokens": F.lit(total).cast("long"),
-            "base_score": numerators - tokens * math.log10(total + kinds + 1),
+            "n_known": F.col("n_common") + n_rare.cast("long") + int(totals.ends > 0),
+            "train_tokens": F.lit(totals.tokens).cast("long"),
+            "base_score": counted - tokens * math.log10(totals.tokens + totals.kinds + 1),
+            "score": modelled - tokens * math.log10(totals.tokens + 1),
         }
     )

@@ -6,6 +6,7 @@ batch and advances all of them together.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ class Lattice:
 
     A node is a place in a chunk where a piece can end, and node 0 is the start of every chunk. Edges are pieces,
     grouped by the node they lead to: those into node ``n`` start at ``edge_bounds[n - 1]``. ``forward[n]`` is the
-    logarithm of the summed weight of all paths to ``n``.
+    logarithm of the summed weight of all paths to ``n``. ``layers`` bounds the nodes after 0 that lie equally deep.
     """
 
     chunks: Split
@@ -74,6 +75,19 @@ class Lattice:
     pieces: np.ndarray
     weights: np.ndarray
     forward: np.ndarray
+    layers: list[int]
+
+    def expected_uses(self) -> np.ndarray:
+        """How often the texts take each edge, on average over their segmentations by weight."""
+        targets = owners(self.edge_bounds) + 1
+        uses = np.exp(self.forward[self.sources] + self.weights - self.forward[targets])
+        visits = np.zeros(len(self.forward))
+        visits[self.last_nodes] = np.bincount(self.chunks.codes)
+        for high, low in pairwise(reversed(self.layers)):
+            edges = slice(self.edge_bounds[low], self.edge_bounds[high])
+            uses[edges] *= visits[targets[edges]]
+            np.add.at(visits, self.sources[edges], uses[edges])
+        return uses
 
 
 class LatticeBuilder:
@@ -163,4 +177,4 @@ class LatticeBuilder:
             edges = slice(edge_bounds[low], edge_bounds[high])
             arriving = forward[sources[edges]] + weights[edges]
             forward[low + 1 : high + 1] = np.logaddexp.reduceat(arriving, edge_bounds[low:high] - edges.start)
-        return Lattice(chunks, np.diff(bounds), last_nodes, edge_bounds, sources, pieces, weights, forward)
+        return Lattice(chunks, np.diff(bounds), last_nodes, edge_bounds, sources, pieces, weights, forward, layers)

@@ -94,7 +94,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document, its subword lattice likelihood beside a word baseline. A seventh is held out of the counts."""
+    """Per document, its subword lattice likelihood beside a word baseline. A seventh is held out of training."""
     documents, held_out = read_table(spark, data_dir, "documents"), fold(7) == 2
     return _flagged(score_documents(documents, documents.where(~held_out), piece_vocabulary(tokenizer_dir)), held_out)
 

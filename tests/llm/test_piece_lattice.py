@@ -8,7 +8,15 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from faultledger.llm import queries
-from faultledger.llm.likelihood import commonest_tokens, count_tokens, lattice_likelihood, score_documents
+from faultledger.llm.likelihood import (
+    DISCOUNT,
+    PRIOR_PIECES,
+    commonest_tokens,
+    count_tokens,
+    fit_pieces,
+    lattice_likelihood,
+    score_documents,
+)
 from faultledger.llm.piece_sampling import decoded_text, sample_pieces
 from faultledger.sources.datasets import small_table
 from tests.llm.support import corpus, identified, odd_rows, prose
@@ -91,6 +99,50 @@ def test_a_hot_word_of_any_length_is_common_and_long_words_are_told_apart(spark,
     assert_same_rows(scores.drop("score", "bits_per_byte"), by_counting_words(rows, lambda key: key < 15))
 
 
+def test_held_out_texts_of_mostly_known_words_score_close_to_the_baseline(spark, vocabulary):
+    random = Random(0)
+    documents = corpus(spark, [(key, prose(random, 300).title()) for key in range(2010)])
+    scores = score_documents(documents.where("doc_id >= 2000"), documents.where("doc_id < 2000"), vocabulary)
+    assert [1.15 * row.base_score < row.score < 0 for row in scores.collect()] == [True] * 10
+
+
+def test_a_step_of_the_fit_counts_the_pieces_of_every_segmentation(spark, vocabulary, next_pieces):
+    words, uses = ["then", "cat.", "then.", "é🙂", "7" * 70], PRIOR_PIECES * np.exp(vocabulary.log_probs)
+    for word in words:
+        paths = segmentations(next_pieces, f" {word}")
+        weights = np.array([vocabulary.log_probs[list(ids)].sum() for ids in paths])
+        for ids, share in zip(paths, np.exp(weights - np.logaddexp.reduce(weights))):
+            np.add.at(uses, list(ids), share)
+    fitted = fit_pieces(count_tokens(corpus(spark, enumerate([*words, "Then then", None]))), vocabulary, steps=1)
+    np.testing.assert_allclose(np.exp(fitted.log_probs), uses / uses.sum())
+
+
+@pytest.mark.parametrize("common_words", [0, 10**6])
+def test_the_score_sums_the_segmentations_of_each_word_and_the_word_whole(spark, vocabulary, next_pieces, common_words):
+    training = [(0, "The cat the"), (0, "The cat the"), (1, f"then {'7' * 70}"), (2, None)]
+    rows = [*training, (3, "THE dog\té🙂"), (3, f"{'7' * 70} {'7' * 71}"), (4, "")]
+    fitted = fit_pieces(count_tokens(corpus(spark, training)), vocabulary)
+    counts = Counter(word for _, text in identified(training) for word in text.lower().split())
+
+    def weight(word):
+        spelt = sum(math.exp(fitted.log_probs[list(ids)].sum()) for ids in segmentations(next_pieces, f" {word}"))
+        return max(counts[word] - DISCOUNT, 0) + DISCOUNT * len(counts) * spelt
+
+    def score(text):
+        end = len(training) + 1
+        return sum(math.log10(part / (counts.total() + end)) for part in [*map(weight, text.lower().split()), end])
+
+    scores = score_documents(corpus(spark, rows), corpus(spark, training), vocabulary, common_words)
+    assert_same_rows(scores.select("doc_id", "score"), [(key, score(text)) for key, text in identified(rows)])
+
+
+@pytest.mark.parametrize("training", [[], [(1, "an" * 2000)]])
+def test_every_score_is_finite_however_little_was_learned(spark, vocabulary, training):
+    rows = [*odd_rows(0), (20, "an" * 2000), (21, "🙂" * 2000)]
+    scores = score_documents(corpus(spark, rows), corpus(spark, training), vocabulary)
+    assert [-math.inf < row.score <= 0 for row in scores.collect()] == [True] * len(identified(rows))
+
+
 def test_the_query_learns_from_all_but_a_seventh(spark, small_dir):
     rows = rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text"))
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
