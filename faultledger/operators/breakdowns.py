@@ -15,6 +15,7 @@ from faultledger.functions.periods import (
     utc_date,
 )
 from faultledger.operators.cleaning import faults, known
+from faultledger.session import partitions_for
 from faultledger.sources.scratch import materialise
 
 
@@ -23,25 +24,27 @@ def reliability_cube(outages: DataFrame) -> DataFrame:
 
     Counting feeders exactly needs every subtotal per feeder first. A feeder has at most one cell per company,
     cause and month, so its cells can share a task; exploding them there, unlike ``cube``, keeps that
-    partitioning and spares the eightfold shuffle.
+    partitioning and spares the eightfold shuffle. A task holds all the subtotals of its feeders, so the faults are
+    stored and counted first, and the number of tasks grows with them.
     """
     dimensions = ["edb", "cause_normalised", "month"]
     sums = [F.sum(name).alias(name) for name in ("faults", "total_saidi", "total_saifi", "minutes")]
     kept_at_level = {
         name: F.when(F.getbit("level", F.lit(place)) == 1, F.col(name)) for place, name in enumerate(dimensions)
     }
+    levels = 2 ** len(dimensions)
+    dated = faults(outages, "edb").withColumn("month", month_number("start_datetime"))
+    stored = materialise(dated.select(*dimensions, "feeder_id", "saidi_value", "saifi_value", "duration_minutes"))
     return (
-        faults(outages, "edb")
-        .withColumn("month", month_number("start_datetime"))
-        .groupBy(*dimensions, "feeder_id")
+        stored.groupBy(*dimensions, "feeder_id")
         .agg(
             F.count("*").alias("faults"),
             total("saidi_value").alias("total_saidi"),
             total("saifi_value").alias("total_saifi"),
             F.sum("duration_minutes").alias("minutes"),
         )
-        .repartition("feeder_id")
-        .withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .repartition(partitions_for(stored.sparkSession, stored.count() * levels), "feeder_id")
+        .withColumn("level", F.explode(F.lit(list(range(levels)))))
         .withColumns(kept_at_level)
         .groupBy(*dimensions, "feeder_id")
         .agg(*sums)

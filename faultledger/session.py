@@ -1,5 +1,6 @@
 """The Spark session the jobs are tuned for, and running independent jobs side by side in it."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -29,6 +30,11 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# Grouping this many narrow rows takes a task a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+# Fewer rows are not worth a task, or a file, of their own.
+MIN_ROWS_PER_TASK = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; ``settings`` override them.
@@ -54,6 +60,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The ``shuffle_partitions``, lowered for few ``rows`` and raised so that a task gets ``ROWS_PER_TASK`` at most."""
+    worthwhile = min(shuffle_partitions(spark), rows // MIN_ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(rows / ROWS_PER_TASK))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on every item at once, so that the tail of one job does not leave the cluster idle.
 

@@ -69,6 +69,11 @@ def small_keys_can_be_hot(monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
 
 
+@pytest.fixture
+def tasks_take_ten_rows(monkeypatch):
+    monkeypatch.setattr("faultledger.session.ROWS_PER_TASK", 10)
+
+
 @pytest.fixture
 def tables_fold_often(monkeypatch):
     monkeypatch.setattr(versioned, "FOLD_EVERY", 2)

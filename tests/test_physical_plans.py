@@ -16,6 +16,7 @@ from faultledger.plans.inputs import Inputs
 from faultledger.sources.lake import Lake
 from faultledger.sources.scratch import materialise
 from faultledger.streaming.silver import unseen_records
+from tests.support.records import outages_of, record
 
 # These use their cleaned input in two branches of one plan, or are at risk of doing so.
 SINGLE_PASS_QUERIES = [
@@ -112,6 +113,14 @@ def test_the_cube_does_not_shuffle_its_copies(stored_outages, executed_plan):
     assert not re.search("Exchange .*feeder_id", above_the_copies)
 
 
+@pytest.mark.usefixtures("tasks_take_ten_rows")
+@pytest.mark.parametrize(("faults", "tasks"), [(15, 12), (30, 24)])
+def test_the_cube_spreads_more_faults_over_more_tasks(spark, executed_plan, faults, tasks):
+    cube = breakdowns.reliability_cube(outages_of(spark, [record(feeder_id=number) for number in range(faults)]))
+    assert re.search(rf"Exchange hashpartitioning\(feeder_id#\w+, {tasks}\)", executed_plan(cube))
+    assert [(row.faults, row.feeders) for row in cube.collect()] == [(faults, faults)] * 8
+
+
 def test_a_vocabulary_too_large_to_broadcast_still_splits_a_hot_cause(spark, executed_plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
