@@ -4,13 +4,14 @@ An exact count of distinct feeders in Spark's state would hold a whole subnetwor
 Instead each batch adds its counts per feeder and hour to a stored table, and recounts the periods it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultledger.functions.measures import total
 from faultledger.functions.periods import HOUR, micros, time_slot
 from faultledger.operators.cleaning import faults, valid_outages
+from faultledger.session import partitions_for
 from faultledger.sources.lake import Lake
 from faultledger.sources.versioned import VersionedTable
 from faultledger.streaming.arrivals import first_copies
@@ -59,13 +60,15 @@ def _touched_periods(counts: DataFrame, batch_id: int, hours: int) -> DataFrame:
     relevant = counts.where(batch == batch_id)
     if batch_id > 0:
         relevant = relevant.unionByName(_around(relevant, counts.where(batch < batch_id), reach))
+    partitions = partitions_for(counts.sparkSession, relevant.count() * hours)
     return (
-        # A feeder has one row per hour and batch at most. Together, they need no shuffle to count it once.
-        relevant.repartition(*AREA, "feeder_id")
+        _area_hours(relevant, hours, partitions)
+        # A subnetwork now has a few rows per hour at most. Together, they need no shuffle to add up its periods.
+        .repartition(partitions, *AREA)
         .withColumn("period", F.explode(F.sequence(hour - reach, hour)))
         .groupBy(*AREA, F.timestamp_micros(F.col("period") * micros(HOUR)).alias("period_start"))
         .agg(
-            F.count_distinct("feeder_id").alias("feeders"),
+            total(F.when(hour - F.col("period") < F.col("gap"), F.col("feeders"))).alias("feeders"),
             F.sum("faults").alias("faults"),
             F.sum("customers_interrupted").alias("customers_interrupted"),
             F.max(batch).alias("batch"),
@@ -75,6 +78,28 @@ def _touched_periods(counts: DataFrame, batch_id: int, hours: int) -> DataFrame:
     )
 
 
+def _area_hours(counts: DataFrame, hours: int, partitions: int) -> DataFrame:
+    """The totals per subnetwork, hour and ``gap``: the hours since a feeder's previous count, ``hours`` at most.
+
+    A count is its feeder's first in just those periods that began less than ``gap`` hours before it. So a period's
+    distinct feeders are a plain sum, and no task has to hold them.
+    """
+    hour = F.col("hour")
+    previous = F.lag(hour).over(Window.partitionBy(*AREA, "feeder_id").orderBy(hour))
+    return (
+        # A feeder has one row per hour and batch at most.
+        counts.repartition(partitions, *AREA, "feeder_id")
+        .withColumn("gap", F.least(hour - previous, F.lit(hours)))
+        .groupBy(*AREA, hour, "gap")
+        .agg(
+            F.count("feeder_id").alias("feeders"),
+            F.sum("faults").alias("faults"),
+            F.sum("customers_interrupted").alias("customers_interrupted"),
+            F.max("batch").alias("batch"),
+        )
+    )
+
+
 def _around(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
     """The ``earlier`` counts that lie within ``reach`` hours of a ``new`` one in the same subnetwork."""
     hour = F.col("hour")

@@ -1,6 +1,7 @@
 """Streams must end in the batch result, however the records are ordered, batched, stopped and replayed."""
 
 import os
+import re
 from pathlib import Path
 from random import Random
 
@@ -112,6 +113,28 @@ def test_bursts_survive_a_stop_between_their_two_tables(lake, arrive, monkeypatc
     assert rows_of(table.read()) == [("Alpha", "North", utc("2024-06-01 10:00"), 2, 2, 20)]
 
 
+@pytest.mark.usefixtures("tasks_take_ten_rows")
+def test_bursts_are_counted_in_tasks_sized_by_the_batch_that_hold_no_feeders(lake, arrive, monkeypatch, capsys):
+    table, merge = bursts.bursts_table(lake), VersionedTable.merge
+
+    def explain_bursts(self, changes, **facts):
+        if self == table:
+            changes.explain()
+        merge(self, changes, **facts)
+
+    monkeypatch.setattr(VersionedTable, "merge", explain_bursts)
+    rows = [
+        record(f"2024-06-01 {hour}:30", subnetwork="North", feeder_id=first + number)
+        for hour, first in [(10, 0), (11, 5), (13, 0), (14, 20)]
+        for number in range(10)
+    ]
+    bursts.follow_bursts(lake, arrive(*rows)).awaitTermination()
+    plan = capsys.readouterr().out
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*feeder_id", plan)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["12", "12"]
+    assert [row.feeders for row in table.read().orderBy("period_start").collect()] == [10, 15, 15, 15, 20, 20, 10]
+
+
 def test_silver_survives_a_stop_while_its_files_are_moved_in(spark, lake, arrive, monkeypatch):
     arrivals, move = arrive(record(), record(), record(identifier="a2")), files.move
 
