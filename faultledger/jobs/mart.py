outage_mart_job: build the star schema in fewer passes over the outages

Symptom: Publishing the mart read the outages 14 times and the disclosures twice, and stored the outages three times before writing the fact table.
Evidence: On 1.7 million outage records and 615,033 disclosures the job read 26,031,056 rows; every dimension, every reference test and the search for hot feeders scanned all outages again.
Fix: Outages and submissions are stored once, one grouped scan gives the feeders, companies, causes and hot feeders, the facts go straight to their table, and all three references are validated in one scan.
Effect: at 1 GB of input CPU 1383 -> 1038 s, shuffle 4.47 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 4.46 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5452 -> 4072 s, shuffle 27.29 -> 27.27 GB, spill 0.00 -> 0.00 GB, read 42.51 -> 27.93 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1242 -> 1175 s, shuffle 4.52 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.49 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from faultledger.operators.star_schema import DIMENSION_KEYS, broken_references, star_schema
-from faultledger.session import concurrently
 from faultledger.sources.lake import Lake
 from faultledger.sources.tables import TableSet
 
@@ -26,9 +25,7 @@ def build_mart(lake: Lake, outages: DataFrame, disclosures: DataFrame) -> None:
 
 def require_sound_references(tables: Mapping[str, DataFrame]) -> None:
     """Raise ``BrokenMartError`` unless every fact finds exactly one row in each dimension."""
-
-    def check(dimension: str) -> None:
-        if not broken_references(tables, dimension).isEmpty():
+    broken = {row.dimension for row in broken_references(tables).select("dimension").distinct().collect()}
+    for dimension in DIMENSION_KEYS:
+        if dimension in broken:
             raise BrokenMartError(f"some outages find no row, or several, in {dimension}")
-
-    concurrently(tables["companies"].sparkSession, check, DIMENSION_KEYS)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultledger.functions.measures import total
 from faultledger.session import shuffle_partitions
 
 Method = Callable[[DataFrame], DataFrame]
@@ -70,13 +71,20 @@ def _most_hot_keys(spark: SparkSession) -> int:
     return 2 * shuffle_partitions(spark)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that are hot, judging by a sample; the largest key's first."""
-    size = rows.count()
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], counted: str | None = None) -> list[int]:
+    """The hashes of the keys that are hot, judging by a sample; the largest key's first.
+
+    Where ``rows`` list each key once with its size, ``counted`` names that column, and no sample is needed.
+    """
+    size = rows.agg(total(counted)).first()[0] if counted else rows.count()
     threshold = hot_threshold(rows.sparkSession, size)
     if size < threshold:
         return []
-    fraction = min(1.0, SIGHTINGS_WHEN_HOT / threshold)
-    sightings = rows.select(F.xxhash64(*keys).alias("value")).sample(fraction, seed=0).groupBy("value").count()
+    value = F.xxhash64(*keys).alias("value")
+    if counted:
+        fraction, sightings = 1.0, rows.select(value, F.col(counted).alias("count"))
+    else:
+        fraction = min(1.0, SIGHTINGS_WHEN_HOT / threshold)
+        sightings = rows.select(value).sample(fraction, seed=0).groupBy("value").count()
     frequent = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
     return [row.value for row in frequent.take(_most_hot_keys(rows.sparkSession))]

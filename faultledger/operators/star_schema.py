@@ -6,12 +6,14 @@ has a row like any other.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultledger.operators.cleaning import known
 from faultledger.operators.disclosures import FEEDER_FILING
+from faultledger.operators.skew import hot_key_hashes
 from faultledger.operators.timelines import Timeline, along_timelines, earlier_max
 from faultledger.sources.schemas import FEEDER, TIME_COLUMNS
 from faultledger.sources.scratch import materialise
@@ -39,25 +41,27 @@ def star_schema(outages: DataFrame, disclosures: DataFrame) -> dict[str, DataFra
     greatest amount. ``valid_from`` is null in a feeder's first version and the exclusive ``valid_to`` in its last.
     """
     at, is_outage = F.col("at"), F.col("is_outage")
-    facts = materialise(outages.select(*FEEDER, "cause_normalised", *FACT_COLUMNS))
-    events = _version_ends(facts, disclosures).withColumn("is_outage", F.lit(False))
-    events = events.unionByName(
-        facts.withColumns({"at": F.unix_micros("start_datetime"), "is_outage": F.lit(True)}), allowMissingColumns=True
-    )
+    facts = outages.select(*FEEDER, "cause_normalised", *FACT_COLUMNS, F.lit(True).alias("is_outage"))
+    facts = facts.withColumn("at", F.unix_micros("start_datetime")).drop("start_datetime")
+    events = _submissions(disclosures).unionByName(facts, allowMissingColumns=True)
+    events = materialise(events.withColumn("feeder", _key(*FEEDER)))
+    feeders, causes = _feeders_and_causes(events)
+    hot_feeders = hot_key_hashes(feeders, ["feeder"], counted="events")
+    keys = {"company_key": _key("edb"), "cause_key": _key("cause_normalised"), "feeder_key": _key(*FEEDER, "since")}
 
     def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
         figures = {f"known_{name}": earlier_max(F.col(name)) for name in FEEDER_FIGURES}
         return timeline.with_earlier(part, since=earlier_max(F.when(~is_outage, at)), **figures)
 
-    events = materialise(events.withColumn("feeder", _key(*FEEDER)))
-    dated = along_timelines(events, ["feeder"], ["at", "is_outage"], look_back)
-    keys = {"company_key": _key("edb"), "cause_key": _key("cause_normalised"), "feeder_key": _key(*FEEDER, "since")}
-    keyed = materialise(dated.withColumns(keys))
+    def keyed(rows: DataFrame) -> DataFrame:
+        return along_timelines(rows, ["feeder"], ["at", "is_outage"], look_back, hot_feeders).withColumns(keys)
+
+    linked = keyed(events).where(is_outage).withColumn("start_datetime", F.timestamp_micros(at))
     return {
-        FACTS: keyed.where(is_outage).select(*keys, *FACT_COLUMNS),
-        "companies": keyed.select("company_key", "edb").distinct(),
-        "causes": keyed.where(is_outage).select("cause_key", "cause_normalised").distinct(),
-        "feeders": keyed.where(~is_outage).select(
+        FACTS: linked.select(*keys, *FACT_COLUMNS),
+        "companies": feeders.select(keys["company_key"].alias("company_key"), "edb").distinct(),
+        "causes": causes.select(keys["cause_key"].alias("cause_key"), "cause_normalised"),
+        "feeders": keyed(_version_ends(events, feeders)).select(
             "feeder_key",
             *FEEDER,
             F.timestamp_micros("since").alias("valid_from"),
@@ -67,11 +71,13 @@ def star_schema(outages: DataFrame, disclosures: DataFrame) -> dict[str, DataFra
     }
 
 
-def broken_references(tables: Mapping[str, DataFrame], dimension: str) -> DataFrame:
-    """The keys in the facts that find no row, or several, in a dimension."""
-    key = DIMENSION_KEYS[dimension]
-    both = tables[FACTS].select(key, F.lit(0).alias("rows")).union(tables[dimension].select(key, F.lit(1)))
-    found = both.groupBy(key).agg((F.min("rows") == 0).alias("is_used"), F.sum("rows").alias("rows"))
+def broken_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key`` in the facts that finds no row, or several, in its ``dimension``, from one scan."""
+    used = tables[FACTS].select(*(F.col(key).alias(name) for name, key in DIMENSION_KEYS.items()))
+    used = used.unpivot([], list(DIMENSION_KEYS), "dimension", "key").withColumn("rows", F.lit(0))
+    listed = (tables[name].select(F.lit(name), key, F.lit(1)) for name, key in DIMENSION_KEYS.items())
+    both = reduce(DataFrame.union, listed, used)
+    found = both.groupBy("dimension", "key").agg((F.min("rows") == 0).alias("is_used"), F.sum("rows").alias("rows"))
     return found.where(F.col("is_used") & (F.col("rows") != 1)).drop("is_used")
 
 
@@ -81,16 +87,32 @@ def flattened(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.join(tables["companies"], "company_key").join(tables["causes"], "cause_key")
 
 
-def _version_ends(facts: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """Per feeder, each instant ``at`` which figures were submitted, with those figures; and the end of time."""
+def _submissions(disclosures: DataFrame) -> DataFrame:
+    """Per feeder, each instant ``at`` which figures were submitted, with those figures."""
     measure = F.lower("measure_name")
     usable = known(disclosures, *FEEDER_FILING, "amount", "submitted_at").where(measure.isin(*FEEDER_FIGURES))
     figure = F.struct("disc_yr", "submitted_at", "amount")
     submissions = usable.groupBy(*FEEDER, F.unix_micros("submitted_at").alias("at")).agg(
         *(F.max(F.when(measure == name, figure)).alias(name) for name in FEEDER_FIGURES)
     )
-    feeders = facts.select(*FEEDER).union(usable.select(*FEEDER)).distinct()
-    return submissions.unionByName(feeders.withColumn("at", F.lit(_END_OF_TIME)), allowMissingColumns=True)
+    return submissions.withColumn("is_outage", F.lit(False))
+
+
+def _feeders_and_causes(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every feeder with its number of ``events``, and every cause of an outage, from one scan."""
+    cause = ("is_outage", "cause_normalised")
+    groups = events.groupingSets([FEEDER, cause], *FEEDER, *cause)
+    counts = materialise(groups.agg(F.count("*").alias("events"), (F.grouping("edb") == 0).alias("is_feeder")))
+    feeders = counts.where("is_feeder").select(_key(*FEEDER).alias("feeder"), *FEEDER, "events")
+    return feeders, counts.where("is_outage").select("cause_normalised")
+
+
+def _version_ends(events: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Per feeder, its submissions and the end of time."""
+    # Outages and submissions are stored in separate files, so this filter skips the outages unread.
+    submissions = events.where(~F.col("is_outage"))
+    last = feeders.drop("events").withColumns({"at": F.lit(_END_OF_TIME), "is_outage": F.lit(False)})
+    return submissions.unionByName(last, allowMissingColumns=True)
 
 
 def _key(*columns: str) -> Column:

@@ -83,13 +83,21 @@ class BlockedTimeline(Timeline):
 
 
 def along_timelines(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], operation: Callable[[DataFrame, Timeline], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    operation: Callable[[DataFrame, Timeline], DataFrame],
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Apply ``operation`` to ordinary keys with a ``Timeline``, and to hot ones with a ``BlockedTimeline``."""
+    """Apply ``operation`` to ordinary keys with a ``Timeline``, and to hot ones with a ``BlockedTimeline``.
+
+    A caller that already knows the rows' ``hot_key_hashes`` can pass them, which spares two reads.
+    """
     blocked = BlockedTimeline(keys, order)
     return route_by_key_size(
         rows,
         keys,
         ordinary=lambda part: operation(part, Timeline(keys, order)),
         hot=lambda part: operation(blocked.cut(part), blocked).drop(BLOCK),
+        hot_hashes=hot_hashes,
     )

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -16,7 +17,7 @@ from faultledger.plans.inputs import Inputs
 from faultledger.sources.lake import Lake
 from faultledger.sources.scratch import materialise
 from faultledger.streaming.silver import unseen_records
-from tests.support.records import outages_of, record
+from tests.support.records import outages_of, publish, record, utc
 
 # These use their cleaned input in two branches of one plan, or are at risk of doing so.
 SINGLE_PASS_QUERIES = [
@@ -54,6 +55,20 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
 
+def stages_of(spark, action):
+    """Spark's own counters for each stage that the action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_QUERIES)
 def test_the_records_are_scanned_once_and_stay_in_the_jvm(spark, small_dir, executed_plan, name):
     plan = executed_plan(all_queries()[name](spark, small_dir))
@@ -71,6 +86,14 @@ def test_the_raw_reports_scan_the_records_three_times(spark, small_dir, monkeypa
     assert capsys.readouterr().out.count("FileScan") == 3
 
 
+def test_the_mart_passes_over_the_outages_five_times_and_the_disclosures_once(spark, tmp_path):
+    records = [record(identifier=str(number), feeder_id=number % 5) for number in range(6000)]
+    figures = [record(submitted_at=utc("2024-02-01"), amount=1.0, measure_name="customers")] * 2000
+    folder = publish(tmp_path, {"interruptions": records, "disclosures": figures})
+    stages = stages_of(spark, lambda: layers.outage_mart_job(spark, folder).collect())
+    assert sum(stage.inputRecords() for stage in stages) == pytest.approx(5 * len(records) + len(figures), abs=200)
+
+
 def test_a_batch_of_the_silver_stream_thins_its_copies_before_the_shuffle_in_the_jvm(spark, small_dir, executed_plan):
     records = Inputs(spark, small_dir).records()
     plan = executed_plan(unseen_records(records, materialise(unseen_records(records.limit(100), None))))

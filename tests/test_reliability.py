@@ -8,7 +8,7 @@ import pytest
 from faultledger.jobs import mart
 from faultledger.operators import breakdowns, concentration, disclosures, double_entries, durations, feeders, trends
 from faultledger.operators.filings import filing_delay
-from faultledger.operators.star_schema import flattened
+from faultledger.operators.star_schema import flattened, star_schema
 from faultledger.plans import reliability
 from faultledger.sources.schemas import DISCLOSURES_SCHEMA, FILINGS_SCHEMA, LIMITS_SCHEMA
 from tests.support.comparing import assert_same_rows, rows_of
@@ -177,3 +177,29 @@ def test_the_mart_links_outages_to_what_was_then_disclosed_and_refuses_broken_re
             mart.outage_mart(lake).publish({**tables, "causes": causes}, mart.require_sound_references)
     linked = flattened(mart.outage_mart(lake).read()).orderBy("start_datetime")
     assert [row.line_km for row in linked.collect()] == [None, 10.0, 10.0, 12.0, None, None]
+
+
+def test_the_dimensions_list_unknown_undisclosed_and_quiet_feeders_once(spark):
+    day = utc("2024-02-01")
+    figure = record(submitted_at=day, amount=7.0, measure_name="customers")
+    figures = [figure, figure, figure | {"edb": "Quiet"}, figure | {"edb": None}, figure | {"feeder_id": None}]
+    rows = [record(), record(), record(minutes=5), record(edb=None), record(edb=None, feeder_id=None, cause=None)]
+    outages = outages_of(spark, rows).replace("Unknown", None, "cause_normalised")
+    tables = star_schema(outages, records_of(spark, figures, DISCLOSURES_SCHEMA))
+    assert_same_rows(tables["companies"].select("edb"), [("Alpha",), ("Quiet",), (None,)])
+    assert_same_rows(tables["causes"].select("cause_normalised"), [("Vegetation",), (None,)])
+    disclosed = [(edb, 1, *version) for edb in ("Alpha", "Quiet") for version in [(None, day, None), (day, None, 7.0)]]
+    assert_same_rows(
+        tables["feeders"].select("edb", "feeder_id", "valid_from", "valid_to", "customers"),
+        [*disclosed, (None, 1, None, None, None), (None,) * 5],
+    )
+    assert_same_rows(flattened(tables).select("edb", "customers"), [("Alpha", 7.0), (None, None)] * 2)
+
+
+@pytest.mark.parametrize("dimension", ["companies", "causes", "feeders"])
+def test_a_key_in_one_dimension_does_not_stand_in_for_another(spark, dimension):
+    outages = outages_of(spark, [record(edb=None, feeder_id=None)])
+    tables = star_schema(outages, records_of(spark, [], DISCLOSURES_SCHEMA))
+    mart.require_sound_references(tables)
+    with pytest.raises(mart.BrokenMartError, match=dimension):
+        mart.require_sound_references({**tables, dimension: tables[dimension].limit(0)})

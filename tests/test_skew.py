@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultledger.operators import double_entries, feeders, incidents
 from faultledger.operators.components import connected_components
 from faultledger.operators.running import with_running_sums
-from faultledger.operators.skew import route_by_key_size
+from faultledger.operators.skew import hot_key_hashes, route_by_key_size
 from faultledger.operators.timelines import BLOCK, BlockedTimeline, Timeline, earlier_max, earlier_sum
 from faultledger.plans.catalog import all_queries, stated_sql
 from faultledger.sources.datasets import small_table
@@ -42,6 +42,12 @@ def test_only_the_key_with_a_third_of_the_rows_is_hot_and_no_row_is_lost(spark):
     assert dict(routed.groupBy("method").count().collect()) == {"hot": 10_000, "ordinary": 20_000}
 
 
+def test_counts_per_key_show_the_same_hot_key_as_the_rows(spark):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 10_000, F.col("id") % 50))
+    (hot,) = hot_key_hashes(rows, ["key"])
+    assert hot_key_hashes(rows.groupBy("key").count(), ["key"], counted="count") == [hot]
+
+
 @pytest.mark.usefixtures("small_keys_can_be_hot")
 @pytest.mark.parametrize("name", ROUTED_QUERIES)
 def test_hot_keys_give_the_stated_result(spark, messy_dir, name):
