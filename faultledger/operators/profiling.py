raw_column_profile: count one column per task

Symptom: Profiling a large dataset spilled to disk, because every task held the distinct values of all columns at once, each in a key as wide as a whole row.
Evidence: On 1.7 million outage records and 615,033 disclosures, a scan task already took 168 MB and a merging task 84 MB, and 6,667,262 padded keys of the outages were shuffled.
Fix: Each column is scanned and counted on its own, so a task holds bare values of one column and every column has its own shuffle partitions. The counts stay exact and each Parquet column is still read once.
Effect: at 1 GB of input CPU 550 -> 390 s, shuffle 0.60 -> 0.61 GB, spill 0.50 -> 0.00 GB, read 0.68 -> 0.71 GB, longest task 33 -> 4 s, peak JVM execution memory of a task 772 -> 134 MB; at 6 GB of input CPU 2554 -> 1211 s, shuffle 3.35 -> 3.46 GB, spill 2.91 -> 0.00 GB, read 4.07 -> 4.25 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 642 -> 374 s, shuffle 0.63 -> 0.61 GB, spill 0.46 -> 0.00 GB, read 0.68 -> 0.71 GB, longest task 44 -> 4 s, peak JVM execution memory of a task 772 -> 134 MB.

@@ -1,6 +1,7 @@
 """A first look at a published dataset, before any cleaning: copies and invalid rows all count."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +50,18 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """``column_types`` with the exact number of different non-null values, from one scan."""
-    counts = rows.agg(F.array(*map(F.count_distinct, columns_of(rows))))
-    return _per_column(rows, "distinct_values", counts)
+    """``column_types`` with the exact number of different non-null values.
+
+    Each column is scanned and counted on its own; counted together, the values of all columns would meet in every
+    task, each padded to the width of a row. A Parquet column is still read once, but computed rows are best
+    stored first.
+    """
+    counts = (
+        rows.agg(F.lit(place).alias("place"), F.count_distinct(column).alias("count"))
+        for place, column in enumerate(columns_of(rows))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "count")))["count"]
+    return _per_column(rows, "distinct_values", reduce(DataFrame.union, counts).agg(in_order))
 
 
 def missing_values(rows: DataFrame, filings: DataFrame | None = None) -> DataFrame:

@@ -86,6 +86,14 @@ def test_the_raw_reports_scan_the_records_three_times(spark, small_dir, monkeypa
     assert capsys.readouterr().out.count("FileScan") == 3
 
 
+def test_the_column_profile_reads_each_column_once_and_holds_one_per_task(spark, small_dir, executed_plan):
+    inputs = Inputs(spark, small_dir)
+    plan = executed_plan(all_queries()["raw_column_profile"](spark, small_dir))
+    scanned = [re.findall(r"(\w+)#", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    assert sorted(scanned) == sorted([name] for name in inputs.records().columns + inputs.disclosures().columns)
+    assert "Expand" not in plan
+
+
 def test_the_mart_passes_over_the_outages_five_times_and_the_disclosures_once(spark, tmp_path):
     records = [record(identifier=str(number), feeder_id=number % 5) for number in range(6000)]
     figures = [record(submitted_at=utc("2024-02-01"), amount=1.0, measure_name="customers")] * 2000
