@@ -35,11 +35,13 @@ def with_running_sums(
         )
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # Summed before the join, the rows are shuffled and sorted once, and without the carried columns.
+    within = {f"_within_{name}": F.sum(name).over(so_far) for name in measures}
     running = {
-        f"running_{name}": _add(F.coalesce(f"running_{name}", F.lit(0)), F.sum(name).over(so_far), rows.schema[name])
+        f"running_{name}": _add(F.coalesce(f"running_{name}", F.lit(0)), F.col(f"_within_{name}"), rows.schema[name])
         for name in measures
     }
-    return blocked.join(carried, [*keys, "_block"]).withColumns(running).drop("_block")
+    return blocked.withColumns(within).join(carried, [*keys, "_block"]).withColumns(running).drop("_block", *within)
 
 
 def _add(first: Column, second: Column, measure: StructField) -> Column:

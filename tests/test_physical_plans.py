@@ -115,6 +115,11 @@ def test_gold_reads_only_the_columns_it_needs(stored_outages, executed_plan):
     assert set(re.findall(r"(\w+)#", scanned)) == needed
 
 
+def test_running_sums_neither_shuffle_nor_sort_what_their_join_adds(stored_outages, executed_plan):
+    above_the_join, _ = executed_plan(gold.company_performance(stored_outages)).split("Join")
+    assert not re.search("(Exchange|Sort) .*_block", above_the_join)
+
+
 def test_the_reporting_period_reaches_the_scan_through_de_duplication(spark, small_dir, capsys):
     all_queries()["monthly_trend"](spark, small_dir).explain("formatted")
     (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)

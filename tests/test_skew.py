@@ -127,6 +127,13 @@ def test_running_sums_carry_across_blocks(spark):
     )
 
 
+def test_running_sums_drop_null_keys_and_put_a_null_place_first(spark):
+    rows = spark.sql("VALUES ('a', NULL, 1), ('a', 1, 2), ('a', 9, 4), (NULL, 1, 8) AS t(key, place, size)")
+    summed = with_running_sums(rows, ["key"], F.col("place"), F.floor(F.col("place") / 7), ["size"])
+    assert summed.columns == ["key", "place", "size", "running_size", "overall_size"]
+    assert_same_rows(summed, [("a", None, 1, 1, 7), ("a", 1, 2, 3, 7), ("a", 9, 4, 7, 7)])
+
+
 @pytest.mark.usefixtures("small_keys_can_be_hot")
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     random = Random(3)
