@@ -58,9 +58,9 @@ def company_performance(outages: DataFrame) -> DataFrame:
     """The scorecard of every company over all dates, planned work included, worst company first."""
     indices, parts = ("saidi_value", "saifi_value"), ("exact", "beyond")
     sums = {f"{index}_{part}": exact_sum(F.col(index))[part] for index in indices for part in parts}
-    histogram = duration_histogram(
-        known(outages, "edb"), ["edb"], events=event_count(), unplanned=F.count_if("is_unplanned"), **sums
-    )
+    counts = {"rows": F.count_if("is_duration"), "events": event_count(), "unplanned": F.count_if("is_unplanned")}
+    entries = _figures_apart(known(outages, "edb"), "interruption_identifier", "is_unplanned", *indices)
+    histogram = duration_histogram(entries, ["edb"], **counts, **sums)
 
     def total_of(index: str) -> Column:
         return rounded_sum(F.struct(*(accumulated(f"{index}_{part}").alias(part) for part in parts)))
@@ -77,6 +77,22 @@ def company_performance(outages: DataFrame) -> DataFrame:
     return with_benchmarks(companies).orderBy("saidi_rank", "edb")
 
 
+def _figures_apart(outages: DataFrame, *figures: str) -> DataFrame:
+    """Two entries per outage: one that ``is_duration`` and has no ``figures``, and one with just those.
+
+    In a duration histogram the figures then add up in one row per company, ahead of its durations, so that no
+    exact sums are shuffled for each different duration. A separate aggregate would read the outages twice.
+    """
+    is_duration, duration = F.col("is_duration"), F.col("duration_minutes")
+    return outages.withColumn("is_duration", F.explode(F.lit([True, False]))).select(
+        "edb",
+        is_duration,
+        # Negative durations come before the company's row, so their figures stay with them to be accumulated.
+        F.when(is_duration | (duration < 0), duration).alias("duration_minutes"),
+        *(F.when(~is_duration, F.col(figure)).alias(figure) for figure in figures),
+    )
+
+
 def cause_totals(outages: DataFrame) -> DataFrame:
     """Events, mean duration and the ``exact_sum`` of SAIDI per company, cause and kind of outage."""
     return (

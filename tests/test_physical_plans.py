@@ -115,6 +115,15 @@ def test_gold_reads_only_the_columns_it_needs(stored_outages, executed_plan):
     assert set(re.findall(r"(\w+)#", scanned)) == needed
 
 
+def test_the_scorecard_shuffles_no_sums_per_duration(spark):
+    def shuffled_bytes(weight):
+        records = [record(minutes=number / 100, saidi=weight / number) for number in range(1, 6000)]
+        scorecard = gold.company_performance(materialise(outages_of(spark, records)))
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, scorecard.collect))
+
+    assert shuffled_bytes(weight=1) == pytest.approx(shuffled_bytes(weight=0), rel=0.05)
+
+
 def test_running_sums_neither_shuffle_nor_sort_what_their_join_adds(stored_outages, executed_plan):
     above_the_join, _ = executed_plan(gold.company_performance(stored_outages)).split("Join")
     assert not re.search("(Exchange|Sort) .*_block", above_the_join)

@@ -2,9 +2,10 @@ import pytest
 
 from faultledger.functions.periods import Period
 from faultledger.operators import dashboard, gold, summaries
+from faultledger.operators.cleaning import with_outage_columns
 from faultledger.sources.scratch import materialise
 from tests.support.comparing import rows_of
-from tests.support.records import outages_of, record
+from tests.support.records import outages_of, record, records_of
 from tests.support.worked_example import EXAMPLE
 
 
@@ -27,6 +28,23 @@ def test_company_performance(outages):
     ]
 
 
+def test_company_performance_counts_copies_and_odd_durations_that_it_is_given(spark):
+    rows = [
+        *[record(minutes=10, saidi=2.0)] * 2,
+        record(minutes=40, identifier=None, label=None, saidi=None, saifi=None),
+        record(minutes=None, saidi=2e7),
+        record(edb="Beta", minutes=-90, saidi=3.0),
+        record(edb="Gamma", minutes=0),
+        record(edb=None),
+    ]
+    scorecard = gold.company_performance(with_outage_columns(records_of(spark, rows)))
+    assert [row[:7] for row in rows_of(scorecard)] == [
+        ("Alpha", 20_000_004.0, 0.03, 3, 3, 15.0, 10.0),
+        ("Beta", 3.0, 0.01, 1, 1, -90.0, -90.0),
+        ("Gamma", 1.0, 0.01, 1, 1, 0.0, 0.0),
+    ]
+
+
 def test_cause_breakdown(outages):
     assert rows_of(gold.cause_breakdown(outages)) == [
         ("Alpha", "Vegetation", 2, 15.5, 45.25, 1, 3, 0.667),
